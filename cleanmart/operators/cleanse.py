@@ -1,6 +1,6 @@
 """Deduplicating, typing and filtering one table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,25 +25,31 @@ def dedup_by_key(
     keys: Sequence[str],
     order_by: Sequence[str] = (),
     copies: str | None = None,
+    parse: Callable[[Mapping[str, Column]], Mapping[str, Column]] | None = None,
 ) -> DataFrame:
     """Keep one whole row per key: the least by ``order_by``, then by the other columns.
 
     Nulls sort last and are equal within keys, so the survivor never depends on row order. This
-    is an aggregation, so the copies of a hot key collapse before the shuffle. With ``copies``,
-    a column of that name counts the rows that each key had.
+    is an aggregation, so the copies of a hot key collapse before the shuffle.
+
+    Args:
+        copies: If given, a column of this name counts the rows that each key had.
+        parse: Takes the survivor's columns by name and returns columns to add or replace. It
+            has the effect of ``with_parsed`` afterwards, but runs as part of the aggregation,
+            which keeps the generated code of the next step small.
     """
     values = [*order_by, *(name for name in rows.columns if name not in {*keys, *order_by})]
-    if not values:
-        survivor, columns = F.lit(None), {}
-    elif len(values) == 1:
-        survivor, columns = F.min(values[0]), {values[0]: F.col("_survivor")}
-    else:
-        ranking = [part for name in values for part in (F.isnull(name), F.col(name))]
-        survivor = F.min(F.struct(*ranking))
-        columns = {name: F.col("_survivor")[name] for name in values}
-    count = F.count("*").alias(copies or "_copies")
-    survivors = aggregate_by_key(rows, keys, survivor.alias("_survivor"), count)
-    return survivors.withColumns(columns).select(*rows.columns, *([copies] if copies else []))
+    survivor = {name: F.col(name) for name in rows.columns}
+    if len(values) == 1:
+        survivor[values[0]] = F.min(values[0])
+    elif values:
+        least = F.min(F.struct(*(part for name in values for part in (F.isnull(name), name))))
+        survivor |= {name: least[name] for name in values}
+    parsed = parse(survivor) if parse else {}
+    outputs = {**survivor, **({copies: F.count("*")} if copies else {}), **parsed}
+    aggregates = {f"_{name}": column.alias(f"_{name}") for name, column in outputs.items()}
+    survivors = aggregate_by_key(rows, keys, *aggregates.values())
+    return _computed_once(survivors.select(*aggregates).toDF(*outputs), parsed)
 
 
 def surplus_rows(rows: DataFrame, survivors: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,16 +80,20 @@ def latest_by_key(
     return winners.select(*keys, "_latest.*", *combined).select(*rows.columns)
 
 
-def with_parsed(rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
+def _computed_once(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Keep the optimizer from copying these columns' expressions into every filter on them.
 
-    The optimizer copies an ordinary column's expression into each filter that mentions it.
-    Passing the values through a one-row generator makes sure that each is computed once.
+    No filter can move below the generator that makes its input, so a one-row generator will do.
     """
-    values = F.struct(*(expression.alias(name) for name, expression in parsed.items()))
-    untouched = [name for name in rows.columns if name not in parsed]
-    added = [name for name in parsed if name not in rows.columns]
-    return rows.select(*untouched, F.inline(F.array(values))).select(*rows.columns, *added)
+    if not columns:
+        return rows
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+
+
+def with_parsed(rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that are filtered on afterwards."""
+    return _computed_once(rows.withColumns(dict(parsed)), parsed)
 
 
 def require_keys(rows: DataFrame, *keys: str) -> DataFrame:

@@ -7,10 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.operators.joins import lookup_join
+from cleanmart.operators.joins import lookup_join, star_enrich
+from cleanmart.operators.rows import project_rename
 from cleanmart.sources.scratch import materialize
 
-# The most ties of one node that a PageRank step gives to a single join key.
+# A node with more ties than this is a hub, and has them spread over several rows.
 TIES_PER_SHARD = 50_000
 
 
@@ -80,48 +81,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _adjacency(edges: DataFrame, ties_per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """Number the nodes, and list each one's ties in shards of about ``ties_per_shard``."""
+    edges = materialize(edges.select("a", "b", F.col("weight").cast("double")))
+    both_ways = edges.union(edges.select("b", "a", "weight")).toDF("node", "neighbor", "weight")
+    nodes = materialize(
+        both_ways.groupBy("node")
+        .agg(F.sum("weight").alias("strength"), F.ceil(F.count("*") / ties_per_shard).alias("shards"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    neighbors = project_rename(nodes, neighbor="node", target="id", target_shards="shards")
+    tie = F.struct("target", "target_shards", (F.col("weight") / F.col("strength")).alias("share"))
+    shards = (
+        star_enrich(both_ways, {"node": nodes, "neighbor": neighbors})
+        .groupBy("id", F.pmod(F.xxhash64("neighbor"), "shards").alias("shard"))
+        .agg(F.collect_list(tie).alias("ties"))
+    )
+    return nodes, materialize(shards)
+
+
 def weighted_pagerank(
     edges: DataFrame,
     iterations: int,
     damping: float = 0.85,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 7,
     ties_per_shard: int = TIES_PER_SHARD,
 ) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b, weight)`` its PageRank ``score``.
 
     The ties of a hub are split into shards and its score is sent to each, so no task handles
-    all of them. Scores add up to 1.
+    all of them. Without hubs an iteration takes one shuffle, and with them two. Scores add up
+    to 1.
     """
-    edges = materialize(edges.select("a", "b", F.col("weight").cast("double")))
-    both_ways = edges.union(edges.select("b", "a", "weight")).toDF("node", "target", "weight")
-    nodes = materialize(
-        both_ways.groupBy("node").agg(
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / ties_per_shard).alias("shards"),
-        )
-    )
-    targets = nodes.select(F.col("node").alias("target"), F.col("shards").alias("target_shards"))
-    ties = materialize(
-        lookup_join(lookup_join(both_ways, nodes, "node"), targets, "target").select(
-            "node",
-            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-            "target",
-            "target_shards",
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
-    )
+    nodes, shards = _adjacency(edges, ties_per_shard)
+    size, has_hubs = nodes.agg(F.count("*"), F.max("shards") > 1).first()
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    start = 1 / max(size, 1)
+    next_score = (1 - damping) * start + damping * F.sum(F.col("score") * F.col("share"))
 
-    # Scores are kept at N times their value, so that N is needed only at the end.
-    scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    next_score = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("id", "shards", F.lit(start).alias("score"))
     for done in range(iterations):
         if done and done % checkpoint_every == 0:
             scores = materialize(scores)
-        sent = scores.select("node", every_shard, "score")
+        sent = scores.withColumn("shard", every_shard) if has_hubs else scores
         scores = (
-            ties.join(sent.hint("shuffle_hash"), ["node", "shard"])
-            .groupBy(F.col("target").alias("node"), F.col("target_shards").alias("shards"))
+            shards.join(sent.hint("shuffle_hash"), ["id", "shard"] if has_hubs else "id")
+            .select("score", F.inline("ties"))
+            .groupBy(F.col("target").alias("id"), F.col("target_shards").alias("shards"))
             .agg(next_score.alias("score"))
         )
-    return scores.select("node", (F.col("score") / max(nodes.count(), 1)).alias("score"))
+    return scores.join(nodes, "id").select("node", "score")

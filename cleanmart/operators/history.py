@@ -1,12 +1,12 @@
 """Runs, spells and trailing windows over dated rows.
 
-Every window here is over rows that are unique per key and day, so its size is bounded by the
-calendar however many rows the key had to begin with.
+The rows given to these operators are one, or very few, per key and day. Every window is therefore
+bounded by the calendar, however large the table is.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,14 +41,25 @@ def unbroken_runs(sightings: DataFrame, calendar: DataFrame, day: str) -> DataFr
     )
 
 
-def group_into_spells(daily: DataFrame, keys: Sequence[str], day: str, max_gap: int) -> GroupedData:
-    """Group each key's days by ``start_date``; a gap of over ``max_gap`` days starts a new group."""
+def spells(
+    daily: DataFrame, keys: Sequence[str], day: str, max_gap: int, *measures: Column
+) -> DataFrame:
+    """Merge each key's days into spells, starting a new one after a gap of over ``max_gap`` days.
+
+    A spell has its ``start_date``, ``end_date``, number of different ``days`` and the measures.
+    """
     in_order = Window.partitionBy(*keys).orderBy(day)
-    continues = F.datediff(day, F.lag(day).over(in_order)) <= max_gap
+    gap = F.col("_gap")
+    opens_spell = gap.isNull() | (gap > max_gap)
     return (
-        daily.withColumn("_start", F.when(continues, None).otherwise(F.col(day)))
-        .withColumn("start_date", F.max("_start").over(in_order))
+        daily.withColumn("_gap", F.datediff(day, F.lag(day).over(in_order)))
+        .withColumn("start_date", F.max(F.when(opens_spell, F.col(day))).over(in_order))
         .groupBy(*keys, "start_date")
+        .agg(
+            F.max(day).alias("end_date"),
+            F.count_if(~gap.eqNullSafe(0)).cast("int").alias("days"),
+            *measures,
+        )
     )
 
 

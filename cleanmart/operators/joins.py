@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cleanmart.functions.numbers import zero_fill
+
 SALTS = 16
 
 
@@ -75,6 +77,15 @@ def star_enrich(
     return facts
 
 
+def dim_preserving_join(dimension: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Give every member of a dimension its totals, which are zero for one without activity.
+
+    Both sides have one row per key, so there is no hot key to spread.
+    """
+    zeros = {name: zero_fill(name, data_type) for name, data_type in totals.dtypes if name != key}
+    return dimension.join(totals, key, "left").withColumns(zeros)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, value: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stacking, counting, repeating and spelling out rows."""
+"""Arranging rows: selecting, sorting, stacking, counting and repeating them."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -23,6 +23,20 @@ def literal_rows(
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def project_rename(rows: DataFrame, **columns: str) -> DataFrame:
+    """Select, order and rename columns, each given as ``new_name="old_name"``."""
+    return rows.select([F.col(old).alias(new) for new, old in columns.items()])
+
+
+def sort_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort for delivery, with nulls last. A minus sign before a column means descending."""
+    order = [
+        F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+        for name in columns
+    ]
+    return rows.orderBy(order) if order else rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames one below another by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -17,7 +17,7 @@ from cleanmart.operators.ranking import first_per_group
 from cleanmart.operators.rows import literal_rows, stack_labelled, table_counts
 from cleanmart.session import run_together
 from cleanmart.sources.scratch import materialize
-from cleanmart.sources.store import Warehouse
+from cleanmart.sources.store import Table, Warehouse
 
 AUDIT_LAYER = "audit"
 
@@ -54,6 +54,10 @@ class Check:
         """Name the check's audit table."""
         return re.sub(r"\W", "_", f"{self.table}__{self.column}__{self.name}")
 
+    def audit_table(self, warehouse: Warehouse) -> Table:
+        """Address the table of the check's offenders."""
+        return warehouse.table(AUDIT_LAYER, self.id)
+
     def offenders(self, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Apply the check to ``rows``, taking the tables that it is related to from ``tables``."""
         related = {argument: tables[name] for argument, name in self.related.items()}
@@ -84,7 +88,7 @@ def store_failures(
 
     def store(check: Check) -> DataFrame:
         offenders = check.offenders(inputs[check], tables)
-        return warehouse.table(AUDIT_LAYER, check.id).replace(offenders)
+        return check.audit_table(warehouse).replace(offenders)
 
     stored = run_together(warehouse.spark, (partial(store, check) for check in checks))
     return dict(zip(checks, stored, strict=True))
@@ -92,7 +96,7 @@ def store_failures(
 
 def read_failures(warehouse: Warehouse, checks: Sequence[Check]) -> Audits:
     """Read the audit tables that the last run of the checks left."""
-    return {check: warehouse.read(AUDIT_LAYER, check.id) for check in checks}
+    return {check: check.audit_table(warehouse).read() for check in checks}
 
 
 def _describe(audits: Audits) -> DataFrame:

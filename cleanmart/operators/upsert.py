@@ -1,11 +1,17 @@
-"""Changing a stored table by key, one touched partition at a time."""
+"""Changing a stored table by key, rewriting only the partitions that are touched.
+
+Each operation returns a draft. Readers see all of the change when that is published, and none of
+it before.
+"""
 
 from collections.abc import Callable, Sequence
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cleanmart.sources.store import Partition, Table
+from cleanmart.operators.joins import lookup_join
+from cleanmart.sources.store import Draft, Partition, Table
 
 
 def distinct_partitions(rows: DataFrame, column: str) -> list[Partition]:
@@ -14,50 +20,47 @@ def distinct_partitions(rows: DataFrame, column: str) -> list[Partition]:
 
 
 def replace_partitions(
-    table: Table,
-    rows: DataFrame,
-    partition_by: str,
-    replacing: Sequence[Partition] = (),
-    **properties: Any,
-) -> None:
-    """Publish new content for some partitions, in files of an even size."""
-    clustered = rows.hint("rebalance", partition_by)
-    table.stage_partitions(clustered, partition_by, replacing).publish(**properties)
-
-
-def restate(
-    table: Table, rows: DataFrame, scope: DataFrame, partition_by: str, **properties: Any
-) -> None:
-    """Replace the stored rows that match ``scope`` on all its columns with ``rows``.
-
-    ``scope`` includes the partition column, and only its partitions are read and rewritten. A
-    key in scope that has no new row is removed. Restating twice is the same as once.
-    """
-    touched = distinct_partitions(scope, partition_by)
-    if table.exists():
-        rows = rows.unionByName(table.read(touched).join(scope, scope.columns, "left_anti"))
-    replace_partitions(table, rows, partition_by, touched, **properties)
+    table: Table, rows: DataFrame, partition_by: str, replacing: Sequence[Partition] = ()
+) -> Draft:
+    """Write new content for some partitions, in files of an even size however large each is."""
+    return table.stage_partitions(rows.hint("rebalance", partition_by), partition_by, replacing)
 
 
 def upsert(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-    partition_by: str,
-    **properties: Any,
-) -> None:
-    """Merge ``changes`` into a table, rewriting only the partitions that they fall in.
-
-    ``resolve`` is given the changes together with the stored rows of the same keys, and keeps
-    one row per key. All other stored rows are carried over as they are. Keys hold no nulls.
+    table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], partition_by: str
+) -> Draft:
+    """Merge ``changes`` into a table, which need not exist yet.
+
+    ``resolve`` gets the changes together with the stored rows of their partitions, and keeps
+    one row per key.
     """
     if table.exists():
-        stored = table.read(distinct_partitions(changes, partition_by))
-        changed_keys = changes.select(*keys).distinct()
-        contested = stored.join(changed_keys, list(keys), "left_semi")
-        untouched = stored.join(changed_keys, list(keys), "left_anti")
-        merged = resolve(changes.unionByName(contested)).unionByName(untouched)
-    else:
-        merged = resolve(changes)
-    replace_partitions(table, merged, partition_by, **properties)
+        changes = changes.unionByName(table.read(distinct_partitions(changes, partition_by)))
+    return replace_partitions(table, resolve(changes), partition_by)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The groups that some changes touch, for recomputing just those in a derived table."""
+
+    groups: DataFrame
+    partition_by: str
+    partitions: Sequence[Partition]
+
+    @classmethod
+    def of(cls, changes: DataFrame, keys: Sequence[str], partition_by: str) -> "Scope":
+        """Take the combinations of ``keys`` and the partition column that occur in the changes."""
+        groups = changes.select(*keys, partition_by).distinct()
+        return cls(groups, partition_by, distinct_partitions(changes, partition_by))
+
+    def select(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+        """Keep the rows in these groups, reading only their partitions. See ``lookup_join``."""
+        rows = rows.where(F.col(self.partition_by).isin(self.partitions))
+        return lookup_join(rows, self.groups, self.groups.columns, "left_semi", spread_by)
+
+    def restate(self, table: Table, rows: DataFrame) -> Draft:
+        """Replace these groups in a table of one row per group. One without a new row goes."""
+        if table.exists():
+            others = table.read(self.partitions).join(self.groups, self.groups.columns, "left_anti")
+            rows = rows.unionByName(others)
+        return replace_partitions(table, rows, self.partition_by, self.partitions)

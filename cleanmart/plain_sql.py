@@ -33,6 +33,11 @@ def with_definitions(statement: str) -> str:
     return "WITH " + ",\n".join(definitions) + "\nSELECT * FROM stated"
 
 
+def has_plain_sql(name: str) -> bool:
+    """Tell whether a job's result is stated. SQL cannot state estimates or learned results."""
+    return name in _statements()
+
+
 def plain_sql(name: str) -> str:
     """Give the self-contained statement of a job's result."""
     return with_definitions(_statements()[name])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import is_weekend, month_start, weekdays_between
-from cleanmart.operators.history import group_into_spells
+from cleanmart.operators.history import spells
 from cleanmart.operators.joins import as_of_join
 from cleanmart.plans.warehouse.models import Star, one_row_per_id
 from cleanmart.plans.warehouse.rules import HOURS_SUM, sum_hours
@@ -63,12 +63,10 @@ def timesheet_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def assignment_spells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reconstruct who was staffed on which project and when, as unbroken spells of work."""
-    daily = Star.read(spark, input_dir).effort("date")
-    return group_into_spells(daily, ["employee_id", "project_id"], "date", MAX_PAUSE_DAYS).agg(
-        F.max("date").alias("end_date"),
-        F.count("*").cast("int").alias("days_worked"),
-        sum_hours().alias("total_hours"),
-    )
+    entries = Star.read(spark, input_dir).int_timesheets_validated
+    hours = sum_hours().alias("total_hours")
+    worked = spells(entries, ["employee_id", "project_id"], "date", MAX_PAUSE_DAYS, hours)
+    return worked.withColumnRenamed("days", "days_worked")
 
 
 def hours_by_role_as_of(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def project_burn_down(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rolling_project_tempo(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track each project's pace as its hours and exact team size over the trailing 28 days."""
-    daily = Star.read(spark, input_dir).effort("date")
+    daily = Star.read(spark, input_dir).int_timesheets_validated
     return trailing_totals(daily, "project_id", "employee_id", "date", "hours", TEMPO_DAYS).select(
         "project_id",
         "date",

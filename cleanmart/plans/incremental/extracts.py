@@ -53,12 +53,26 @@ def upsert_employee_dimension(
     return roster.read()
 
 
+def _versions(listings: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Turn cleaned listings, whose first column is the id, into versions with validity periods."""
+    key, *attributes = listings.drop("extract_date").columns
+    runs = unbroken_runs(listings, snapshot_calendar(extracts, "extract_date"), "extract_date")
+    return runs.select(key, "valid_from", "valid_to", *attributes)
+
+
 def project_history_snapshot(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the history of project names and budgets, as versions with validity periods."""
     extracts = read_input(spark, input_dir, "project_extracts")
-    listings = project_dimension(stage_projects(extracts, "extract_date"))
-    versions = unbroken_runs(listings, snapshot_calendar(extracts, "extract_date"), "extract_date")
-    history = versions.select("project_id", "valid_from", "valid_to", "project_name", "budget")
+    history = _versions(project_dimension(stage_projects(extracts, "extract_date")), extracts)
     return Warehouse(spark, warehouse_dir).table(MARTS, "dim_projects_history").replace(history)
+
+
+def employee_history_snapshot(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the history of employee names and roles, as versions with validity periods."""
+    extracts = read_input(spark, input_dir, "employee_extracts")
+    history = _versions(one_row_per_id(extracts, "employee_id", "extract_date"), extracts)
+    return Warehouse(spark, warehouse_dir).table(MARTS, "dim_employees_history").replace(history)

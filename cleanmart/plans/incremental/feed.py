@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import month_start, parse_date, utc_day
-from cleanmart.operators.cleanse import require_keys
 from cleanmart.operators.joins import star_enrich
 from cleanmart.plans.warehouse.catalog import INTERMEDIATE, QUARANTINE
-from cleanmart.plans.warehouse.rules import with_readings
+from cleanmart.plans.warehouse.rules import usable_entries
 from cleanmart.session import run_together
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.scratch import materialize
@@ -44,8 +43,7 @@ def late_dimension_recovery(
 ) -> DataFrame:
     """Hold back updates whose employee or project is not on file, until an extract lists it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    updates = with_readings(read_input(spark, input_dir, "timesheet_updates").distinct())
-    usable = require_keys(updates, "employee_id", "project_id", "work_date", "valid_hours")
+    usable = usable_entries(read_input(spark, input_dir, "timesheet_updates").distinct())
     on_file = {
         f"{member}_id": read_input(spark, input_dir, f"{member}_extracts")
         .groupBy(f"{member}_id")

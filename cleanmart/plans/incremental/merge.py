@@ -1,113 +1,136 @@
 """Merging the weekly feed of new, late and corrected entries into the fact and its rollup."""
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import month_start
-from cleanmart.functions.numbers import safe_ratio, strict_cast
+from cleanmart.functions.numbers import safe_ratio
+from cleanmart.operators.rollups import exact_count, exact_sum
 from cleanmart.operators.rows import stack
-from cleanmart.operators.upsert import replace_partitions, restate, upsert
-from cleanmart.plans.incremental.entries import (
+from cleanmart.operators.upsert import Scope, distinct_partitions, replace_partitions
+from cleanmart.plans.incremental.progress import Increment, pending_increments
+from cleanmart.plans.incremental.versions import (
+    VERSION,
     judge_updates,
-    touched_by,
     valid_versions,
     winning_versions,
 )
-from cleanmart.plans.incremental.progress import Increment, pending_increments
 from cleanmart.plans.warehouse.catalog import MARTS, MODELS, QUARANTINE
-from cleanmart.plans.warehouse.models import Star, entry_totals
+from cleanmart.plans.warehouse.models import Dimensions, Star, entry_totals
 from cleanmart.plans.warehouse.rules import ACCEPTED, ENTRY_KEY, timesheet_id
+from cleanmart.session import run_together
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
 
-DEFAULT_INCREMENTS = 2
+
+def _overlay(settled: DataFrame, recent: DataFrame) -> DataFrame:
+    """Combine two tiers that each have one row per entry, taking the later version."""
+    keys, version = [*ENTRY_KEY, "month"], F.struct(*VERSION, "hours")
+    old = settled.select(*keys, version.alias("old"), "last_batch", "in_export")
+    new = recent.select(*keys, version.alias("new"), F.col("last_batch").alias("new_batch"))
+    return (
+        old.join(new.hint("shuffle_hash"), keys, "full")
+        .withColumn("winner", F.greatest("old", "new"))
+        .withColumn("last_batch", F.greatest("last_batch", "new_batch"))
+        .fillna({"in_export": False})
+        .select(*keys, "winner.*", "last_batch", "in_export")
+    )
 
 
 class MergedFact:
     """The accepted entries, stored once and then kept current from the feed.
 
+    Every delivery has a few late entries for nearly every past month, so merging it into the
+    monthly files would rewrite the whole fact each week. The fact is stored in two tiers
+    instead. Deliveries are upserted into ``recent``, at a cost that does not depend on the size
+    of ``settled``. Readers get the winner of the two, and ``compact`` folds one into the other.
+
     Beside its hours and version, an entry records whether it was ``in_export`` at the start,
     and the ``last_batch`` that carried a valid update for it.
     """
 
-    def __init__(self, star: Star, warehouse: Warehouse):
-        self.star = star
-        self.table = warehouse.table(MARTS, "fct_timesheets_merged")
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.settled = warehouse.table(MARTS, "fct_timesheets_merged/settled")
+        self.recent = warehouse.table(MARTS, "fct_timesheets_merged/recent")
         self.quarantine = warehouse.table(QUARANTINE, "timesheet_updates")
 
-    def start(self) -> None:
+    def start(self, accepted: DataFrame) -> None:
         """Store the starting entries, unless that was done before. Of repeats, the least stays."""
-        if self.table.exists():
+        if self.settled.exists():
             return
-        entries = (
-            self.star.int_timesheets_validated.groupBy(*ENTRY_KEY)
-            .agg(F.min("hours").alias("hours"))
-            .withColumns(
-                {
-                    "submitted_at": F.lit(None).cast("timestamp"),
-                    "update_id": F.lit(None).cast("bigint"),
-                    "last_batch": F.lit(None).cast("date"),
-                    "month": month_start("date"),
-                    "in_export": F.lit(True),
-                }
-            )
-        )
-        replace_partitions(self.table, entries, "month")
-
-    def apply(self, increment: Increment) -> DataFrame:
+        entries = accepted.groupBy(*ENTRY_KEY).agg(F.min("hours").alias("hours"))
+        never_updated = {
+            "submitted_at": F.lit(None).cast("timestamp"),
+            "update_id": F.lit(None).cast("bigint"),
+            "last_batch": F.lit(None).cast("date"),
+            "month": month_start("date"),
+            "in_export": F.lit(True),
+        }
+        replace_partitions(self.settled, entries.withColumns(never_updated), "month").publish()
+
+    def apply(self, increment: Increment, dimensions: Dimensions) -> DataFrame:
         """Upsert an increment's valid updates, quarantine the others, and return the valid ones."""
-        judged = materialize(judge_updates(increment.rows, self.star))
-        versions = (
-            valid_versions(judged, "batch_date")
-            .withColumnRenamed("batch_date", "last_batch")
-            .withColumn("in_export", F.lit(False))
-        )
+        judged = materialize(judge_updates(increment.rows, dimensions))
         refused = judged.where(F.col("status") != ACCEPTED).select(
             *increment.rows.columns, F.col("status").alias("reason")
         )
-        # The quarantine goes first, because the upsert is what records the increment as done.
-        replace_partitions(self.quarantine, refused, "batch_date", increment.days)
-        resolve = partial(
-            winning_versions, in_export=F.max("in_export"), last_batch=F.max("last_batch")
+        versions = valid_versions(judged, "batch_date").withColumnRenamed("batch_date", "last_batch")
+        known = versions.unionByName(self.recent.read()) if self.recent.exists() else versions
+        quarantined, upserted = run_together(
+            self.spark,
+            [
+                lambda: replace_partitions(self.quarantine, refused, "batch_date", increment.days),
+                lambda: self.recent.stage(winning_versions(known, last_batch=F.max("last_batch"))),
+            ],
         )
-        upsert(self.table, versions, ENTRY_KEY, resolve, "month", **increment.progress(self.table))
+        quarantined.publish()
+        # This goes last, because it is what records the increment as done.
+        upserted.publish(**increment.progress(self.recent))
         return versions
 
-    def entries(self) -> DataFrame:
-        """Read the current entries, each with the ``action`` that the feed took on it."""
-        action = (
-            F.when(F.isnull("update_id"), "kept")
-            .when(F.col("in_export"), "updated")
-            .otherwise("inserted")
-        )
-        return self.table.read().select(
-            timesheet_id(), *ENTRY_KEY, "hours", "update_id", action.alias("action")
-        )
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """Read the current version of every entry, or of those within a scope."""
+        tiers = [tier.read() for tier in (self.settled, self.recent) if tier.exists()]
+        return reduce(_overlay, (scope.select(rows, ENTRY_KEY) if scope else rows for rows in tiers))
+
+    def compact(self) -> None:
+        """Fold the recent tier into the settled one. Readers get the same entries throughout."""
+        if self.recent.exists():
+            recent = self.recent.read()
+            touched = self.settled.read(distinct_partitions(recent, "month"))
+            replace_partitions(self.settled, _overlay(touched, recent), "month").publish()
+            self.recent.replace(recent.where(F.lit(False)))
 
 
 def merge_timesheet_updates(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    increments: int = DEFAULT_INCREMENTS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Upsert the batches that the stored fact has not seen yet, and return its entries."""
-    fact = MergedFact(Star.read(spark, input_dir), Warehouse(spark, warehouse_dir))
-    fact.start()
+    """Upsert the batches that the stored fact has not seen yet, and return its entries.
+
+    Each entry comes with the ``action`` that the feed took on it: kept, updated or inserted.
+    """
+    star, fact = Star.read(spark, input_dir), MergedFact(Warehouse(spark, warehouse_dir))
+    fact.start(star.int_timesheets_validated)
     feed = read_input(spark, input_dir, "timesheet_updates")
-    for increment in pending_increments(fact.table, feed, "batch_date", increments):
-        fact.apply(increment)
-    return fact.entries()
+    for increment in pending_increments(fact.recent, feed, "batch_date", increments):
+        fact.apply(increment, star)
+    action = (
+        F.when(F.isnull("update_id"), "kept").when(F.col("in_export"), "updated").otherwise("inserted")
+    )
+    return fact.read().select(timesheet_id(), *ENTRY_KEY, "hours", "update_id", action.alias("action"))
+
+
+def _monthly_rollup(entries: DataFrame) -> DataFrame:
+    last_batch = F.max("last_batch").alias("last_batch")
+    return entries.groupBy("project_id", "month").agg(*entry_totals(), last_batch)
 
 
 def incremental_monthly_rollup(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    increments: int = DEFAULT_INCREMENTS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Keep the monthly project rollup current, restating only the project months that change.
 
@@ -115,20 +138,17 @@ def incremental_monthly_rollup(
     from its merged entries.
     """
     star, warehouse = Star.read(spark, input_dir), Warehouse(spark, warehouse_dir)
-    fact = MergedFact(star, warehouse)
+    fact = MergedFact(warehouse)
     rollup = warehouse.table(MARTS, "agg_hours_per_project_monthly_merged")
 
-    def roll_up(entries: DataFrame) -> DataFrame:
-        last_batch = F.max("last_batch").alias("last_batch")
-        return entries.groupBy("project_id", "month").agg(*entry_totals(), last_batch)
-
-    fact.start()
+    fact.start(star.int_timesheets_validated)
     if not rollup.exists():
-        replace_partitions(rollup, roll_up(fact.table.read()), "month")
+        replace_partitions(rollup, _monthly_rollup(fact.read()), "month").publish()
     feed = read_input(spark, input_dir, "timesheet_updates")
     for increment in pending_increments(rollup, feed, "batch_date", increments):
-        scope, entries = touched_by(fact.apply(increment), fact.table, ["project_id"])
-        restate(rollup, roll_up(entries), scope, "month", **increment.progress(rollup))
+        touched = Scope.of(fact.apply(increment, star), ["project_id"], "month")
+        restated = touched.restate(rollup, _monthly_rollup(fact.read(touched)))
+        restated.publish(**increment.progress(rollup))
     named = star.with_project(rollup.read(), "project_name")
     return named.select(*MODELS["agg_hours_per_project_monthly"].columns, "last_batch")
 
@@ -143,22 +163,20 @@ def economics_version_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     exported = star.int_timesheets_validated.select(*ENTRY_KEY, F.col("hours").alias("exported"))
     winners = winning_versions(valid_versions(judged)).select(*ENTRY_KEY, "hours")
 
-    def total(column: str):
-        return strict_cast(F.coalesce(F.sum(column), F.lit(0)), "decimal(12,2)")
-
+    merged_hours = F.coalesce(F.max("hours"), F.min("exported"))
     old_hours, new_hours = F.col("old_hours"), F.col("new_hours")
     moved = (
         stack([exported, winners])
         .groupBy(*ENTRY_KEY)
-        .agg(F.sum("exported").alias("old"), F.coalesce(F.max("hours"), F.min("exported")).alias("new"))
+        .agg(F.sum("exported").alias("old"), merged_hours.alias("new"))
         .groupBy("project_id", "employee_id")
         .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
         .groupBy("project_id")
         .agg(
-            total("old").alias("old_hours"),
-            total("new").alias("new_hours"),
-            strict_cast(F.count("old"), "int").alias("old_employees"),
-            strict_cast(F.count("new"), "int").alias("new_employees"),
+            exact_sum("old").alias("old_hours"),
+            exact_sum("new").alias("new_hours"),
+            exact_count("old").alias("old_employees"),
+            exact_count("new").alias("new_employees"),
         )
         .where((old_hours != new_hours) | (F.col("old_employees") != F.col("new_employees")))
     )

@@ -1,6 +1,6 @@
 -- Each update once, with its readings and its status.
 SELECT
-    u.*, d.work_date, d.date_flagged, n.valid_hours, n.hours_flagged,
+    u.*, d.work_date, d.date_flagged, n.any_hours, n.valid_hours, n.hours_flagged,
     make_timestamp(epoch_us(u.submitted_at)) AS submitted_utc,
     CASE
         WHEN u.employee_id IS NULL THEN 'missing_employee'

@@ -1,27 +1,23 @@
-"""A stored table of timesheet entries by month, in which the latest valid version wins.
+"""Updates as versions of entries, of which the latest valid one wins.
 
 A winner is stored with its version, so the outcome does not depend on the order or grouping in
 which updates arrive, and applying one twice changes nothing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 
 from cleanmart.functions.dates import month_start
-from cleanmart.operators.cleanse import latest_by_key
-from cleanmart.operators.joins import lookup_join
-from cleanmart.operators.upsert import distinct_partitions
+from cleanmart.operators.cleanse import latest_by_key, with_parsed
 from cleanmart.plans.warehouse.models import Dimensions
-from cleanmart.plans.warehouse.rules import ENTRY_KEY, judge_entries, typed_entries
-from cleanmart.sources.store import Table
+from cleanmart.plans.warehouse.rules import ENTRY_KEY, judge_entries, readings, typed_entries
 
 VERSION = ("submitted_at", "update_id")
 
 
 def judge_updates(updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Judge each update once. Rows that share an ``update_id`` are copies of each other."""
-    return judge_entries(updates.distinct(), dimensions.employees, dimensions.projects)
+    read = with_parsed(updates.distinct(), readings(updates))
+    return judge_entries(read, dimensions.employees, dimensions.projects)
 
 
 def valid_versions(judged: DataFrame, *others: str) -> DataFrame:
@@ -30,14 +26,5 @@ def valid_versions(judged: DataFrame, *others: str) -> DataFrame:
 
 
 def winning_versions(versions: DataFrame, **combined: Column) -> DataFrame:
-    """Keep each entry's version with the latest ``submitted_at``, then the highest ``update_id``."""
+    """Keep each entry's version with the latest ``submitted_at``, then highest ``update_id``."""
     return latest_by_key(versions, ENTRY_KEY, VERSION, **combined)
-
-
-def touched_by(
-    versions: DataFrame, entries: Table, group: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Find the groups within months that versions touch, and all stored entries of those groups."""
-    scope = versions.select(*group, "month").distinct()
-    months = entries.read(distinct_partitions(versions, "month"))
-    return scope, lookup_join(months, scope, scope.columns, "left_semi", spread_by=ENTRY_KEY)

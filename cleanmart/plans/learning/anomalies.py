@@ -83,5 +83,6 @@ def score_entries(entries: DataFrame, habits: DataFrame) -> DataFrame:
 def unusual_timesheet_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every accepted entry against the habits of its employee and project, for review."""
     star = Star.read(spark, input_dir)
-    star.share_fact()
-    return score_entries(star.fct_timesheets, materialize(learn_habits(star.fct_timesheets)))
+    star.share("int_timesheets_validated")
+    entries = star.int_timesheets_validated
+    return score_entries(entries, materialize(learn_habits(entries)))

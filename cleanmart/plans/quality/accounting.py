@@ -7,7 +7,7 @@ from cleanmart.functions.dates import month_start
 from cleanmart.functions.numbers import share, zero_fill
 from cleanmart.operators.cleanse import dedup_by_key, surplus_rows
 from cleanmart.operators.rows import stack_labelled
-from cleanmart.plans.warehouse.build import publish_model, stage_models
+from cleanmart.plans.warehouse.build import publish_model
 from cleanmart.plans.warehouse.catalog import DELIVERED_MARTS, QUARANTINE
 from cleanmart.plans.warehouse.export import hours_column
 from cleanmart.plans.warehouse.models import Star
@@ -16,6 +16,7 @@ from cleanmart.plans.warehouse.rules import (
     ENTRY_KEY,
     MEMBER_IDS,
     judge_entries,
+    readings,
     review_issues,
     sum_hours,
     timesheet_id,
@@ -29,9 +30,9 @@ _DROPPED_IN_STAGING = ("missing_employee", "bad_date", "bad_hours")
 _FATES = ("invalid", "dangling", "review", "accepted")
 
 
-def _judged_survivors(star: Star) -> DataFrame:
+def judged_survivors(star: Star) -> DataFrame:
     """Give each raw key's surviving row with its ``status`` and the key's number of ``copies``."""
-    survivors = dedup_by_key(star.timesheets, ENTRY_KEY, copies="copies")
+    survivors = dedup_by_key(star.timesheets, ENTRY_KEY, copies="copies", parse=readings)
     return judge_entries(survivors, star.employees, star.projects)
 
 
@@ -41,7 +42,7 @@ def quarantine_rejected_timesheets(
     """Store the accepted entries, and set every other raw row aside with the reason for it."""
     star, warehouse = Star.read(spark, input_dir), Warehouse(spark, warehouse_dir)
     raw = star.timesheets
-    judged = materialize(_judged_survivors(star))
+    judged = materialize(judged_survivors(star))
 
     repeated = judged.where(F.col("copies") > 1).select(*raw.columns)
     duplicates = surplus_rows(raw, repeated, ENTRY_KEY).withColumn("reason", F.lit("duplicate"))
@@ -87,7 +88,7 @@ def source_row_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
         .when(status == ACCEPTED, "accepted")
         .otherwise("dangling")
     )
-    tallies["timesheets"] = _tally(_judged_survivors(star), fate, judged_rows=F.lit(1))
+    tallies["timesheets"] = _tally(judged_survivors(star), fate, judged_rows=F.lit(1))
     return stack_labelled(tallies, "source_table")
 
 
@@ -95,7 +96,7 @@ def project_quality_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for each project and month how many of its raw timesheet rows were lost in cleaning."""
     raw_rows = F.col("raw_rows")
     return (
-        _judged_survivors(Star.read(spark, input_dir))
+        judged_survivors(Star.read(spark, input_dir))
         .groupBy("project_id", month_start("work_date").alias("month"), "known_project")
         .agg(
             F.sum("copies").alias("raw_rows"),
@@ -141,5 +142,5 @@ def reconcile_models(star: Star) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Prove that no entry or hour is lost or doubled between accepted entries, fact and rollups."""
     star = Star.read(spark, input_dir)
-    stage_models(star, Warehouse(spark))
+    star.share("int_timesheets_validated")
     return reconcile_models(star)

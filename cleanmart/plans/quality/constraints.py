@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.functions.dates import parse_date
 from cleanmart.functions.numbers import in_range
 from cleanmart.operators.checks import dangling_keys
 from cleanmart.operators.cleanse import with_parsed
@@ -13,6 +12,7 @@ from cleanmart.operators.contracts import (
     count_breaches,
     key_violations,
 )
+from cleanmart.operators.rollups import period_rollup
 from cleanmart.operators.rows import literal_rows, stack, stack_labelled
 from cleanmart.operators.suite import Check, store_failures
 from cleanmart.plans.warehouse.build import stage_models
@@ -22,8 +22,8 @@ from cleanmart.plans.warehouse.rules import (
     ENTRY_KEY,
     MAX_HOURS,
     read_budget,
-    read_hours,
     sum_hours,
+    typed_values,
 )
 from cleanmart.sources.inputs import input_location
 from cleanmart.sources.store import Warehouse
@@ -96,7 +96,7 @@ def _star_breaches(entries: DataFrame, employees: DataFrame, projects: DataFrame
 def constraint_breaches(star: Star) -> DataFrame:
     """Count the rows that break each declared rule, in the raw tables and in the marts."""
     raw = _star_breaches(
-        with_parsed(star.timesheets, {"date": parse_date("date"), "hours": read_hours("hours")}),
+        with_parsed(star.timesheets, typed_values(star.timesheets)),
         star.employees,
         star.projects.withColumn("budget", read_budget("budget")),
     )
@@ -113,7 +113,7 @@ def constraint_breaches(star: Star) -> DataFrame:
 def declared_constraint_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count breaches of the unenforced range, not-null and key rules, before and after cleaning."""
     star = Star.read(spark, input_dir)
-    star.share_fact()
+    star.share("fct_timesheets")
     stage_models(star, Warehouse(spark), ["dim_projects", *_ROLLUP_RULES])
     return constraint_breaches(star)
 
@@ -122,12 +122,8 @@ def sum_within_limit(
     rows: DataFrame, owner: str, day: str, period: str, measure: str, limit: float
 ) -> DataFrame:
     """Find the owners whose ``measure`` adds up to over ``limit`` in a day, week, month or year."""
-    period_start = F.col(day) if period == "day" else F.trunc(day, period)
-    return (
-        rows.groupBy(owner, period_start.alias("period_start"))
-        .agg(sum_hours(measure).alias("total_hours"))
-        .where(F.col("total_hours") > limit)
-    )
+    totals = period_rollup(rows, [owner], day, period, sum_hours(measure).alias("total_hours"))
+    return totals.withColumnRenamed(period, "period_start").where(F.col("total_hours") > limit)
 
 
 def _hour_limit(name: str, period: str, limit: int, severity: str) -> Check:
@@ -146,7 +142,7 @@ def custom_check_hour_limits(
 ) -> DataFrame:
     """List the days and months in which an employee logged too much over all projects."""
     star = Star.read(spark, input_dir)
-    star.share_fact()
+    star.share("fct_timesheets")
     audits = store_failures(Warehouse(spark, warehouse_dir), HOUR_LIMIT_CHECKS, star)
     return stack(
         rows.select(F.lit(check.name).alias("check_id"), F.lit(check.severity).alias("severity"), "*")

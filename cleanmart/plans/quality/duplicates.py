@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.text import plain_name
-from cleanmart.operators.cleanse import aggregate_by_key, require_keys, with_parsed
+from cleanmart.operators.cleanse import aggregate_by_key, with_parsed
 from cleanmart.operators.graph import connected_components
 from cleanmart.operators.joins import lookup_join
 from cleanmart.operators.similarity import one_edit_links
@@ -14,7 +14,7 @@ from cleanmart.plans.warehouse.rules import (
     hours_if_allowed,
     read_hours,
     timesheet_id,
-    with_readings,
+    usable_entries,
 )
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.scratch import materialize
@@ -26,11 +26,10 @@ def dedup_after_parsing(spark: SparkSession, input_dir: str) -> DataFrame:
     Unlike in staging, the key always holds and a bad copy never hides a good one.
     """
     return (
-        with_readings(read_input(spark, input_dir, "timesheets"))
-        .transform(require_keys, "employee_id", "project_id", "work_date", "valid_hours")
+        usable_entries(read_input(spark, input_dir, "timesheets"))
         .groupBy("employee_id", "project_id", "work_date")
         .agg(
-            F.min("valid_hours").alias("hours"),
+            F.min("work_hours").alias("hours"),
             F.count("*").alias("copies"),
             F.count_distinct("date").alias("spellings"),
         )

@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import DAY_FIRST, date_format_name, month_start, parse_date
-from cleanmart.functions.numbers import zero_fill
-from cleanmart.functions.text import plain_id
 from cleanmart.operators import checks
 from cleanmart.operators.cleanse import require_keys, with_parsed
-from cleanmart.operators.joins import lookup_join
 from cleanmart.operators.profiling import profile_columns, value_counts
 from cleanmart.operators.rows import stack_labelled
 from cleanmart.plans.warehouse.rules import (
@@ -95,30 +92,3 @@ def approx_frequent_offenders(spark: SparkSession, input_dir: str) -> DataFrame:
     totals = offenders.groupBy("column_name").agg(F.sum("approx_rows").alias("failing_rows"))
     frequent = F.col("approx_rows") * 100 >= F.col("failing_rows") * FREQUENT_PERCENT
     return offenders.join(F.broadcast(totals), "column_name").where(frequent)
-
-
-def suggest_parents(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Match unknown ids with the parent's ids by their plain form, suggesting a sole match."""
-    lookalikes = (
-        require_keys(parent.select(column), column)
-        .distinct()
-        .groupBy(plain_id(column).alias("plain"))
-        .agg(F.count("*").alias("candidates"), F.min(column).alias("least_id"))
-    )
-    unknown = checks.dangling_keys(rows, column, parent).withColumn("plain", plain_id("from_field"))
-    return lookup_join(unknown, lookalikes, "plain").select(
-        F.col("from_field").alias("raw_id"),
-        F.col("n_records").alias("n_rows"),
-        zero_fill("candidates", "bigint").alias("candidates"),
-        F.when(F.col("candidates") == 1, F.col("least_id")).alias("suggested_id"),
-    )
-
-
-def dangling_key_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Suggest who or what an unknown timesheet id meant, if only case, padding or zeros differ."""
-    timesheets = read_input(spark, input_dir, "timesheets")
-    suggestions = {
-        column: suggest_parents(timesheets, column, read_input(spark, input_dir, parent))
-        for parent, column in MEMBER_IDS.items()
-    }
-    return stack_labelled(suggestions, "column_name")

@@ -12,7 +12,7 @@ from cleanmart.operators.rows import stack_labelled
 from cleanmart.operators.suite import AUDIT_LAYER
 from cleanmart.plans.warehouse.models import Star, one_row_per_id
 from cleanmart.plans.warehouse.rules import ACCEPTED_ROLES, HOURS_SUM, MEMBER_IDS, review_issues
-from cleanmart.sources.inputs import read_input
+from cleanmart.sources.inputs import EXTRACTS, read_input
 from cleanmart.sources.store import Warehouse
 
 # An issue that stays open for more days than this turns from a warning into an error.
@@ -23,8 +23,6 @@ ALERT_FACTOR = 2
 
 SAMPLE_SIZE = 3
 
-_EXTRACTS = {"employees": "employee_extracts", "projects": "project_extracts"}
-
 
 def review_queue(spark: SparkSession, input_dir: str) -> DataFrame:
     """List kept employees and projects with a doubtful attribute, with the hours it touches."""
@@ -58,7 +56,7 @@ def review_issue_aging(
     """Store a registry of review issues across extracts, escalating those left open too long."""
 
     def periods(source: str) -> DataFrame:
-        extracts, key = read_input(spark, input_dir, _EXTRACTS[source]), MEMBER_IDS[source]
+        extracts, key = read_input(spark, input_dir, EXTRACTS[source]), MEMBER_IDS[source]
         sightings = require_keys(extracts, key).select(
             F.col(key).alias("member_id"),
             F.explode(review_issues(source)).alias("issue"),
@@ -73,7 +71,7 @@ def review_issue_aging(
         .when(age > ESCALATE_AFTER_DAYS, "error")
         .otherwise("warn")
     )
-    issues = stack_labelled({source: periods(source) for source in _EXTRACTS}, "source_table")
+    issues = stack_labelled({source: periods(source) for source in EXTRACTS}, "source_table")
     registry = issues.select(
         "source_table",
         "member_id",

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cleanmart.operators.rows import stack, stack_labelled
 from cleanmart.operators.suite import Audits, check_outcomes, failure_samples, store_failures
-from cleanmart.plans.warehouse.checklist import ALL_CHECKS, SOURCE_CHECKS
+from cleanmart.plans.warehouse.checklist import MART_CHECKS, SOURCE_CHECKS
 from cleanmart.plans.warehouse.models import Star
+from cleanmart.session import run_together
 from cleanmart.sources.csv import write_csv_file
 from cleanmart.sources.inputs import ALL_SOURCE_COLUMNS
 from cleanmart.sources.scratch import materialize, scratch_folder
@@ -55,9 +56,16 @@ def run_data_checks(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run all nineteen checks, store their offenders, and report pass, warn or error for each."""
-    star = Star.read(spark, input_dir)
-    star.share_fact()
-    return check_outcomes(store_failures(Warehouse(spark, warehouse_dir), ALL_CHECKS, star))
+    star, warehouse = Star.read(spark, input_dir), Warehouse(spark, warehouse_dir)
+
+    def check_marts() -> Audits:
+        star.share("fct_timesheets")
+        return store_failures(warehouse, MART_CHECKS, star)
+
+    of_marts, of_sources = run_together(
+        spark, [check_marts, lambda: store_failures(warehouse, SOURCE_CHECKS, star)]
+    )
+    return check_outcomes({**of_sources, **of_marts})
 
 
 def validation_report(

@@ -1,11 +1,10 @@
 """Storing and publishing the models, all together or one at a time."""
 
 import logging
-from collections.abc import Collection, Mapping
-from functools import partial
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cleanmart.operators.contracts import (
     Candidate,
@@ -14,10 +13,11 @@ from cleanmart.operators.contracts import (
     conform,
     publish_if_sound,
 )
-from cleanmart.operators.rows import literal_rows, table_counts
+from cleanmart.operators.rows import literal_rows, sort_rows, table_counts
 from cleanmart.plans.warehouse.catalog import MODELS
+from cleanmart.plans.warehouse.landing import raw_tables
 from cleanmart.plans.warehouse.models import Star
-from cleanmart.session import run_together
+from cleanmart.session import job_pool
 from cleanmart.sources.store import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,20 +27,21 @@ BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 VIEWS = tuple(name for name, model in MODELS.items() if model.is_view)
 TABLES = tuple(name for name, model in MODELS.items() if not model.is_view)
 
-# The tables of one step depend only on earlier steps, so they are written side by side.
-_BUILD_STEPS = (
-    ("int_timesheets_validated", "dim_employees", "dim_projects"),
-    ("fct_timesheets",),
-    ("agg_hours_per_project", "agg_hours_per_project_monthly"),
-    ("rpt_project_economics",),
-)
-
 
 def model_table(warehouse: Warehouse, name: str) -> Table:
     """Address a stored model in its layer."""
     return warehouse.table(MODELS[name].layer, name)
 
 
+def published_star(warehouse: Warehouse) -> Star:
+    """Open a warehouse as readers see it. Models that were never published are derived."""
+    star = Star(raw_tables(warehouse))
+    for name in TABLES:
+        if (table := model_table(warehouse, name)).exists():
+            star.use(name, table.read())
+    return star
+
+
 def expose_view(star: Star, name: str) -> DataFrame:
     """Give a model a name in the session, storing no rows."""
     rows = conform(star[name], MODELS[name].contract)
@@ -48,22 +49,31 @@ def expose_view(star: Star, name: str) -> DataFrame:
     return rows
 
 
-def stage_models(
-    star: Star, warehouse: Warehouse, names: Collection[str] = TABLES
-) -> dict[str, Candidate]:
-    """Store models out of readers' sight. From then on ``star`` gives their stored rows."""
+def _start_staging(
+    submit: Callable[..., Future], star: Star, warehouse: Warehouse, names: Collection[str]
+) -> dict[str, Future[Candidate]]:
+    """Have each table written as soon as those that it is built from are stored."""
+    staged: dict[str, Future[Candidate]] = {}
 
     def stage(name: str) -> Candidate:
-        return Candidate.stage(model_table(warehouse, name), star[name], MODELS[name].contract)
+        for parent in MODELS[name].upstream:
+            if parent in staged:
+                staged[parent].result()
+        candidate = Candidate.stage(model_table(warehouse, name), star[name], MODELS[name].contract)
+        star.use(name, candidate.rows)
+        return candidate
+
+    for name in TABLES:
+        if name in names:
+            staged[name] = submit(stage, name)
+    return staged
+
 
-    candidates = {}
-    for step in _BUILD_STEPS:
-        wanted = [name for name in step if name in names]
-        staged = run_together(warehouse.spark, (partial(stage, name) for name in wanted))
-        for name, candidate in zip(wanted, staged, strict=True):
-            star.use(name, candidate.rows)
-            candidates[name] = candidate
-    return candidates
+def stage_models(star: Star, warehouse: Warehouse, names: Collection[str] = TABLES) -> None:
+    """Store models without publishing them. From then on ``star`` gives their stored rows."""
+    with job_pool(warehouse.spark) as submit:
+        for candidate in _start_staging(submit, star, warehouse, names).values():
+            candidate.result()
 
 
 def build_models(
@@ -75,20 +85,22 @@ def build_models(
     before then changes nothing. A table that breaks its contract has ``failed``, those built
     from it are ``skipped``, and readers keep the earlier version of all of them.
     """
-    candidates = stage_models(star, warehouse, names)
-    breaches = run_together(warehouse.spark, (each.violations for each in candidates.values()))
+    with job_pool(warehouse.spark) as submit:
+        staged = _start_staging(submit, star, warehouse, names)
+        verified = [submit(lambda each: each.result().violations(), each) for each in staged.values()]
+    breaches = [each.result() for each in verified]
 
     for name in VIEWS:
         expose_view(star, name)
     statuses = dict.fromkeys(VIEWS, BUILT)
-    for (name, candidate), violations in zip(candidates.items(), breaches, strict=True):
+    for (name, candidate), violations in zip(staged.items(), breaches, strict=True):
         if any(statuses.get(parent, BUILT) != BUILT for parent in MODELS[name].upstream):
             statuses[name] = SKIPPED
         elif violations:
             logger.warning("%s breaks its contract and is not published: %s", name, violations)
             statuses[name] = FAILED
         else:
-            candidate.publish()
+            candidate.result().publish()
             expose_view(star, name)
             statuses[name] = BUILT
     return statuses
@@ -128,7 +140,7 @@ def _replace(name: str, star: Star, warehouse: Warehouse) -> DataFrame:
     publication = publish_model(star, warehouse, name)
     if not publication.published:
         raise ContractViolation(f"{name} is not published: {publication.violations}")
-    return MODELS[name].in_order(publication.rows)
+    return sort_rows(publication.rows, *MODELS[name].order)
 
 
 def build_warehouse(

@@ -2,9 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from cleanmart.operators.contracts import Contract, Field
 
 RAW = "raw"
@@ -36,17 +33,6 @@ class Model:
         """List the declared column names in order."""
         return [field.name for field in self.contract.fields]
 
-    def in_order(self, rows: DataFrame) -> DataFrame:
-        """Sort rows for delivery. Stored tables keep no order, so this comes last."""
-        if not self.order:
-            return rows
-        return rows.orderBy(
-            [
-                F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
-                for name in self.order
-            ]
-        )
-
 
 _EMPLOYEE_ID = Field("employee_id", "string", "Employee id, exactly as in the staff file.")
 _PROJECT_ID = Field("project_id", "string", "Project id, exactly as in the project file.")

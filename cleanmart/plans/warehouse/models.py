@@ -2,29 +2,24 @@
 
 from collections.abc import Mapping
 from functools import cached_property
-from typing import Self
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions import ColumnOrName
-from cleanmart.functions.dates import month_start, parse_date
-from cleanmart.functions.numbers import safe_ratio, strict_cast, zero_fill
-from cleanmart.operators.cleanse import (
-    dedup_by_key,
-    drop_unparsed,
-    nullify_invalid,
-    range_filter,
-    require_keys,
-)
-from cleanmart.operators.joins import fk_filter, lookup_join, star_enrich
+from cleanmart.functions.dates import month_start
+from cleanmart.functions.numbers import safe_ratio
+from cleanmart.operators.cleanse import dedup_by_key, nullify_invalid, range_filter, require_keys
+from cleanmart.operators.joins import dim_preserving_join, fk_filter, lookup_join, star_enrich
+from cleanmart.operators.rollups import exact_count, exact_distinct, exact_sum
 from cleanmart.plans.warehouse.catalog import MODELS
 from cleanmart.plans.warehouse.rules import (
     ENTRY_KEY,
     MAX_HOURS,
     read_budget,
-    read_hours,
     timesheet_id,
+    typed_values,
 )
 from cleanmart.sources.inputs import SOURCE_COLUMNS, read_input
 from cleanmart.sources.scratch import materialize
@@ -48,8 +43,8 @@ def stage_timesheets(raw: DataFrame) -> DataFrame:
     """
     return (
         raw.transform(require_keys, "employee_id")
-        .transform(dedup_by_key, ENTRY_KEY)
-        .transform(drop_unparsed, {"date": parse_date("date"), "hours": read_hours("hours")})
+        .transform(dedup_by_key, ENTRY_KEY, parse=typed_values)
+        .transform(require_keys, "date")
         .transform(range_filter, "hours", 0, MAX_HOURS)
         .select(timesheet_id(), *ENTRY_KEY, "hours")
     )
@@ -67,23 +62,22 @@ def sum_effort(entries: DataFrame, *periods: ColumnOrName) -> DataFrame:
     )
 
 
-def _totals(entries: Column, hours: Column, employees: Column) -> list[Column]:
-    return [
-        strict_cast(entries, "int").alias("timesheet_count"),
-        strict_cast(hours, "decimal(12,2)").alias("total_hours"),
-        strict_cast(employees, "int").alias("distinct_employees"),
-    ]
-
-
 def entry_totals() -> list[Column]:
     """Give the three measures of a rollup, as aggregates over entries."""
-    return _totals(F.count("*"), F.sum("hours"), F.count_distinct("employee_id"))
+    return [
+        exact_count().alias("timesheet_count"),
+        exact_sum("hours").alias("total_hours"),
+        exact_distinct("employee_id").alias("distinct_employees"),
+    ]
 
 
 def project_totals(effort: DataFrame, *periods: str) -> DataFrame:
     """Roll up effort, which is one row per employee, project and period, to projects."""
-    measures = _totals(F.sum("timesheet_count"), F.sum("hours"), F.count("*"))
-    return effort.groupBy("project_id", *periods).agg(*measures)
+    return effort.groupBy("project_id", *periods).agg(
+        exact_sum("timesheet_count", "int").alias("timesheet_count"),
+        exact_sum("hours").alias("total_hours"),
+        exact_count().alias("distinct_employees"),
+    )
 
 
 class Dimensions:
@@ -153,7 +147,7 @@ class Star(Dimensions):
     def __init__(self, raw: Mapping[str, DataFrame]):
         super().__init__(raw)
         self.timesheets = raw["timesheets"]
-        self._stored: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in MODELS and name not in self.sources:
@@ -162,12 +156,13 @@ class Star(Dimensions):
 
     def use(self, name: str, stored: DataFrame) -> None:
         """Take a model's rows from a stored table from now on."""
-        self._stored[name] = stored
+        self._stored.add(name)
         setattr(self, name, stored)
 
-    def share_fact(self) -> None:
-        """Compute the fact once for several consumers that need only its key columns and hours."""
-        self.use("fct_timesheets", materialize(self.fct_timesheets.select(*ENTRY_KEY, "hours")))
+    def share(self, name: Literal["int_timesheets_validated", "fct_timesheets"]) -> None:
+        """Compute entries once for several consumers that need none of the dimensions' attributes."""
+        entries = materialize(self[name].select(*ENTRY_KEY, "hours"))
+        self.use(name, entries.select(timesheet_id(), "*"))
 
     @cached_property
     def stg_timesheets(self) -> DataFrame:
@@ -179,7 +174,9 @@ class Star(Dimensions):
 
     @cached_property
     def fct_timesheets(self) -> DataFrame:
-        entries = self._stored_or_staged("int_timesheets_validated")
+        # Enriching drops unknown ids too, so validating first only pays if it is done already.
+        is_validated = "int_timesheets_validated" in self._stored
+        entries = self.int_timesheets_validated if is_validated else self.stg_timesheets
         return self.enrich(entries).select(*MODELS["fct_timesheets"].columns)
 
     @cached_property
@@ -195,25 +192,16 @@ class Star(Dimensions):
 
     @cached_property
     def rpt_project_economics(self) -> DataFrame:
-        totals = self._stored.get("agg_hours_per_project")
-        if totals is None:
-            totals = project_totals(self.effort())
+        is_rolled_up = "agg_hours_per_project" in self._stored
+        totals = self.agg_hours_per_project if is_rolled_up else project_totals(self.effort())
         measures = totals.select("project_id", "total_hours", "distinct_employees")
-        return self.dim_projects.join(measures, "project_id", "left").withColumns(
-            {
-                "total_hours": zero_fill("total_hours", "decimal(12,2)"),
-                "distinct_employees": zero_fill("distinct_employees", "int"),
-                "budget_per_hour": safe_ratio("budget", "total_hours"),
-            }
-        )
+        projects = dim_preserving_join(self.dim_projects, measures, "project_id")
+        return projects.withColumn("budget_per_hour", safe_ratio("budget", "total_hours"))
 
     def effort(self, *periods: ColumnOrName) -> DataFrame:
-        """Give the facts' ``timesheet_count`` and ``hours`` per employee, project and period.
-
-        Unknown ids are removed after summing, when far fewer rows are left to join.
-        """
-        effort = sum_effort(self._stored_or_staged("fct_timesheets"), *periods)
-        return effort if "fct_timesheets" in self._stored else self.with_known_ids(effort)
-
-    def _stored_or_staged(self, name: str) -> DataFrame:
-        return self._stored[name] if name in self._stored else self.stg_timesheets
+        """Give the facts' ``timesheet_count`` and ``hours`` per employee, project and period."""
+        for name in ("fct_timesheets", "int_timesheets_validated"):
+            if name in self._stored:
+                return sum_effort(self[name], *periods)
+        # Unknown ids are removed after summing, when far fewer rows are left to join.
+        return self.with_known_ids(sum_effort(self.stg_timesheets, *periods))

@@ -1,5 +1,7 @@
 """What makes a timesheet entry, a budget or a role valid. Batch and streaming jobs share these."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from cleanmart.functions.dates import parse_date
 from cleanmart.functions.numbers import in_range, try_decimal, zero_fill
 from cleanmart.functions.text import surrogate_key
 from cleanmart.operators import checks
-from cleanmart.operators.cleanse import with_parsed
+from cleanmart.operators.cleanse import drop_unparsed, range_filter, require_keys
 from cleanmart.operators.joins import flag_known
 
 # There is one entry per employee, project and day.
@@ -37,6 +39,9 @@ ACCEPTED = "accepted"
 # The type in which reports give sums of hours.
 HOURS_SUM = "decimal(18,2)"
 
+# A raw row's columns by name.
+RawColumns = DataFrame | Mapping[str, Column]
+
 
 def read_hours(text: ColumnOrName) -> Column:
     """Read hours to two decimals, whatever their range."""
@@ -73,28 +78,39 @@ def timesheet_id() -> Column:
     return surrogate_key(*ENTRY_KEY).alias("timesheet_id")
 
 
-def with_readings(raw: DataFrame) -> DataFrame:
-    """Add ``work_date`` and ``valid_hours`` to raw entries, each null if the text is unusable."""
-    parsed = with_parsed(raw, {"work_date": parse_date("date"), "valid_hours": read_hours("hours")})
-    return parsed.withColumn("valid_hours", hours_if_allowed(F.col("valid_hours")))
+def typed_values(raw: RawColumns) -> dict[str, Column]:
+    """Read a raw entry's ``date`` and ``hours``, whatever their range."""
+    return {"date": parse_date(raw["date"]), "hours": read_hours(raw["hours"])}
+
+
+def readings(raw: RawColumns) -> dict[str, Column]:
+    """Read a raw entry as ``work_date`` and ``work_hours``, to stand beside its text."""
+    return {f"work_{name}": value for name, value in typed_values(raw).items()}
+
+
+def usable_entries(raw: DataFrame) -> DataFrame:
+    """Keep the raw entries that have both ids, a day and allowed hours, adding their readings."""
+    read = drop_unparsed(require_keys(raw, "employee_id", "project_id"), readings(raw))
+    return range_filter(read, "work_hours", 0, MAX_HOURS)
 
 
-def judge_entries(raw: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add readings and a ``status`` to raw entries: their first fault, or ``accepted``.
+def judge_entries(entries: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
+    """Give raw entries with their ``readings`` a ``status``: their first fault, or ``accepted``.
 
-    ``known_employee`` and ``known_project`` say whether each id is on file.
+    Hours out of range are blanked, and ``known_employee`` and ``known_project`` say whether
+    each id is on file.
     """
     status = (
         F.when(F.isnull("employee_id"), "missing_employee")
         .when(F.isnull("work_date"), "bad_date")
-        .when(F.isnull("valid_hours"), "bad_hours")
+        .when(F.isnull("work_hours"), "bad_hours")
         .when(F.isnull("project_id"), "missing_project")
         .when(~F.col("known_employee"), "unknown_employee")
         .when(~F.col("known_project"), "unknown_project")
         .otherwise(ACCEPTED)
     )
     return (
-        with_readings(raw)
+        entries.withColumn("work_hours", hours_if_allowed(F.col("work_hours")))
         .transform(flag_known, "employee_id", employees, "known_employee")
         .transform(flag_known, "project_id", projects, "known_project")
         .withColumn("status", status)
@@ -107,7 +123,7 @@ def typed_entries(judged: DataFrame, *others: str) -> DataFrame:
         "employee_id",
         "project_id",
         F.col("work_date").alias("date"),
-        F.col("valid_hours").alias("hours"),
+        F.col("work_hours").alias("hours"),
         *others,
     )
 

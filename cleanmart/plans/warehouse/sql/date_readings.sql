@@ -35,5 +35,6 @@ SELECT
     text,
     shape,
     CASE WHEN strict >= DATE '0001-01-01' THEN strict END AS work_date,
-    coalesce(coalesce(strict, lenient) < DATE '0001-01-01', true) AS date_flagged
+    coalesce(work_date, CASE WHEN lenient >= DATE '0001-01-01' THEN lenient END) AS lenient_date,
+    lenient_date IS NULL AS date_flagged
 FROM parsed

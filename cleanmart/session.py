@@ -1,7 +1,8 @@
 """Session settings that the jobs rely on, and a way to run independent Spark jobs together."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ JOB_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join partition even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few years of monthly partitions are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -34,16 +37,27 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("cleanmart")
     return apply_job_defaults(builder.config(map=defaults | (settings or {})).getOrCreate())
 
 
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``submit(job, *args)``, which starts a Spark action without waiting for it.
+
+    Jobs keep the caller's job group and scheduler pool. Leaving the block waits for all of them.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield lambda job, *args: pool.submit(inheritable_thread_target(spark)(job), *args)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 
     Every job runs to its end even if another fails; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with job_pool(spark) as submit:
+        futures = [submit(job) for job in jobs]
     return [future.result() for future in futures]

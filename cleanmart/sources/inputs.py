@@ -15,6 +15,9 @@ SOURCE_COLUMNS = {
 }
 ALL_SOURCE_COLUMNS = tuple(dict.fromkeys(chain.from_iterable(SOURCE_COLUMNS.values())))
 
+# The archives of full listings, by the source that they list.
+EXTRACTS = {"employees": "employee_extracts", "projects": "project_extracts"}
+
 INPUT_SCHEMAS = {
     **{name: text_schema(columns) for name, columns in SOURCE_COLUMNS.items()},
     "employee_extracts": "employee_id string, name string, role string, extract_date date",

@@ -137,9 +137,14 @@ class Table:
             raise ValueError(f"{self.location} is not partitioned by {partition_by}")
         value = F.col(partition_by).cast("string")
         in_slot_a = [each for each, slot in current.slots.items() if slot == "a"]
+        spare_slot = (
+            F.when(value.isNull(), F.raise_error(f"the partition column {partition_by} is null"))
+            .when(value.isin(in_slot_a), "b")
+            .otherwise("a")
+        )
         written = Observation()
         (
-            rows.withColumn(_SLOT, F.when(value.isin(in_slot_a), "b").otherwise("a"))
+            rows.withColumn(_SLOT, spare_slot)
             .observe(written, F.collect_set(partition_by).cast("array<string>").alias("values"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -10,13 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.upsert import restate, upsert
-from cleanmart.plans.incremental.entries import (
-    judge_updates,
-    touched_by,
-    valid_versions,
-    winning_versions,
-)
+from cleanmart.operators.upsert import Scope, upsert
+from cleanmart.plans.incremental.versions import judge_updates, valid_versions, winning_versions
 from cleanmart.plans.warehouse.catalog import MODELS
 from cleanmart.plans.warehouse.models import Dimensions, entry_totals
 from cleanmart.plans.warehouse.rules import ENTRY_KEY, MAX_HOURS, sum_hours, timesheet_id
@@ -34,7 +29,7 @@ def stream_upsert_fact(
     def apply(updates: DataFrame, _batch_id: int) -> None:
         versions = job.hold(valid_versions(judge_updates(updates, dimensions)))
         enriched = dimensions.enrich(versions).select(timesheet_id(), "*")
-        upsert(fact, enriched, ENTRY_KEY, winning_versions, "month")
+        upsert(fact, enriched, winning_versions, "month").publish()
 
     job.consume(input_dir, "timesheet_updates", apply)
     return fact.read().select(*MODELS["fct_timesheets"].columns, "update_id")
@@ -53,9 +48,9 @@ def _keep_summary(
 
     def apply(updates: DataFrame, _batch_id: int) -> None:
         versions = job.hold(valid_versions(judge_updates(updates, dimensions)))
-        upsert(winners, versions, ENTRY_KEY, winning_versions, "month")
-        scope, entries = touched_by(versions, winners, group)
-        restate(summary, summarize(entries), scope, "month")
+        upsert(winners, versions, winning_versions, "month").publish()
+        touched = Scope.of(versions, group, "month")
+        touched.restate(summary, summarize(touched.select(winners.read(), ENTRY_KEY))).publish()
 
     job.consume(input_dir, "timesheet_updates", apply)
     return summary.read()

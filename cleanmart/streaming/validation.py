@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import month_start, utc_day
 from cleanmart.operators.rows import stack
-from cleanmart.operators.upsert import distinct_partitions, restate
-from cleanmart.plans.incremental.entries import judge_updates
+from cleanmart.operators.upsert import Scope, distinct_partitions
+from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.plans.warehouse.rules import (
     ACCEPTED,
@@ -58,7 +58,7 @@ def stream_validate_updates(
     return (
         accepted.read()
         .select(*ids, "date", "hours", F.lit(ACCEPTED).alias("status"))
-        .union(quarantine.read().select(*ids, "work_date", "valid_hours", "reason"))
+        .union(quarantine.read().select(*ids, "work_date", "work_hours", "reason"))
     )
 
 
@@ -98,7 +98,7 @@ def stream_quality_alerts(
         checked.append(faults, batch_id)
         touched = F.col("submitted_on").isin(distinct_partitions(faults, "submitted_on"))
         figures = _daily_figures(checked.read().where(touched)).select("*", month)
-        restate(daily, figures, faults.select("submitted_on", month).distinct(), "month")
+        Scope.of(faults.select("*", month), ["submitted_on"], "month").restate(daily, figures).publish()
 
     job.consume(input_dir, "timesheet_updates", apply)
     return daily.read().drop("month")
