@@ -70,7 +70,8 @@ def _build(spark: SparkSession, args: Namespace) -> int:
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks into audit tables. Fails on an error, but not on a warning."""
     warehouse = Warehouse(spark, args.warehouse)
-    outcomes = check_outcomes(store_failures(warehouse, ALL_CHECKS, build.published_star(warehouse)))
+    audits = store_failures(warehouse, ALL_CHECKS, build.published_star(warehouse))
+    outcomes = check_outcomes(audits)
     _show(outcomes)
     return 0 if outcomes.where("outcome = 'error'").isEmpty() else 1
 
@@ -137,7 +138,7 @@ def _job_options(args: Namespace) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cleanmart", description="A timesheet warehouse on Spark.")
+    parser = argparse.ArgumentParser("cleanmart", description="A timesheet warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     arguments = {
         "sources": "folder with employees.csv, projects.csv and timesheets.csv",

@@ -50,7 +50,7 @@ def matches_pattern(column: str, pattern: str) -> Column:
 def misshapen_employee_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run a row check of your own, with arguments and a severity."""
     arguments = {"column": "employee_id", "pattern": r"\AE\d+\z"}
-    check = Check("pattern", "timesheets", "employee_id", matches_pattern, arguments, severity="warn")
+    check = Check("shape", "timesheets", "employee_id", matches_pattern, arguments, severity="warn")
     return suite.store_failures(Warehouse(spark), [check], Star.read(spark, input_dir))[check]
 
 

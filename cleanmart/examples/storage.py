@@ -41,9 +41,9 @@ def republished_projects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def exported_projects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Export the project dimension as CSV, and read the files back as text."""
-    folder = scratch_folder(spark)
-    write_csv(Star.read(spark, input_dir).dim_projects, folder)
-    return read_raw_csv(spark, folder, record_end=LF)
+    projects = Star.read(spark, input_dir).dim_projects
+    location = write_csv(projects, scratch_folder(spark), "projects")
+    return read_raw_csv(spark, location, record_end=LF)
 
 
 def exported_report(spark: SparkSession, input_dir: str) -> DataFrame:

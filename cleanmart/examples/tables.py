@@ -77,7 +77,8 @@ def staged_with_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
 def employees_with_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every employee with their accepted hours, including those who logged none."""
     star = Star.read(spark, input_dir)
-    totals = star.effort().groupBy("employee_id").agg(rollups.exact_sum("hours").alias("total_hours"))
+    hours = rollups.exact_sum("hours").alias("total_hours")
+    totals = star.effort().groupBy("employee_id").agg(hours)
     return joins.dim_preserving_join(star.dim_employees, totals, "employee_id")
 
 
@@ -112,4 +113,5 @@ def busiest_employees_first(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def assignments_in_key_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sort each employee's number of entries on each project by project, then employee."""
-    return sort_rows(Star.read(spark, input_dir).effort().drop("hours"), "project_id", "employee_id")
+    assignments = Star.read(spark, input_dir).effort().drop("hours")
+    return sort_rows(assignments, "project_id", "employee_id")

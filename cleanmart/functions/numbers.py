@@ -37,7 +37,7 @@ def try_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
 
 
 def strict_cast(value: ColumnOrName, data_type: str) -> Column:
-    """Narrow a measure to its declared type and fail on overflow, whether or not ANSI mode is on."""
+    """Narrow a measure to its declared type and fail on overflow, in or out of ANSI mode."""
     value = as_column(value)
     narrowed = value.try_cast(data_type)
     complaint = F.concat(value.cast("string"), F.lit(f" overflows {data_type}"))

@@ -1,4 +1,4 @@
-"""Data checks. A check is a function from a table to its offenders; no rows means that it passes."""
+"""Data checks. A check is a function from a table to its offenders, and passes without any."""
 
 from collections.abc import Callable, Collection, Sequence
 from functools import update_wrapper

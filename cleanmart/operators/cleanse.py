@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.functions.numbers import in_range
-from cleanmart.operators.joins import lookup_join
+from cleanmart.operators.joins import fits_broadcast
 from cleanmart.operators.rows import repeat_rows
+from cleanmart.sources.scratch import materialize
 
 
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -52,18 +53,21 @@ def dedup_by_key(
     return _computed_once(survivors.select(*aggregates).toDF(*outputs), parsed)
 
 
-def surplus_rows(rows: DataFrame, survivors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give what deduplication dropped: every row of the survivors' keys but the survivor itself.
+def surplus_rows(
+    rows: DataFrame, survivors: DataFrame, keys: Sequence[str], copies: str
+) -> DataFrame:
+    """Give the rows that ``dedup_by_key`` dropped, from its result with the ``copies`` column.
 
-    Equal rows are counted before the join and repeated after it, so copies make no hot key.
+    This is ``rows.exceptAll(survivors)``, except that many copies of one row are not left to
+    one task. If few keys repeat, the rows of all others are left out before the shuffle.
     """
-    # Structs compare their null fields as equal.
-    key, whole_row = F.struct(*keys).alias("_key"), F.struct(*rows.columns)
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).select(key, "*")
-    kept = survivors.select(key, whole_row.alias("_survivor"))
-    surplus = F.col("_copies") - (whole_row == F.col("_survivor")).cast("int")
-    counted = lookup_join(variants, kept, "_key", "inner")
-    return repeat_rows(counted.select(*rows.columns, surplus.alias("_surplus")), "_surplus")
+    tally = rows.withColumn("_surplus", F.lit(1)).union(survivors.select(*rows.columns, F.lit(-1)))
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    repeated = materialize(survivors.where(F.col(copies) > 1).select(key_hash))
+    if fits_broadcast(repeated):
+        tally = tally.select("*", key_hash).join(F.broadcast(repeated), "_key_hash", "left_semi")
+    surplus = tally.groupBy(*rows.columns).agg(F.sum("_surplus").alias("_surplus"))
+    return repeat_rows(surplus, "_surplus")
 
 
 def latest_by_key(

@@ -16,7 +16,7 @@ TIES_PER_SHARD = 50_000
 
 
 def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Have each task connect the edges it is given, and name a ``root`` for each ``node`` it saw."""
+    """Have each task connect the edges that it gets, and name a ``root`` for each ``node``."""
 
     # Defined here so that it is shipped by value and executors need only NumPy and pandas.
     def contract(batches):
@@ -87,7 +87,10 @@ def _adjacency(edges: DataFrame, ties_per_shard: int) -> tuple[DataFrame, DataFr
     both_ways = edges.union(edges.select("b", "a", "weight")).toDF("node", "neighbor", "weight")
     nodes = materialize(
         both_ways.groupBy("node")
-        .agg(F.sum("weight").alias("strength"), F.ceil(F.count("*") / ties_per_shard).alias("shards"))
+        .agg(
+            F.sum("weight").alias("strength"),
+            F.ceil(F.count("*") / ties_per_shard).alias("shards"),
+        )
         .withColumn("id", F.monotonically_increasing_id())
     )
     neighbors = project_rename(nodes, neighbor="node", target="id", target_shards="shards")

@@ -7,14 +7,29 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.numbers import zero_fill
 
-SALTS = 16
+# A lookup that is too large to broadcast is repeated this many times at least and at most.
+MIN_SALTS, MAX_SALTS = 4, 16
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    # The nearer the lookup is in size to the rows, the fewer copies of it are worth making.
+    affordable = _estimated_bytes(rows) // max(_estimated_bytes(lookup), 1)
+    salts = min(max(affordable, MIN_SALTS), MAX_SALTS)
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how)
 
 
 def lookup_join(
@@ -29,7 +44,7 @@ def lookup_join(
     A lookup that is small enough is broadcast. A larger one is repeated once per salt, and each
     row picks its salt by hashing ``spread_by`` (all columns by default), so a retried task
     picks the same one. The salt also gives both sides a shuffle of their own, which adaptive
-    execution needs in order to split whatever is still too large.
+    execution needs in order to split whatever is still too large, such as copies of one row.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing.
     """
@@ -40,11 +55,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
-        if only_tests_keys:
-            lookup = lookup.distinct()
-        salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(SALTS)).cast("int")
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how)
+        lookup = lookup.distinct() if only_tests_keys else lookup
+        joined = _salted_join(rows, lookup, keys, how, spread_by or rows.columns)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 

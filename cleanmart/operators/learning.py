@@ -44,7 +44,8 @@ def fit_linear(
     examples = train.select(_vector(features).alias("features"), label.alias("label"))
     model = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=intercept).fit(examples)
     terms = zip(features, model.coefficients, strict=True)
-    return sum((as_column(each) * _settled(weight) for each, weight in terms), _settled(model.intercept))
+    weighted = sum(as_column(each) * _settled(weight) for each, weight in terms)
+    return weighted + _settled(model.intercept)
 
 
 def classify(

@@ -58,6 +58,17 @@ def table_counts(tables: Mapping[str, DataFrame], label: str = "name") -> DataFr
     return stack([zeros, *ones]).groupBy(label).agg(F.sum("weight").alias("row_count"))
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows over the whole cluster before a step that makes many rows out of each.
+
+    The number of partitions is fixed, because adaptive execution would go by the size of the
+    rows as they are now and merge them again.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
+
+
 def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Undo a count: give each row as many times as its ``count`` column says.
 
@@ -67,12 +78,10 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> D
     columns = [name for name in rows.columns if name != count]
     offsets = F.sequence(F.lit(0), F.col(count) - 1, F.lit(chunk))
     copies = F.least(F.col(count) - F.col("_offset"), F.lit(chunk)).cast("int")
-    # A fixed number of partitions, because adaptive execution would merge the tiny chunk rows.
-    partitions = rows.sparkSession.sparkContext.defaultParallelism
     return (
         rows.where(F.col(count) > 0)
         .withColumn("_offset", F.explode(offsets))
-        .repartition(partitions, "_offset", *columns)
+        .transform(spread, "_offset", *columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
         .select(*columns)
     )

@@ -4,32 +4,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanmart.operators.joins import lookup_join
+from cleanmart.operators.rows import spread
 from cleanmart.sources.scratch import materialize
 
 
-def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
-    """Give edges ``(a, b)`` that connect all distinct texts that are one edit apart.
+def _cut_digests(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Digest every way to cut each text in two, leaving out one code point or none.
 
-    Each text is cut into a left and a right part in every way that leaves out one code point or
-    none. Two texts are one insertion, deletion or replacement apart exactly if they share a cut.
-    All texts with one cut are such neighbors of each other, so linking them to the least of
-    them connects them without listing pairs. There are no more of them than there are letters.
+    A digest is the XOR of one hash per letter, which covers the letter's distance from the start
+    in the left part and from the end in the right part. Moving the cut by one letter changes one
+    term, so a running XOR gives all digests in time linear in the length of the text. Two
+    64-bit lanes make a chance match negligible.
     """
-    value, length = F.col(text), F.length(text)
-    left = F.substring(value, 1, F.col("_kept"))
-    right = F.substring(value, F.col("_kept") + F.col("_skipped") + 1, length)
-    cut = F.unhex(F.md5(F.concat_ws(":", F.col("_kept"), left, right)))
+    whole_text = Window.partitionBy(node)
+    up_to_here = whole_text.orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    after_letter, without_letter = [], []
+    for lane in ("first", "second"):
+        on_left = F.xxhash64(F.lit(lane), "_letter", "_position")
+        on_right = F.xxhash64(F.lit(lane), "_letter", F.col("_position") - F.col("_length"))
+        digest = F.bit_xor(on_right).over(whole_text)
+        digest = digest.bitwiseXOR(F.bit_xor(on_left.bitwiseXOR(on_right)).over(up_to_here))
+        after_letter.append(digest.alias(lane))
+        without_letter.append(digest.bitwiseXOR(on_left).alias(lane))
+    # A letter is put in front, so that the cut after it is the cut before the text.
+    letters = F.split(F.concat(F.lit("^"), text), "")
     return (
-        texts.withColumn("_kept", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("_skipped", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(F.col("_kept") + F.col("_skipped") <= length)
-        .select(F.col(node).alias("a"), cut.alias("_cut"))
-        .select("a", F.min("a").over(Window.partitionBy("_cut")).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
+        spread(texts, node)
+        .withColumn("_length", F.length(text) + 1)
+        .select(node, "_length", F.posexplode(letters).alias("_position", "_letter"))
+        .select(node, F.array(F.struct(after_letter), F.struct(without_letter)).alias("_cuts"))
+        .select(node, F.explode("_cuts").alias("cut"))
     )
 
 
+def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Give edges ``(a, b)`` that connect all distinct texts that are one edit apart.
+
+    Two texts are one insertion, deletion or replacement apart exactly if they can be cut into
+    the same left and right part, leaving out at most one code point of each. All texts that
+    share a cut are such neighbors of each other, so linking them to the least of them connects
+    them without listing pairs. There are no more of them than the alphabet has letters.
+    """
+    least = F.min(node).over(Window.partitionBy("cut.first", "cut.second"))
+    links = _cut_digests(texts, node, text).select(F.col(node).alias("a"), least.alias("b"))
+    return links.where(F.col("a") != F.col("b")).distinct()
+
+
 def overlapping_sets(memberships: DataFrame, owner: str, member: str) -> DataFrame:
     """Find the pairs of sets that share at least two members.
 
@@ -69,5 +89,6 @@ def overlapping_sets(memberships: DataFrame, owner: str, member: str) -> DataFra
     return (
         lookup_join(candidates, hub_shared, ["owner", "member"])
         .where(shared >= 2)
-        .select("a", "b", shared.alias("shared"), (shared / (F.col("sizes") - shared)).alias("jaccard"))
+        .withColumns({"shared": shared, "jaccard": shared / (F.col("sizes") - shared)})
+        .select("a", "b", "shared", "jaccard")
     )

@@ -71,9 +71,9 @@ def _rows_to_check(checks: Sequence[Check], tables: Mapping[str, DataFrame]) ->
     """Pair checks with their input. The row checks of a large table share one scan of it."""
     inputs = {check: tables[check.table] for check in checks}
     for name in {check.table for check in checks}:
-        sharing = [each for each in checks if each.table == name and isinstance(each.find, RowCheck)]
+        sharing = [c for c in checks if c.table == name and isinstance(c.find, RowCheck)]
         if len(sharing) > 1 and not fits_broadcast(tables[name]):
-            fails_any = reduce(operator.or_, (each.find.fails(**each.arguments) for each in sharing))
+            fails_any = reduce(operator.or_, (c.find.fails(**c.arguments) for c in sharing))
             inputs |= dict.fromkeys(sharing, materialize(tables[name].where(fails_any)))
     return inputs
 

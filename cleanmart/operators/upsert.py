@@ -19,6 +19,13 @@ def distinct_partitions(rows: DataFrame, column: str) -> list[Partition]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def in_partitions(rows: DataFrame, column: str, values: Sequence[Partition]) -> DataFrame:
+    """Keep the rows with one of a few values, by a filter that lets Spark skip other files."""
+    # Going through text also admits mistyped years before 1000, which date literals do not.
+    literals = [F.lit(str(value)).cast(rows.schema[column].dataType) for value in values]
+    return rows.where(F.col(column).isin(literals))
+
+
 def replace_partitions(
     table: Table, rows: DataFrame, partition_by: str, replacing: Sequence[Partition] = ()
 ) -> Draft:
@@ -55,7 +62,7 @@ class Scope:
 
     def select(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
         """Keep the rows in these groups, reading only their partitions. See ``lookup_join``."""
-        rows = rows.where(F.col(self.partition_by).isin(self.partitions))
+        rows = in_partitions(rows, self.partition_by, self.partitions)
         return lookup_join(rows, self.groups, self.groups.columns, "left_semi", spread_by)
 
     def restate(self, table: Table, rows: DataFrame) -> Draft:

@@ -29,7 +29,8 @@ def with_definitions(statement: str) -> str:
                 needed[name] = _statements()[name]
 
     visit(statement)
-    definitions = [f"{name} AS (\n{text})" for name, text in {**needed, "stated": statement}.items()]
+    needed["stated"] = statement
+    definitions = [f"{name} AS (\n{text})" for name, text in needed.items()]
     return "WITH " + ",\n".join(definitions) + "\nSELECT * FROM stated"
 
 

@@ -16,7 +16,7 @@ CENTRALITY_ITERATIONS = 20
 
 
 def _ties(star: Star) -> DataFrame:
-    """Tie employees ``a`` to projects ``b``. Nodes read ``type:id``, which keeps equal ids apart."""
+    """Tie employees ``a`` to projects ``b``. Nodes read ``type:id``, to keep equal ids apart."""
     return star.effort().select(
         F.concat(F.lit("employee:"), "employee_id").alias("a"),
         F.concat(F.lit("project:"), "project_id").alias("b"),
@@ -42,7 +42,8 @@ def staffing_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     substantial = F.col("weight") * 100 >= F.col("workload") * SUBSTANTIAL_PERCENT
     links = lookup_join(ties, workloads, "a").where(substantial).select("a", "b")
     # A link to itself makes a group of a member that has no other.
-    loops = ties.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", "node")
+    everyone = ties.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    loops = everyone.select("node", "node")
 
     members = connected_components(links.union(loops))
     groups = members.groupBy("component").agg(

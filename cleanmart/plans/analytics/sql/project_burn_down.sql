@@ -1,5 +1,7 @@
 WITH months AS (
-    SELECT project_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    SELECT
+        project_id,
+        unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
     FROM agg_hours_per_project_monthly
     GROUP BY project_id
 )

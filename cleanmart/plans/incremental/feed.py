@@ -1,5 +1,7 @@
 """Watching the update feed: how fresh it is, and which updates came ahead of their dimensions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +64,11 @@ def late_dimension_recovery(
     )
 
     is_held = F.col("status") == "held"
-    released, held = run_together(
-        spark,
-        [
-            lambda: warehouse.table(INTERMEDIATE, "released_updates").replace(routed.where(~is_held)),
-            lambda: warehouse.table(QUARANTINE, "held_updates").replace(routed.where(is_held)),
-        ],
-    )
+    writes = [
+        partial(warehouse.table(INTERMEDIATE, "released_updates").replace, routed.where(~is_held)),
+        partial(warehouse.table(QUARANTINE, "held_updates").replace, routed.where(is_held)),
+    ]
+    released, held = run_together(spark, writes)
     return released.union(held).select(
         "update_id", "employee_id", "project_id", "batch_date", "status", "released_on", "days_held"
     )

@@ -78,7 +78,7 @@ class MergedFact:
         refused = judged.where(F.col("status") != ACCEPTED).select(
             *increment.rows.columns, F.col("status").alias("reason")
         )
-        versions = valid_versions(judged, "batch_date").withColumnRenamed("batch_date", "last_batch")
+        versions = valid_versions(judged, F.col("batch_date").alias("last_batch"))
         known = versions.unionByName(self.recent.read()) if self.recent.exists() else versions
         quarantined, upserted = run_together(
             self.spark,
@@ -95,7 +95,9 @@ class MergedFact:
     def read(self, scope: Scope | None = None) -> DataFrame:
         """Read the current version of every entry, or of those within a scope."""
         tiers = [tier.read() for tier in (self.settled, self.recent) if tier.exists()]
-        return reduce(_overlay, (scope.select(rows, ENTRY_KEY) if scope else rows for rows in tiers))
+        if scope is not None:
+            tiers = [scope.select(rows, ENTRY_KEY) for rows in tiers]
+        return reduce(_overlay, tiers)
 
     def compact(self) -> None:
         """Fold the recent tier into the settled one. Readers get the same entries throughout."""
@@ -119,9 +121,12 @@ def merge_timesheet_updates(
     for increment in pending_increments(fact.recent, feed, "batch_date", increments):
         fact.apply(increment, star)
     action = (
-        F.when(F.isnull("update_id"), "kept").when(F.col("in_export"), "updated").otherwise("inserted")
+        F.when(F.isnull("update_id"), "kept")
+        .when(F.col("in_export"), "updated")
+        .otherwise("inserted")
+        .alias("action")
     )
-    return fact.read().select(timesheet_id(), *ENTRY_KEY, "hours", "update_id", action.alias("action"))
+    return fact.read().select(timesheet_id(), *ENTRY_KEY, "hours", "update_id", action)
 
 
 def _monthly_rollup(entries: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH dated AS (
     SELECT
         *,
-        (SELECT min(extract_date) FROM employee_extracts e WHERE e.employee_id = u.employee_id) AS e,
+        (SELECT min(extract_date) FROM employee_extracts WHERE employee_id = u.employee_id) AS e,
         (SELECT min(extract_date) FROM project_extracts p WHERE p.project_id = u.project_id) AS p
     FROM judged_updates u
     WHERE status IN ('accepted', 'unknown_employee', 'unknown_project')

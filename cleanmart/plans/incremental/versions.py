@@ -6,6 +6,7 @@ which updates arrive, and applying one twice changes nothing.
 
 from pyspark.sql import Column, DataFrame
 
+from cleanmart.functions import ColumnOrName
 from cleanmart.functions.dates import month_start
 from cleanmart.operators.cleanse import latest_by_key, with_parsed
 from cleanmart.plans.warehouse.models import Dimensions
@@ -20,7 +21,7 @@ def judge_updates(updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     return judge_entries(read, dimensions.employees, dimensions.projects)
 
 
-def valid_versions(judged: DataFrame, *others: str) -> DataFrame:
+def valid_versions(judged: DataFrame, *others: ColumnOrName) -> DataFrame:
     """Give the accepted ones of judged updates as versions of entries, with their ``month``."""
     return typed_entries(judged, *VERSION, *others).withColumn("month", month_start("date"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import is_weekend
 from cleanmart.functions.numbers import share
-from cleanmart.operators.joins import lookup_join, star_enrich
+from cleanmart.operators.joins import star_enrich
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import ENTRY_KEY, timesheet_id
 from cleanmart.sources.scratch import materialize
@@ -70,7 +70,8 @@ def score_entries(entries: DataFrame, habits: DataFrame) -> DataFrame:
     }
     strongest = F.greatest(*signals.values())
     main_signal = F.coalesce(*(F.when(each == strongest, name) for name, each in signals.items()))
-    return lookup_join(entries, habits, _ASSIGNMENT, "inner", spread_by=["date"]).select(
+    # An assignment has about one entry a day at most, so this join has no hot key.
+    return entries.join(habits, list(_ASSIGNMENT)).select(
         timesheet_id(),
         *ENTRY_KEY,
         "hours",

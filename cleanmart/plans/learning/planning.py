@@ -79,7 +79,8 @@ def forecast_project_hours(
     from earlier months. Nothing dated in or after the month affects the forecast.
     """
     month = month.replace(day=1)
-    cases = materialize(_forecast_cases(Star.read(spark, input_dir).int_timesheets_validated, month))
+    entries = Star.read(spark, input_dir).int_timesheets_validated
+    cases = materialize(_forecast_cases(entries, month))
     weekdays = weekdays_between("origin", F.add_months("origin", 1))
     paces = [share(f"last_{weeks}", F.lit(5 * weeks)) * weekdays for weeks in PACE_WEEKS]
     history = cases.where(F.col("origin") < F.lit(month))

@@ -44,8 +44,8 @@ def quarantine_rejected_timesheets(
     raw = star.timesheets
     judged = materialize(judged_survivors(star))
 
-    repeated = judged.where(F.col("copies") > 1).select(*raw.columns)
-    duplicates = surplus_rows(raw, repeated, ENTRY_KEY).withColumn("reason", F.lit("duplicate"))
+    surplus = surplus_rows(raw, judged, ENTRY_KEY, "copies")
+    duplicates = surplus.withColumn("reason", F.lit("duplicate"))
     unusable = judged.where(F.col("status") != ACCEPTED).select(*raw.columns, "status")
     star.use("int_timesheets_validated", typed_entries(judged).select(timesheet_id(), "*"))
     quarantined, _ = run_together(

@@ -144,7 +144,8 @@ def custom_check_hour_limits(
     star = Star.read(spark, input_dir)
     star.share("fct_timesheets")
     audits = store_failures(Warehouse(spark, warehouse_dir), HOUR_LIMIT_CHECKS, star)
-    return stack(
-        rows.select(F.lit(check.name).alias("check_id"), F.lit(check.severity).alias("severity"), "*")
+    labelled = {
+        check.name: rows.select(F.lit(check.severity).alias("severity"), "*")
         for check, rows in audits.items()
-    )
+    }
+    return stack_labelled(labelled, "check_id")

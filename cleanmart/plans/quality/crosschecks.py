@@ -56,9 +56,8 @@ def dimension_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     A member who is ``not_on_file`` has all their hours rejected until the file catches up.
     """
     on_file = Dimensions.read(spark, input_dir)
-    listed = Dimensions(
-        {source: _latest_extract(read_input(spark, input_dir, EXTRACTS[source])) for source in EXTRACTS}
-    )
+    archives = {source: read_input(spark, input_dir, name) for source, name in EXTRACTS.items()}
+    listed = Dimensions({source: _latest_extract(rows) for source, rows in archives.items()})
     differences = {
         "employees": _differences(on_file.dim_employees, listed.dim_employees, "employee_id"),
         "projects": _differences(on_file.dim_projects, listed.dim_projects, "project_id"),

@@ -64,9 +64,8 @@ def duplicate_employee_clusters(spark: SparkSession, input_dir: str) -> DataFram
         .where(F.col("plain") != "")
     )
     # Namesakes become one node, called after the least of their ids.
-    names = materialize(
-        employees.groupBy("plain").agg(F.min("employee_id").alias("node"), F.count("*").alias("ids"))
-    )
+    namesakes = F.min("employee_id").alias("node"), F.count("*").alias("ids")
+    names = materialize(employees.groupBy("plain").agg(*namesakes))
     components = connected_components(one_edit_links(names, "node", "plain"))
     clustered = materialize(
         names.join(components, "node", "left")

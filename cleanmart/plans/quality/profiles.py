@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import DAY_FIRST, date_format_name, month_start, parse_date
 from cleanmart.operators import checks
-from cleanmart.operators.cleanse import require_keys, with_parsed
+from cleanmart.operators.cleanse import with_parsed
 from cleanmart.operators.profiling import profile_columns, value_counts
 from cleanmart.operators.rows import stack_labelled
 from cleanmart.plans.warehouse.rules import (
@@ -23,7 +23,8 @@ FREQUENT_PERCENT = 2
 
 def source_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every raw column for missing, padded and dominant values."""
-    profiles = {name: profile_columns(read_input(spark, input_dir, name)) for name in SOURCE_COLUMNS}
+    sources = {name: read_input(spark, input_dir, name) for name in SOURCE_COLUMNS}
+    profiles = {name: profile_columns(rows) for name, rows in sources.items()}
     return stack_labelled(profiles, "source_table")
 
 

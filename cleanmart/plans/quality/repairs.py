@@ -65,7 +65,8 @@ def dangling_key_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest who or what an unknown timesheet id meant, if only case, padding or zeros differ."""
     star = Star.read(spark, input_dir)
     suggestions = {
-        key: suggest_parents(star.timesheets, key, star[parent]) for parent, key in MEMBER_IDS.items()
+        key: suggest_parents(star.timesheets, key, star[parent])
+        for parent, key in MEMBER_IDS.items()
     }
     return stack_labelled(suggestions, "column_name")
 

@@ -31,7 +31,8 @@ def review_queue(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def queue(source: str, raw_value: Column) -> DataFrame:
         key = MEMBER_IDS[source]
-        issues = one_row_per_id(star[source], key).withColumn("issue", F.explode(review_issues(source)))
+        kept = one_row_per_id(star[source], key)
+        issues = kept.withColumn("issue", F.explode(review_issues(source)))
         logged = effort.groupBy(key).agg(
             F.sum("timesheet_count").alias("entries"), F.sum("hours").alias("hours")
         )

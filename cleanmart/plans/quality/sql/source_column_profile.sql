@@ -8,7 +8,9 @@ WITH cells AS (
     FROM employees UNPIVOT INCLUDE NULLS (value FOR column_name IN (employee_id, name, role))
     UNION ALL
     SELECT 'projects', *
-    FROM projects UNPIVOT INCLUDE NULLS (value FOR column_name IN (project_id, project_name, budget))
+    FROM projects UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (project_id, project_name, budget)
+    )
 ),
 counted AS (
     SELECT *, count(value) OVER (PARTITION BY source_table, column_name, value) AS frequency

@@ -22,7 +22,7 @@ def report_location(output_dir: str) -> str:
 
 
 def write_report(audits: Audits, output_dir: str) -> DataFrame:
-    """Summarize the source checks' audit tables for people, as one CSV file, and return its rows."""
+    """Summarize the source checks' audit tables as one CSV file, and return its rows."""
     audits = {check: audits[check] for check in SOURCE_CHECKS}
     column = F.col("column_name")
     for check in audits:

@@ -87,7 +87,7 @@ def build_models(
     """
     with job_pool(warehouse.spark) as submit:
         staged = _start_staging(submit, star, warehouse, names)
-        verified = [submit(lambda each: each.result().violations(), each) for each in staged.values()]
+        verified = [submit(lambda job: job.result().violations(), job) for job in staged.values()]
     breaches = [each.result() for each in verified]
 
     for name in VIEWS:

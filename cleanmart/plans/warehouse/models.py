@@ -160,7 +160,7 @@ class Star(Dimensions):
         setattr(self, name, stored)
 
     def share(self, name: Literal["int_timesheets_validated", "fct_timesheets"]) -> None:
-        """Compute entries once for several consumers that need none of the dimensions' attributes."""
+        """Compute entries once, for several consumers that need no dimension attributes."""
         entries = materialize(self[name].select(*ENTRY_KEY, "hours"))
         self.use(name, entries.select(timesheet_id(), "*"))
 

@@ -117,7 +117,7 @@ def judge_entries(entries: DataFrame, employees: DataFrame, projects: DataFrame)
     )
 
 
-def typed_entries(judged: DataFrame, *others: str) -> DataFrame:
+def typed_entries(judged: DataFrame, *others: ColumnOrName) -> DataFrame:
     """Give the accepted ones of judged entries, with readings in place of their text."""
     return judged.where(F.col("status") == ACCEPTED).select(
         "employee_id",

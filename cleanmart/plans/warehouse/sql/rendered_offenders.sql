@@ -21,7 +21,8 @@ UNION ALL
 SELECT
     'unique_natural_key', 'timesheets', 'employee_id+project_id+date',
     concat_ws(
-        '/', coalesce(employee_id, '<null>'), coalesce(project_id, '<null>'), coalesce(date, '<null>')
+        '/',
+        coalesce(employee_id, '<null>'), coalesce(project_id, '<null>'), coalesce(date, '<null>')
     )
 FROM check_unique_natural_key
 UNION ALL

@@ -58,7 +58,7 @@ def read_records(files: DataFrame, source: str) -> DataFrame:
 
 
 def validate_source_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Judge each uploaded file before loading; for sound ones, count records and test the header."""
+    """Judge each upload before loading; for sound ones, count records and test the header."""
     is_ok = F.col("status") == OK
     records = F.size(csv_text.csv_records("content")) - 1
     expected_header = _for_own_source(partial(csv_text.has_csv_header, "content"))

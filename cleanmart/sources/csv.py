@@ -2,16 +2,20 @@
 
 import csv
 import io
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cleanmart.sources.files import write_text
+from cleanmart.sources.files import list_names, write_text
 
 CRLF = "\r\n"
 LF = "\n"
 
+# What Spark's CSV writer leaves in a folder, with or without checksum files.
+_OWN = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 
 def text_schema(columns: Sequence[str]) -> StructType:
     """Declare every column as text."""
@@ -43,8 +47,16 @@ def read_raw_csv(
     return reader.csv(location)
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
-    """Replace a folder of headed CSV files with LF record ends. Part numbers follow row order."""
+def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
+    """Export rows as the folder ``name`` of headed CSV files, and return its location.
+
+    Records end with LF, and part numbers follow the order of the rows. An earlier export of the
+    same name is replaced, but a folder that holds anyone else's files is refused.
+    """
+    location = f"{output_dir}/{name}"
+    for found in list_names(rows.sparkSession, location):
+        if not _OWN.fullmatch(found):
+            raise FileExistsError(f"{location} is not an earlier export: it holds {found}")
     rows.write.mode("overwrite").options(
         header=True,
         escape='"',
@@ -53,6 +65,7 @@ def write_csv(rows: DataFrame, location: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     ).csv(location)
+    return location
 
 
 def write_csv_file(rows: DataFrame, location: str, max_rows: int) -> None:

@@ -34,6 +34,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def list_names(spark: SparkSession, location: str) -> list[str]:
+    """List what a folder holds. A file lists itself, and a missing path nothing."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that goes away when the application ends."""
     file_system, path = _locate(spark, location)

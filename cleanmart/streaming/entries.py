@@ -27,8 +27,8 @@ def stream_upsert_fact(
     dimensions = Dimensions.read(spark, input_dir)
 
     def apply(updates: DataFrame, _batch_id: int) -> None:
-        versions = job.hold(valid_versions(judge_updates(updates, dimensions)))
-        enriched = dimensions.enrich(versions).select(timesheet_id(), "*")
+        winners = job.hold(winning_versions(valid_versions(judge_updates(updates, dimensions))))
+        enriched = dimensions.enrich(winners).select(timesheet_id(), "*")
         upsert(fact, enriched, winning_versions, "month").publish()
 
     job.consume(input_dir, "timesheet_updates", apply)

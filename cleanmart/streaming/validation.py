@@ -1,11 +1,13 @@
 """Validating timesheet updates as they arrive. Each counts once, however often it is delivered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import month_start, utc_day
 from cleanmart.operators.rows import stack
-from cleanmart.operators.upsert import Scope, distinct_partitions
+from cleanmart.operators.upsert import Scope, distinct_partitions, in_partitions
 from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.plans.warehouse.rules import (
@@ -29,16 +31,16 @@ def first_deliveries(updates: DataFrame, batch_id: int, *ledgers: Ledger) -> Dat
     """
     histories = [rows for ledger in ledgers if (rows := ledger.before(batch_id)) is not None]
     if histories:
-        same_days = F.col("batch_date").isin(distinct_partitions(updates, "batch_date"))
-        seen = stack(history.where(same_days).select("update_id") for history in histories)
-        updates = updates.join(seen, "update_id", "left_anti")
+        seen = stack(history.select("update_id", "batch_date") for history in histories)
+        same_days = in_partitions(seen, "batch_date", distinct_partitions(updates, "batch_date"))
+        updates = updates.join(same_days, "update_id", "left_anti")
     return updates
 
 
 def stream_validate_updates(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Type each update and route it to the ``accepted`` table or, with its text, to ``quarantine``."""
+    """Type each update and route it to ``accepted`` or, with its raw text, to ``quarantine``."""
     job = StreamJob(spark, warehouse_dir, "validated_updates")
     accepted, quarantine = job.ledger("accepted"), job.ledger("quarantine")
     dimensions = Dimensions.read(spark, input_dir)
@@ -48,10 +50,8 @@ def stream_validate_updates(
         judged = job.hold(judge_updates(unseen, dimensions).drop("known_employee", "known_project"))
         passed = typed_entries(judged, "update_id", "submitted_at", "batch_date")
         refused = judged.where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
-        run_together(
-            spark,
-            [lambda: accepted.append(passed, batch_id), lambda: quarantine.append(refused, batch_id)],
-        )
+        routes = [(accepted, passed), (quarantine, refused)]
+        run_together(spark, (partial(ledger.append, rows, batch_id) for ledger, rows in routes))
 
     job.consume(input_dir, "timesheet_updates", apply)
     ids = ("update_id", "employee_id", "project_id")
@@ -96,9 +96,10 @@ def stream_quality_alerts(
     def apply(updates: DataFrame, batch_id: int) -> None:
         faults = job.hold(_check_faults(first_deliveries(updates, batch_id, checked)))
         checked.append(faults, batch_id)
-        touched = F.col("submitted_on").isin(distinct_partitions(faults, "submitted_on"))
-        figures = _daily_figures(checked.read().where(touched)).select("*", month)
-        Scope.of(faults.select("*", month), ["submitted_on"], "month").restate(daily, figures).publish()
+        days = distinct_partitions(faults, "submitted_on")
+        figures = _daily_figures(in_partitions(checked.read(), "submitted_on", days))
+        touched = Scope.of(faults.select("*", month), ["submitted_on"], "month")
+        touched.restate(daily, figures.select("*", month)).publish()
 
     job.consume(input_dir, "timesheet_updates", apply)
     return daily.read().drop("month")

@@ -7,7 +7,7 @@ from cleanmart.sources.inputs import SOURCE_COLUMNS
 
 def csv_table(content: str) -> list[list[str | None]] | None:
     """Read CSV text one character at a time. Give ``None`` if its quoting is unsound."""
-    text, position, records = content.removeprefix("﻿"), 0, []
+    text, position, records = content.removeprefix("\N{BYTE ORDER MARK}"), 0, []
 
     def at_record_end() -> bool:
         return position == len(text) or text.startswith(("\n", "\r\n"), position)

@@ -43,12 +43,15 @@ TINY = {
 # The first entry of ``TINY`` again, with its day spelled another way.
 RESPELLED_ENTRY = ("W1", "K1", "2023-02-03", "2")
 
+_BOM = "\N{BYTE ORDER MARK}"
 _EMPLOYEES = ["E001", "E002", "E003", "E004", "E005", "E06", "E006", " E7", "é8", "X:1", ""]
 _PROJECTS = ["P001", "P001", "P001", "P002", "P003", "P004", "P005", "p6 ", "🚧", "X:1", ""]
 _STRAY_IDS = [None, None, "UNASSIGNED", "e001", "E1 ", "E6", "p2", " P003", "E999", "P999"]
-_NAMES = [None, "Ann Lee", "ann  lee ", "Anne Lee", "Anne Lea", 'Bo "B", Jr', "Ünal", "～", "😀", " ", ""]
+_NAMES = [None, "Ann Lee", "ann  lee ", "Anne Lee", "Anne Lea", 'Bo "B", Jr', "Ünal"]
+_NAMES += ["～", "😀", " ", ""]
 _ROLES = [None, *ACCEPTED_ROLES[:4], "data engineer", "Data Analyst ", "Lead, Tooling", ""]
-_TITLES = [None, "Atlas", "Atlas", ' a, "b"\\', "two\nlines", "two\r\nlines", "🚧", "～", "x" * 3000, ""]
+_TITLES = [None, "Atlas", "Atlas", ' a, "b"\\', "two\nlines", "two\r\nlines"]
+_TITLES += ["🚧", "～", "x" * 3000, ""]
 _BUDGETS = [None, "500", "500.00", " 9.62 ", "0", "-0.004", "-5", "1e3", "+70.005", "100", "1e10"]
 _BAD_BUDGETS = ["10-20", "€5", "1,000", "NaN", "9999999999.995", ""]
 _HOURS = ["8", "8.0", "7.5", "4", "24", " 12 ", "+6", ".5", "6.", "1e1", "7.333", "24.004", "0.005"]
@@ -56,13 +59,14 @@ _BAD_HOURS = [None, "0", "0.004", "-1", "24.005", "1000", "NaN", "1d", "7,5", "8
 _ODD_DATES = [
     *(None, "", "30/02/2024", "2024-03", "05.03.2024", "05-March-2024", "Dec 5, 2024", "1/1/24"),
     *("2024/11/5", "2024-11-05 09:30", "2024-11-05T25:00", "5/11/2024\n", "01/01/0000"),
-    *("05-Mar-69", "05-Mar-68", "29/2/2024", "2025-01-02"),
+    *("05-Mar-69", "05-Mar-68", "29/2/2024", "2025-01-02", "05/11/0224"),
 ]
 
 
 def _entry(rng: random.Random, days: list[date]) -> tuple:
     day = rng.choice(days)
-    spellings = [f"{day:%d/%m/%Y}", f" {day.day}/{day.month}/{day.year} ", f"{day}", f"{day:%d-%b-%y}"]
+    padded = f" {day.day}/{day.month}/{day.year} "
+    spellings = [f"{day:%d/%m/%Y}", padded, f"{day}", f"{day:%d-%b-%y}"]
     pools = [
         (_EMPLOYEES, _STRAY_IDS),
         (_PROJECTS, _STRAY_IDS),
@@ -108,8 +112,9 @@ def _updates(rng: random.Random, days: list[date]) -> list[tuple]:
 
 def csv_contents(rng: random.Random, header: str, count: int) -> list[str]:
     """Make files that are mostly sound, with every kind of quoting, and damage some of them."""
-    fields = ["a", "", '""', " b ", 'c"d', '"e,f"', '"g""h"', '"i\r\nj"', '"\n"', "k\rl", "\\", "é😀"]
-    damage = ['"', ",", "\n", "\r", "x", "﻿"]
+    fields = ["a", "", '""', " b ", 'c"d', '"e,f"', '"g""h"', '"i\r\nj"', '"\n"', "k\rl"]
+    fields += ["\\", "é😀"]
+    damage = ['"', ",", "\n", "\r", "x", _BOM]
     contents = []
     for _ in range(count):
         end = rng.choice(["\n", "\r\n"])
@@ -118,9 +123,11 @@ def csv_contents(rng: random.Random, header: str, count: int) -> list[str]:
             ",".join(rng.choices(fields, k=header.count(",") + 1)) if rng.random() < 0.85 else ""
             for _ in range(rng.randrange(5))
         ]
-        text = rng.choice(["", "", "﻿", end]) + end.join([first, *records]) + rng.choice(["", end])
+        text = rng.choice(["", "", _BOM, end]) + end.join([first, *records])
+        text += rng.choice(["", end])
         cut = rng.randrange(len(text) + 1)
-        contents.append(rng.choice([text, text, text[:cut], text[:cut] + rng.choice(damage) + text[cut:]]))
+        damaged = text[:cut] + rng.choice(damage) + text[cut:]
+        contents.append(rng.choice([text, text, text[:cut], damaged]))
     return contents
 
 
@@ -132,10 +139,11 @@ def _uploads(rng: random.Random, timesheets: list[tuple]) -> list[tuple]:
         *(("projects", text) for text in csv_contents(rng, "project_id,project_name,budget", 150)),
         *(("timesheets", text) for text in csv_contents(rng, header, 150)),
         *(("timesheets", "\n".join([header, *rng.choices(lines, k=60)])) for _ in range(5)),
-        *(("employees", text) for text in ("", "﻿", "\r\n\n", "﻿﻿", "a;b;c", ",,")),
+        *(("employees", text) for text in ("", _BOM, "\r\n\n", _BOM * 2, "a;b;c", ",,")),
         ("invoices", "a,b,c\n"),
     ]
-    return [(number, source, "up.csv", text) for number, (source, text) in enumerate(files + files[::7])]
+    files += files[::7]
+    return [(number, source, "up.csv", text) for number, (source, text) in enumerate(files)]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:

@@ -19,7 +19,10 @@ from tests.made_up import TINY
 from tests.support import bag, write_inputs
 
 PRICES = Contract(
-    "Prices.", (Field("item", "string", "What is sold."), Field("price", "int")), ["item"], ["price"]
+    "Prices.",
+    (Field("item", "string", "What is sold."), Field("price", "int")),
+    key=["item"],
+    not_null=["price"],
 )
 
 
@@ -29,7 +32,8 @@ def test_each_source_check_finds_its_offenders_and_a_clean_run_clears_them(spark
     for row in outcomes.collect():
         expected = {"hours_in_range": 3, "invalid_budget": 2}.get(row.check_name, 1)
         on_source = row.source_table in TINY
-        assert (row.failures, row.outcome) == ((expected, row.severity) if on_source else (0, "pass"))
+        assert row.failures == (expected if on_source else 0)
+        assert row.outcome == (row.severity if on_source else "pass")
 
     clean = {name: rows[:1] for name, rows in TINY.items()}
     run_data_checks(spark, write_inputs(tmp_path / "clean", **clean), warehouse_dir)
@@ -58,7 +62,9 @@ def test_contract_keeps_readers_on_the_last_sound_version(spark):
     assert table.properties()["description"] == "Prices."
 
 
-@pytest.mark.parametrize("schema", ["item string", "item string, price long", "item string, price int, x int"])
+@pytest.mark.parametrize(
+    "schema", ["item string", "item string, price long", "item string, price int, x int"]
+)
 def test_wrong_columns_are_refused_instead_of_coerced(spark, schema):
     with pytest.raises(ContractViolation):
         publish_if_sound(Warehouse(spark).table("a", "b"), literal_rows(spark, [], schema), PRICES)
@@ -99,7 +105,8 @@ def damaged_star(spark, tmp_path):
 
 def test_mart_checks_and_rules_notice_a_missing_project(spark, damaged_star):
     outcomes = check_outcomes(store_failures(Warehouse(spark), MART_CHECKS, damaged_star))
-    assert bag(outcomes.select("column_name", "failures")) == {("project_id", 1): 2, ("employee_id", 0): 1}
+    failures = bag(outcomes.select("column_name", "failures"))
+    assert failures == {("project_id", 1): 2, ("employee_id", 0): 1}
     broken = constraint_breaches(damaged_star).where("layer = 'marts' AND violations > 0")
     assert {row.rule for row in broken.collect()} == {"project_fkey", "agg_fkey", "monthly_fkey"}
 

@@ -10,18 +10,29 @@ from cleanmart.sources.store import Warehouse
 from tests.made_up import TINY
 from tests.support import bag, write_csv_sources
 
-AWKWARD = [" x ", "a,b", '"', 'say "hi"', "\\", '\\"', "#1", "a\nb", "a\r\nb", "a\rb", "é😀", " ", None]
+AWKWARD = [" x ", "a,b", '"', 'say "hi"', "\\", '\\"', "#1", "a\nb", "a\r\nb", "a\rb"]
+AWKWARD += ["é😀", " ", None]
 ROWS = [(value, value, value) for value in AWKWARD]
 
 
 def test_export_and_reload_keep_every_value(spark, tmp_path):
     rows = literal_rows(spark, ROWS, "a string, b string, c string")
-    write_csv(rows.repartition(3), str(tmp_path / "many"))
+    write_csv(rows.repartition(3), str(tmp_path), "many")
     write_csv_file(rows, str(tmp_path / "one.csv"), max_rows=len(ROWS))
     assert bag(read_raw_csv(spark, str(tmp_path / "many"), record_end=LF)) == bag(ROWS)
     assert bag(read_raw_csv(spark, str(tmp_path / "one.csv"), record_end=CRLF)) == bag(ROWS)
 
 
+def test_export_replaces_its_own_files_but_nobody_elses(spark, tmp_path):
+    write_csv(spark.range(9, numPartitions=3), str(tmp_path), "ids")
+    assert read_raw_csv(spark, write_csv(spark.range(2), str(tmp_path), "ids")).count() == 2
+
+    (tmp_path / "ids" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(2), str(tmp_path), "ids")
+    assert (tmp_path / "ids" / "notes.txt").exists()
+
+
 def test_single_file_refuses_a_large_table(spark, tmp_path):
     with pytest.raises(ValueError, match="over 5 rows"):
         write_csv_file(spark.range(6), str(tmp_path / "one.csv"), max_rows=5)
@@ -31,7 +42,7 @@ def test_single_file_refuses_a_large_table(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_bind_by_position_and_empty_fields_are_null(spark, tmp_path, end, multiline):
     file = tmp_path / "in.csv"
-    file.write_bytes(end.join(["﻿b,a", "1,2", '"",', ",", ""]).encode())
+    file.write_bytes(end.join(["\N{BYTE ORDER MARK}b,a", "1,2", '"",', ",", ""]).encode())
     rows = read_raw_csv(spark, str(file), ["a", "b"], multiline=multiline)
     assert bag(rows.select("a", "b")) == bag([("1", "2"), (None, None), (None, None)])
 

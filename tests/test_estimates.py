@@ -58,6 +58,7 @@ def test_estimates_hold_for_groups_too_large_to_keep_exactly(spark, tmp_path):
         for month, first in ((1, 0), (2, 30_000))
         for number in range(first, first + 60_000)
     ]
-    inputs = write_inputs(tmp_path, employees=staff, projects=[("P", None, None)], timesheets=entries)
+    projects = [("P", None, None)]
+    inputs = write_inputs(tmp_path, employees=staff, projects=projects, timesheets=entries)
     assert_staff_estimates_hold(spark, inputs)
     assert_quantiles_hold(spark, inputs)

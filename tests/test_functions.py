@@ -55,12 +55,14 @@ def test_decimals_are_rounded_half_away_from_zero(spark):
 
 
 def test_doubles_are_plain_numbers_only(spark):
-    expected = {"24.004": 24.004, " -1E2": -100.0} | dict.fromkeys(["Infinity", "NaN", "6f", "0x1p3"])
+    expected = {"24.004": 24.004, " -1E2": -100.0}
+    expected |= dict.fromkeys(["Infinity", "NaN", "6f", "0x1p3"])
     assert applied(spark, numbers.try_double, expected) == expected
 
 
 def test_ratio_is_rounded_from_the_double_quotient(spark):
-    cases = [("9.62", 16, "0.6012"), (120000, 191, "628.2723"), (0, 5, 0), (5, 0, None), (None, 5, None)]
+    cases = [("9.62", 16, "0.6012"), (120000, 191, "628.2723"), (0, 5, 0)]
+    cases += [(5, 0, None), (None, 5, None)]
     rows = literal_rows(spark, cases, "a decimal(12,2), b decimal(12,2), expected decimal(18,4)")
     assert all(a == b for a, b in rows.select(numbers.safe_ratio("a", "b"), "expected").collect())
 
@@ -72,7 +74,8 @@ def test_overflow_fails_even_outside_ansi_mode(harsh_spark):
 
 def test_surrogate_key_keeps_the_place_of_a_null(spark):
     key = text.surrogate_key(F.lit("é"), F.lit(None), F.lit(FEB_3))
-    assert spark.range(1).select(key).first()[0] == hashlib.md5("é||2023-02-03".encode()).hexdigest()
+    expected = hashlib.md5("é||2023-02-03".encode()).hexdigest()
+    assert spark.range(1).select(key).first()[0] == expected
 
 
 def test_plain_forms(spark):

@@ -31,7 +31,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(request, session):
     edges += [(1000, leaf) for leaf in range(1001, 1200)]
     edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(120)]
     edges += [(3000, 3000), (1, 0)]
-    found = connected_components(literal_rows(request.getfixturevalue(session), edges, "a int, b int"))
+    spark = request.getfixturevalue(session)
+    found = connected_components(literal_rows(spark, edges, "a int, b int"))
     assert groups_of(found) == brute_force.components(edges)
     assert found.count() == len({node for edge in edges for node in edge})
 
@@ -82,16 +83,24 @@ def test_one_edit_links_miss_nothing_and_add_nothing(spark):
     assert brute_force.components(links) == brute_force.components(near)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    note = "".join(random.Random(4).choices("abc ", k=200_000))
+    texts = [note, note[:150_000] + "x" + note[150_000:], note[:-2] + "xx"]
+    rows = literal_rows(spark, enumerate(texts), "node int, text string")
+    assert bag(one_edit_links(rows, "node", "text")) == bag([(1, 0)])
+
+
 def expected_clusters(input_dir):
     names = {key: name for key, name, _ in stated(input_dir, "dim_employees") if name is not None}
     plain = {key: re.sub(" +", " ", name.lower()).strip(" ") for key, name in names.items()}
     links = [
         (a, b)
         for a, b in combinations_with_replacement([key for key in plain if plain[key]], 2)
-        if abs(len(plain[a]) - len(plain[b])) < 2 and brute_force.edit_distance(plain[a], plain[b]) < 2
+        if abs(len(plain[a]) - len(plain[b])) < 2
+        and brute_force.edit_distance(plain[a], plain[b]) < 2
     ]
     clusters = [cluster for cluster in brute_force.components(links) if len(cluster) > 1]
-    return [(key, names[key], min(cluster), len(cluster)) for cluster in clusters for key in cluster]
+    return [(key, names[key], min(ids), len(ids)) for ids in clusters for key in ids]
 
 
 def test_duplicate_employee_clusters(setting):
@@ -101,6 +110,7 @@ def test_duplicate_employee_clusters(setting):
 
 def test_many_namesakes_are_clustered_without_pairing_them(spark, tmp_path):
     staff = [(f"E{number:06}", "Agency Temp", None) for number in range(100_000)]
-    inputs = write_inputs(tmp_path, employees=[*staff, ("A", "agency  temps", None), ("B", "Bo", None)])
-    clusters = duplicate_employee_clusters(spark, inputs).groupBy("cluster_id", "cluster_size").count()
+    staff += [("A", "agency  temps", None), ("B", "Bo", None)]
+    members = duplicate_employee_clusters(spark, write_inputs(tmp_path, employees=staff))
+    clusters = members.groupBy("cluster_id", "cluster_size").count()
     assert bag(clusters) == bag([("A", 100_001, 100_001)])

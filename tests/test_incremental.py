@@ -55,7 +55,7 @@ def stop_at(monkeypatch, table, published):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_resumes_after_stops_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name):
+def test_job_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name):
     feed, last_table = JOBS[name]
     tables = odd_tables()
     first, *later = in_three_parts(name, tables[feed])
@@ -96,7 +96,8 @@ def test_merged_fact_is_unchanged_by_a_rerun_a_compaction_or_a_replay(spark, odd
 
     day = date(2025, 1, 6)
     feed = read_input(spark, odd_inputs, "timesheet_updates")
-    fact.apply(Increment([day], feed.where(feed.batch_date == day)), Dimensions.read(spark, odd_inputs))
+    first_delivery = Increment([day], feed.where(feed.batch_date == day))
+    fact.apply(first_delivery, Dimensions.read(spark, odd_inputs))
     assert entries() == expected
     assert bag(fact.quarantine.read().select("update_id", "reason")) == refused
 

@@ -10,11 +10,11 @@ import pytest
 
 from cleanmart.operators.learning import fit_segments
 from cleanmart.operators.rows import literal_rows
+from cleanmart.plain_sql import with_definitions
 from cleanmart.plans.learning.anomalies import unusual_timesheet_scores
 from cleanmart.plans.learning.employees import predict_missing_roles, work_pattern_segments
 from cleanmart.plans.learning.planning import estimate_missing_budgets, forecast_project_hours
 from cleanmart.plans.warehouse.rules import ACCEPTED_ROLES
-from cleanmart.plain_sql import with_definitions
 from cleanmart.sources.inputs import SOURCE_COLUMNS
 from tests.made_up import TINY
 from tests.support import bag, input_rows, query, stated, write_inputs
@@ -33,11 +33,15 @@ def sources(medium_inputs):
     return {name: input_rows(medium_inputs, name) for name in SOURCE_COLUMNS}
 
 
+def predictions(rows):
+    return {row[0]: row[-1] for row in rows}
+
+
 def is_held_out(key):
     return key is not None and hashlib.md5(key.encode()).hexdigest()[0] in "0123"
 
 
-def test_roles_beat_the_commonest_one_without_seeing_test_roles(spark, medium_inputs, sources, tmp_path):
+def test_held_out_roles_beat_the_commonest_one(spark, medium_inputs, sources, tmp_path):
     rows = predict_missing_roles(spark, medium_inputs).collect()
     for row in rows:
         labeled = "test" if is_held_out(row.employee_id) else "train"
@@ -52,10 +56,10 @@ def test_roles_beat_the_commonest_one_without_seeing_test_roles(spark, medium_in
         for key, name, role in sources["employees"]
     ]
     again = predict_missing_roles(spark, write_inputs(tmp_path, **sources))
-    assert bag(again.select("employee_id", "predicted_role")) == bag(row[::3] for row in rows)
+    assert predictions(again.collect()) == predictions(rows)
 
 
-def test_budgets_beat_the_median_without_seeing_test_budgets(spark, medium_inputs, sources, tmp_path):
+def test_held_out_budgets_beat_the_median(spark, medium_inputs, sources, tmp_path):
     rows = estimate_missing_budgets(spark, medium_inputs).collect()
     typical = median(row.budget for row in rows if row.split == "train")
     tested = [row for row in rows if row.split == "test"]
@@ -64,20 +68,21 @@ def test_budgets_beat_the_median_without_seeing_test_budgets(spark, medium_input
     assert all((row.split == "unlabeled") == (not row.budget) for row in rows)
 
     sources["projects"] = [
-        (key, name, "77" if is_held_out(key) else budget) for key, name, budget in sources["projects"]
+        (key, name, "77" if is_held_out(key) else budget)
+        for key, name, budget in sources["projects"]
     ]
     again = estimate_missing_budgets(spark, write_inputs(tmp_path, **sources))
-    assert dict(again.select("project_id", "estimated_budget").collect()) == dict(row[::3] for row in rows)
+    assert predictions(again.collect()) == predictions(rows)
 
 
-def test_forecast_beats_the_average_without_seeing_the_month(spark, medium_inputs, sources, tmp_path):
+def test_forecast_of_an_unseen_month_beats_the_average(spark, medium_inputs, sources, tmp_path):
     rows = forecast_project_hours(spark, medium_inputs).collect()
     error = sum(abs(row.forecast_hours - float(row.actual_hours)) for row in rows)
     assert error <= 0.7 * sum(abs(row.baseline_hours - float(row.actual_hours)) for row in rows)
 
     sources["timesheets"] += [(*row[:2], "1/12/2024", "20") for row in sources["timesheets"][::50]]
     again = forecast_project_hours(spark, write_inputs(tmp_path, **sources))
-    assert dict(again.select("project_id", "forecast_hours").collect()) == dict(row[::3] for row in rows)
+    assert predictions(again.collect()) == predictions(rows)
 
 
 def test_forecast_stands_beside_the_true_baseline_and_outcome(setting):
@@ -90,7 +95,8 @@ def test_forecast_stands_beside_the_true_baseline_and_outcome(setting):
         FROM agg_hours_per_project_monthly GROUP BY project_id HAVING baseline > 0
     """
     rows = forecast_project_hours(spark, input_dir).collect()
-    assert bag(row[:3] for row in rows) == bag(query(input_dir, with_definitions(statement)).fetchall())
+    expected = query(input_dir, with_definitions(statement)).fetchall()
+    assert bag(row[:3] for row in rows) == bag(expected)
     assert all(0 <= row.forecast_hours < math.inf for row in rows)
 
 
@@ -149,7 +155,7 @@ def test_planted_mistakes_get_the_highest_scores(spark, medium_inputs, sources,
 @pytest.mark.parametrize("job", JOBS)
 @pytest.mark.parametrize("entries", [0, 1, 5])
 def test_jobs_cope_with_next_to_no_data(spark, tmp_path, job, entries):
-    recent = [(*row[:2], f"{day}/11/2024", "8") for day, row in enumerate(TINY["timesheets"], start=1)]
+    recent = [(*row[:2], f"{day + 1}/11/2024", "8") for day, row in enumerate(TINY["timesheets"])]
     rows = job(spark, write_inputs(tmp_path, **TINY | {"timesheets": recent[:entries]})).collect()
     assert bool(rows) == bool(entries)
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

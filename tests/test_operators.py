@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cleanmart.operators import cleanse, joins
 from cleanmart.operators.ranking import allocate_cents
 from cleanmart.operators.rows import literal_rows, repeat_rows, sort_rows, table_counts
+from cleanmart.session import apply_job_defaults
 from tests.support import bag
 
 
@@ -17,7 +18,7 @@ def rows_per_task(rows):
 
 
 def test_survivor_is_a_whole_row_whatever_the_order(spark):
-    copies = [("a", None, "1"), ("a", "y", "2"), ("a", "x", None), ("a", "x", "9"), (None, None, None)]
+    copies = [("a", None, "1"), ("a", "y", "2"), ("a", "x", None), ("a", "x", "9"), (None,) * 3]
     for ordering in (copies, copies[::-1]):
         rows = literal_rows(spark, ordering, "key string, first string, second string")
         assert bag(cleanse.dedup_by_key(rows, ["key"], copies="n")) == bag(
@@ -26,16 +27,19 @@ def test_survivor_is_a_whole_row_whatever_the_order(spark):
 
 
 def test_survivor_follows_the_given_order(spark):
-    rows = literal_rows(spark, [(1, "a", "z"), (1, "b", "y")], "key int, first string, second string")
+    copies = [(1, "a", "z"), (1, "b", "y")]
+    rows = literal_rows(spark, copies, "key int, first string, second string")
     assert bag(cleanse.dedup_by_key(rows, ["key"], order_by=["second"])) == bag([(1, "b", "y")])
     assert bag(cleanse.dedup_by_key(rows.select("key"), ["key"])) == bag([(1,)])
 
 
-def test_survivors_and_surplus_make_up_the_table(spark):
+@pytest.mark.parametrize("session", ["spark", "harsh_spark"])
+def test_survivors_and_surplus_make_up_the_table(request, session):
     records = [(None, None)] * 3 + [(None, "x"), ("a", "1"), ("a", "1"), ("a", "2"), ("b", None)]
-    rows = literal_rows(spark, records, "key string, value string")
-    survivors = cleanse.dedup_by_key(rows, ["key"])
-    assert bag(survivors) + bag(cleanse.surplus_rows(rows, survivors, ["key"])) == bag(records)
+    rows = literal_rows(request.getfixturevalue(session), records, "key string, value string")
+    survivors = cleanse.dedup_by_key(rows, ["key"], copies="n")
+    surplus = cleanse.surplus_rows(rows, survivors, ["key"], copies="n")
+    assert bag(survivors.drop("n")) + bag(surplus) == bag(records)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -61,6 +65,16 @@ def test_hot_key_is_spread_over_all_tasks(harsh_spark):
     assert max(rows_per_task(joined)) < 9000 * 0.6
 
 
+def test_copies_of_one_row_are_split_at_run_time(spark):
+    session = apply_job_defaults(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(90_000, numPartitions=6).select(F.least("id", F.lit(1)).alias("key"))
+    known = joins.fk_filter(rows, {"key": session.range(50).toDF("key")})
+    assert max(rows_per_task(known)) <= 90_000 / 3
+
+
 def test_copies_of_one_row_are_made_by_many_tasks(spark):
     counted = literal_rows(spark, [("hot", 1005), (None, 10), ("gone", 0)], "key string, n bigint")
     repeated = repeat_rows(counted, "n", chunk=10)
@@ -72,13 +86,14 @@ def test_as_of_join_takes_the_version_in_force(spark):
     day = [date(2024, 1, number) for number in range(1, 8)]
     history = [("a", day[1], "x"), ("a", day[2], "x"), ("a", day[3], None), ("a", day[5], "x")]
     versions = literal_rows(spark, history, "key string, since date, value string")
-    rows = literal_rows(spark, [*(("a", each) for each in day), ("b", day[6])], "key string, at date")
+    events = [*(("a", each) for each in day), ("b", day[6])]
+    rows = literal_rows(spark, events, "key string, at date")
     joined = joins.as_of_join(rows, versions, "key", "at", "since", "value").orderBy("key", "at")
     assert [row.value for row in joined.collect()] == [None, "x", "x", None, None, "x", "x", None]
 
 
 def test_allocation_gives_spare_cents_by_remainder_then_name(spark):
-    shares = [("p", None, 1, "0.05"), ("p", "b", 1, "0.05"), ("p", "a", 1, "0.05"), ("q", "a", 1, None)]
+    shares = [("p", member, 1, "0.05") for member in (None, "b", "a")] + [("q", "a", 1, None)]
     shares += [("r", "a", "9000000000000000", "9999999999.99"), ("r", "b", "0.01", "9999999999.99")]
     rows = literal_rows(spark, shares, "g string, m string, w decimal(18,2), total decimal(12,2)")
     allocated = allocate_cents(rows, "g", "m", "w", "total", "share").orderBy("g", "m")

@@ -150,13 +150,14 @@ def test_warnings_do_not_fail_the_check_command(spark, tmp_path):
 
 def test_refresh_command_fails_and_exports_nothing_on_a_repeated_key(spark, tmp_path):
     sources = write_csv_sources(tmp_path / "sources", **tiny_with(RESPELLED_ENTRY))
-    assert main(["refresh", sources, str(tmp_path / "warehouse"), str(tmp_path / "out")], spark) == 1
+    assert main(["refresh", sources, str(tmp_path / "tables"), str(tmp_path / "out")], spark) == 1
     assert [file.name for file in (tmp_path / "out").iterdir()] == ["validation_issues.csv"]
 
 
 def test_run_command_passes_options_to_the_job(spark, tmp_path):
     inputs, saved = write_inputs(tmp_path / "inputs", **TINY), str(tmp_path / "saved")
     main(["run", "idle_funded_projects", inputs, "--as-of", "2023-04-01", "--save", saved], spark)
-    assert bag(spark.read.parquet(saved).select("project_id", "status")) == bag([("K4", "not_started")])
+    idle = spark.read.parquet(saved).select("project_id", "status")
+    assert bag(idle) == bag([("K4", "not_started")])
     with pytest.raises(SystemExit):
         main(["run", "timesheet_gaps", inputs, "--as-of", "2023-04-01"], spark)

@@ -80,7 +80,8 @@ def test_upsert_rewrites_only_touched_partitions(spark, table):
 def test_emptied_partition_does_not_bring_back_an_old_version(spark, table):
     for version in (1, 2):
         replace_partitions(table, versions(spark, ("a", version, 1), ("b", 1, 2)), "part").publish()
-    Scope.of(versions(spark, ("a", 3, 1)), ["key"], "part").restate(table, versions(spark)).publish()
+    touched = Scope.of(versions(spark, ("a", 3, 1)), ["key"], "part")
+    touched.restate(table, versions(spark)).publish()
     assert bag(table.read()) == bag([("b", 1, 2)])
 
 
