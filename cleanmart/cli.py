@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import os
+import sys
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -10,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.jobs import all_jobs, purpose
+from cleanmart.operators.contracts import ContractViolation
 from cleanmart.operators.suite import check_outcomes, read_failures, store_failures
 from cleanmart.plans.incremental.merge import MergedFact
 from cleanmart.plans.quality.accounting import reconcile_models
@@ -18,13 +20,12 @@ from cleanmart.plans.warehouse.audit import write_report
 from cleanmart.plans.warehouse.catalog import DELIVERED_MARTS, MODELS
 from cleanmart.plans.warehouse.checklist import ALL_CHECKS, SOURCE_CHECKS
 from cleanmart.plans.warehouse.export import export_summary, write_exports
-from cleanmart.plans.warehouse.landing import land_sources, landing_summary, raw_tables
-from cleanmart.plans.warehouse.models import Star
+from cleanmart.plans.warehouse.landing import land_sources, landing_summary
 from cleanmart.plans.warehouse.refresh import refresh_warehouse
 from cleanmart.session import local_session
 from cleanmart.sources.csv import CRLF, LF
 from cleanmart.sources.scratch import materialize
-from cleanmart.sources.store import Warehouse
+from cleanmart.sources.store import TableNotPublished, Warehouse
 
 _SHOWN_ROWS = 50
 _RECORD_ENDS = {"detect": None, "crlf": CRLF, "lf": LF}
@@ -47,8 +48,10 @@ def _csv_options(args: Namespace) -> dict:
     return {"record_end": _RECORD_ENDS[args.record_end], "multiline": not args.single_line}
 
 
-def _all_built(statuses: dict[str, str]) -> bool:
-    return all(status == build.BUILT for status in statuses.values())
+def _finish_build(spark: SparkSession, args: Namespace, statuses: dict[str, str]) -> int:
+    if args.catalog:
+        build.register_models(Warehouse(spark, args.warehouse), args.catalog)
+    return 0 if all(status == build.BUILT for status in statuses.values()) else 1
 
 
 def _load(spark: SparkSession, args: Namespace) -> int:
@@ -61,10 +64,10 @@ def _load(spark: SparkSession, args: Namespace) -> int:
 def _build(spark: SparkSession, args: Namespace) -> int:
     """Build and publish the models from the raw tables. Fails if one is not published."""
     warehouse = Warehouse(spark, args.warehouse)
-    star = Star(raw_tables(warehouse))
+    star = build.published_star(warehouse, rebuilding=args.select)
     statuses = build.build_models(star, warehouse, args.select)
     _show(build.build_summary(star, warehouse, statuses))
-    return 0 if _all_built(statuses) else 1
+    return _finish_build(spark, args, statuses)
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
@@ -94,7 +97,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load, build, check, export and report in one go. Fails if a model is not published."""
     done = refresh_warehouse(spark, args.sources, args.warehouse, args.output, **_csv_options(args))
     _show(done.summary())
-    return 0 if _all_built(done.statuses) else 1
+    return _finish_build(spark, args, done.statuses)
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> int:
@@ -156,15 +159,19 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(each, help=arguments[each])
         return added
 
-    for reads_csv in (
-        command("refresh", _refresh, "sources", "warehouse", "output"),
-        command("load", _load, "sources", "warehouse"),
-    ):
+    refreshing = command("refresh", _refresh, "sources", "warehouse", "output")
+    loading = command("load", _load, "sources", "warehouse")
+    building = command("build", _build, "warehouse")
+    for publishes in (refreshing, building):
+        publishes.add_argument(
+            "--catalog", metavar="PREFIX", help="also name the models as PREFIX_marts.NAME in Spark"
+        )
+    for reads_csv in (refreshing, loading):
         reads_csv.add_argument("--record-end", choices=_RECORD_ENDS, default="detect")
         reads_csv.add_argument(
             "--single-line", action="store_true", help="no value spans lines, so files can be split"
         )
-    command("build", _build, "warehouse").add_argument(
+    building.add_argument(
         "--select", nargs="+", choices=build.TABLES, default=build.TABLES, metavar="TABLE"
     )
     command("check", _check, "warehouse")
@@ -192,12 +199,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:32} {purpose(job)}")
+        print("\n".join(f"{name:32} {purpose(job)}" for name, job in all_jobs().items()))
         return 0
     if args.command == "run":
         if (job := all_jobs().get(args.job)) is None:
             parser.error(f"there is no job {args.job}; see the jobs command")
         for name in _job_options(args).keys() - inspect.signature(job).parameters.keys():
             parser.error(f"{args.job} does not take {_JOB_OPTIONS[name][0]}")
-    return args.action(spark or _session(), args)
+    try:
+        return args.action(spark or _session(), args)
+    except (TableNotPublished, ContractViolation, FileExistsError) as refusal:
+        print(f"cleanmart: {refusal}", file=sys.stderr)
+        return 1

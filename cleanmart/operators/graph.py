@@ -130,7 +130,7 @@ def weighted_pagerank(
         scores = (
             shards.join(sent.hint("shuffle_hash"), ["id", "shard"] if has_hubs else "id")
             .select("score", F.inline("ties"))
-            .groupBy(F.col("target").alias("id"), F.col("target_shards").alias("shards"))
-            .agg(next_score.alias("score"))
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.max("target_shards").alias("shards"), next_score.alias("score"))
         )
     return scores.join(nodes, "id").select("node", "score")

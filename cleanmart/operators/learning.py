@@ -17,6 +17,7 @@ TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 # A little shrinkage keeps the solution unique when features move together.
 _RIDGE = 1e-3
 _POINTS_PER_PARTITION = 1_000_000
+_MIN_PARTITIONS = 4
 
 
 def holdout_split(key: ColumnOrName, labeled: Column) -> Column:
@@ -86,7 +87,7 @@ def fit_segments(rows: DataFrame, features: Sequence[str], count: int, seed: int
         return F.lit(0)
 
     # Seeding samples each partition in order, so the layout has to follow from the values alone.
-    partitions = math.ceil(size / _POINTS_PER_PARTITION)
+    partitions = max(math.ceil(size / _POINTS_PER_PARTITION), _MIN_PARTITIONS)
     laid_out = rows.repartition(partitions, *features).sortWithinPartitions(*features)
     model = KMeans(k=count, seed=seed).fit(laid_out.select(_vector(point).alias("features")))
     centers = [center.tolist() for center in model.clusterCenters()]

@@ -64,9 +64,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     The number of partitions is fixed, because adaptive execution would go by the size of the
     rows as they are now and merge them again.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -18,6 +18,7 @@ from cleanmart.plans.warehouse.catalog import MODELS
 from cleanmart.plans.warehouse.landing import raw_tables
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.session import job_pool
+from cleanmart.sources.metastore import register_view
 from cleanmart.sources.store import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,15 +34,22 @@ def model_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(MODELS[name].layer, name)
 
 
-def published_star(warehouse: Warehouse) -> Star:
-    """Open a warehouse as readers see it. Models that were never published are derived."""
+def published_star(warehouse: Warehouse, rebuilding: Collection[str] = ()) -> Star:
+    """Open a warehouse as readers see it, deriving unpublished models and those to rebuild."""
     star = Star(raw_tables(warehouse))
     for name in TABLES:
-        if (table := model_table(warehouse, name)).exists():
+        if name not in rebuilding and (table := model_table(warehouse, name)).exists():
             star.use(name, table.read())
     return star
 
 
+def register_models(warehouse: Warehouse, prefix: str) -> None:
+    """Name the published models in Spark's catalog, with one database ``prefix_layer`` a layer."""
+    for name in TABLES:
+        if (table := model_table(warehouse, name)).exists():
+            register_view(table, f"{prefix}_{MODELS[name].layer}", name)
+
+
 def expose_view(star: Star, name: str) -> DataFrame:
     """Give a model a name in the session, storing no rows."""
     rows = conform(star[name], MODELS[name].contract)

@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, location: str):
     return file_system, path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """Spell out a location in full, so that it means the same from any working directory."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """Read a small UTF-8 file, or return ``None`` if there is none."""
     file_system, path = _locate(spark, location)

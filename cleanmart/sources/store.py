@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from cleanmart.operators.rows import literal_rows
 from cleanmart.session import apply_job_defaults
-from cleanmart.sources.files import read_text, write_text
+from cleanmart.sources.files import qualified, read_text, write_text
 from cleanmart.sources.scratch import scratch_folder
 
 Partition = date | int
@@ -85,6 +85,17 @@ class Table:
                 continue  # Never written, or cut short by a crash.
         return max(found, key=lambda manifest: manifest.version)
 
+    def published_manifest(self) -> Manifest:
+        """Describe the published version, of which there must be one."""
+        manifest = self.manifest()
+        if manifest.version == 0:
+            raise TableNotPublished(f"{self.location} has not been published")
+        return manifest
+
+    def folder(self, manifest: Manifest) -> str:
+        """Locate the files of one version of an unpartitioned table."""
+        return f"{self.location}/{manifest.slots[_WHOLE_TABLE]}"
+
     def exists(self) -> bool:
         """Tell whether any version has been published."""
         return self.manifest().version > 0
@@ -95,9 +106,7 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Read the published rows, or only those of some partitions."""
-        manifest = self.manifest()
-        if manifest.version == 0:
-            raise TableNotPublished(self.location)
+        manifest = self.published_manifest()
         if partitions is not None:
             wanted = manifest.slots.keys() & map(str, partitions)
             manifest = replace(manifest, slots={value: manifest.slots[value] for value in wanted})
@@ -110,7 +119,7 @@ class Table:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         if manifest.partition_by is None:
-            return reader.parquet(f"{self.location}/{manifest.slots[_WHOLE_TABLE]}")
+            return reader.parquet(self.folder(manifest))
         folders = [
             f"{self.location}/{_SLOT}={slot}/{manifest.partition_by}={value}"
             for value, slot in sorted(manifest.slots.items())
@@ -176,7 +185,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = apply_job_defaults(spark)
-        self.location = location.rstrip("/") if location else scratch_folder(spark)
+        self.location = qualified(spark, location or scratch_folder(spark))
 
     def table(self, layer: str, name: str) -> Table:
         """Address a table, whether or not it exists yet."""

@@ -127,6 +127,7 @@ def test_commands_run_step_by_step(spark, tmp_path, capsys):
     warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
     steps = [
         (["load", sources, warehouse], 0),
+        (["export", warehouse, output], 1),
         (["build", warehouse], 0),
         (["check", warehouse], 1),
         (["export", warehouse, output], 0),
@@ -142,6 +143,17 @@ def test_commands_run_step_by_step(spark, tmp_path, capsys):
     assert "K9" in capsys.readouterr().out
 
 
+def test_catalog_views_follow_each_build_and_carry_descriptions(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    for projects in (1, 2):
+        sources = write_csv_sources(tmp_path, projects=TINY["projects"][1 : 1 + projects])
+        main(["load", sources, warehouse], spark)
+        main(["build", warehouse, "--select", "dim_projects", "--catalog", "demo"], spark)
+        assert spark.newSession().table("demo_marts.dim_projects").count() == projects
+    assert spark.catalog.getTable("demo_marts.dim_projects").description.startswith("Every project")
+    assert all(each.description for each in spark.catalog.listColumns("demo_marts.dim_projects"))
+
+
 def test_warnings_do_not_fail_the_check_command(spark, tmp_path):
     sources = write_csv_sources(tmp_path / "sources", employees=[("W2", None, "Data Analyst")])
     main(["load", sources, str(tmp_path / "warehouse")], spark)
