@@ -109,7 +109,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> int:
 
 def _compact(spark: SparkSession, args: Namespace) -> int:
     """Fold the merged fact's recent updates into its monthly files."""
-    MergedFact(Warehouse(spark, args.warehouse)).compact()
+    MergedFact(Warehouse(spark, args.warehouse)).entries.compact()
     return 0
 
 

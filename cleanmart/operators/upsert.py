@@ -1,15 +1,16 @@
-"""Changing a stored table by key, rewriting only the partitions that are touched.
+"""Changing a stored table by key, without rewriting the rows that stay.
 
-Each operation returns a draft. Readers see all of the change when that is published, and none of
-it before.
+A change comes as a draft. Readers see all of it when that is published, and none of it before.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.operators.cleanse import latest_by_key
 from cleanmart.operators.joins import lookup_join
 from cleanmart.sources.store import Draft, Partition, Table
 
@@ -33,19 +34,6 @@ def replace_partitions(
     return table.stage_partitions(rows.hint("rebalance", partition_by), partition_by, replacing)
 
 
-def upsert(
-    table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], partition_by: str
-) -> Draft:
-    """Merge ``changes`` into a table, which need not exist yet.
-
-    ``resolve`` gets the changes together with the stored rows of their partitions, and keeps
-    one row per key.
-    """
-    if table.exists():
-        changes = changes.unionByName(table.read(distinct_partitions(changes, partition_by)))
-    return replace_partitions(table, resolve(changes), partition_by)
-
-
 @dataclass(frozen=True)
 class Scope:
     """The groups that some changes touch, for recomputing just those in a derived table."""
@@ -71,3 +59,71 @@ class Scope:
             others = table.read(self.partitions).join(self.groups, self.groups.columns, "left_anti")
             rows = rows.unionByName(others)
         return replace_partitions(table, rows, self.partition_by, self.partitions)
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table of one row per key, in which the row with the greatest ``version`` wins.
+
+    Changes tend to include a few late rows for nearly every partition, so merging them straight
+    into the partitions would rewrite the whole table each time. They are upserted into the small
+    ``recent`` tier instead, and only now and then folded into ``settled``. Readers get the winner
+    of the two. The outcome does not depend on the order of changes, nor on their being repeated.
+
+    Attributes:
+        keys: They hold no nulls, and determine the ``partition_by`` column.
+        highest: Columns that keep their greatest value over all versions of a key.
+        compact_every: How many writes of the recent tier go by before it is folded in.
+    """
+
+    settled: Table
+    recent: Table
+    keys: Sequence[str]
+    version: Sequence[str]
+    partition_by: str
+    highest: Sequence[str] = ()
+    compact_every: int = 25
+
+    def load(self, rows: DataFrame) -> Draft:
+        """Write starting rows, one per key."""
+        return replace_partitions(self.settled, rows, self.partition_by)
+
+    def upsert(self, changes: DataFrame) -> Draft:
+        """Merge in versions of rows, at a cost that does not depend on the settled tier's size."""
+        if (self.recent.manifest().version + 1) % self.compact_every == 0:
+            self.compact()
+        if self.recent.exists():
+            changes = changes.unionByName(self.recent.read())
+        highest = {name: F.max(name) for name in self.highest}
+        return self.recent.stage(latest_by_key(changes, self.keys, self.version, **highest))
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """Read the current version of every row, or of those within a scope."""
+        tiers = [tier for tier in (self.settled, self.recent) if tier.exists()] or [self.settled]
+        parts = [tier.read() for tier in tiers]
+        if scope is not None:
+            parts = [scope.select(rows, self.keys) for rows in parts]
+        return reduce(self._overlay, parts)
+
+    def compact(self) -> None:
+        """Fold the recent tier into the settled one. Readers get the same rows throughout."""
+        if not self.recent.exists():
+            return
+        folded = recent = self.recent.read()
+        if self.settled.exists():
+            touched = self.settled.read(distinct_partitions(recent, self.partition_by))
+            folded = self._overlay(touched, recent)
+        self.load(folded).publish()
+        self.recent.clear()
+
+    def _overlay(self, settled: DataFrame, recent: DataFrame) -> DataFrame:
+        keys = [*self.keys, self.partition_by]
+        payload = settled.drop(*keys, *self.version, *self.highest).columns
+        row = F.struct(*self.version, *payload).alias("_row")
+        old = settled.select(*keys, row, *self.highest).alias("old")
+        new = recent.select(*keys, row, *self.highest).alias("new")
+        greatest = [
+            F.greatest(f"old.{name}", f"new.{name}").alias(name) for name in ("_row", *self.highest)
+        ]
+        winners = old.join(new.hint("shuffle_hash"), keys, "full").select(*keys, *greatest)
+        return winners.select("*", "_row.*").select(*settled.columns)

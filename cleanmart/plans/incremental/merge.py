@@ -1,7 +1,5 @@
 """Merging the weekly feed of new, late and corrected entries into the fact and its rollup."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,10 @@ from cleanmart.functions.dates import month_start
 from cleanmart.functions.numbers import safe_ratio
 from cleanmart.operators.rollups import exact_count, exact_sum
 from cleanmart.operators.rows import stack
-from cleanmart.operators.upsert import Scope, distinct_partitions, replace_partitions
+from cleanmart.operators.upsert import Scope, replace_partitions
 from cleanmart.plans.incremental.progress import Increment, pending_increments
 from cleanmart.plans.incremental.versions import (
-    VERSION,
+    entry_table,
     judge_updates,
     valid_versions,
     winning_versions,
@@ -26,43 +24,25 @@ from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
 
 
-def _overlay(settled: DataFrame, recent: DataFrame) -> DataFrame:
-    """Combine two tiers that each have one row per entry, taking the later version."""
-    keys, version = [*ENTRY_KEY, "month"], F.struct(*VERSION, "hours")
-    old = settled.select(*keys, version.alias("old"), "last_batch", "in_export")
-    new = recent.select(*keys, version.alias("new"), F.col("last_batch").alias("new_batch"))
-    return (
-        old.join(new.hint("shuffle_hash"), keys, "full")
-        .withColumn("winner", F.greatest("old", "new"))
-        .withColumn("last_batch", F.greatest("last_batch", "new_batch"))
-        .fillna({"in_export": False})
-        .select(*keys, "winner.*", "last_batch", "in_export")
-    )
-
-
 class MergedFact:
     """The accepted entries, stored once and then kept current from the feed.
 
-    Every delivery has a few late entries for nearly every past month, so merging it into the
-    monthly files would rewrite the whole fact each week. The fact is stored in two tiers
-    instead. Deliveries are upserted into ``recent``, at a cost that does not depend on the size
-    of ``settled``. Readers get the winner of the two, and ``compact`` folds one into the other.
-
     Beside its hours and version, an entry records whether it was ``in_export`` at the start,
     and the ``last_batch`` that carried a valid update for it.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.settled = warehouse.table(MARTS, "fct_timesheets_merged/settled")
-        self.recent = warehouse.table(MARTS, "fct_timesheets_merged/recent")
+        self.entries = entry_table(
+            warehouse, MARTS, "fct_timesheets_merged", highest=("in_export", "last_batch")
+        )
         self.quarantine = warehouse.table(QUARANTINE, "timesheet_updates")
 
     def start(self, accepted: DataFrame) -> None:
         """Store the starting entries, unless that was done before. Of repeats, the least stays."""
-        if self.settled.exists():
+        if self.entries.settled.exists():
             return
-        entries = accepted.groupBy(*ENTRY_KEY).agg(F.min("hours").alias("hours"))
+        exported = accepted.groupBy(*ENTRY_KEY).agg(F.min("hours").alias("hours"))
         never_updated = {
             "submitted_at": F.lit(None).cast("timestamp"),
             "update_id": F.lit(None).cast("bigint"),
@@ -70,7 +50,7 @@ class MergedFact:
             "month": month_start("date"),
             "in_export": F.lit(True),
         }
-        replace_partitions(self.settled, entries.withColumns(never_updated), "month").publish()
+        self.entries.load(exported.withColumns(never_updated)).publish()
 
     def apply(self, increment: Increment, dimensions: Dimensions) -> DataFrame:
         """Upsert an increment's valid updates, quarantine the others, and return the valid ones."""
@@ -79,34 +59,18 @@ class MergedFact:
             *increment.rows.columns, F.col("status").alias("reason")
         )
         versions = valid_versions(judged, F.col("batch_date").alias("last_batch"))
-        known = versions.unionByName(self.recent.read()) if self.recent.exists() else versions
         quarantined, upserted = run_together(
             self.spark,
             [
                 lambda: replace_partitions(self.quarantine, refused, "batch_date", increment.days),
-                lambda: self.recent.stage(winning_versions(known, last_batch=F.max("last_batch"))),
+                lambda: self.entries.upsert(versions.withColumn("in_export", F.lit(False))),
             ],
         )
         quarantined.publish()
         # This goes last, because it is what records the increment as done.
-        upserted.publish(**increment.progress(self.recent))
+        upserted.publish(**increment.progress(upserted.table))
         return versions
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
-        """Read the current version of every entry, or of those within a scope."""
-        tiers = [tier.read() for tier in (self.settled, self.recent) if tier.exists()]
-        if scope is not None:
-            tiers = [scope.select(rows, ENTRY_KEY) for rows in tiers]
-        return reduce(_overlay, tiers)
-
-    def compact(self) -> None:
-        """Fold the recent tier into the settled one. Readers get the same entries throughout."""
-        if self.recent.exists():
-            recent = self.recent.read()
-            touched = self.settled.read(distinct_partitions(recent, "month"))
-            replace_partitions(self.settled, _overlay(touched, recent), "month").publish()
-            self.recent.replace(recent.where(F.lit(False)))
-
 
 def merge_timesheet_updates(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, increments: int = 2
@@ -118,7 +82,7 @@ def merge_timesheet_updates(
     star, fact = Star.read(spark, input_dir), MergedFact(Warehouse(spark, warehouse_dir))
     fact.start(star.int_timesheets_validated)
     feed = read_input(spark, input_dir, "timesheet_updates")
-    for increment in pending_increments(fact.recent, feed, "batch_date", increments):
+    for increment in pending_increments(fact.entries.recent, feed, "batch_date", increments):
         fact.apply(increment, star)
     action = (
         F.when(F.isnull("update_id"), "kept")
@@ -126,7 +90,7 @@ def merge_timesheet_updates(
         .otherwise("inserted")
         .alias("action")
     )
-    return fact.read().select(timesheet_id(), *ENTRY_KEY, "hours", "update_id", action)
+    return fact.entries.read().select(timesheet_id(), *ENTRY_KEY, "hours", "update_id", action)
 
 
 def _monthly_rollup(entries: DataFrame) -> DataFrame:
@@ -148,11 +112,11 @@ def incremental_monthly_rollup(
 
     fact.start(star.int_timesheets_validated)
     if not rollup.exists():
-        replace_partitions(rollup, _monthly_rollup(fact.read()), "month").publish()
+        replace_partitions(rollup, _monthly_rollup(fact.entries.read()), "month").publish()
     feed = read_input(spark, input_dir, "timesheet_updates")
     for increment in pending_increments(rollup, feed, "batch_date", increments):
         touched = Scope.of(fact.apply(increment, star), ["project_id"], "month")
-        restated = touched.restate(rollup, _monthly_rollup(fact.read(touched)))
+        restated = touched.restate(rollup, _monthly_rollup(fact.entries.read(touched)))
         restated.publish(**increment.progress(rollup))
     named = star.with_project(rollup.read(), "project_name")
     return named.select(*MODELS["agg_hours_per_project_monthly"].columns, "last_batch")

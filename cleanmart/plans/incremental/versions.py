@@ -4,13 +4,17 @@ A winner is stored with its version, so the outcome does not depend on the order
 which updates arrive, and applying one twice changes nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from cleanmart.functions import ColumnOrName
 from cleanmart.functions.dates import month_start
 from cleanmart.operators.cleanse import latest_by_key, with_parsed
+from cleanmart.operators.upsert import UpsertTable
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.plans.warehouse.rules import ENTRY_KEY, judge_entries, readings, typed_entries
+from cleanmart.sources.store import Warehouse
 
 VERSION = ("submitted_at", "update_id")
 
@@ -26,6 +30,14 @@ def valid_versions(judged: DataFrame, *others: ColumnOrName) -> DataFrame:
     return typed_entries(judged, *VERSION, *others).withColumn("month", month_start("date"))
 
 
-def winning_versions(versions: DataFrame, **combined: Column) -> DataFrame:
+def winning_versions(versions: DataFrame) -> DataFrame:
     """Keep each entry's version with the latest ``submitted_at``, then highest ``update_id``."""
-    return latest_by_key(versions, ENTRY_KEY, VERSION, **combined)
+    return latest_by_key(versions, ENTRY_KEY, VERSION)
+
+
+def entry_table(
+    warehouse: Warehouse, layer: str, name: str, highest: Sequence[str] = ()
+) -> UpsertTable:
+    """Address a stored table of the winning version of each entry."""
+    settled, recent = (warehouse.table(layer, f"{name}/{tier}") for tier in ("settled", "recent"))
+    return UpsertTable(settled, recent, ENTRY_KEY, VERSION, "month", highest)

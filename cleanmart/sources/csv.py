@@ -1,4 +1,7 @@
-"""CSV at the edges of the warehouse, with every value kept exactly as it is."""
+"""CSV at the edges of the warehouse, with values kept exactly as they are.
+
+The one exception is the NUL character, which Spark's CSV parser does not always keep.
+"""
 
 import csv
 import io

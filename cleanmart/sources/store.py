@@ -116,7 +116,8 @@ class Table:
         """Read the rows that a manifest points at."""
         schema = StructType.fromJson(manifest.schema)
         if not manifest.slots:
-            return literal_rows(self.spark, [], schema)
+            # The limit tells the optimizer that there are no rows, so it drops joins to them.
+            return literal_rows(self.spark, [], schema).limit(0)
         reader = self.spark.read.schema(schema)
         if manifest.partition_by is None:
             return reader.parquet(self.folder(manifest))
@@ -172,6 +173,11 @@ class Table:
         draft.publish(**properties)
         return draft.read()
 
+    def clear(self) -> None:
+        """Publish a version without rows, keeping the schema and the properties."""
+        current = self.published_manifest()
+        Draft(self, replace(current, version=current.version + 1, slots={})).publish()
+
     def _draft(
         self, current: Manifest, rows: DataFrame, partition_by: str | None, slots: dict[str, str]
     ) -> Draft:

@@ -10,11 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.upsert import Scope, upsert
-from cleanmart.plans.incremental.versions import judge_updates, valid_versions, winning_versions
+from cleanmart.operators.upsert import Scope
+from cleanmart.plans.incremental.versions import (
+    entry_table,
+    judge_updates,
+    valid_versions,
+    winning_versions,
+)
 from cleanmart.plans.warehouse.catalog import MODELS
 from cleanmart.plans.warehouse.models import Dimensions, entry_totals
-from cleanmart.plans.warehouse.rules import ENTRY_KEY, MAX_HOURS, sum_hours, timesheet_id
+from cleanmart.plans.warehouse.rules import MAX_HOURS, sum_hours, timesheet_id
 from cleanmart.streaming.micro_batches import StreamJob
 
 
@@ -23,13 +28,12 @@ def stream_upsert_fact(
 ) -> DataFrame:
     """Keep an enriched fact current, with the latest valid version of each entry."""
     job = StreamJob(spark, warehouse_dir, "fact")
-    fact = job.table("fct_timesheets")
+    fact = entry_table(job.warehouse, job.layer, "fct_timesheets")
     dimensions = Dimensions.read(spark, input_dir)
 
     def apply(updates: DataFrame, _batch_id: int) -> None:
         winners = job.hold(winning_versions(valid_versions(judge_updates(updates, dimensions))))
-        enriched = dimensions.enrich(winners).select(timesheet_id(), "*")
-        upsert(fact, enriched, winning_versions, "month").publish()
+        fact.upsert(dimensions.enrich(winners).select(timesheet_id(), "*")).publish()
 
     job.consume(input_dir, "timesheet_updates", apply)
     return fact.read().select(*MODELS["fct_timesheets"].columns, "update_id")
@@ -43,14 +47,14 @@ def _keep_summary(
     summarize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Keep the table ``name`` equal to ``summarize(entries)``, restating it group by group."""
-    winners, summary = job.table("entries"), job.table(name)
+    winners, summary = entry_table(job.warehouse, job.layer, "entries"), job.table(name)
     dimensions = Dimensions.read(job.spark, input_dir)
 
     def apply(updates: DataFrame, _batch_id: int) -> None:
         versions = job.hold(valid_versions(judge_updates(updates, dimensions)))
-        upsert(winners, versions, winning_versions, "month").publish()
+        winners.upsert(versions).publish()
         touched = Scope.of(versions, group, "month")
-        touched.restate(summary, summarize(touched.select(winners.read(), ENTRY_KEY))).publish()
+        touched.restate(summary, summarize(winners.read(touched))).publish()
 
     job.consume(input_dir, "timesheet_updates", apply)
     return summary.read()

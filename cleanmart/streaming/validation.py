@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.functions.dates import month_start, utc_day
+from cleanmart.functions.dates import utc_day
 from cleanmart.operators.rows import stack
-from cleanmart.operators.upsert import Scope, distinct_partitions, in_partitions
+from cleanmart.operators.upsert import distinct_partitions, in_partitions
 from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.plans.warehouse.rules import (
@@ -91,15 +91,15 @@ def stream_quality_alerts(
     """Keep daily counts of the updates that fail a check, with an alert on days with too many."""
     job = StreamJob(spark, warehouse_dir, "quality_alerts")
     checked, daily = job.ledger("checked_updates"), job.table("daily_figures")
-    month = month_start("submitted_on").alias("month")
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         faults = job.hold(_check_faults(first_deliveries(updates, batch_id, checked)))
         checked.append(faults, batch_id)
         days = distinct_partitions(faults, "submitted_on")
         figures = _daily_figures(in_partitions(checked.read(), "submitted_on", days))
-        touched = Scope.of(faults.select("*", month), ["submitted_on"], "month")
-        touched.restate(daily, figures.select("*", month)).publish()
+        if daily.exists():
+            figures = figures.union(daily.read().where(~F.col("submitted_on").isin(days)))
+        daily.replace(figures)
 
     job.consume(input_dir, "timesheet_updates", apply)
-    return daily.read().drop("month")
+    return daily.read()

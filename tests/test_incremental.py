@@ -24,7 +24,7 @@ JOBS = {
     "upsert_employee_dimension": ("employee_extracts", "roster"),
     "stream_land_source_files": ("source_files", "deliveries"),
     "stream_validate_updates": ("timesheet_updates", "quarantine"),
-    "stream_upsert_fact": ("timesheet_updates", "fct_timesheets"),
+    "stream_upsert_fact": ("timesheet_updates", "fct_timesheets/recent"),
     "stream_monthly_hours": ("timesheet_updates", "monthly_hours"),
     "stream_quality_alerts": ("timesheet_updates", "daily_figures"),
     "stream_overbooked_days": ("timesheet_updates", "open_flags"),
@@ -79,20 +79,21 @@ def test_job_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatc
 def test_merged_fact_is_unchanged_by_a_rerun_a_compaction_or_a_replay(spark, odd_inputs):
     warehouse = Warehouse(spark)
     fact = MergedFact(warehouse)
+    recent = fact.entries.recent
     expected = bag(stated(odd_inputs, "merge_timesheet_updates"))
 
     def entries():
         return bag(merge_timesheet_updates(spark, odd_inputs, warehouse.location, increments=4))
 
     assert entries() == expected
-    assert len(applied_deliveries(fact.recent)) == fact.recent.manifest().version == 4
+    assert len(applied_deliveries(recent)) == recent.manifest().version == 4
     refused = bag(fact.quarantine.read().select("update_id", "reason"))
     judged = stated(odd_inputs, "stream_validate_updates")
     assert refused == bag((row[0], row[-1]) for row in judged if row[-1] != "accepted")
 
-    fact.compact()
+    fact.entries.compact()
     assert entries() == expected
-    assert fact.recent.read().isEmpty()
+    assert recent.read().isEmpty()
 
     day = date(2025, 1, 6)
     feed = read_input(spark, odd_inputs, "timesheet_updates")

@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cleanmart.operators.cleanse import latest_by_key
 from cleanmart.operators.rows import literal_rows
-from cleanmart.operators.upsert import Scope, replace_partitions, upsert
+from cleanmart.operators.upsert import Scope, UpsertTable, replace_partitions
 from cleanmart.session import apply_job_defaults, run_together
 from cleanmart.sources.scratch import materialize, shared_folder
 from cleanmart.sources.store import Table, TableNotPublished
@@ -64,17 +63,36 @@ def test_repeated_replacement_takes_no_more_room(spark, table):
     assert table.read().count() == 3
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, table):
-    def resolve(rows):
-        return latest_by_key(rows, ["key"], ["version"])
+def upsert_table(table, **options):
+    recent = Table(table.spark, f"{table.location}_recent")
+    return UpsertTable(table, recent, ["key"], ["version"], "part", **options)
+
+
+def test_upsert_rewrites_no_settled_files_and_compaction_only_touched_ones(spark, table, capsys):
+    keyed = upsert_table(table)
+    keyed.load(versions(spark, ("a", 5, 1), ("b", 5, 1), ("c", 5, 2))).publish()
+    loaded, untouched = set(table.read().inputFiles()), table.read([2]).inputFiles()
+    expected = bag([("a", 5, 1), ("b", 6, 1), ("c", 5, 2), ("d", 1, 3)])
 
-    upsert(table, versions(spark, ("a", 5, 1), ("b", 5, 1), ("c", 5, 2)), resolve, "part").publish()
-    untouched = table.read([2]).inputFiles()
-    changes = versions(spark, ("a", 4, 1), ("b", 6, 1), ("d", 1, 3))
     for _ in range(2):
-        upsert(table, changes, resolve, "part").publish()
-        assert bag(table.read()) == bag([("a", 5, 1), ("b", 6, 1), ("c", 5, 2), ("d", 1, 3)])
+        keyed.upsert(versions(spark, ("a", 4, 1), ("b", 6, 1), ("d", 1, 3))).publish()
+        assert bag(keyed.read()) == expected
+    assert set(table.read().inputFiles()) == loaded
+
+    keyed.compact()
+    assert bag(keyed.read()) == bag(table.read()) == expected
     assert table.read([2]).inputFiles() == untouched
+    keyed.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_recent_tier_stays_small_by_itself(spark, table):
+    keyed = upsert_table(table, compact_every=3)
+    rows = [(f"key{number}", 1, number % 2) for number in range(6)]
+    for row in rows:
+        keyed.upsert(versions(spark, row, ("key0", 0, 0))).publish()
+        assert keyed.recent.read().count() <= 3
+    assert bag(keyed.read()) == bag(rows)
 
 
 def test_emptied_partition_does_not_bring_back_an_old_version(spark, table):
