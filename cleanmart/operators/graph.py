@@ -3,7 +3,7 @@
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +18,23 @@ TIES_PER_SHARD = 50_000
 def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """Have each task connect the edges that it gets, and name a ``root`` for each ``node``."""
 
-    # Defined here so that it is shipped by value and executors need only NumPy and pandas.
+    # Defined here so that it is shipped by value and executors need only NumPy and PyArrow.
     def contract(batches):
         parts = list(batches)
         if not parts:
             return
-        part = pd.concat(parts)
-        codes, nodes = pd.factorize(pd.concat([part["a"], part["b"]]))
-        priority = np.empty(len(nodes), np.int64)
-        priority[codes] = pd.concat([part["a_priority"], part["b_priority"]])
+        part = pa.Table.from_batches(parts)
+        ends = pa.concat_arrays([*part["a"].chunks, *part["b"].chunks]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+
+        # Number the nodes by priority, so that the lowest number of a group is its root.
+        priority = np.empty(len(ends.dictionary), np.int64)
+        priority[codes] = np.concatenate([part["a_priority"], part["b_priority"]])
         by_priority = np.argsort(priority)
-        nodes = nodes[by_priority]
+        nodes = ends.dictionary.take(by_priority)
         a, b = np.argsort(by_priority)[codes].reshape(2, -1)
+
+        # Hook each root to its lowest neighbor and flatten the trees, until no edge spans two.
         root = np.arange(len(nodes))
         while len(a):
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -37,14 +42,14 @@ def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
                 root = jumped
             apart = root[a] != root[b]
             a, b = root[a[apart]], root[b[apart]]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
     node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
         .withColumn("_home", F.greatest("a_priority", "b_priority"))
         .hint("rebalance", "_home")
-        .mapInPandas(contract, f"node {node_type}, root {node_type}")
+        .mapInArrow(contract, f"node {node_type}, root {node_type}")
     )
 
 

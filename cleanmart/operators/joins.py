@@ -69,12 +69,10 @@ def fk_filter(
     return rows
 
 
-def flag_known(
-    rows: DataFrame, key: str, parent: DataFrame, flag: str, spread_by: Sequence[str] | None = None
-) -> DataFrame:
+def flag_known(rows: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
     """Add the boolean column ``flag``, true where ``key`` occurs in the parent."""
     known = parent.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, known, key, "left", spread_by).withColumn(flag, F.isnotnull(flag))
+    return lookup_join(rows, known, key).withColumn(flag, F.isnotnull(flag))
 
 
 def star_enrich(

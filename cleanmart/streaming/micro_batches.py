@@ -24,9 +24,9 @@ class Ledger:
         numbered = rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint"))
         self.table.stage_partitions(numbered, MICRO_BATCH, [batch_id]).publish()
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """Read all rows, or those of one micro-batch."""
-        return self.table.read(None if batch_id is None else [batch_id]).drop(MICRO_BATCH)
+    def read(self) -> DataFrame:
+        """Read the rows of all micro-batches."""
+        return self.table.read().drop(MICRO_BATCH)
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Read the rows of the earlier micro-batches, or give ``None`` if there were none."""

@@ -24,17 +24,17 @@ ALERT_PERCENT = 10
 
 
 def first_deliveries(updates: DataFrame, batch_id: int, *ledgers: Ledger) -> DataFrame:
-    """Drop the updates that an earlier micro-batch put in one of the ledgers.
+    """Give each update once, unless an earlier micro-batch put it in one of the ledgers.
 
     A repeat has the same ``batch_date`` as its original, so only those days are searched, and
     Parquet statistics skip the rest of the history.
     """
     histories = [rows for ledger in ledgers if (rows := ledger.before(batch_id)) is not None]
-    if histories:
-        seen = stack(history.select("update_id", "batch_date") for history in histories)
-        same_days = in_partitions(seen, "batch_date", distinct_partitions(updates, "batch_date"))
-        updates = updates.join(same_days, "update_id", "left_anti")
-    return updates
+    if not histories:
+        return updates.distinct()
+    seen = stack(history.select("update_id", "batch_date") for history in histories)
+    same_days = in_partitions(seen, "batch_date", distinct_partitions(updates, "batch_date"))
+    return updates.distinct().join(same_days, "update_id", "left_anti")
 
 
 def stream_validate_updates(
@@ -63,7 +63,7 @@ def stream_validate_updates(
 
 
 def _check_faults(updates: DataFrame) -> DataFrame:
-    return updates.distinct().select(
+    return updates.select(
         "update_id",
         "batch_date",
         utc_day("submitted_at").alias("submitted_on"),
