@@ -14,7 +14,7 @@ from cleanmart.plain_sql import with_definitions
 from cleanmart.plans.learning.anomalies import unusual_timesheet_scores
 from cleanmart.plans.learning.employees import predict_missing_roles, work_pattern_segments
 from cleanmart.plans.learning.planning import estimate_missing_budgets, forecast_project_hours
-from cleanmart.plans.warehouse.rules import ACCEPTED_ROLES
+from cleanmart.plans.warehouse.rules import ACCEPTED_ROLES, MEMBER_IDS
 from cleanmart.sources.inputs import SOURCE_COLUMNS
 from tests.made_up import TINY
 from tests.support import bag, input_rows, query, stated, write_inputs
@@ -85,6 +85,37 @@ def test_forecast_of_an_unseen_month_beats_the_average(spark, medium_inputs, sou
     assert predictions(again.collect()) == predictions(rows)
 
 
+def test_everyone_with_entries_gets_a_role_seen_in_training(setting):
+    spark, input_dir = setting
+    rows = predict_missing_roles(spark, input_dir).collect()
+    facts = stated(input_dir, "fct_timesheets")
+    seen = {row.role for row in rows if row.split == "train"}
+    assert bag(row[:2] for row in rows) == bag({(fact[1], fact[3]) for fact in facts})
+    assert {row.predicted_role for row in rows} <= (seen or {None})
+
+
+def test_every_project_with_entries_gets_a_positive_budget(setting):
+    spark, input_dir = setting
+    rows = estimate_missing_budgets(spark, input_dir).collect()
+    facts = stated(input_dir, "fct_timesheets")
+    assert bag(row[:2] for row in rows) == bag({(fact[4], fact[6]) for fact in facts})
+    assert all(0 < row.estimated_budget < math.inf for row in rows)
+
+
+def test_nothing_is_estimated_without_examples(spark, tmp_path):
+    unlabeled = {name: [(*row[:2], None) for row in TINY[name]] for name in MEMBER_IDS}
+    inputs = write_inputs(tmp_path, **TINY | unlabeled)
+    for job in (predict_missing_roles, estimate_missing_budgets):
+        assert set(predictions(job(spark, inputs).collect()).values()) == {None}
+
+
+def test_every_accepted_entry_gets_a_finite_score(setting):
+    spark, input_dir = setting
+    rows = unusual_timesheet_scores(spark, input_dir).collect()
+    assert bag(row[:5] for row in rows) == bag(stated(input_dir, "int_timesheets_validated"))
+    assert all(0 <= row.score < math.inf and row.main_signal for row in rows)
+
+
 def test_forecast_stands_beside_the_true_baseline_and_outcome(setting):
     spark, input_dir = setting
     statement = """

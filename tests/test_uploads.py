@@ -1,6 +1,6 @@
 """Uploaded files are judged and read exactly as a character-by-character reader would."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from cleanmart.plans.quality.crosschecks import upload_reconciliation
 from cleanmart.plans.warehouse.uploads import scan_source_files, validate_source_files
@@ -9,7 +9,7 @@ from cleanmart.sources.store import Warehouse
 from cleanmart.streaming.file_landing import stream_land_source_files
 from tests.brute_force import judge_upload
 from tests.made_up import TINY
-from tests.support import bag, input_rows, write_inputs
+from tests.support import bag, input_rows, stated, write_inputs
 
 
 def judged_files(input_dir):
@@ -80,3 +80,30 @@ def test_uploads_are_reconciled_with_the_fact(spark, tmp_path):
     files = [(1, "timesheets", "a.csv", "\n".join(records)), (2, "timesheets", "b.csv", "broken")]
     result = upload_reconciliation(spark, write_inputs(tmp_path, **TINY, source_files=files))
     assert bag(result) == bag([(1, 1, 1, 1, 1.25)])
+
+
+def test_reconciliation_of_odd_uploads(spark, odd_inputs, tmp_path):
+    logged = Counter()
+    for _, *key, hours in stated(odd_inputs, "int_timesheets_validated"):
+        logged[*key] += hours
+    parents = {name: input_rows(odd_inputs, name) for name in ("employees", "projects")}
+    # Each record poses as an update that is numbered like its file, so that SQL can judge it.
+    posing = [
+        (file_id, *record, 0, 0)
+        for file_id, source, _, records in judged_files(odd_inputs)
+        if source == "timesheets"
+        for record in records[1:]
+    ]
+    inputs = write_inputs(tmp_path, **parents, timesheet_updates=posing)
+
+    totals = defaultdict(Counter)
+    for file_id, *key, hours, status in set(stated(inputs, "stream_validate_updates")):
+        if status == "accepted" and logged[*key]:
+            totals[file_id]["matching" if logged[*key] == hours else "differing"] += 1
+        elif status == "accepted":
+            totals[file_id].update(missing=1, missing_hours=hours)
+
+    result = upload_reconciliation(spark, odd_inputs)
+    expected = [(key, *(totals[key][name] for name in result.columns[1:])) for key in totals]
+    assert expected
+    assert bag(result) == bag(expected)
