@@ -1,14 +1,19 @@
 """Joins from a large table, in which one key may be very common, to a table of keys."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanmart.functions.numbers import zero_fill
+from cleanmart.operators.rows import literal_rows
+from cleanmart.session import shuffle_partitions
 
-# A lookup that is too large to broadcast is repeated this many times at least and at most.
-MIN_SALTS, MAX_SALTS = 4, 16
+# A key is salted once for so many of its rows, but no more often than there are partitions.
+ROWS_PER_SALT = 256
+# Only so many keys are salted. Each of the others then holds less than that share of the rows.
+MAX_HOT_KEYS = 4096
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -21,15 +26,54 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def _hot_keys(counts: DataFrame, keys: list[str], count: str) -> dict[int, int]:
+    """Map the hashes of the most frequent keys to the number of salts that each needs."""
+    most = shuffle_partitions(counts.sparkSession)
+    hot = (
+        counts.where(F.col(count) > ROWS_PER_SALT)
+        .select(F.xxhash64(*keys), count)
+        .orderBy(F.desc(count))
+        .limit(MAX_HOT_KEYS)
+    )
+    return {key: min(ceil(rows / ROWS_PER_SALT), most) for key, rows in hot.collect()}
+
+
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: Sequence[str],
+    hot: Mapping[int, int],
 ) -> DataFrame:
-    # The nearer the lookup is in size to the rows, the fewer copies of it are worth making.
-    affordable = _estimated_bytes(rows) // max(_estimated_bytes(lookup), 1)
-    salts = min(max(affordable, MIN_SALTS), MAX_SALTS)
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how)
+    if not hot:
+        return rows.join(lookup, keys, how)
+    salts = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hot long, _salts long"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hot", F.xxhash64(*keys)).join(salts, "_hot", "left")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_hot", "_salts")
+
+    picked = with_salt(rows, F.pmod(F.xxhash64(*spread_by), "_salts"))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return picked.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def counted_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    on: str | Sequence[str],
+    count: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a summary of their own groups, whose column ``count`` tells each group's size.
+
+    The rows of a large group are spread over several tasks by a hash of ``spread_by``, and only
+    such a group's summary is repeated. The keys must have the same types on both sides.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return _salted_join(rows, groups, keys, how, spread_by, _hot_keys(groups, keys, count))
 
 
 def lookup_join(
@@ -41,10 +85,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup`` without sending a hot key to one task.
 
-    A lookup that is small enough is broadcast. A larger one is repeated once per salt, and each
-    row picks its salt by hashing ``spread_by`` (all columns by default), so a retried task
-    picks the same one. The salt also gives both sides a shuffle of their own, which adaptive
-    execution needs in order to split whatever is still too large, such as copies of one row.
+    A lookup that is small enough is broadcast. For a larger one, the keys of ``rows`` are counted
+    first. The rows of a frequent key pick a salt by hashing ``spread_by`` (all columns by default),
+    so a retried task picks the same one, and only those keys of the lookup are repeated. Adaptive
+    execution splits whatever is still too large, such as copies of one row.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing.
     """
@@ -56,7 +100,8 @@ def lookup_join(
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
         lookup = lookup.distinct() if only_tests_keys else lookup
-        joined = _salted_join(rows, lookup, keys, how, spread_by or rows.columns)
+        hot = _hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+        joined = _salted_join(rows, lookup, keys, how, spread_by or rows.columns, hot)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 
