@@ -1,0 +1,70 @@
+"""Shuffling many short rows as few compressed ones.
+
+A shuffled row costs Spark some tens of bytes, which is more than a word or a passage takes. Rows
+for the same bucket therefore travel together, as one compressed Arrow stream.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from cleanmart.llm import arrays
+
+SCHEMA = "bucket int, parcel binary"
+
+# How many bytes of rows a task gathers before it packs them.
+LOAD_BYTES = 24 << 20
+
+
+def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about ``LOAD_BYTES``, which make fuller parcels."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= LOAD_BYTES:
+            load, waiting, size = pa.concat_batches(waiting), [], 0
+            yield load
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def pack(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
+    """Make one parcel for each bucket that some row goes to."""
+    order = np.argsort(buckets, kind="stable")
+    bounds = arrays.equal_runs(buckets[order])
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    parcels = []
+    for start, end in pairwise(bounds):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_batch(rows.take(order[start:end]))
+        parcels.append(sink.getvalue().to_pybytes())
+    addresses = buckets[order[bounds[:-1]]].astype(np.int32)
+    return pa.record_batch({"bucket": addresses, "parcel": pa.array(parcels, pa.binary())})
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """Pack the other columns of each row for its ``bucket``."""
+
+    def pack_loads(batches):
+        for load in loads(batches):
+            yield pack(load.drop_columns("bucket"), load["bucket"].to_numpy())
+
+    return rows.mapInArrow(pack_loads, SCHEMA)
+
+
+def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Shuffle parcels so that each partition is one bucket."""
+    return parcels.repartitionById(buckets, "bucket")
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the rows of one parcel after another."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            yield from pa.ipc.open_stream(parcel.as_py(), options=options)
