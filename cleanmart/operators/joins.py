@@ -10,8 +10,8 @@ from cleanmart.functions.numbers import zero_fill
 from cleanmart.operators.rows import literal_rows
 from cleanmart.session import shuffle_partitions
 
-# A key is salted once for so many of its rows, but no more often than there are partitions.
-ROWS_PER_SALT = 256
+# A salt takes at least so many rows, and all hot keys together get about so many salts a partition.
+ROWS_PER_SALT, SALTS_PER_PARTITION = 256, 8
 # Only so many keys are salted. Each of the others then holds less than that share of the rows.
 MAX_HOT_KEYS = 4096
 
@@ -28,14 +28,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _hot_keys(counts: DataFrame, keys: list[str], count: str) -> dict[int, int]:
     """Map the hashes of the most frequent keys to the number of salts that each needs."""
-    most = shuffle_partitions(counts.sparkSession)
-    hot = (
-        counts.where(F.col(count) > ROWS_PER_SALT)
-        .select(F.xxhash64(*keys), count)
-        .orderBy(F.desc(count))
-        .limit(MAX_HOT_KEYS)
-    )
-    return {key: min(ceil(rows / ROWS_PER_SALT), most) for key, rows in hot.collect()}
+    frequent = counts.where(F.col(count) > ROWS_PER_SALT).select(F.xxhash64(*keys), count)
+    sizes = dict(frequent.orderBy(F.desc(count)).limit(MAX_HOT_KEYS).collect())
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    share = max(sum(sizes.values()) / most_salts, ROWS_PER_SALT)
+    return {key: ceil(size / share) for key, size in sizes.items() if size > share}
 
 
 def _salted_join(
@@ -69,10 +66,13 @@ def counted_join(
 ) -> DataFrame:
     """Join rows to a summary of their own groups, whose column ``count`` tells each group's size.
 
-    The rows of a large group are spread over several tasks by a hash of ``spread_by``, and only
-    such a group's summary is repeated. The keys must have the same types on both sides.
+    A summary that is small enough is broadcast. Otherwise the rows of a large group are spread over
+    several tasks by a hash of ``spread_by``, and only such a group's summary is repeated. The keys
+    must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), keys, how)
     return _salted_join(rows, groups, keys, how, spread_by, _hot_keys(groups, keys, count))
 
 
@@ -82,6 +82,7 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup`` without sending a hot key to one task.
 
@@ -90,6 +91,7 @@ def lookup_join(
     so a retried task picks the same one, and only those keys of the lookup are repeated. Adaptive
     execution splits whatever is still too large, such as copies of one row.
 
+    ``keys_like`` is counted in place of ``rows``, if those are costly to compute twice.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -100,17 +102,22 @@ def lookup_join(
         joined = rows.join(F.broadcast(lookup), keys, how)
     else:
         lookup = lookup.distinct() if only_tests_keys else lookup
-        hot = _hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+        counts = (keys_like or rows).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        hot = _hot_keys(counts, keys, "_rows")
         joined = _salted_join(rows, lookup, keys, how, spread_by or rows.columns, hot)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 
 def fk_filter(
-    rows: DataFrame, parents: Mapping[str, DataFrame], spread_by: Sequence[str] | None = None
+    rows: DataFrame,
+    parents: Mapping[str, DataFrame],
+    spread_by: Sequence[str] | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the rows whose every key occurs in its parent. Repeated parents multiply nothing."""
+    keys_like = keys_like or rows
     for key, parent in parents.items():
-        rows = lookup_join(rows, parent, key, "left_semi", spread_by)
+        rows = lookup_join(rows, parent, key, "left_semi", spread_by, keys_like)
     return rows
 
 
@@ -125,10 +132,12 @@ def star_enrich(
     dimensions: Mapping[str, DataFrame],
     how: str = "left",
     spread_by: Sequence[str] | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Copy the attributes of each dimension onto the facts, matching on the dimension's key."""
+    keys_like = keys_like or facts
     for key, dimension in dimensions.items():
-        facts = lookup_join(facts, dimension, key, how, spread_by)
+        facts = lookup_join(facts, dimension, key, how, spread_by, keys_like)
     return facts
 
 

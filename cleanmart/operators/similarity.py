@@ -1,12 +1,15 @@
 """Exact similarity joins that never compare everything with everything."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cleanmart.operators.joins import lookup_join
+from cleanmart.operators.joins import counted_join, lookup_join
 from cleanmart.operators.rows import spread
 from cleanmart.sources.scratch import materialize
 
+# One task pairs about so many of a member's sets with so many others at a time.
+PAIR_BLOCK_SIZE = 250
+
 
 def _cut_digests(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Digest every way to cut each text in two, leaving out one code point or none.
@@ -50,6 +53,37 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).distinct()
 
 
+def owner_pairs(memberships: DataFrame, block_size: int = PAIR_BLOCK_SIZE) -> DataFrame:
+    """Pair up the rows of each ``member``, as structs ``a`` and ``b`` with ascending ``owner``.
+
+    A member's rows are cut into blocks by its ``degree``, and the pairs of blocks are spread over
+    the cluster, so that no task makes all pairs of a busy member.
+    """
+    last_block = F.ceil(F.col("degree") / block_size) - 1
+    own = F.pmod(F.xxhash64("owner"), last_block + 1)
+
+    def side(name: str, other: str, partners: Column) -> DataFrame:
+        placed = memberships.select(
+            "member",
+            F.struct(*memberships.drop("member", "degree").columns).alias(name),
+            own.alias(f"{name}_block"),
+            F.explode(partners).alias(f"{other}_block"),
+        )
+        return spread(placed, *cell)
+
+    cell = ["member", "a_block", "b_block"]
+    lower = side("a", "b", F.sequence(own, last_block))
+    upper = side("b", "a", F.sequence(F.lit(0), own))
+    a, b = F.col("a"), F.col("b")
+    ascending = a["owner"] < b["owner"]
+    return (
+        lower.join(upper, cell)
+        .where(ascending | (F.col("a_block") < F.col("b_block")))
+        .select(F.when(ascending, a).otherwise(b), F.when(ascending, b).otherwise(a))
+        .toDF("a", "b")
+    )
+
+
 def overlapping_sets(memberships: DataFrame, owner: str, member: str) -> DataFrame:
     """Find the pairs of sets that share at least two members.
 
@@ -63,24 +97,19 @@ def overlapping_sets(memberships: DataFrame, owner: str, member: str) -> DataFra
     """
     memberships = materialize(memberships.select(owner, member).toDF("owner", "member"))
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    sets = materialize(
-        lookup_join(memberships, degrees, "member")
-        .groupBy("owner")
-        .agg(F.count("*").alias("size"), F.max(F.struct("degree", "member")).alias("hub"))
-    )
-    rest = lookup_join(memberships, sets, "owner").where(F.col("member") != F.col("hub.member"))
-    side_a = rest.toDF("a", "member", "a_size", "a_hub")
-    side_b = rest.toDF("b", "member", "b_size", "b_hub")
-    a_hub_is_lesser = F.col("a_hub") <= F.col("b_hub")
-    candidates = (
-        lookup_join(side_a, side_b, "member", "inner")
-        .where(F.col("a") < F.col("b"))
+    ranked = materialize(counted_join(memberships, degrees, "member", "degree", ["owner"]))
+    hub = F.max(F.struct("degree", "member")).alias("hub")
+    sets = materialize(ranked.groupBy("owner").agg(F.count("*").alias("size"), hub))
+    described = counted_join(ranked, sets, "owner", "size", ["member"])
+    a, b = F.col("a"), F.col("b")
+    candidates = materialize(
+        owner_pairs(described.where(F.col("member") != F.col("hub.member")))
         .groupBy(
-            "a",
-            "b",
-            (F.col("a_size") + F.col("b_size")).alias("sizes"),
-            F.when(a_hub_is_lesser, F.col("b")).otherwise(F.col("a")).alias("owner"),
-            F.least("a_hub", "b_hub")["member"].alias("member"),
+            a["owner"].alias("a"),
+            b["owner"].alias("b"),
+            (a["size"] + b["size"]).alias("sizes"),
+            F.when(a["hub"] <= b["hub"], b["owner"]).otherwise(a["owner"]).alias("owner"),
+            F.least(a["hub"], b["hub"])["member"].alias("member"),
         )
         .count()
     )

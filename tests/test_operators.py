@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cleanmart.operators import cleanse, joins
 from cleanmart.operators.ranking import allocate_cents
 from cleanmart.operators.rows import literal_rows, repeat_rows, sort_rows, table_counts
+from cleanmart.operators.similarity import owner_pairs
 from cleanmart.session import apply_job_defaults
 from tests.support import bag
 
@@ -65,6 +66,25 @@ def test_hot_key_is_spread_over_all_tasks(harsh_spark):
     assert max(rows_per_task(joined)) < 9000 * 0.6
 
 
+def test_only_hot_keys_are_salted(harsh_spark, capsys):
+    rows = harsh_spark.range(9000).withColumn("key", F.col("id") % 1000)
+    joins.lookup_join(rows, harsh_spark.range(50).toDF("key"), "key").explain()
+    assert "_salt" not in capsys.readouterr().out
+
+    skewed = rows.withColumn("key", F.least("id", F.lit(100)))
+    joined = joins.counted_join(skewed, skewed.groupBy("key").count(), "key", "count", ["id"])
+    assert bag(joined.select("count")) == {(1,): 100, (8900,): 8900}
+    assert max(rows_per_task(joined)) < 9000 * 0.6
+
+
+def test_pairs_of_one_busy_member_are_made_by_many_tasks(spark):
+    memberships = spark.range(2000).selectExpr("id AS owner", "'busy' AS member", "2000 AS degree")
+    pairs = owner_pairs(memberships)
+    sizes = rows_per_task(pairs)
+    assert sum(sizes) == pairs.where("a.owner < b.owner").distinct().count() == 1_999_000
+    assert max(sizes) < sum(sizes) * 1.6 / min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_copies_of_one_row_are_split_at_run_time(spark):
     session = apply_job_defaults(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
