@@ -17,9 +17,6 @@ FORECAST_MONTH = date(2024, 12, 1)
 # A project is active if it has an entry in this many months before the forecast.
 LOOKBACK_MONTHS = 3
 
-# The forecast is learned by replaying this many earlier months.
-TRAINING_MONTHS = 3
-
 # The forecast weighs the pace of the last one, two and four weeks.
 PACE_WEEKS = (1, 2, 4)
 
@@ -45,18 +42,16 @@ def estimate_missing_budgets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _forecast_cases(entries: DataFrame, month: date) -> DataFrame:
-    """Describe each active project at the start of ``month`` and of the training months."""
+    """Describe each active project at the start of ``month`` and of every earlier month."""
     origin, day = F.col("origin"), F.col("date")
-    first_origin = F.add_months(F.lit(month), -TRAINING_MONTHS)
     # A day is the outcome of its own month, and part of the history of the next few.
     origins = F.array(*(F.add_months(month_start(day), n) for n in range(LOOKBACK_MONTHS + 1)))
     age = F.datediff(origin, day)
     return (
-        entries.where(day >= F.add_months(first_origin, -LOOKBACK_MONTHS))
-        .groupBy("project_id", day)
+        entries.groupBy("project_id", day)
         .agg(F.sum("hours").alias("hours"))
         .withColumn("origin", F.explode(origins))
-        .where(origin.between(first_origin, F.lit(month)))
+        .where(origin <= F.lit(month))
         .groupBy("project_id", origin)
         .agg(
             sum_hours(F.when(age > 0, F.col("hours"))).alias("past_hours"),
@@ -76,7 +71,7 @@ def forecast_project_hours(
     """Forecast each active project's hours in a month, beside a plain average and the outcome.
 
     Each recent pace is carried over the month's weekdays, and how to weigh the paces is learned
-    from earlier months. Nothing dated in or after the month affects the forecast.
+    from all earlier months. Nothing dated in or after the month affects the forecast.
     """
     month = month.replace(day=1)
     entries = Star.read(spark, input_dir).int_timesheets_validated

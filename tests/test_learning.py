@@ -85,6 +85,16 @@ def test_forecast_of_an_unseen_month_beats_the_average(spark, medium_inputs, sou
     assert predictions(again.collect()) == predictions(rows)
 
 
+def test_forecast_learns_from_the_oldest_months_too(spark, tmp_path):
+    recent = [("W1", "K1", f"25/{month}/2024", str(month)) for month in range(8, 12)]
+    old = [("W1", "K2", f"25/{month}/2020", str(2**month)) for month in range(1, 5)]
+    forecasts = []
+    for folder, entries in (("recent", recent), ("all", old + recent)):
+        inputs = write_inputs(tmp_path / folder, **TINY | {"timesheets": entries})
+        forecasts.append(predictions(forecast_project_hours(spark, inputs).collect()))
+    assert forecasts[0].keys() == forecasts[1].keys() and forecasts[0] != forecasts[1]
+
+
 def test_everyone_with_entries_gets_a_role_seen_in_training(setting):
     spark, input_dir = setting
     rows = predict_missing_roles(spark, input_dir).collect()
