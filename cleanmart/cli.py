@@ -3,32 +3,36 @@
 import argparse
 import inspect
 import os
+import runpy
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.jobs import all_jobs, purpose
 from cleanmart.operators.contracts import ContractViolation
-from cleanmart.operators.suite import check_outcomes, read_failures, store_failures
+from cleanmart.operators.suite import Check, CheckRun, check_outcomes, read_failures
 from cleanmart.plans.incremental.merge import MergedFact
 from cleanmart.plans.quality.accounting import reconcile_models
 from cleanmart.plans.warehouse import build
-from cleanmart.plans.warehouse.audit import write_report
-from cleanmart.plans.warehouse.catalog import DELIVERED_MARTS, MODELS
-from cleanmart.plans.warehouse.checklist import ALL_CHECKS, SOURCE_CHECKS
+from cleanmart.plans.warehouse.audit import check_sources_and_models, write_report
+from cleanmart.plans.warehouse.catalog import DELIVERED_MARTS
+from cleanmart.plans.warehouse.checklist import SOURCE_CHECKS
 from cleanmart.plans.warehouse.export import export_summary, write_exports
 from cleanmart.plans.warehouse.landing import land_sources, landing_summary
+from cleanmart.plans.warehouse.layers import attach, named_relations
 from cleanmart.plans.warehouse.refresh import refresh_warehouse
 from cleanmart.session import local_session
-from cleanmart.sources.csv import CRLF, LF
+from cleanmart.sources.csv import write_csv
+from cleanmart.sources.csv_records import MalformedCsv
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import TableNotPublished, Warehouse
 
-_SHOWN_ROWS = 50
-_RECORD_ENDS = {"detect": None, "crlf": CRLF, "lf": LF}
+# The screen gets so many rows of a result. With --save, a folder gets all of them.
+_PREVIEW_ROWS = 50
 
 # The optional arguments of jobs that ``run`` passes on: flag, type and help.
 _JOB_OPTIONS = {
@@ -41,23 +45,44 @@ _JOB_OPTIONS = {
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=60)
+    rows.show(_PREVIEW_ROWS, truncate=False)
 
 
-def _csv_options(args: Namespace) -> dict:
-    return {"record_end": _RECORD_ENDS[args.record_end], "multiline": not args.single_line}
+def _deliver(rows: DataFrame, args: Namespace) -> int:
+    """Save a whole result, or without ``--save`` show its beginning."""
+    if not args.save:
+        _show(rows)
+    elif args.format == "csv":
+        parent, _, name = args.save.rstrip("/").rpartition("/")
+        write_csv(rows, parent or ".", name)
+    else:
+        rows.write.parquet(args.save)
+    return 0
+
+
+def _user_checks(source: str) -> Sequence[Check]:
+    """Take ``CHECKS`` from a Python file or an importable module."""
+    names = runpy.run_path(source) if source.endswith(".py") else vars(import_module(source))
+    if "CHECKS" not in names:
+        raise argparse.ArgumentTypeError(f"{source} defines no CHECKS")
+    return tuple(names["CHECKS"])
+
 
+def _all_ran(checked: CheckRun) -> bool:
+    for check, error in checked.errors.items():
+        print(f"cleanmart: the check {check.id} raised: {error}", file=sys.stderr)
+    return not checked.errors
 
-def _finish_build(spark: SparkSession, args: Namespace, statuses: dict[str, str]) -> int:
+
+def _all_built(spark: SparkSession, args: Namespace, statuses: dict[str, str]) -> bool:
     if args.catalog:
-        build.register_models(Warehouse(spark, args.warehouse), args.catalog)
-    return 0 if all(status == build.BUILT for status in statuses.values()) else 1
+        attach(spark, args.warehouse, args.catalog)
+    return all(status == build.BUILT for status in statuses.values())
 
 
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Load the three CSV sources into the raw tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _show(landing_summary(land_sources(warehouse, args.sources, **_csv_options(args))))
+    _show(landing_summary(land_sources(Warehouse(spark, args.warehouse), args.sources)))
     return 0
 
 
@@ -67,16 +92,16 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     star = build.published_star(warehouse, rebuilding=args.select)
     statuses = build.build_models(star, warehouse, args.select)
     _show(build.build_summary(star, warehouse, statuses))
-    return _finish_build(spark, args, statuses)
+    return 0 if _all_built(spark, args, statuses) else 1
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks into audit tables. Fails on an error, but not on a warning."""
     warehouse = Warehouse(spark, args.warehouse)
-    audits = store_failures(warehouse, ALL_CHECKS, build.published_star(warehouse))
-    outcomes = check_outcomes(audits)
-    _show(outcomes)
-    return 0 if outcomes.where("outcome = 'error'").isEmpty() else 1
+    checked = check_sources_and_models(build.current_star(warehouse), warehouse, args.checks)
+    outcomes = materialize(check_outcomes(checked.audits))
+    outcomes.show(len(checked.audits), truncate=False)
+    return 0 if _all_ran(checked) and outcomes.where("outcome = 'error'").isEmpty() else 1
 
 
 def _export(spark: SparkSession, args: Namespace) -> int:
@@ -89,15 +114,16 @@ def _export(spark: SparkSession, args: Namespace) -> int:
 
 def _report(spark: SparkSession, args: Namespace) -> int:
     """Write the validation report from the audit tables of the last check run."""
-    _show(write_report(read_failures(Warehouse(spark, args.warehouse), SOURCE_CHECKS), args.output))
+    audits = read_failures(Warehouse(spark, args.warehouse), [*SOURCE_CHECKS, *args.checks])
+    _show(write_report(audits, args.output))
     return 0
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
-    """Load, build, check, export and report in one go. Fails if a model is not published."""
-    done = refresh_warehouse(spark, args.sources, args.warehouse, args.output, **_csv_options(args))
+    """Load, build, check, export and report in one go. Fails if one of these does not finish."""
+    done = refresh_warehouse(spark, args.sources, args.warehouse, args.output, args.checks)
     _show(done.summary())
-    return _finish_build(spark, args, done.statuses)
+    return 0 if _all_built(spark, args, done.statuses) & _all_ran(done.checks) else 1
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> int:
@@ -114,26 +140,17 @@ def _compact(spark: SparkSession, args: Namespace) -> int:
 
 
 def _query(spark: SparkSession, args: Namespace) -> int:
-    """Run Spark SQL over the raw tables, the models and the audit tables, by their names."""
-    warehouse = Warehouse(spark, args.warehouse)
-    star = build.published_star(warehouse)
-    for name in (*star.sources, *MODELS):
-        star[name].createOrReplaceTempView(name)
-    for check in ALL_CHECKS:
-        if (table := check.audit_table(warehouse)).exists():
-            table.read().createOrReplaceTempView(check.id)
-    _show(spark.sql(args.statement))
-    return 0
+    """Run Spark SQL over the published tables and staging views, and show or save the result."""
+    session = spark.newSession()
+    warehouse = attach(session, args.warehouse)
+    for view in named_relations(warehouse):
+        session.table(str(view)).createOrReplaceTempView(view.name)
+    return _deliver(session.sql(args.statement), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> int:
     """Run one job on a folder of input tables, and show or save its result."""
-    result = all_jobs()[args.job](spark, args.inputs, **_job_options(args))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
-    return 0
+    return _deliver(all_jobs()[args.job](spark, args.inputs, **_job_options(args)), args)
 
 
 def _job_options(args: Namespace) -> dict:
@@ -160,28 +177,29 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refreshing = command("refresh", _refresh, "sources", "warehouse", "output")
-    loading = command("load", _load, "sources", "warehouse")
+    command("load", _load, "sources", "warehouse")
     building = command("build", _build, "warehouse")
-    for publishes in (refreshing, building):
-        publishes.add_argument(
-            "--catalog", metavar="PREFIX", help="also name the models as PREFIX_marts.NAME in Spark"
-        )
-    for reads_csv in (refreshing, loading):
-        reads_csv.add_argument("--record-end", choices=_RECORD_ENDS, default="detect")
-        reads_csv.add_argument(
-            "--single-line", action="store_true", help="no value spans lines, so files can be split"
-        )
     building.add_argument(
         "--select", nargs="+", choices=build.TABLES, default=build.TABLES, metavar="TABLE"
     )
-    command("check", _check, "warehouse")
+    checking = command("check", _check, "warehouse")
     command("export", _export, "warehouse", "output")
-    command("report", _report, "warehouse", "output")
+    reporting = command("report", _report, "warehouse", "output")
     command("reconcile", _reconcile, "warehouse")
     command("compact", _compact, "warehouse")
-    command("query", _query, "warehouse", "statement")
+    querying = command("query", _query, "warehouse", "statement")
     run = command("run", _run, "job", "inputs")
-    run.add_argument("--save", help="a new folder to write the result to, as Parquet")
+    for publishes in (refreshing, building):
+        publishes.add_argument(
+            "--catalog", metavar="PREFIX", help="name all tables as PREFIX_LAYER.NAME in Spark"
+        )
+    for takes_checks in (refreshing, checking, reporting):
+        takes_checks.add_argument(
+            "--checks", type=_user_checks, default=(), help="a Python file or module with CHECKS"
+        )
+    for has_result in (querying, run):
+        has_result.add_argument("--save", help="a new folder to write the whole result to")
+        has_result.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     for name, (flag, read, description) in _JOB_OPTIONS.items():
         run.add_argument(flag, dest=name, type=read, help=description)
     commands.add_parser("jobs", help="List the jobs that run takes.")
@@ -208,6 +226,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             parser.error(f"{args.job} does not take {_JOB_OPTIONS[name][0]}")
     try:
         return args.action(spark or _session(), args)
-    except (TableNotPublished, ContractViolation, FileExistsError) as refusal:
+    except (TableNotPublished, ContractViolation, MalformedCsv, FileExistsError) as refusal:
         print(f"cleanmart: {refusal}", file=sys.stderr)
         return 1

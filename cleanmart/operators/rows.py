@@ -47,15 +47,20 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def table_counts(tables: Mapping[str, DataFrame], label: str = "name") -> DataFrame:
-    """Count several tables in one job, as ``label`` and ``row_count``. An empty one gives zero."""
-    spark = next(iter(tables.values())).sparkSession
-    zeros = literal_rows(spark, [(name, 0) for name in tables], f"{label} string, weight int")
+def table_counts(tables: Mapping[str, DataFrame | int], label: str = "name") -> DataFrame:
+    """Count several tables in one job, as ``label`` and ``row_count``. An empty one gives zero.
+
+    A table whose size is already known may be given as that number, if there is also another.
+    """
+    frames = {name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)}
+    spark = next(iter(frames.values())).sparkSession
+    sizes = [(name, 0 if name in frames else rows) for name, rows in tables.items()]
+    known = literal_rows(spark, sizes, f"{label} string, weight bigint")
     ones = [
         rows.select(F.lit(name).alias(label), F.lit(1).alias("weight"))
-        for name, rows in tables.items()
+        for name, rows in frames.items()
     ]
-    return stack([zeros, *ones]).groupBy(label).agg(F.sum("weight").alias("row_count"))
+    return stack([known, *ones]).groupBy(label).agg(F.sum("weight").alias("row_count"))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

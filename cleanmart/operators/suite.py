@@ -1,10 +1,12 @@
 """Binding checks to tables, storing their offenders, and summarizing what they found."""
 
+import logging
 import operator
 import re
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.text import format_sample
 from cleanmart.operators.checks import RowCheck
-from cleanmart.operators.joins import fits_broadcast
 from cleanmart.operators.ranking import first_per_group
 from cleanmart.operators.rows import literal_rows, stack_labelled, table_counts
-from cleanmart.session import run_together
+from cleanmart.session import job_pool
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 AUDIT_LAYER = "audit"
 
 
@@ -67,36 +70,81 @@ class Check:
 Audits = Mapping[Check, DataFrame]
 
 
-def _rows_to_check(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Audits:
-    """Pair checks with their input. The row checks of a large table share one scan of it."""
-    inputs = {check: tables[check.table] for check in checks}
-    for name in {check.table for check in checks}:
-        sharing = [c for c in checks if c.table == name and isinstance(c.find, RowCheck)]
-        if len(sharing) > 1 and not fits_broadcast(tables[name]):
-            fails_any = reduce(operator.or_, (c.find.fails(**c.arguments) for c in sharing))
-            inputs |= dict.fromkeys(sharing, materialize(tables[name].where(fails_any)))
-    return inputs
+@dataclass(frozen=True)
+class CheckRun:
+    """The audit tables of the checks that ran to their end, and what each of the others raised."""
 
+    audits: Audits
+    errors: Mapping[Check, Exception]
 
-def store_failures(
+    def complete(self) -> Audits:
+        """Give the audit tables of all checks, or raise what the first one without did."""
+        for error in self.errors.values():
+            raise error
+        return self.audits
+
+
+def _shared_scan(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Narrow a table to the rows that fail any of its row checks.
+
+    If one of them raises, each check scans the whole table itself, and only that one fails.
+    """
+    rows = tables[checks[0].table]
+    try:
+        fails_any = reduce(operator.or_, (c.find.fails(**c.arguments) for c in checks))
+        return materialize(rows.where(fails_any))
+    except Exception:
+        logger.warning("The row checks of %s could not share a scan.", checks[0].table)
+        return rows
+
+
+def run_checks(
     warehouse: Warehouse, checks: Sequence[Check], tables: Mapping[str, DataFrame]
-) -> Audits:
-    """Run the checks side by side, replace each one's audit table, and return those tables."""
+) -> CheckRun:
+    """Run the checks side by side and replace each one's audit table.
+
+    A check that raises stops no other. Its earlier audit table is marked as out of date.
+    """
     if len({check.id for check in checks}) < len(checks):
         raise ValueError("two checks share a name, table and column")
-    inputs = _rows_to_check(checks, tables)
+    scans: dict[Check, Future[DataFrame]] = {}
 
     def store(check: Check) -> DataFrame:
-        offenders = check.offenders(inputs[check], tables)
-        return check.audit_table(warehouse).replace(offenders)
+        rows = scans[check].result() if check in scans else tables[check.table]
+        return check.audit_table(warehouse).replace(check.offenders(rows, tables), stale=False)
+
+    with job_pool(warehouse.spark) as submit:
+        for name in {check.table for check in checks}:
+            sharing = [c for c in checks if c.table == name and isinstance(c.find, RowCheck)]
+            if len(sharing) > 1:
+                scans |= dict.fromkeys(sharing, submit(_shared_scan, sharing, tables))
+        # Checks that wait for a scan go last, so that they keep no other check from starting.
+        jobs = {check: submit(store, check) for check in sorted(checks, key=scans.__contains__)}
+
+    errors = {check: error for check in checks if (error := jobs[check].exception())}
+    for check in errors:
+        if (table := check.audit_table(warehouse)).exists():
+            table.annotate(stale=True)
+    return CheckRun({c: jobs[c].result() for c in checks if c not in errors}, errors)
 
-    stored = run_together(warehouse.spark, (partial(store, check) for check in checks))
-    return dict(zip(checks, stored, strict=True))
+
+def store_failures(
+    warehouse: Warehouse, checks: Sequence[Check], tables: Mapping[str, DataFrame]
+) -> Audits:
+    """Run the checks and return their audit tables. If one raised, raise that once all have run."""
+    return run_checks(warehouse, checks, tables).complete()
 
 
 def read_failures(warehouse: Warehouse, checks: Sequence[Check]) -> Audits:
-    """Read the audit tables that the last run of the checks left."""
-    return {check: check.audit_table(warehouse).read() for check in checks}
+    """Read the audit tables that the last run of the checks left, but not those it left stale."""
+    audits = {}
+    for check in checks:
+        table = check.audit_table(warehouse)
+        if table.properties().get("stale"):
+            logger.warning("%s raised in the last run, and is left out.", check.id)
+        else:
+            audits[check] = table.read()
+    return audits
 
 
 def _describe(audits: Audits) -> DataFrame:

@@ -1,11 +1,21 @@
 """Running the data checks into audit tables, and reporting on them. Checks change no data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.operators.rows import stack, stack_labelled
-from cleanmart.operators.suite import Audits, check_outcomes, failure_samples, store_failures
-from cleanmart.plans.warehouse.checklist import MART_CHECKS, SOURCE_CHECKS
+from cleanmart.operators.suite import (
+    Audits,
+    Check,
+    CheckRun,
+    check_outcomes,
+    failure_samples,
+    run_checks,
+    store_failures,
+)
+from cleanmart.plans.warehouse.checklist import ALL_CHECKS, MART_CHECKS, SOURCE_CHECKS
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.session import run_together
 from cleanmart.sources.csv import write_csv_file
@@ -21,14 +31,19 @@ def report_location(output_dir: str) -> str:
     return f"{output_dir}/{REPORT_NAME}.csv"
 
 
+def reported_column(check: Check) -> str:
+    """Name a check's column as the report does: a reference is shown with what it points to."""
+    parent = check.related.get("parent")
+    return f"{check.column} -> {parent}" if parent else check.column
+
+
 def write_report(audits: Audits, output_dir: str) -> DataFrame:
-    """Summarize the source checks' audit tables as one CSV file, and return its rows."""
-    audits = {check: audits[check] for check in SOURCE_CHECKS}
+    """Summarize the audit tables of source and user checks as one CSV file, and return its rows."""
+    audits = {check: rows for check, rows in audits.items() if check not in MART_CHECKS}
     column = F.col("column_name")
     for check in audits:
-        if parent := check.related.get("parent"):
-            arrow = f"{check.column} -> {parent}"
-            column = F.when(F.col("check_id") == check.id, arrow).otherwise(column)
+        if check.related:
+            column = F.when(F.col("check_id") == check.id, reported_column(check)).otherwise(column)
     is_hard = F.col("severity") == "error"
     issues = failure_samples(audits).select(
         "check_name",
@@ -45,6 +60,13 @@ def write_report(audits: Audits, output_dir: str) -> DataFrame:
     return report
 
 
+def check_sources_and_models(
+    star: Star, warehouse: Warehouse, user_checks: Sequence[Check] = ()
+) -> CheckRun:
+    """Run the nineteen built-in checks and a user's own, on any raw table or model."""
+    return run_checks(warehouse, [*ALL_CHECKS, *user_checks], star)
+
+
 def _run_checks(
     name: str, spark: SparkSession, input_dir: str, warehouse_dir: str | None
 ) -> Audits:

@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cleanmart.operators.contracts import (
     Candidate,
@@ -15,10 +16,10 @@ from cleanmart.operators.contracts import (
 )
 from cleanmart.operators.rows import literal_rows, sort_rows, table_counts
 from cleanmart.plans.warehouse.catalog import MODELS
-from cleanmart.plans.warehouse.landing import raw_tables
+from cleanmart.plans.warehouse.landing import raw_tables, raw_versions
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.session import job_pool
-from cleanmart.sources.metastore import register_view
+from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,10 @@ BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 VIEWS = tuple(name for name, model in MODELS.items() if model.is_view)
 TABLES = tuple(name for name, model in MODELS.items() if not model.is_view)
 
+_DIMENSIONS = ("dim_projects", "dim_employees")
+_ACCEPTED, _FACT = "int_timesheets_validated", "fct_timesheets"
+_ROLLUPS = ("agg_hours_per_project", "agg_hours_per_project_monthly")
+
 
 def model_table(warehouse: Warehouse, name: str) -> Table:
     """Address a stored model in its layer."""
@@ -43,11 +48,15 @@ def published_star(warehouse: Warehouse, rebuilding: Collection[str] = ()) -> St
     return star
 
 
-def register_models(warehouse: Warehouse, prefix: str) -> None:
-    """Name the published models in Spark's catalog, with one database ``prefix_layer`` a layer."""
-    for name in TABLES:
-        if (table := model_table(warehouse, name)).exists():
-            register_view(table, f"{prefix}_{MODELS[name].layer}", name)
+def current_star(warehouse: Warehouse) -> Star:
+    """Give the models of the present raw tables: as published, or derived where they are not."""
+    load = raw_versions(warehouse)
+    outdated = [name for name in TABLES if _built_on(warehouse, name) != load]
+    return published_star(warehouse, rebuilding=outdated)
+
+
+def _built_on(warehouse: Warehouse, name: str) -> list[int] | None:
+    return model_table(warehouse, name).properties().get("raw_versions")
 
 
 def expose_view(star: Star, name: str) -> DataFrame:
@@ -60,21 +69,57 @@ def expose_view(star: Star, name: str) -> DataFrame:
 def _start_staging(
     submit: Callable[..., Future], star: Star, warehouse: Warehouse, names: Collection[str]
 ) -> dict[str, Future[Candidate]]:
-    """Have each table written as soon as those that it is built from are stored."""
-    staged: dict[str, Future[Candidate]] = {}
-
-    def stage(name: str) -> Candidate:
-        for parent in MODELS[name].upstream:
-            if parent in staged:
-                staged[parent].result()
-        candidate = Candidate.stage(model_table(warehouse, name), star[name], MODELS[name].contract)
+    """Have each table written as soon as those that it is computed from are stored.
+
+    The entries are deduplicated once and joined to each dimension once, for the fact. That pass
+    also counts the staged entries, and the accepted entries are columns of its result. Both rollups
+    then come from one sum by month.
+    """
+    jobs: dict[str, Future] = {}
+
+    def start(name: str, after: Collection[str], work: Callable[[], object]) -> None:
+        earlier = [jobs[each] for each in after if each in jobs]
+
+        def when_ready():
+            for job in earlier:
+                job.result()
+            return work()
+
+        jobs[name] = submit(when_ready)
+
+    def stage(name: str, rows: DataFrame | None = None) -> Candidate:
+        table, contract = model_table(warehouse, name), MODELS[name].contract
+        candidate = Candidate.stage(table, rows or star[name], contract)
         star.use(name, candidate.rows)
         return candidate
 
-    for name in TABLES:
+    def stage_fact() -> Candidate:
+        staged = Observation()
+        candidate = stage(_FACT, star.fact(staged))
+        star.counted["stg_timesheets"] = staged.get["entries"]
+        return candidate
+
+    def stage_accepted() -> Candidate:
+        return stage(_ACCEPTED, star[_FACT].select(*MODELS[_ACCEPTED].columns))
+
+    def share_effort() -> None:
+        star.use("monthly_effort", materialize(star.monthly_effort))
+
+    one_pass = _FACT in names and not star.is_stored(_FACT) and not star.is_stored(_ACCEPTED)
+    steps = {
+        **{name: ((), partial(stage, name)) for name in _DIMENSIONS},
+        _FACT: (_DIMENSIONS, stage_fact if one_pass else partial(stage, _FACT)),
+        _ACCEPTED: ((_FACT,), stage_accepted) if one_pass else ((), partial(stage, _ACCEPTED)),
+    }
+    for name, (after, work) in steps.items():
         if name in names:
-            staged[name] = submit(stage, name)
-    return staged
+            start(name, after, work)
+    if set(_ROLLUPS) <= set(names):
+        start("monthly_effort", (_FACT,), share_effort)
+    for name in TABLES:
+        if name in names and name not in steps:
+            start(name, (*MODELS[name].upstream, "monthly_effort"), partial(stage, name))
+    return {name: jobs[name] for name in TABLES if name in names}
 
 
 def stage_models(star: Star, warehouse: Warehouse, names: Collection[str] = TABLES) -> None:
@@ -93,6 +138,10 @@ def build_models(
     before then changes nothing. A table that breaks its contract has ``failed``, those built
     from it are ``skipped``, and readers keep the earlier version of all of them.
     """
+    load = raw_versions(warehouse)
+    # What is built from an outdated table is outdated too.
+    if any(star.is_stored(name) and _built_on(warehouse, name) != load for name in TABLES):
+        load = None
     with job_pool(warehouse.spark) as submit:
         staged = _start_staging(submit, star, warehouse, names)
         verified = [submit(lambda job: job.result().violations(), job) for job in staged.values()]
@@ -108,7 +157,7 @@ def build_models(
             logger.warning("%s breaks its contract and is not published: %s", name, violations)
             statuses[name] = FAILED
         else:
-            candidate.result().publish()
+            candidate.result().publish(raw_versions=load)
             expose_view(star, name)
             statuses[name] = BUILT
     return statuses
@@ -135,7 +184,7 @@ def build_summary(star: Star, warehouse: Warehouse, statuses: Mapping[str, str])
         ],
         "model string, layer string, materialized string, status string",
     )
-    counts = table_counts(built_models(star, warehouse, statuses), "model")
+    counts = table_counts(built_models(star, warehouse, statuses) | star.counted, "model")
     return described.join(counts, "model", "left")
 
 

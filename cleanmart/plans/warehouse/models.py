@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import cached_property
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions import ColumnOrName
@@ -55,6 +55,35 @@ def project_dimension(staged: DataFrame) -> DataFrame:
     return nullify_invalid(staged, "budget", F.col("budget") < 0)
 
 
+def one_entry_per_day(entries: DataFrame) -> DataFrame:
+    """Keep the least hours of each employee, project and day."""
+    return entries.groupBy(*ENTRY_KEY).agg(F.min("hours").alias("hours"))
+
+
+def with_attributes(
+    entries: DataFrame,
+    employees: DataFrame,
+    projects: DataFrame,
+    keys_like: DataFrame | None = None,
+    count: Observation | None = None,
+) -> DataFrame:
+    """Add both dimensions' attributes to entries, dropping those with an unknown id.
+
+    ``count`` observes the ``entries`` before any is dropped. It does so after the joins, in the
+    tasks that write the result, whose figures Spark takes only once however often they are run.
+    """
+    renamed = {"name": "employee_name", "role": "employee_role", "budget": "project_budget"}
+    dimensions = {
+        key: members.withColumnsRenamed(renamed).withColumn(f"known_{key}", F.lit(True))
+        for key, members in (("employee_id", employees), ("project_id", projects))
+    }
+    enriched = star_enrich(entries, dimensions, "left", ENTRY_KEY, keys_like)
+    if count:
+        enriched = enriched.observe(count, F.count("*").alias("entries"))
+    known = enriched.where("known_employee_id AND known_project_id")
+    return known.drop("known_employee_id", "known_project_id")
+
+
 def sum_effort(entries: DataFrame, *periods: ColumnOrName) -> DataFrame:
     """Count entries and sum their hours per employee, project and any further grouping."""
     return entries.groupBy("employee_id", "project_id", *periods).agg(
@@ -110,10 +139,10 @@ class Dimensions:
     def dim_projects(self) -> DataFrame:
         return project_dimension(self.stg_projects)
 
-    def with_known_ids(self, rows: DataFrame, spread_by: tuple[str, ...] = ()) -> DataFrame:
+    def with_known_ids(self, rows: DataFrame, **options) -> DataFrame:
         """Keep the rows whose employee and project are both on file."""
         parents = {"employee_id": self.employees, "project_id": self.projects}
-        return fk_filter(rows, parents, spread_by)
+        return fk_filter(rows, parents, **options)
 
     def with_employee(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes from the employee dimension."""
@@ -124,15 +153,9 @@ class Dimensions:
         """Add attributes from the project dimension."""
         return lookup_join(rows, self.dim_projects.select("project_id", *attributes), "project_id")
 
-    def enrich(self, entries: DataFrame) -> DataFrame:
-        """Add both dimensions' attributes to entries, dropping those with an unknown id."""
-        dimensions = {
-            "employee_id": self.dim_employees.withColumnsRenamed(
-                {"name": "employee_name", "role": "employee_role"}
-            ),
-            "project_id": self.dim_projects.withColumnRenamed("budget", "project_budget"),
-        }
-        return star_enrich(entries, dimensions, "inner", spread_by=ENTRY_KEY)
+    def enrich(self, entries: DataFrame, **options) -> DataFrame:
+        """Make entries into facts. See ``with_attributes``."""
+        return with_attributes(entries, self.dim_employees, self.dim_projects, **options)
 
 
 class Star(Dimensions):
@@ -140,6 +163,7 @@ class Star(Dimensions):
 
     Each model is an attribute, and ``star[name]`` gives a model or raw table by name. After
     ``use`` has supplied a stored model, the models derived later read the stored rows.
+    ``counted`` has the sizes of the views that a build came across.
     """
 
     sources = tuple(SOURCE_COLUMNS)
@@ -147,6 +171,7 @@ class Star(Dimensions):
     def __init__(self, raw: Mapping[str, DataFrame]):
         super().__init__(raw)
         self.timesheets = raw["timesheets"]
+        self.counted: dict[str, int] = {}
         self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -159,6 +184,10 @@ class Star(Dimensions):
         self._stored.add(name)
         setattr(self, name, stored)
 
+    def is_stored(self, name: str) -> bool:
+        """Tell whether ``use`` has supplied a model's rows."""
+        return name in self._stored
+
     def share(self, name: Literal["int_timesheets_validated", "fct_timesheets"]) -> None:
         """Compute entries once, for several consumers that need no dimension attributes."""
         entries = materialize(self[name].select(*ENTRY_KEY, "hours"))
@@ -170,14 +199,21 @@ class Star(Dimensions):
 
     @cached_property
     def int_timesheets_validated(self) -> DataFrame:
-        return self.with_known_ids(self.stg_timesheets, spread_by=ENTRY_KEY)
+        return self.with_known_ids(
+            self.stg_timesheets, spread_by=ENTRY_KEY, keys_like=self.timesheets
+        )
 
     @cached_property
     def fct_timesheets(self) -> DataFrame:
+        return self.fact()
+
+    def fact(self, staged: Observation | None = None) -> DataFrame:
+        """Derive the fact. ``staged`` counts the entries that it is derived from."""
         # Enriching drops unknown ids too, so validating first only pays if it is done already.
-        is_validated = "int_timesheets_validated" in self._stored
+        is_validated = self.is_stored("int_timesheets_validated")
         entries = self.int_timesheets_validated if is_validated else self.stg_timesheets
-        return self.enrich(entries).select(*MODELS["fct_timesheets"].columns)
+        facts = self.enrich(entries, keys_like=self.timesheets, count=staged)
+        return facts.select(*MODELS["fct_timesheets"].columns)
 
     @cached_property
     def agg_hours_per_project(self) -> DataFrame:
@@ -186,22 +222,28 @@ class Star(Dimensions):
 
     @cached_property
     def agg_hours_per_project_monthly(self) -> DataFrame:
-        totals = project_totals(self.effort(month_start("date").alias("month")), "month")
-        named = self.with_project(totals, "project_name")
+        named = self.with_project(project_totals(self.monthly_effort, "month"), "project_name")
         return named.select(*MODELS["agg_hours_per_project_monthly"].columns)
 
     @cached_property
     def rpt_project_economics(self) -> DataFrame:
-        is_rolled_up = "agg_hours_per_project" in self._stored
+        is_rolled_up = self.is_stored("agg_hours_per_project")
         totals = self.agg_hours_per_project if is_rolled_up else project_totals(self.effort())
         measures = totals.select("project_id", "total_hours", "distinct_employees")
         projects = dim_preserving_join(self.dim_projects, measures, "project_id")
         return projects.withColumn("budget_per_hour", safe_ratio("budget", "total_hours"))
 
+    @cached_property
+    def monthly_effort(self) -> DataFrame:
+        return self.effort(month_start("date").alias("month"))
+
     def effort(self, *periods: ColumnOrName) -> DataFrame:
         """Give the facts' ``timesheet_count`` and ``hours`` per employee, project and period."""
+        if not periods and self.is_stored("monthly_effort"):
+            sums = [F.sum(name).alias(name) for name in ("timesheet_count", "hours")]
+            return self.monthly_effort.groupBy("employee_id", "project_id").agg(*sums)
         for name in ("fct_timesheets", "int_timesheets_validated"):
-            if name in self._stored:
+            if self.is_stored(name):
                 return sum_effort(self[name], *periods)
         # Unknown ids are removed after summing, when far fewer rows are left to join.
         return self.with_known_ids(sum_effort(self.stg_timesheets, *periods))

@@ -1,7 +1,4 @@
-"""CSV at the edges of the warehouse, with values kept exactly as they are.
-
-The one exception is the NUL character, which Spark's CSV parser does not always keep.
-"""
+"""CSV at the edges of the warehouse, with values kept exactly as they are."""
 
 import csv
 import io
@@ -9,8 +6,12 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cleanmart.functions import csv_text
+from cleanmart.operators.cleanse import with_parsed
+from cleanmart.sources.csv_records import MalformedCsv, read_records
 from cleanmart.sources.files import list_names, write_text
 
 CRLF = "\r\n"
@@ -25,29 +26,39 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
+def _header_names(records: DataFrame) -> list[str]:
+    header = records.where("is_header").first()
+    if header is None:
+        raise MalformedCsv("MALFORMED CSV: there is no header to name the columns")
+    return next(csv.reader([header.text]))
+
+
 def read_raw_csv(
-    spark: SparkSession,
-    location: str,
-    columns: Sequence[str] | None = None,
-    record_end: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, location: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a headed UTF-8 CSV file, or a folder of them, as text.
+    """Read a headed UTF-8 CSV file, or a folder of them, as text. Large files are read in parallel.
 
     ``columns`` bind by position, whatever the header says; without them the header names the
-    columns. An empty field is null. A missing source fails at once, and a record with the wrong
-    number of fields fails the first job that reads it in full.
+    columns. Records end with CRLF or LF, and blank lines are skipped. An empty field is null, and
+    every other value is kept exactly, with its own line breaks.
 
-    ``record_end`` is detected per file if it is not given, but a CRLF inside a quoted value of a
-    CRLF file then lands as LF. While values may span lines, one file is read by one task: pass
-    ``multiline=False`` for huge files without such values, and Spark will split them.
+    A missing source, or a quote that stays open, fails at once. A header or record with the wrong
+    number of fields fails the first job that reads it.
     """
-    reader = spark.read.options(header=True, multiLine=multiline, escape='"', mode="FAILFAST")
-    if columns is not None:
-        reader = reader.schema(text_schema(columns))
-    if record_end is not None:
-        reader = reader.option("lineSep", record_end)
-    return reader.csv(location)
+    records = read_records(spark, location)
+    columns = columns or _header_names(records)
+    text, width = F.col("text"), len(columns)
+    plain = ~text.contains('"')
+    fields = F.when(plain, F.split(text, ",")).when(
+        csv_text.is_csv_record(text, width), csv_text.csv_fields(text)
+    )
+    complaint = F.format_string(
+        f"MALFORMED CSV: not {width} well-quoted fields in %s: %s", "file", F.left(text, F.lit(200))
+    )
+    is_data = F.when(F.size("fields") == width, ~F.col("is_header"))
+    values = [csv_text.csv_value(F.get("fields", at)) for at in range(width)]
+    split = with_parsed(records, {"fields": fields})
+    return split.where(is_data.otherwise(F.raise_error(complaint))).select(values).toDF(*columns)
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:

@@ -1,11 +1,13 @@
-"""Naming published tables in Spark's catalog, for SQL users and other applications."""
+"""Views in Spark's catalog, by which SQL users and other applications reach the warehouse."""
 
-from pyspark.sql.types import StructType
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from cleanmart.sources.store import Table
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def _name(identifier: str) -> str:
+def quoted_name(identifier: str) -> str:
+    """Quote an identifier for Spark SQL."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
@@ -13,20 +15,29 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_view(table: Table, database: str, name: str) -> None:
-    """Point the catalog view ``database.name`` at a table's published version.
-
-    The view carries the descriptions of the table and its columns. It stays on that version, so
-    register again after each publication.
-    """
-    manifest = table.published_manifest()
-    columns = ", ".join(
-        f"{_name(field.name)} COMMENT {_text(field.metadata.get('comment', ''))}"
-        for field in StructType.fromJson(manifest.schema)
-    )
-    table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
-    table.spark.sql(
-        f"CREATE OR REPLACE VIEW {_name(database)}.{_name(name)} ({columns})"
-        f" COMMENT {_text(manifest.properties.get('description', ''))}"
-        f" AS SELECT * FROM parquet.{_name(table.folder(manifest))}"
-    )
+def as_sql(rows: DataFrame, expression: Column) -> str:
+    """Spell an expression over the columns of ``rows`` in SQL, so that a view can share it."""
+    plan = rows.select(expression.alias("value"))._jdf.queryExecution().analyzed()
+    return plan.expressions().head().child().sql()
+
+
+@dataclass(frozen=True)
+class View:
+    """A name in Spark's catalog."""
+
+    database: str
+    name: str
+
+    def __str__(self) -> str:
+        return f"{quoted_name(self.database)}.{quoted_name(self.name)}"
+
+    def define(
+        self, spark: SparkSession, query: str, description: str, columns: Mapping[str, str]
+    ) -> None:
+        """Create or replace the view, with descriptions of it and of each of its columns."""
+        described = (f"{quoted_name(name)} COMMENT {_text(text)}" for name, text in columns.items())
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(self.database)}")
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {self} ({', '.join(described)})"
+            f" COMMENT {_text(description)} AS {query}"
+        )

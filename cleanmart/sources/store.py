@@ -10,6 +10,7 @@ that it touches and still appears all at once. Each table expects one writer at
 """
 
 import json
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -21,13 +22,15 @@ from pyspark.sql.types import StructType
 
 from cleanmart.operators.rows import literal_rows
 from cleanmart.session import apply_job_defaults
-from cleanmart.sources.files import qualified, read_text, write_text
+from cleanmart.sources.files import list_names, qualified, read_text, write_text
+from cleanmart.sources.metastore import View, quoted_name
 from cleanmart.sources.scratch import scratch_folder
 
 Partition = date | int
 
 _SLOT = "_slot"
 _WHOLE_TABLE = "*"
+_CATALOG = "_catalog"
 
 
 class TableNotPublished(LookupError):
@@ -61,14 +64,16 @@ class Draft:
         manifest = replace(self.manifest, properties=self.manifest.properties | properties)
         location = self.table.manifest_location(manifest.version)
         write_text(self.table.spark, location, json.dumps(asdict(manifest)))
+        self.table.point_view(manifest)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in the folder ``location``."""
+    """A Parquet table in the folder ``location``, which may have a ``view`` in Spark's catalog."""
 
     spark: SparkSession
     location: str
+    view: View | None = None
 
     def manifest_location(self, version: int) -> str:
         """Locate a manifest. Versions alternate between two files, so one is always intact."""
@@ -96,6 +101,17 @@ class Table:
         """Locate the files of one version of an unpartitioned table."""
         return f"{self.location}/{manifest.slots[_WHOLE_TABLE]}"
 
+    def point_view(self, manifest: Manifest) -> None:
+        """Have the view of an unpartitioned table show a published version and its descriptions."""
+        if self.view and _WHOLE_TABLE in manifest.slots:
+            fields = StructType.fromJson(manifest.schema)
+            self.view.define(
+                self.spark,
+                f"SELECT * FROM parquet.{quoted_name(self.folder(manifest))}",
+                manifest.properties.get("description", ""),
+                {field.name: field.metadata.get("comment", "") for field in fields},
+            )
+
     def exists(self) -> bool:
         """Tell whether any version has been published."""
         return self.manifest().version > 0
@@ -130,6 +146,8 @@ class Table:
     def stage(self, rows: DataFrame) -> Draft:
         """Write a replacement for the whole table, without publishing it."""
         current = self.manifest()
+        # After a stop in the middle of publishing, the view is still on the slot to be reused.
+        self.point_view(current)
         slot = "b" if current.slots.get(_WHOLE_TABLE) == "a" else "a"
         rows.write.mode("overwrite").parquet(f"{self.location}/{slot}")
         return self._draft(current, rows, None, {_WHOLE_TABLE: slot})
@@ -173,6 +191,11 @@ class Table:
         draft.publish(**properties)
         return draft.read()
 
+    def annotate(self, **properties: Any) -> None:
+        """Record properties along with the published rows, which stay as they are."""
+        current = self.published_manifest()
+        Draft(self, replace(current, version=current.version + 1)).publish(**properties)
+
     def clear(self) -> None:
         """Publish a version without rows, keeping the schema and the properties."""
         current = self.published_manifest()
@@ -187,15 +210,37 @@ class Table:
 
 
 class Warehouse:
-    """A folder of tables, arranged in layers. Without a location it lives in scratch space."""
+    """A folder of tables, arranged in layers. Without a location it lives in scratch space.
+
+    ``catalog`` is the prefix of its databases in Spark's catalog, once it has been given one.
+    """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = apply_job_defaults(spark)
         self.location = qualified(spark, location or scratch_folder(spark))
+        self.catalog = read_text(spark, f"{self.location}/{_CATALOG}")
+
+    def use_catalog(self, prefix: str) -> None:
+        """Store the prefix, so that every later publication keeps its table's view current."""
+        if self.catalog and self.catalog != prefix:
+            raise FileExistsError(f"{self.location} is already in the catalog as {self.catalog}")
+        if not self.catalog:
+            write_text(self.spark, f"{self.location}/{_CATALOG}", prefix)
+            self.catalog = prefix
+
+    def view(self, layer: str, name: str) -> View | None:
+        """Give the catalog name of a table or view, if the warehouse is in the catalog."""
+        is_nameable = self.catalog and re.fullmatch(r"\w+", layer + name, re.ASCII)
+        return View(f"{self.catalog}_{layer}", name) if is_nameable else None
 
     def table(self, layer: str, name: str) -> Table:
         """Address a table, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{layer}/{name}")
+        return Table(self.spark, f"{self.location}/{layer}/{name}", self.view(layer, name))
+
+    def published(self, layer: str) -> dict[str, Table]:
+        """List a layer's published tables by name."""
+        names = list_names(self.spark, f"{self.location}/{layer}")
+        return {name: table for name in names if (table := self.table(layer, name)).exists()}
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Read a published table by its logical name."""

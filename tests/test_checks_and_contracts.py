@@ -12,7 +12,7 @@ from cleanmart.operators.suite import Check, check_outcomes, read_failures, stor
 from cleanmart.plans.quality.accounting import quarantine_rejected_timesheets, reconcile_models
 from cleanmart.plans.quality.constraints import constraint_breaches, contract_schema
 from cleanmart.plans.warehouse.audit import run_data_checks
-from cleanmart.plans.warehouse.checklist import ALL_CHECKS, MART_CHECKS
+from cleanmart.plans.warehouse.checklist import ALL_CHECKS, MART_CHECKS, SOURCE_CHECKS
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.sources.store import Warehouse
 from tests.made_up import TINY
@@ -41,6 +41,28 @@ def test_each_source_check_finds_its_offenders_and_a_clean_run_clears_them(spark
     assert bag(stored.select("failures", "outcome")) == {(0, "pass"): 19}
 
 
+@checks.RowCheck
+def too_large(column):
+    """Raises on text that is not a number."""
+    return F.to_number(column, F.lit("9")) > 5
+
+
+@pytest.mark.parametrize("session", ["spark", "harsh_spark"])
+def test_a_check_that_raises_stops_no_other(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    warehouse = Warehouse(spark)
+    raising = Check("too_large", "timesheets", "hours", too_large, {"column": "hours"})
+    clean = Star.read(spark, write_inputs(tmp_path / "clean", timesheets=TINY["timesheets"][:1]))
+    store_failures(warehouse, [raising], clean)
+
+    suite = [raising, *SOURCE_CHECKS]
+    with pytest.raises(Exception, match="INVALID_FORMAT"):
+        store_failures(warehouse, suite, Star.read(spark, write_inputs(tmp_path / "dirty", **TINY)))
+    stored = read_failures(warehouse, suite)
+    assert tuple(stored) == SOURCE_CHECKS
+    assert check_outcomes(stored).where("failures > 0").count() == 16
+
+
 def test_checks_need_a_known_severity_and_distinct_names(spark):
     check = Check("unique", "t", "id", checks.unique, {"column": "id"})
     with pytest.raises(ValueError, match="share a name"):

@@ -1,17 +1,22 @@
 """CSV keeps values exactly. The awkward and corrupted texts are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from cleanmart.cli import main
 from cleanmart.operators.rows import literal_rows
 from cleanmart.plans.warehouse.landing import land_sources, landing_summary, raw_tables
 from cleanmart.sources.csv import CRLF, LF, read_raw_csv, write_csv, write_csv_file
+from cleanmart.sources.csv_records import read_lines
 from cleanmart.sources.store import Warehouse
-from tests.made_up import TINY
+from tests.brute_force import csv_table
+from tests.made_up import TINY, csv_contents
 from tests.support import bag, write_csv_sources
 
 AWKWARD = [" x ", "a,b", '"', 'say "hi"', "\\", '\\"', "#1", "a\nb", "a\r\nb", "a\rb"]
-AWKWARD += ["é😀", " ", None]
+AWKWARD += ["é😀", " ", "\0", "a\0", "\0,\0", "a\r", "\n\n", None]
 ROWS = [(value, value, value) for value in AWKWARD]
 
 
@@ -19,8 +24,8 @@ def test_export_and_reload_keep_every_value(spark, tmp_path):
     rows = literal_rows(spark, ROWS, "a string, b string, c string")
     write_csv(rows.repartition(3), str(tmp_path), "many")
     write_csv_file(rows, str(tmp_path / "one.csv"), max_rows=len(ROWS))
-    assert bag(read_raw_csv(spark, str(tmp_path / "many"), record_end=LF)) == bag(ROWS)
-    assert bag(read_raw_csv(spark, str(tmp_path / "one.csv"), record_end=CRLF)) == bag(ROWS)
+    assert bag(read_raw_csv(spark, str(tmp_path / "many"))) == bag(ROWS)
+    assert bag(read_raw_csv(spark, str(tmp_path / "one.csv"))) == bag(ROWS)
 
 
 def test_export_replaces_its_own_files_but_nobody_elses(spark, tmp_path):
@@ -39,11 +44,10 @@ def test_single_file_refuses_a_large_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("end", [CRLF, LF])
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_bind_by_position_and_empty_fields_are_null(spark, tmp_path, end, multiline):
+def test_columns_bind_by_position_and_empty_fields_are_null(spark, tmp_path, end):
     file = tmp_path / "in.csv"
     file.write_bytes(end.join(["\N{BYTE ORDER MARK}b,a", "1,2", '"",', ",", ""]).encode())
-    rows = read_raw_csv(spark, str(file), ["a", "b"], multiline=multiline)
+    rows = read_raw_csv(spark, str(file), ["a", "b"])
     assert bag(rows.select("a", "b")) == bag([("1", "2"), (None, None), (None, None)])
 
 
@@ -51,7 +55,7 @@ def test_sources_land_verbatim_and_loading_twice_is_loading_once(spark, tmp_path
     warehouse = Warehouse(spark)
     sources = write_csv_sources(tmp_path, projects=ROWS + ROWS[:1])
     for _ in range(2):
-        landed = land_sources(warehouse, sources, record_end=CRLF)
+        landed = land_sources(warehouse, sources)
     characters = 3 * sum(len(value or "") for value in AWKWARD + AWKWARD[:1])
     assert bag(landed["projects"]) == bag(ROWS + ROWS[:1])
     assert bag(landing_summary(landed)) == bag(
@@ -74,6 +78,45 @@ def test_wrong_field_count_fails_the_whole_load(spark, tmp_path, record):
     }
 
 
+@pytest.mark.parametrize(
+    "content",
+    ["a,b\n1,2,3\n", "a,b,c,d\r\n", "a,b,c\r1,2,3\r", 'a,b,c\n1,2,"3\n4,5,6\n', 'a,b,c\n"1"x,2,3'],
+)
+def test_wrong_header_or_quoting_fails_even_a_count(spark, tmp_path, content):
+    (tmp_path / "in.csv").write_bytes(content.encode())
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_raw_csv(spark, str(tmp_path / "in.csv"), ["a", "b", "c"]).count()
+
+
+def test_load_command_takes_both_record_ends_and_refuses_an_open_quote(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    sources = write_csv_sources(tmp_path, projects=[("K1", "a\r\nb", "1")])
+    (tmp_path / "employees.csv").write_bytes(b'id,name,role\nW1,"c\r\nd",5" tall\n')
+    assert main(["load", sources, warehouse.location], spark) == 0
+    (tmp_path / "employees.csv").write_bytes(b'id,name,role\nW1,a,"b\n' + b"W2,c,d\n" * 20)
+    assert main(["load", sources, warehouse.location], spark) == 1
+    assert bag(warehouse.read("raw", "projects")) == bag([("K1", "a\r\nb", "1")])
+    assert bag(warehouse.read("raw", "employees")) == bag([("W1", "c\r\nd", '5" tall')])
+
+
+@pytest.mark.parametrize("spanning", [False, True])
+def test_one_file_is_read_in_blocks_wherever_they_cut_it(harsh_spark, tmp_path, spanning):
+    def is_sound(content):
+        records = csv_table(content)
+        spans_lines = any("\n" in (value or "") for record in records or () for value in record)
+        return records and {*map(len, records)} == {3} and spanning >= spans_lines
+
+    made = csv_contents(random.Random(1), "a,b,c", 5000)
+    parts = [f"{text}\n" for text in made if text.startswith("a") and is_sound(f"{text}\n")][:250]
+    parts.insert(20, ('x,"' + 'a,""b"",c\n' * 300 + '",z\n') * spanning)
+    (tmp_path / "in.csv").write_bytes("".join(parts).encode())
+    session = harsh_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+
+    assert read_lines(session, str(tmp_path)).select("block").distinct().count() > 8
+    assert bag(read_raw_csv(session, str(tmp_path))) == bag(csv_table("".join(parts))[1:])
+
+
 def test_missing_source_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         land_sources(Warehouse(spark), str(tmp_path))

@@ -12,7 +12,7 @@ from cleanmart.plans.warehouse import build
 from cleanmart.plans.warehouse.catalog import DELIVERED_MARTS
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.refresh import offer_fact, published_totals, refresh_warehouse
-from cleanmart.sources.store import Warehouse
+from cleanmart.sources.store import Table, Warehouse
 from tests.made_up import RESPELLED_ENTRY, TINY
 from tests.support import bag, write_csv_sources, write_inputs
 
@@ -33,6 +33,15 @@ EXPORTS = {
     ],
 }
 
+USER_CHECK = """
+from cleanmart.operators.suite import Check
+
+def long_days(facts, limit):
+    return facts.where(facts.hours > limit).select("hours")
+
+CHECKS = [Check("long_day", "fct_timesheets", "hours", long_days, {"limit": 7}, {}, "SEVERITY")]
+"""
+
 
 def tiny_with(*entries):
     return TINY | {"timesheets": [*TINY["timesheets"], *entries]}
@@ -154,6 +163,71 @@ def test_catalog_views_follow_each_build_and_carry_descriptions(spark, tmp_path)
     assert all(each.description for each in spark.catalog.listColumns("demo_marts.dim_projects"))
 
 
+def test_refused_rows_reach_neither_catalog_views_nor_checks(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    refused = tiny_with(RESPELLED_ENTRY) | {"employees": TINY["employees"][:1]}
+    builds = [(TINY, ["--catalog", "kept"]), (tiny_with(NEW_ENTRY), []), (refused, [])]
+    for tables, options in builds:
+        main(["load", write_csv_sources(tmp_path, **tables), warehouse], spark)
+        assert main(["build", warehouse, *options], spark) == (tables is refused)
+    main(["check", warehouse], spark)
+
+    reader = spark.newSession()
+    sizes = {
+        "kept_raw.employees": 1,
+        "kept_staging.stg_timesheets": 8,
+        "kept_intermediate.int_timesheets_validated": 3,
+        "kept_marts.fct_timesheets": 5,
+        "kept_audit.fct_timesheets__employee_id__relationships": 0,
+    }
+    assert {name: reader.table(name).count() for name in sizes} == sizes
+
+
+def test_staging_views_equal_the_models_and_query_saves_all_rows(spark, odd_inputs, tmp_path):
+    warehouse, star = Warehouse(spark), Star.read(spark, odd_inputs)
+    for name in star.sources:
+        warehouse.table("raw", name).replace(star[name])
+    for name in build.VIEWS:
+        saved = str(tmp_path / name)
+        main(["query", warehouse.location, f"SELECT * FROM {name}", "--save", saved], spark)
+        assert spark.read.parquet(saved).dtypes == star[name].dtypes
+        assert bag(spark.read.parquet(saved)) == bag(star[name])
+
+
+@pytest.mark.parametrize(("severity", "status"), [("warn", 0), ("error", 1)])
+def test_user_check_is_stored_reported_and_decides_the_status(spark, tmp_path, severity, status):
+    (tmp_path / "mine.py").write_text(USER_CHECK.replace("SEVERITY", severity))
+    sources = write_csv_sources(tmp_path, **{name: rows[:1] for name, rows in TINY.items()})
+    warehouse, mine = str(tmp_path / "warehouse"), ["--checks", str(tmp_path / "mine.py")]
+    if severity == "warn":
+        assert main(["refresh", sources, warehouse, str(tmp_path), *mine], spark) == 0
+    else:
+        main(["load", sources, warehouse], spark)
+    assert main(["check", warehouse, *mine], spark) == status
+    if severity == "error":
+        assert main(["report", warehouse, str(tmp_path), *mine], spark) == 0
+
+    assert Warehouse(spark, warehouse).read("audit", "fct_timesheets__hours__long_day").count() == 1
+    with open(tmp_path / "validation_issues.csv", newline="") as file:
+        (row,) = csv.DictReader(file)
+    assert (row["check_name"], row["sample_failing_values"]) == ("long_day", "8.00")
+
+
+def test_build_deduplicates_once_and_joins_each_dimension_once(harsh_spark, tmp_path, monkeypatch):
+    plans, stage = [], Table.stage
+
+    def recording(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(table, rows)
+
+    monkeypatch.setattr(Table, "stage", recording)
+    summary = build.build_warehouse(harsh_spark, write_inputs(tmp_path, **TINY))
+    plans.append(summary._jdf.queryExecution().executedPlan().toString())
+    (of_fact,) = [plan for plan in plans if "partial_min(hours" in plan]
+    assert of_fact.count("partial_min(hours") == 1 and of_fact.count("Join") == 2
+    assert sum("Join [employee_id" in plan for plan in plans) == 1
+
+
 def test_warnings_do_not_fail_the_check_command(spark, tmp_path):
     sources = write_csv_sources(tmp_path / "sources", employees=[("W2", None, "Data Analyst")])
     main(["load", sources, str(tmp_path / "warehouse")], spark)
