@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cleanmart.operators.contracts import publish_if_sound
 from cleanmart.operators.rows import table_counts
+from cleanmart.plans.incremental.extracts import latest_listings
 from cleanmart.plans.warehouse.audit import report_location, validation_report
 from cleanmart.plans.warehouse.build import expose_view, model_table, publish_model
-from cleanmart.plans.warehouse.catalog import RAW
+from cleanmart.plans.warehouse.catalog import MODELS, RAW
 from cleanmart.plans.warehouse.models import Star
-from cleanmart.sources.csv import CRLF, LF, read_raw_csv, write_csv
+from cleanmart.sources.csv import read_raw_csv, write_csv
 from cleanmart.sources.inputs import INPUT_SCHEMAS, read_input
 from cleanmart.sources.scratch import scratch_folder
 from cleanmart.sources.store import Warehouse
@@ -32,22 +34,24 @@ def headcount_by_role(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def republished_projects(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Publish a model twice under its contract. The second version replaces the first."""
+    """Publish the projects of the latest extract, and replace them by those of the project file."""
     star, warehouse = Star.read(spark, input_dir), Warehouse(spark)
+    table = model_table(warehouse, "dim_projects")
+    listed = latest_listings(spark, input_dir).dim_projects
+    publish_if_sound(table, listed, MODELS["dim_projects"].contract)
     publish_model(star, warehouse, "dim_projects")
-    publish_model(star, warehouse, "dim_projects")
-    return model_table(warehouse, "dim_projects").read()
+    return table.read()
 
 
 def exported_projects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Export the project dimension as CSV, and read the files back as text."""
     projects = Star.read(spark, input_dir).dim_projects
     location = write_csv(projects, scratch_folder(spark), "projects")
-    return read_raw_csv(spark, location, record_end=LF)
+    return read_raw_csv(spark, location)
 
 
 def exported_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the validation report, and read its one file back as text."""
     folder = scratch_folder(spark)
     validation_report(spark, input_dir, output_dir=folder)
-    return read_raw_csv(spark, report_location(folder), record_end=CRLF)
+    return read_raw_csv(spark, report_location(folder))

@@ -5,14 +5,14 @@ A change comes as a draft. Readers see all of it when that is published, and non
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.cleanse import latest_by_key
 from cleanmart.operators.joins import lookup_join
-from cleanmart.sources.store import Draft, Partition, Table
+from cleanmart.sources.metastore import quoted_name
+from cleanmart.sources.store import Draft, Partition, Table, Warehouse
 
 
 def distinct_partitions(rows: DataFrame, column: str) -> list[Partition]:
@@ -20,11 +20,16 @@ def distinct_partitions(rows: DataFrame, column: str) -> list[Partition]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _is_in_partitions(rows: DataFrame, column: str, values: Sequence[Partition]) -> Column:
+    # Going through text also admits mistyped years before 1000, which date literals do not.
+    data_type = rows.schema[column].dataType.simpleString()
+    literals = ", ".join(f"CAST('{value}' AS {data_type})" for value in values)
+    return F.expr(f"{quoted_name(column)} IN ({literals})") if values else F.lit(False)
+
+
 def in_partitions(rows: DataFrame, column: str, values: Sequence[Partition]) -> DataFrame:
     """Keep the rows with one of a few values, by a filter that lets Spark skip other files."""
-    # Going through text also admits mistyped years before 1000, which date literals do not.
-    literals = [F.lit(str(value)).cast(rows.schema[column].dataType) for value in values]
-    return rows.where(F.col(column).isin(literals))
+    return rows.where(_is_in_partitions(rows, column, values))
 
 
 def replace_partitions(
@@ -61,6 +66,11 @@ class Scope:
         return replace_partitions(table, rows, self.partition_by, self.partitions)
 
 
+def tiers_of(warehouse: Warehouse, layer: str, name: str) -> list[Table]:
+    """Address the settled and the recent tier of an ``UpsertTable``."""
+    return [warehouse.table(layer, f"{name}/{tier}") for tier in ("settled", "recent")]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table of one row per key, in which the row with the greatest ``version`` wins.
@@ -73,7 +83,7 @@ class UpsertTable:
     Attributes:
         keys: They hold no nulls, and determine the ``partition_by`` column.
         highest: Columns that keep their greatest value over all versions of a key.
-        compact_every: How many writes of the recent tier go by before it is folded in.
+        max_recent_rows: The size from which the recent tier is folded in before the next upsert.
     """
 
     settled: Table
@@ -82,7 +92,7 @@ class UpsertTable:
     version: Sequence[str]
     partition_by: str
     highest: Sequence[str] = ()
-    compact_every: int = 25
+    max_recent_rows: int = 1_000_000
 
     def load(self, rows: DataFrame) -> Draft:
         """Write starting rows, one per key."""
@@ -90,20 +100,30 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame) -> Draft:
         """Merge in versions of rows, at a cost that does not depend on the settled tier's size."""
-        if (self.recent.manifest().version + 1) % self.compact_every == 0:
-            self.compact()
         if self.recent.exists():
+            if self.recent.read().count() >= self.max_recent_rows:
+                self.compact()
             changes = changes.unionByName(self.recent.read())
-        highest = {name: F.max(name) for name in self.highest}
-        return self.recent.stage(latest_by_key(changes, self.keys, self.version, **highest))
+        return self.recent.stage(self._winners(changes))
 
     def read(self, scope: Scope | None = None) -> DataFrame:
-        """Read the current version of every row, or of those within a scope."""
+        """Read the current version of every row, or of those within a scope.
+
+        Partitions without recent changes are only scanned. In the others, only the rows whose keys
+        have changed are weighed against their new versions.
+        """
         tiers = [tier for tier in (self.settled, self.recent) if tier.exists()] or [self.settled]
         parts = [tier.read() for tier in tiers]
         if scope is not None:
             parts = [scope.select(rows, self.keys) for rows in parts]
-        return reduce(self._overlay, parts)
+        if len(parts) == 1:
+            return parts[0]
+        settled, recent = parts
+        changes = self.recent.read()
+        touched = distinct_partitions(changes, self.partition_by)
+        is_touched = _is_in_partitions(settled, self.partition_by, touched)
+        current = self._overlay(settled.where(is_touched), recent, changes)
+        return settled.where(~is_touched).unionByName(current)
 
     def compact(self) -> None:
         """Fold the recent tier into the settled one. Readers get the same rows throughout."""
@@ -112,18 +132,17 @@ class UpsertTable:
         folded = recent = self.recent.read()
         if self.settled.exists():
             touched = self.settled.read(distinct_partitions(recent, self.partition_by))
-            folded = self._overlay(touched, recent)
+            folded = self._overlay(touched, recent, recent)
         self.load(folded).publish()
         self.recent.clear()
 
-    def _overlay(self, settled: DataFrame, recent: DataFrame) -> DataFrame:
-        keys = [*self.keys, self.partition_by]
-        payload = settled.drop(*keys, *self.version, *self.highest).columns
-        row = F.struct(*self.version, *payload).alias("_row")
-        old = settled.select(*keys, row, *self.highest).alias("old")
-        new = recent.select(*keys, row, *self.highest).alias("new")
-        greatest = [
-            F.greatest(f"old.{name}", f"new.{name}").alias(name) for name in ("_row", *self.highest)
-        ]
-        winners = old.join(new.hint("shuffle_hash"), keys, "full").select(*keys, *greatest)
-        return winners.select("*", "_row.*").select(*settled.columns)
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        highest = {name: F.max(name) for name in self.highest}
+        return latest_by_key(versions, self.keys, self.version, **highest)
+
+    def _overlay(self, settled: DataFrame, recent: DataFrame, changes: DataFrame) -> DataFrame:
+        # The keys come straight from stored files, so Spark knows whether it can broadcast them.
+        keys, changed = list(self.keys), changes.select(*self.keys)
+        contested = settled.join(changed, keys, "left_semi").unionByName(recent)
+        unchanged = settled.join(changed, keys, "left_anti")
+        return unchanged.unionByName(self._winners(contested)).select(*settled.columns)

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from cleanmart.operators.cleanse import latest_by_key
 from cleanmart.operators.contracts import Contract, ContractViolation, Field, publish_if_sound
 from cleanmart.operators.history import snapshot_calendar, unbroken_runs
+from cleanmart.operators.rows import stack
 from cleanmart.plans.incremental.progress import Increment, applied_deliveries, pending_increments
 from cleanmart.plans.warehouse.catalog import EMPLOYEE_FIELDS, MARTS
-from cleanmart.plans.warehouse.models import one_row_per_id, project_dimension, stage_projects
-from cleanmart.sources.inputs import read_input
+from cleanmart.plans.warehouse.models import (
+    Dimensions,
+    one_row_per_id,
+    project_dimension,
+    stage_projects,
+)
+from cleanmart.sources.inputs import EXTRACTS, read_input
 from cleanmart.sources.store import Table, Warehouse
 
 EMPLOYEE_ROSTER = Contract(
@@ -24,16 +30,33 @@ EMPLOYEE_ROSTER = Contract(
 )
 
 
+def latest_listings(spark: SparkSession, input_dir: str) -> Dimensions:
+    """Give the dimensions that follow from the latest extract of each of the two archives."""
+
+    def latest(extracts: DataFrame) -> DataFrame:
+        day = extracts.select(F.max("extract_date")).scalar()
+        return extracts.where(F.col("extract_date") == day).drop("extract_date")
+
+    archives = {source: read_input(spark, input_dir, name) for source, name in EXTRACTS.items()}
+    return Dimensions({source: latest(extracts) for source, extracts in archives.items()})
+
+
 def apply_employee_extracts(roster: Table, increment: Increment) -> None:
-    """Upsert extracts into the roster. The later listing wins, whichever is applied first."""
+    """Upsert extracts into the roster. The later listing wins, whichever is applied first.
+
+    An extract that is read again has grown, and so wins over what was taken from it before.
+    """
     day = F.col("extract_date")
     listings = one_row_per_id(increment.rows, "employee_id", "extract_date").select(
         "employee_id", "name", "role", day.alias("first_seen"), day.alias("last_seen")
     )
+    listings = listings.withColumn("is_fresh", F.lit(True))
     if roster.exists():
-        listings = listings.unionByName(roster.read().drop("is_active"))
+        listings = stack([listings, roster.read().drop("is_active")])
     latest_extract = max(applied_deliveries(roster).union(increment.days), default=None)
-    merged = latest_by_key(listings, ["employee_id"], ["last_seen"], first_seen=F.min("first_seen"))
+    merged = latest_by_key(
+        listings, ["employee_id"], ["last_seen", "is_fresh"], first_seen=F.min("first_seen")
+    ).drop("is_fresh")
     merged = merged.withColumn("is_active", F.col("last_seen") == F.lit(latest_extract))
     publication = publish_if_sound(roster, merged, EMPLOYEE_ROSTER, **increment.progress(roster))
     if not publication.published:

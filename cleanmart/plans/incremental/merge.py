@@ -16,7 +16,7 @@ from cleanmart.plans.incremental.versions import (
     winning_versions,
 )
 from cleanmart.plans.warehouse.catalog import MARTS, MODELS, QUARANTINE
-from cleanmart.plans.warehouse.models import Dimensions, Star, entry_totals
+from cleanmart.plans.warehouse.models import Dimensions, Star, entry_totals, one_entry_per_day
 from cleanmart.plans.warehouse.rules import ACCEPTED, ENTRY_KEY, timesheet_id
 from cleanmart.session import run_together
 from cleanmart.sources.inputs import read_input
@@ -42,7 +42,6 @@ class MergedFact:
         """Store the starting entries, unless that was done before. Of repeats, the least stays."""
         if self.entries.settled.exists():
             return
-        exported = accepted.groupBy(*ENTRY_KEY).agg(F.min("hours").alias("hours"))
         never_updated = {
             "submitted_at": F.lit(None).cast("timestamp"),
             "update_id": F.lit(None).cast("bigint"),
@@ -50,7 +49,7 @@ class MergedFact:
             "month": month_start("date"),
             "in_export": F.lit(True),
         }
-        self.entries.load(exported.withColumns(never_updated)).publish()
+        self.entries.load(one_entry_per_day(accepted).withColumns(never_updated)).publish()
 
     def apply(self, increment: Increment, dimensions: Dimensions) -> DataFrame:
         """Upsert an increment's valid updates, quarantine the others, and return the valid ones."""

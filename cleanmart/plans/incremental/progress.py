@@ -1,46 +1,62 @@
 """Knowing which deliveries a table has taken in.
 
-The list of applied deliveries is a property of the table and is published in the same step as
-its rows. A job that stops therefore resumes exactly after its last complete increment.
+A delivery is all rows of one day, and may come as many files over several runs. A table records
+a digest of each delivery as it was applied, in the same step as its rows. A job that stops
+therefore resumes after its last complete increment, and a delivery that has grown is applied again.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.operators.upsert import distinct_partitions
 from cleanmart.sources.store import Table
 
 _APPLIED = "applied"
 
 
+def _applied_digests(table: Table) -> dict[str, str | None]:
+    applied = table.properties().get(_APPLIED, {})
+    return applied if isinstance(applied, dict) else dict.fromkeys(applied)
+
+
 def applied_deliveries(table: Table) -> set[date]:
     """Give the days of the deliveries that a table has taken in."""
-    return set(map(date.fromisoformat, table.properties().get(_APPLIED, [])))
+    return set(map(date.fromisoformat, _applied_digests(table)))
+
+
+def delivery_digests(feed: DataFrame, day: str) -> dict[date, str]:
+    """Digest each day's rows by their number and the sum of their hashes, whatever their order."""
+    # A hash skips nulls, so it needs to be told where they are.
+    row = F.xxhash64(*feed.columns, *map(F.isnull, feed.columns)).cast("decimal(38,0)")
+    return dict(feed.groupBy(day).agg(F.concat_ws(":", F.count("*"), F.sum(row))).collect())
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The rows of a feed that were delivered on some days."""
+    """The rows of a feed that were delivered on some days, and the ``digests`` of those days."""
 
     days: list[date]
     rows: DataFrame
+    digests: Mapping[date, str] = field(default_factory=dict)
 
-    def progress(self, table: Table) -> dict[str, list[str]]:
+    def progress(self, table: Table) -> dict[str, dict]:
         """Give the properties with which a table records that it has taken in this increment."""
-        return {_APPLIED: sorted(map(str, applied_deliveries(table).union(self.days)))}
+        taken = {str(day): self.digests.get(day) for day in self.days}
+        return {_APPLIED: _applied_digests(table) | taken}
 
 
 def pending_increments(table: Table, feed: DataFrame, day: str, count: int) -> list[Increment]:
-    """Split the deliveries that a table lacks into up to ``count`` increments, oldest first.
+    """Split the new and the grown deliveries into up to ``count`` increments, oldest first.
 
     Each increment rewrites the partitions that it touches, so fewer cost less in all, while
     more lose less work when a job stops.
     """
-    pending = sorted(set(distinct_partitions(feed, day)) - applied_deliveries(table))
+    digests, applied = delivery_digests(feed, day), _applied_digests(table)
+    pending = sorted(each for each in digests if digests[each] != applied.get(str(each)))
     size = max(math.ceil(len(pending) / count), 1)
     groups = [pending[start : start + size] for start in range(0, len(pending), size)]
-    return [Increment(days, feed.where(F.col(day).isin(days))) for days in groups]
+    return [Increment(days, feed.where(F.col(day).isin(days)), digests) for days in groups]

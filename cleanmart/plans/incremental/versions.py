@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cleanmart.functions import ColumnOrName
 from cleanmart.functions.dates import month_start
 from cleanmart.operators.cleanse import latest_by_key, with_parsed
-from cleanmart.operators.upsert import UpsertTable
+from cleanmart.operators.upsert import UpsertTable, tiers_of
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.plans.warehouse.rules import ENTRY_KEY, judge_entries, readings, typed_entries
 from cleanmart.sources.store import Warehouse
@@ -39,5 +39,4 @@ def entry_table(
     warehouse: Warehouse, layer: str, name: str, highest: Sequence[str] = ()
 ) -> UpsertTable:
     """Address a stored table of the winning version of each entry."""
-    settled, recent = (warehouse.table(layer, f"{name}/{tier}") for tier in ("settled", "recent"))
-    return UpsertTable(settled, recent, ENTRY_KEY, VERSION, "month", highest)
+    return UpsertTable(*tiers_of(warehouse, layer, name), ENTRY_KEY, VERSION, "month", highest)

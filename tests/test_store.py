@@ -1,5 +1,6 @@
 """Tables change wholly or not at all, and scratch space is shared."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -86,8 +87,19 @@ def test_upsert_rewrites_no_settled_files_and_compaction_only_touched_ones(spark
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_reading_recent_changes_shuffles_no_other_rows(spark, table, capsys):
+    keyed = upsert_table(table)
+    keyed.load(versions(spark, ("a", 5, 1), ("b", 5, 1), ("c", 5, 2))).publish()
+    keyed.upsert(versions(spark, ("b", 6, 1))).publish()
+    keyed.read().explain()
+    _, untouched, unchanged, contested = re.split(r"\n   [:+]- ", capsys.readouterr().out)
+    assert "Exchange" not in untouched and "Join" not in untouched
+    assert "hashpartitioning" not in unchanged
+    assert contested.index("hashpartitioning") < contested.index("LeftSemi")
+
+
 def test_recent_tier_stays_small_by_itself(spark, table):
-    keyed = upsert_table(table, compact_every=3)
+    keyed = upsert_table(table, max_recent_rows=3)
     rows = [(f"key{number}", 1, number % 2) for number in range(6)]
     for row in rows:
         keyed.upsert(versions(spark, row, ("key0", 0, 0))).publish()
