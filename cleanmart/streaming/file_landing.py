@@ -15,21 +15,28 @@ from cleanmart.streaming.micro_batches import StreamJob
 # Files with the same source and content are one delivery, whatever their number and name.
 _DELIVERY = ["source_table", "content_sha256"]
 
+# The digests seen so far are kept in so many partitions. This must not change between runs.
+DIGEST_BUCKETS = 32
 
-def find_deliveries(files: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Give each delivery among files, with its first ``file_id`` and whether it ``is_new``.
+
+def find_deliveries(files: DataFrame) -> DataFrame:
+    """Give each delivery among files, with its first ``file_id`` and its digest's ``bucket``.
 
     Only digests are shuffled, never the files' content.
     """
-    deliveries = (
+    return (
         with_file_status(files)
         .withColumn("content_sha256", F.sha2("content", 256))
         .groupBy(*_DELIVERY, "status")
         .agg(F.min("file_id").alias("file_id"), F.count("*").alias("files"))
+        .withColumn("bucket", F.pmod(F.xxhash64("content_sha256"), F.lit(DIGEST_BUCKETS)))
     )
+
+
+def _mark_new(deliveries: DataFrame, earlier: DataFrame | None) -> DataFrame:
     if earlier is None:
         return deliveries.withColumn("is_new", F.lit(True))
-    known = earlier.where("is_new").select(*_DELIVERY, F.lit(False).alias("is_new"))
+    known = earlier.select(*_DELIVERY, F.lit(False).alias("is_new"))
     return deliveries.join(known, _DELIVERY, "left").fillna({"is_new": True})
 
 
@@ -42,15 +49,20 @@ def stream_land_source_files(
     result has each source's totals so far.
     """
     job = StreamJob(spark, warehouse_dir, "uploads")
-    log = job.ledger("deliveries")
+    log, seen = job.ledger("deliveries"), job.memory("seen_digests", "bucket")
     raw = {source: job.ledger(source) for source in SOURCE_COLUMNS}
     is_new, is_sound = F.col("is_new"), F.col("status") == OK
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        deliveries = job.hold(find_deliveries(files, log.before(batch_id)))
+        found = job.hold(find_deliveries(files))
+        deliveries = job.hold(_mark_new(found, seen.recall(found, batch_id)))
         landing = files.join(deliveries.where(is_new & is_sound), "file_id", "left_semi")
-        appends = [(log, deliveries), *((raw[each], read_records(landing, each)) for each in raw)]
-        run_together(spark, (partial(ledger.append, rows, batch_id) for ledger, rows in appends))
+        writes = [
+            (log.append, deliveries.drop("bucket")),
+            (seen.remember, deliveries.where(is_new).select(*_DELIVERY, "bucket")),
+            *((raw[source].append, read_records(landing, source)) for source in raw),
+        ]
+        run_together(spark, (partial(write, rows, batch_id) for write, rows in writes))
 
     job.consume(input_dir, "source_files", apply)
     totals = (

@@ -5,34 +5,66 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cleanmart.operators.rows import literal_rows
+from cleanmart.operators.upsert import distinct_partitions, replace_partitions
 from cleanmart.sources.inputs import stream_input
-from cleanmart.sources.store import Table, Warehouse
+from cleanmart.sources.store import Draft, Manifest, Table, Warehouse
 
 MICRO_BATCH = "micro_batch"
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table with one partition per micro-batch, which a replay replaces."""
+    """An append-only table with one folder per micro-batch, which a replay replaces.
+
+    Its manifest only names the last published batch, and an append looks at no earlier one.
+    """
 
     table: Table
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Publish a micro-batch's rows."""
-        numbered = rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint"))
-        self.table.stage_partitions(numbered, MICRO_BATCH, [batch_id]).publish()
+        """Publish a micro-batch's rows, unless an earlier attempt did."""
+        current = self.table.manifest()
+        if current.properties.get(MICRO_BATCH, -1) >= batch_id:
+            return
+        rows.write.mode("overwrite").parquet(f"{self.table.location}/{MICRO_BATCH}={batch_id}")
+        manifest = Manifest(current.version + 1, rows.schema.jsonValue(), MICRO_BATCH)
+        Draft(self.table, manifest).publish(**{MICRO_BATCH: batch_id})
 
     def read(self) -> DataFrame:
-        """Read the rows of all micro-batches."""
-        return self.table.read().drop(MICRO_BATCH)
+        """Read the rows of all published micro-batches."""
+        manifest = self.table.published_manifest()
+        schema = StructType.fromJson(manifest.schema).add(MICRO_BATCH, "long")
+        rows = self.table.spark.read.schema(schema).parquet(self.table.location)
+        return rows.where(F.col(MICRO_BATCH) <= manifest.properties[MICRO_BATCH]).drop(MICRO_BATCH)
+
+
+@dataclass(frozen=True)
+class Memory:
+    """What a stream has seen, in partitions by a column that a repeat shares with its original.
+
+    A micro-batch reads and rewrites only the partitions of its own rows. That also folds earlier
+    batches together, so the number of files does not grow with theirs.
+    """
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """Read the rows of the earlier micro-batches, or give ``None`` if there were none."""
-        if batch_id == 0 or not self.table.exists():
+    table: Table
+    partition_by: str
+
+    def recall(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Read what earlier batches left in the partitions of ``rows``; ``None`` at the start."""
+        if not self.table.exists():
             return None
-        return self.table.read(range(batch_id)).drop(MICRO_BATCH)
+        near = self.table.read(distinct_partitions(rows, self.partition_by))
+        return near.where(F.col(MICRO_BATCH) < batch_id)
+
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows, in place of those of any earlier attempt at it."""
+        numbered = rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint"))
+        if earlier := self.recall(rows, batch_id):
+            numbered = numbered.unionByName(earlier)
+        replace_partitions(self.table, numbered, self.partition_by).publish()
 
 
 class StreamJob:
@@ -51,6 +83,10 @@ class StreamJob:
         """Address one of the job's append-only tables."""
         return Ledger(self.table(name))
 
+    def memory(self, name: str, partition_by: str) -> Memory:
+        """Address a table in which the job looks up what it has seen."""
+        return Memory(self.table(name), partition_by)
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Store a micro-batch's working rows for reuse, in a place that the next ones take over."""
         return self.table("current_batch").replace(rows)
@@ -59,7 +95,7 @@ class StreamJob:
         """Call ``apply(rows, batch_id)`` for everything that has arrived in an input table.
 
         After a stop, the unfinished micro-batch is offered again with the same rows and id. If
-        nothing has ever arrived, ``apply`` gets no rows once, so that the job's tables exist.
+        nothing has ever arrived, ``apply`` gets an empty batch -1, so that the job's tables exist.
         """
         stream = stream_input(self.spark, input_dir, feed)
         query = (
@@ -70,4 +106,4 @@ class StreamJob:
         )
         query.awaitTermination()
         if not self.table("current_batch").exists():
-            apply(literal_rows(self.spark, [], stream.schema), 0)
+            apply(literal_rows(self.spark, [], stream.schema), -1)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import utc_day
-from cleanmart.operators.rows import stack
-from cleanmart.operators.upsert import distinct_partitions, in_partitions
+from cleanmart.operators.upsert import distinct_partitions
 from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.plans.warehouse.rules import (
@@ -17,24 +16,17 @@ from cleanmart.plans.warehouse.rules import (
     typed_entries,
 )
 from cleanmart.session import run_together
-from cleanmart.streaming.micro_batches import Ledger, StreamJob
+from cleanmart.streaming.micro_batches import Memory, StreamJob
 
 # A day raises an alert when more than this percentage of its updates fail a check.
 ALERT_PERCENT = 10
 
 
-def first_deliveries(updates: DataFrame, batch_id: int, *ledgers: Ledger) -> DataFrame:
-    """Give each update once, unless an earlier micro-batch put it in one of the ledgers.
-
-    A repeat has the same ``batch_date`` as its original, so only those days are searched, and
-    Parquet statistics skip the rest of the history.
-    """
-    histories = [rows for ledger in ledgers if (rows := ledger.before(batch_id)) is not None]
-    if not histories:
-        return updates.distinct()
-    seen = stack(history.select("update_id", "batch_date") for history in histories)
-    same_days = in_partitions(seen, "batch_date", distinct_partitions(updates, "batch_date"))
-    return updates.distinct().join(same_days, "update_id", "left_anti")
+def first_deliveries(updates: DataFrame, batch_id: int, seen: Memory) -> DataFrame:
+    """Give each update once, unless an earlier micro-batch had it. A repeat equals its original."""
+    earlier = seen.recall(updates, batch_id)
+    updates = updates.distinct()
+    return updates.join(earlier, "update_id", "left_anti") if earlier else updates
 
 
 def stream_validate_updates(
@@ -43,15 +35,20 @@ def stream_validate_updates(
     """Type each update and route it to ``accepted`` or, with its raw text, to ``quarantine``."""
     job = StreamJob(spark, warehouse_dir, "validated_updates")
     accepted, quarantine = job.ledger("accepted"), job.ledger("quarantine")
+    seen = job.memory("seen_updates", "batch_date")
     dimensions = Dimensions.read(spark, input_dir)
 
     def apply(updates: DataFrame, batch_id: int) -> None:
-        unseen = first_deliveries(updates, batch_id, accepted, quarantine)
+        unseen = first_deliveries(updates, batch_id, seen)
         judged = job.hold(judge_updates(unseen, dimensions).drop("known_employee", "known_project"))
         passed = typed_entries(judged, "update_id", "submitted_at", "batch_date")
         refused = judged.where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
-        routes = [(accepted, passed), (quarantine, refused)]
-        run_together(spark, (partial(ledger.append, rows, batch_id) for ledger, rows in routes))
+        writes = [
+            partial(accepted.append, passed, batch_id),
+            partial(quarantine.append, refused, batch_id),
+            partial(seen.remember, judged.select("update_id", "batch_date"), batch_id),
+        ]
+        run_together(spark, writes)
 
     job.consume(input_dir, "timesheet_updates", apply)
     ids = ("update_id", "employee_id", "project_id")
@@ -65,7 +62,6 @@ def stream_validate_updates(
 def _check_faults(updates: DataFrame) -> DataFrame:
     return updates.select(
         "update_id",
-        "batch_date",
         utc_day("submitted_at").alias("submitted_on"),
         (F.isnull("employee_id") | F.isnull("project_id")).alias("missing_id"),
         fails_date_check("date").alias("bad_date"),
@@ -90,13 +86,13 @@ def stream_quality_alerts(
 ) -> DataFrame:
     """Keep daily counts of the updates that fail a check, with an alert on days with too many."""
     job = StreamJob(spark, warehouse_dir, "quality_alerts")
-    checked, daily = job.ledger("checked_updates"), job.table("daily_figures")
+    checked, daily = job.memory("checked_updates", "submitted_on"), job.table("daily_figures")
 
     def apply(updates: DataFrame, batch_id: int) -> None:
-        faults = job.hold(_check_faults(first_deliveries(updates, batch_id, checked)))
-        checked.append(faults, batch_id)
+        faults = job.hold(first_deliveries(_check_faults(updates), batch_id, checked))
+        checked.remember(faults, batch_id)
         days = distinct_partitions(faults, "submitted_on")
-        figures = _daily_figures(in_partitions(checked.read(), "submitted_on", days))
+        figures = _daily_figures(checked.table.read(days))
         if daily.exists():
             figures = figures.union(daily.read().where(~F.col("submitted_on").isin(days)))
         daily.replace(figures)

@@ -7,13 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cleanmart.jobs import all_jobs
+from cleanmart.operators.rows import literal_rows
 from cleanmart.plans.incremental.feed import late_dimension_recovery
 from cleanmart.plans.incremental.merge import MergedFact, merge_timesheet_updates
 from cleanmart.plans.incremental.progress import Increment, applied_deliveries
+from cleanmart.plans.incremental.propagation import MaintainedStar, propagate_dimension_changes
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.store import Draft, Warehouse
-from tests.made_up import odd_tables
+from cleanmart.streaming.micro_batches import StreamJob
+from tests.made_up import TINY, odd_tables
 from tests.support import bag, deliver, stated, write_inputs
 from tests.test_uploads import landing_totals
 
@@ -22,6 +25,7 @@ JOBS = {
     "merge_timesheet_updates": ("timesheet_updates", "recent"),
     "incremental_monthly_rollup": ("timesheet_updates", "monthly_merged"),
     "upsert_employee_dimension": ("employee_extracts", "roster"),
+    "timesheet_change_log": ("timesheet_updates", "change_log"),
     "stream_land_source_files": ("source_files", "deliveries"),
     "stream_validate_updates": ("timesheet_updates", "quarantine"),
     "stream_upsert_fact": ("timesheet_updates", "fct_timesheets/recent"),
@@ -31,15 +35,21 @@ JOBS = {
 }
 
 
-def in_three_parts(name, rows):
-    """Divide a stream at random, and a feed of dated deliveries by day with the last one first."""
-    if name.startswith("stream"):
-        shuffled = random.Random(5).sample(rows, len(rows))
-        return [shuffled[start::3] for start in range(3)]
+def in_three_parts(rows):
+    """Divide a feed at random, so that every day's delivery comes as three files."""
+    shuffled = random.Random(5).sample(rows, len(rows))
+    return [shuffled[start::3] for start in range(3)]
+
+
+def by_day_with_the_last_first(rows):
     days = sorted({row[-1] for row in rows})
     return [[row for row in rows if row[-1] in part] for part in (days[-1:], days[:2], days[2:-1])]
 
 
+DIVISIONS = [(name, in_three_parts) for name in JOBS]
+DIVISIONS += [(name, by_day_with_the_last_first) for name in JOBS if not name.startswith("stream")]
+
+
 def stop_at(monkeypatch, table, published):
     """Make the job stop just before or just after it publishes a table."""
     publish = Draft.publish
@@ -54,11 +64,11 @@ def stop_at(monkeypatch, table, published):
     monkeypatch.setattr(Draft, "publish", stopping)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(("name", "divide"), DIVISIONS)
+def test_job_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name, divide):
     feed, last_table = JOBS[name]
     tables = odd_tables()
-    first, *later = in_three_parts(name, tables[feed])
+    first, *later = divide(tables[feed])
     inputs = write_inputs(tmp_path / "inputs", **tables | {feed: first})
 
     def run():
@@ -103,6 +113,61 @@ def test_merged_fact_is_unchanged_by_a_rerun_a_compaction_or_a_replay(spark, odd
     assert bag(fact.quarantine.read().select("update_id", "reason")) == refused
 
 
+def manifests(folder):
+    return {file: file.read_text() for file in folder.rglob("_manifest_*")}
+
+
+@pytest.mark.parametrize(
+    "name", ["timesheet_change_log", "upsert_employee_dimension", "incremental_monthly_rollup"]
+)
+def test_rerun_without_new_rows_publishes_nothing(spark, odd_inputs, tmp_path, name):
+    all_jobs()[name](spark, odd_inputs, str(tmp_path), increments=1)
+    before = manifests(tmp_path)
+    all_jobs()[name](spark, odd_inputs, str(tmp_path))
+    assert manifests(tmp_path) == before
+
+
+def test_listings_change_only_their_entries_even_after_a_stop(spark, tmp_path, monkeypatch):
+    earlier, latest = date(2025, 1, 1), date(2025, 2, 1)
+    staff = [("W1", "Old", None, earlier), ("W4", "Lou", None, latest), ("W9", "New", None, latest)]
+    projects = [("K1", "Atlas", "1000.00", earlier)]
+    inputs = write_inputs(tmp_path, **TINY, employee_extracts=staff, project_extracts=projects)
+
+    def run():
+        fact = propagate_dimension_changes(spark, inputs, str(tmp_path))
+        return bag(fact.select("employee_id", "employee_name", "employee_role", "action"))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, "recent", published=True)
+        run()
+    assert run() == {
+        ("W1", "Ada", "Data Engineer", "kept"): 2,
+        ("W2", None, "Data Analyst", "kept"): 1,
+        ("W4", "Lou", None, "restated"): 1,
+        ("W9", "New", None, "admitted"): 1,
+    }
+    fact = MaintainedStar(Warehouse(spark, str(tmp_path))).fact
+    assert (fact.settled.manifest().version, fact.recent.read().count()) == (1, 2)
+    before = manifests(tmp_path)
+    run()
+    assert manifests(tmp_path) == before
+
+
+def test_stream_state_does_not_grow_with_unrelated_batches(spark):
+    job = StreamJob(spark, None, "demo")
+    seen, ledger = job.memory("seen", "day"), job.ledger("rows")
+    sizes = set()
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        rows = literal_rows(spark, [(batch_id, 0), (batch_id, batch_id + 1)], "id int, day int")
+        seen.remember(rows, batch_id)
+        ledger.append(rows, batch_id)
+        opened = seen.recall(rows, batch_id).inputFiles()
+        sizes.add((len(opened), len(str(ledger.table.manifest()))))
+    assert len(sizes) == 1
+    assert bag(seen.recall(rows, 4).select("id", "day")) == bag((n, 0) for n in range(4))
+    assert ledger.read().count() == 10
+
+
 def test_held_update_is_released_by_a_later_extract(spark, tmp_path):
     warehouse = Warehouse(spark)
     update = (1, "W1", "K1", "2/1/2025", "8", 0, date(2025, 1, 6))
