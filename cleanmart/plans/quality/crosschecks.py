@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.operators.cleanse import with_parsed
+from cleanmart.operators.joins import dim_preserving_join
 from cleanmart.operators.rows import stack_labelled
+from cleanmart.plans.incremental.extracts import latest_listings
 from cleanmart.plans.warehouse.models import Dimensions, Star
 from cleanmart.plans.warehouse.rules import (
     ENTRY_KEY,
@@ -13,13 +15,8 @@ from cleanmart.plans.warehouse.rules import (
     sum_hours,
     typed_entries,
 )
-from cleanmart.plans.warehouse.uploads import read_records
-from cleanmart.sources.inputs import EXTRACTS, read_input
-
-
-def _latest_extract(extracts: DataFrame) -> DataFrame:
-    latest = extracts.select(F.max("extract_date")).scalar()
-    return extracts.where(F.col("extract_date") == latest).drop("extract_date")
+from cleanmart.plans.warehouse.uploads import read_records, with_file_status
+from cleanmart.sources.inputs import read_input
 
 
 def _differences(on_file: DataFrame, listed: DataFrame, key: str) -> DataFrame:
@@ -55,9 +52,7 @@ def dimension_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A member who is ``not_on_file`` has all their hours rejected until the file catches up.
     """
-    on_file = Dimensions.read(spark, input_dir)
-    archives = {source: read_input(spark, input_dir, name) for source, name in EXTRACTS.items()}
-    listed = Dimensions({source: _latest_extract(rows) for source, rows in archives.items()})
+    on_file, listed = Dimensions.read(spark, input_dir), latest_listings(spark, input_dir)
     differences = {
         "employees": _differences(on_file.dim_employees, listed.dim_employees, "employee_id"),
         "projects": _differences(on_file.dim_projects, listed.dim_projects, "project_id"),
@@ -68,23 +63,29 @@ def dimension_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def upload_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for each uploaded timesheet file how many of its valid entries the fact has.
 
-    An entry is ``matching`` if the fact has the same hours for its employee, project and day,
-    ``differing`` if it has other hours, and otherwise ``missing``. Repeats count once.
+    An entry is ``matching`` if a fact for its employee, project and day has the same hours,
+    ``differing`` if those facts have other hours, and otherwise ``missing``. Repeats count once.
+    A file without valid entries has zeros, and its ``status`` tells whether it could be read.
     """
     star = Star.read(spark, input_dir)
-    records = read_records(read_input(spark, input_dir, "source_files"), "timesheets").distinct()
+    files = read_input(spark, input_dir, "source_files").where("source_table = 'timesheets'")
+    records = read_records(files, "timesheets").distinct()
     judged = judge_entries(with_parsed(records, readings(records)), star.employees, star.projects)
-    logged = star.effort("date").select(*ENTRY_KEY, F.col("hours").alias("logged"))
+    # Hours have two decimals and are at most 24, so there are few different ones.
+    logged = star.int_timesheets_validated.groupBy(*ENTRY_KEY)
+    logged = logged.agg(F.collect_set("hours").alias("logged"))
     hours, missing = F.col("hours"), F.isnull("logged")
-    return (
+    totals = (
         typed_entries(judged, "file_id")
         .distinct()
         .join(logged, list(ENTRY_KEY), "left")
         .groupBy("file_id")
         .agg(
-            F.count_if(hours == F.col("logged")).alias("matching"),
-            F.count_if(hours != F.col("logged")).alias("differing"),
+            F.count_if(F.array_contains("logged", hours)).alias("matching"),
+            F.count_if(~F.array_contains("logged", hours)).alias("differing"),
             F.count_if(missing).alias("missing"),
             sum_hours(F.when(missing, hours)).alias("missing_hours"),
         )
     )
+    statuses = with_file_status(files).select("file_id", "status")
+    return dim_preserving_join(statuses, totals, "file_id")

@@ -7,7 +7,7 @@ from cleanmart.functions.dates import LENIENT_FORMATS, DateFormat, parse_date
 from cleanmart.functions.text import plain_id
 from cleanmart.operators import checks
 from cleanmart.operators.cleanse import drop_unparsed, range_filter, require_keys
-from cleanmart.operators.joins import lookup_join
+from cleanmart.operators.joins import counted_join, lookup_join
 from cleanmart.operators.rows import stack_labelled
 from cleanmart.plans.quality.accounting import judged_survivors
 from cleanmart.plans.warehouse.models import Star
@@ -36,10 +36,13 @@ REPAIRABLE_FORMATS = (
 
 
 def repaired_hours(text: str) -> Column:
-    """Read hours that may be written as ``7,5``, ``8h`` or ``7:30``."""
+    """Read hours that may be written as ``7,5``, ``8h`` or ``7:30``.
+
+    A comma is a decimal mark only before one or two digits. In ``1,000`` it may group thousands.
+    """
     bare = F.trim(text)
     clock = F.split(bare, ":").cast("array<decimal(2,0)>")
-    as_number = F.replace(F.regexp_replace(bare, r"h\z", ""), F.lit(","), F.lit("."))
+    as_number = F.regexp_replace(F.regexp_replace(bare, r"h\z", ""), r",(?=\d\d? *\z)", ".")
     from_clock = (clock[0] + clock[1] / 60).cast("decimal(5,2)")
     return F.when(bare.rlike(r"\A\d\d?:[0-5]\d\z"), from_clock).otherwise(read_hours(as_number))
 
@@ -75,7 +78,8 @@ def repair_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the rejected rows whose every fault has one evident fix, with the repaired entry.
 
     ``already_logged`` warns that the fact has an entry for the repaired key, so that taking the
-    repair would count the day twice.
+    repair would count the day twice. ``clashes`` warns that another proposal has the same key, so
+    that only one of them can be taken.
     """
     star = Star.read(spark, input_dir)
     judged = materialize(judged_survivors(star))
@@ -95,8 +99,10 @@ def repair_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
 
     repaired_key = [f"repaired_{name}" for name in ENTRY_KEY]
     logged = typed_entries(judged).groupBy(*ENTRY_KEY).count().toDF(*repaired_key, "entries")
+    proposals = materialize(require_keys(repaired, *repaired_key))
+    rivals = proposals.groupBy(*repaired_key).agg(F.count("*").alias("proposals"))
     return (
-        require_keys(repaired, *repaired_key)
+        counted_join(proposals, rivals, repaired_key, "proposals", ENTRY_KEY)
         .join(logged, repaired_key, "left")
         .select(
             *star.timesheets.columns,
@@ -104,5 +110,6 @@ def repair_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
             *repaired_key,
             "repaired_hours",
             F.isnotnull("entries").alias("already_logged"),
+            (F.col("proposals") > 1).alias("clashes"),
         )
     )

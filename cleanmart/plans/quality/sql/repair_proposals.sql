@@ -4,7 +4,7 @@ WITH rejected AS (
         d.lenient_date,
         trim(t.date, ' ') AS bare_date,
         trim(t.hours, ' ') AS bare_hours,
-        replace(regexp_replace(bare_hours, 'h$', ''), ',', '.') AS as_number
+        regexp_replace(regexp_replace(bare_hours, 'h$', ''), ',(\d\d? *)$', '.\1') AS as_number
     FROM judged_timesheets t
     JOIN date_readings d ON d.text = t.date
     WHERE fate NOT IN ('accepted', 'duplicate')
@@ -40,7 +40,9 @@ SELECT
         WHERE f.employee_id = repaired_employee_id
             AND f.project_id = repaired_project_id
             AND f.date = repaired_date
-    ) AS already_logged
+    ) AS already_logged,
+    count(*) OVER (PARTITION BY repaired_employee_id, repaired_project_id, repaired_date) > 1
+        AS clashes
 FROM repaired
 WHERE repaired_employee_id IS NOT NULL AND repaired_project_id IS NOT NULL
     AND repaired_date IS NOT NULL AND repaired_hours > 0 AND repaired_hours <= 24

@@ -8,7 +8,7 @@ from cleanmart.sources.inputs import ALL_SOURCE_COLUMNS, SOURCE_COLUMNS
 from cleanmart.sources.store import Warehouse
 from cleanmart.streaming.file_landing import stream_land_source_files
 from tests.brute_force import judge_upload
-from tests.made_up import TINY
+from tests.made_up import RESPELLED_ENTRY, TINY
 from tests.support import bag, input_rows, stated, write_inputs
 
 
@@ -77,15 +77,23 @@ def test_uploads_are_reconciled_with_the_fact(spark, tmp_path):
         "W3,K4,2023-02-04,1.25",
         "W9,K1,2023-02-04,5",
     ]
-    files = [(1, "timesheets", "a.csv", "\n".join(records)), (2, "timesheets", "b.csv", "broken")]
-    result = upload_reconciliation(spark, write_inputs(tmp_path, **TINY, source_files=files))
-    assert bag(result) == bag([(1, 1, 1, 1, 1.25)])
+    contents = ["\n".join(records), "broken", records[0], f"{records[0]}\nW1,K1,3/2/2023,10"]
+    files = [(number, "timesheets", "up.csv", text) for number, text in enumerate(contents)]
+    tables = TINY | {"timesheets": [*TINY["timesheets"], RESPELLED_ENTRY], "source_files": files}
+    assert bag(upload_reconciliation(spark, write_inputs(tmp_path, **tables))) == bag(
+        [
+            (0, "ok", 1, 1, 1, 1.25),
+            (1, "malformed", 0, 0, 0, 0),
+            (2, "ok", 0, 0, 0, 0),
+            (3, "ok", 0, 1, 0, 0),
+        ]
+    )
 
 
 def test_reconciliation_of_odd_uploads(spark, odd_inputs, tmp_path):
-    logged = Counter()
+    logged = defaultdict(set)
     for _, *key, hours in stated(odd_inputs, "int_timesheets_validated"):
-        logged[*key] += hours
+        logged[*key].add(hours)
     parents = {name: input_rows(odd_inputs, name) for name in ("employees", "projects")}
     # Each record poses as an update that is numbered like its file, so that SQL can judge it.
     posing = [
@@ -99,11 +107,15 @@ def test_reconciliation_of_odd_uploads(spark, odd_inputs, tmp_path):
     totals = defaultdict(Counter)
     for file_id, *key, hours, status in set(stated(inputs, "stream_validate_updates")):
         if status == "accepted" and logged[*key]:
-            totals[file_id]["matching" if logged[*key] == hours else "differing"] += 1
+            totals[file_id]["matching" if hours in logged[*key] else "differing"] += 1
         elif status == "accepted":
             totals[file_id].update(missing=1, missing_hours=hours)
 
     result = upload_reconciliation(spark, odd_inputs)
-    expected = [(key, *(totals[key][name] for name in result.columns[1:])) for key in totals]
-    assert expected
+    assert totals
+    expected = [
+        (file_id, status, *(totals[file_id][name] for name in result.columns[2:]))
+        for file_id, source, status, _ in judged_files(odd_inputs)
+        if source == "timesheets"
+    ]
     assert bag(result) == bag(expected)
