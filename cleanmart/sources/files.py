@@ -1,5 +1,9 @@
 """Small files and folders, reached through the same Hadoop file systems that Spark uses."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +59,15 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+
+@contextmanager
+def interim_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of a new name in ``parent``, and remove just that one after the block."""
+    location = f"{parent}/{uuid.uuid4().hex}"
+    make_temporary_folder(spark, location)
+    try:
+        yield location
+    finally:
+        file_system, path = _locate(spark, location)
+        file_system.delete(path, True)

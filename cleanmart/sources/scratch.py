@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleanmart.sources.files import make_temporary_folder
+from cleanmart.sources.files import interim_subfolder, make_temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +36,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def interim_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Give a fresh shared folder that lasts for one block, for results that only lead to others."""
+    return interim_subfolder(spark, _session_folder(spark, shared_folder(spark)))
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Write rows to scratch space, or ``within`` an interim folder, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, lets several consumers
     share one computation, and tells the optimizer the true size of the result.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
