@@ -1,13 +1,15 @@
 """Segmenting words into pieces, on a lattice that is built and folded in Spark SQL.
 
 Each word's substrings of bounded length are joined to the piece table. Those that are pieces are
-the lattice's edges. They are grouped by word, and a higher-order aggregate picks a path.
+the lattice's edges. They are grouped by word, and one higher-order aggregate over them gives the
+places where the word is cut: by Viterbi's recurrence, or by replaying a BPE model's merges.
 """
 
+from collections.abc import Mapping
 from math import log
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.llm.vocabularies import PieceModel
@@ -16,77 +18,102 @@ from cleanmart.llm.vocabularies import PieceModel
 UNKNOWN_PENALTY = 10.0
 
 
-def piece_scores(model: PieceModel, viterbi: bool) -> dict[str, float]:
-    """Score the pieces. A BPE model only ranks them, so for Viterbi they follow Zipf's law."""
-    if viterbi and model.is_bpe:
+def piece_scores(model: PieceModel) -> dict[str, float]:
+    """Give each piece's log-probability. A BPE model has only ranks, so Zipf's law stands in."""
+    if model.is_bpe:
         return {text: -log(number + 1) for text, (number, _) in model.pieces.items()}
     return {text: score for text, (_, score) in model.pieces.items()}
 
 
-def _piece_table(spark: SparkSession, model: PieceModel, scores: dict[str, float]) -> DataFrame:
-    """Give the pieces for a broadcast, whose size is that of the model file."""
-    ids = pa.array([model.pieces[text][0] for text in scores], pa.int32())
-    table = pa.table({"piece": list(scores), "id": ids, "cost": [-x for x in scores.values()]})
-    return F.broadcast(spark.createDataFrame(table))
+def _decisive_merges(piece: str, ranks: Mapping[str, int]) -> tuple[list[tuple[int, int]], int]:
+    """Merge a piece's own characters. Give the merges that time it, and the cut that goes last.
 
-
-def _edges(words: DataFrame, model: PieceModel, scores: dict[str, float]) -> DataFrame:
-    """List the edges of all words. A character that is no piece is an edge without an id."""
+    Those merges, as ranks and offsets, are the ones after which no worse one follows. There are
+    none for a single character, or for a piece that merging never arrives at.
+    """
+    cuts, decisive, last_cut = list(range(len(piece) + 1)), [], 0
+    while len(cuts) > 2:
+        pairs = ((piece[start:end], start) for start, end in zip(cuts, cuts[2:], strict=False))
+        merge = min(((ranks[text], start) for text, start in pairs if text in ranks), default=None)
+        if merge is None:
+            return [], 0
+        last_cut = cuts.pop(cuts.index(merge[1]) + 1)
+        decisive = [*(each for each in decisive if each >= merge), merge]
+    return decisive, last_cut
+
+
+def _merge_schedule(model: PieceModel) -> dict[str, pa.Array]:
+    """Tell for each piece when BPE forms it, so that one pass over the edges can replay the merges.
+
+    As long as both its ends are cuts, a piece forms in any word just as it does alone. It does so
+    along with its worst merge, which has a ``rank`` and an ``offset`` in the piece. Pieces that
+    wait for the same merge then follow by their ``turn``. ``middle`` is the last cut to go.
+    """
+    scores = sorted({score for _, score in model.pieces.values()}, reverse=True)
+    rank_of = {score: rank for rank, score in enumerate(scores)}
+    ranks = {text: rank_of[score] for text, (_, score) in model.pieces.items()}
+    rows = []
+    for piece in model.pieces:
+        decisive, middle = _decisive_merges(piece, ranks)
+        (rank, offset), *later = decisive or [(0, 0)]
+        rows.append((rank, offset, tuple((each, at - offset) for each, at in later), middle))
+    rank, offset, sequels, middle = zip(*rows, strict=True)
+    turn_of = {sequel: turn for turn, sequel in enumerate(sorted(set(sequels)))}
+    columns = {"rank": rank, "offset": offset, "turn": map(turn_of.get, sequels), "middle": middle}
+    return {name: pa.array(values, pa.int32()) for name, values in columns.items()}
+
+
+def _edges(words: DataFrame, model: PieceModel, columns: Mapping[str, pa.Array]) -> DataFrame:
+    """List the edges of all words, with the pieces' ``columns``.
+
+    A character that is no piece is an edge of nulls. The model file bounds the broadcast's size.
+    """
+    ids = pa.array([number for number, _ in model.pieces.values()], pa.int32())
+    pieces = pa.table({"piece": list(model.pieces), "id": ids, **columns})
     length = F.length("word")
-    last_end = F.least(length, F.col("start") + max(map(len, scores)))
+    last_end = F.least(length, F.col("start") + max(map(len, model.pieces)))
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("end", F.explode(F.sequence(F.col("start") + 1, last_end)))
         .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
-        .join(_piece_table(words.sparkSession, model, scores), "piece", "left")
+        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece", "left")
         .where(F.col("id").isNotNull() | (F.col("end") == F.col("start") + 1))
-        .fillna({"cost": UNKNOWN_PENALTY - min(scores.values())})
     )
 
 
-def _viterbi_path(edges: Column) -> Column:
-    """Fold the edges, in order of their ends, into the cheapest path to each position."""
+def _viterbi_cuts(edges: Column) -> Column:
+    """Fold the edges, ordered by their ends, into the best way to each place, and trace it back."""
 
     def relax(best: Column, edge: Column) -> Column:
-        origin = best[edge["start"]]
-        cost = origin["cost"] + edge["cost"]
-        route = F.struct(cost.alias("cost"), F.concat(origin["path"], F.array(edge)).alias("path"))
-        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(route))
-        return F.when(F.get(best, edge["end"])["cost"] <= cost, best).otherwise(improved)
+        score = best[edge["start"]]["score"] + edge["score"]
+        way = F.struct(score.alias("score"), edge["start"].alias("start"))
+        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(way))
+        return F.when(F.get(best, edge["end"])["score"] >= score, best).otherwise(improved)
 
-    empty = F.struct(F.lit(0.0).alias("cost"), F.slice(edges, 1, 0).alias("path"))
-    return F.aggregate(edges, F.array(empty), relax, lambda best: F.element_at(best, -1)["path"])
+    def trace(best: Column) -> Column:
+        def step(cuts: Column, place: Column) -> Column:
+            longer = F.concat(F.array(best[place]["start"]), cuts)
+            return F.when(cuts[0] == place, longer).otherwise(cuts)
 
+        end = F.size(best) - 1
+        return F.aggregate(F.sequence(end, F.lit(1)), F.array(end), step)
 
-def _merged_path(edges: Column, length: Column) -> Column:
-    """Start from single characters, and keep taking the first edge that spans just two symbols."""
+    origin = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"))
+    return F.aggregate(edges, F.array(origin), relax, trace)
 
-    def merge(state: Column, _: Column) -> Column:
-        cuts = state["cuts"]
 
-        def cut_after(edge: Column, skipped: int) -> Column:
-            return F.get(cuts, F.array_position(cuts, edge["start"]).cast("int") + skipped)
+def _merged_cuts(edges: Column) -> Column:
+    """Fold the edges in order of their merges. One with a cut at both ends removes its middle."""
 
-        def without(state: Column, cut: Column) -> Column:
-            live = F.filter(state["open"], lambda e: (e["start"] != cut) & (e["end"] != cut))
-            fewer = F.coalesce(F.array_remove(state["cuts"], cut), state["cuts"])
-            return F.struct(fewer.alias("cuts"), live.alias("open"))
+    def merge(cuts: Column, edge: Column) -> Column:
+        is_intact = F.array_contains(cuts, edge["start"]) & F.array_contains(cuts, edge["end"])
+        return F.when(is_intact, F.array_remove(cuts, edge["middle"])).otherwise(cuts)
 
-        # Without such an edge the cut is null, which closes all edges and so ends the merging.
-        best = F.get(F.filter(state["open"], lambda edge: cut_after(edge, 1) == edge["end"]), 0)
-        merged = F.aggregate(F.array(cut_after(best, 0)), state, without)
-        return F.when(F.size(state["open"]) > 0, merged).otherwise(state)
+    return F.aggregate(edges, F.sequence(F.lit(0), F.length("word")), merge)
 
-    def path(state: Column) -> Column:
-        def is_symbol(edge: Column) -> Column:
-            place = F.array_position(state["cuts"], edge["start"]).cast("int")
-            return F.get(state["cuts"], place) == edge["end"]
 
-        return F.array_sort(F.filter(edges, is_symbol), lambda a, b: a["start"] - b["start"])
-
-    longer = F.filter(edges, lambda edge: edge["end"] - edge["start"] > 1)
-    characters = F.struct(F.sequence(F.lit(0), length).alias("cuts"), longer.alias("open"))
-    return F.aggregate(F.array_repeat(F.lit(0), length - 1), characters, merge, path)
+def _span(start: Column, end: Column) -> Column:
+    return F.shiftleft(start.cast("long"), 32) + end
 
 
 def segment_words(words: DataFrame, model: PieceModel, viterbi: bool) -> DataFrame:
@@ -95,18 +122,37 @@ def segment_words(words: DataFrame, model: PieceModel, viterbi: bool) -> DataFra
     With ``viterbi`` the path is the one with the highest sum of scores, and otherwise the one that
     BPE's merges lead to. If ``words`` is partitioned by word, no edge is shuffled.
     """
-    order = ("end", "start", "cost", "id") if viterbi else ("cost", "start", "end", "id")
-    lattices = _edges(words, model, piece_scores(model, viterbi)).groupBy("word")
-    lattices = lattices.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("edges"))
-    edges = F.col("edges")
-    path = _viterbi_path(edges) if viterbi else _merged_path(edges, F.length("word"))
-
-    def ids_of(edge: Column) -> Column:
-        digits = F.hex(F.substring("word", edge["start"] + 1, 1))
+    start = F.col("start")
+    if viterbi:
+        scores = list(piece_scores(model).values())
+        columns, fold = {"score": pa.array(scores)}, _viterbi_cuts
+        score = F.coalesce("score", F.lit(min(scores) - UNKNOWN_PENALTY))
+        edge = F.struct("end", "start", score.alias("score"))
+    else:
+        columns, fold = _merge_schedule(model), _merged_cuts
+        middle = (start + F.col("middle")).alias("middle")
+        edge = F.struct("rank", start + F.col("offset"), "turn", "start", "end", middle)
+        edge = F.when(F.col("middle") > 0, edge)
+
+    lattices = (
+        _edges(words, model, columns)
+        .groupBy("word")
+        .agg(
+            F.sort_array(F.collect_list(edge)).alias("edges"),
+            F.collect_list(_span(start, F.col("end"))).alias("spans"),
+            F.collect_list(F.coalesce("id", F.lit(model.unknown_id))).alias("ids"),
+        )
+    )
+    cuts = F.col("cuts")
+
+    def ids_from(cut: Column, number: Column) -> Column:
+        place = F.array_position("spans", _span(cut, cuts[number + 1])).cast("int")
+        piece = F.element_at("ids", place)
         fallback = F.transform(
-            F.regexp_extract_all(digits, F.lit("(..)")),
+            F.regexp_extract_all(F.hex(F.substring("word", cut + 1, 1)), F.lit("(..)")),
             lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")],
         )
-        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(fallback)
+        return F.when(piece != model.unknown_id, F.array(piece)).otherwise(fallback)
 
-    return lattices.select("word", F.flatten(F.transform(path, ids_of)).alias("ids"))
+    ids = F.flatten(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), ids_from))
+    return lattices.withColumn("cuts", fold(F.col("edges"))).select("word", ids.alias("ids"))

@@ -53,6 +53,19 @@ def test_bpe_ids_of_odd_texts_equal_the_librarys(harsh_spark, bpe_path):
             assert row.ids == library.encode(row.text or "")
 
 
+def test_merges_are_replayed_in_any_order_of_ranks(spark, bpe_path, tmp_path):
+    # With made-up scores, many pieces tie with or outrank the pieces that they are made of.
+    stored = model_format.ModelProto.FromString(Path(bpe_path).read_bytes())
+    draw = random.Random(0)
+    for piece in stored.pieces:
+        piece.score = -draw.randint(1, 20)
+    (path := tmp_path / "shuffled.model").write_bytes(stored.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(path))
+    texts = [prose(n, 50) + " " * n + "=" * n for n in range(100)]
+    for row in encoded(spark, list(enumerate(texts)), str(path)):
+        assert row.ids == library.encode(row.text)
+
+
 def test_viterbi_ids_equal_the_librarys(spark, unigram_path):
     library = SentencePieceProcessor(model_file=unigram_path)
     texts = [prose(n, 12) for n in range(100)] + [None, "", "😀 \x00𝔘 漢字\r\n", " x▁y<s>"]
@@ -62,7 +75,7 @@ def test_viterbi_ids_equal_the_librarys(spark, unigram_path):
 
 def test_viterbi_finds_the_best_of_all_segmentations(spark, bpe_path):
     model = PieceModel.load(bpe_path)
-    scores = piece_scores(model, viterbi=True)
+    scores = piece_scores(model)
 
     def totals(word):
         heads = [word[:end] for end in range(1, len(word) + 1) if word[:end] in scores]
