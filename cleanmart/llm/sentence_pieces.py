@@ -21,8 +21,9 @@ from cleanmart.llm.staging import bucket_count, stage
 from cleanmart.llm.texts import CHUNK_BYTES, Texts, chunks, id_and_text
 from cleanmart.llm.vocabularies import SPACE_MARK, PieceModel
 from cleanmart.session import overridden, shuffle_partitions
+from cleanmart.sources.scratch import interim_folder
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 
 # Folding a word takes more than linear time, so a longer one is cut every so many characters.
 MAX_WORD_CHARS = 256
@@ -30,7 +31,7 @@ MAX_WORD_CHARS = 256
 # One task groups the edges of about so many characters, in memory.
 _LATTICE_CHARS_PER_TASK = 200_000
 # A block's words are looked up for so much text at a time.
-_LOOKUP_BYTES = 4 << 20
+_LOOKUP_BYTES = 2 << 20
 
 _ENTRIES = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
@@ -61,17 +62,17 @@ def _split(column: pa.Array, joinable: np.ndarray, prefix: str) -> tuple[pa.Arra
     return Texts(texts.data, cuts).to_arrow().view(pa.string()), np.searchsorted(cuts, texts.bounds)
 
 
-def _lexicon(wanted: DataFrame, model: PieceModel, viterbi: bool) -> DataFrame:
+def _lexicon(wanted: DataFrame, model: PieceModel, viterbi: bool, interim: str) -> DataFrame:
     """Segment each distinct word, in tasks small enough to group their edges without a sort."""
     spark = wanted.sparkSession
-    words = stage(wanted.select("word").distinct())
+    words = stage(wanted.select("word").distinct(), interim)
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(ceil(characters / _LATTICE_CHARS_PER_TASK), shuffle_partitions(spark))
     in_memory = {
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_LATTICE_CHARS_PER_TASK)
     }
     with overridden(spark, in_memory):
-        return stage(segment_words(words.repartition(tasks, "word"), model, viterbi))
+        return stage(segment_words(words.repartition(tasks, "word"), model, viterbi), interim)
 
 
 def encode_pieces(
@@ -101,9 +102,10 @@ def encode_pieces(
         yield pa.record_batch({"word": pc.unique(pa.chunked_array(found, pa.string()))})
 
     wanted = parcels.deliver(packed, blocks).mapInArrow(list_words, "word string")
-    wanted = stage(wanted.withColumn("bucket", F.spark_partition_id()))
-    lexicon = _lexicon(wanted, model, not model.is_bpe if viterbi is None else viterbi)
-    answers = stage(parcels.packed(wanted.join(lexicon, "word")))
+    with interim_folder(documents.sparkSession) as interim:
+        wanted = stage(wanted.withColumn("bucket", F.spark_partition_id()), interim)
+        lexicon = _lexicon(wanted, model, not model.is_bpe if viterbi is None else viterbi, interim)
+        answers = stage(parcels.packed(wanted.join(lexicon, "word")))
 
     def assemble(batches):
         entries = [pa.RecordBatch.from_pylist([], _ENTRIES)]

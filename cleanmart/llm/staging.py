@@ -17,10 +17,10 @@ _STAGE_SETTINGS = {
 }
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Store rows in the shared scratch folder, and free the shuffle files that led to them."""
     with overridden(rows.sparkSession, _STAGE_SETTINGS):
-        return materialize(rows)
+        return materialize(rows, within)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
