@@ -17,6 +17,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few years of monthly partitions are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A Python worker's memory follows the size of its batches, which long texts make large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 MAX_CONCURRENT_JOBS = 8
