@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleanmart.llm import arrays
+from cleanmart.session import apply_job_defaults
 
 # How much text a task turns into arrays at a time.
 CHUNK_BYTES = 1 << 20
@@ -94,6 +95,7 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Select the two columns that the operators read, in the types that they expect."""
+    apply_job_defaults(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
@@ -104,6 +106,7 @@ def with_text_columns(
 
     They replace any columns of the same names. Only the text goes to Python, and no row moves.
     """
+    apply_job_defaults(rows.sparkSession)
     fields = StructType.fromDDL(schema)
 
     def derive(texts: pa.Array) -> pa.Array:
