@@ -9,7 +9,7 @@ from cleanmart.plans.warehouse.audit import report_location, validation_report
 from cleanmart.plans.warehouse.build import expose_view, model_table, publish_model
 from cleanmart.plans.warehouse.catalog import MODELS, RAW
 from cleanmart.plans.warehouse.models import Star
-from cleanmart.sources.csv import read_raw_csv, write_csv
+from cleanmart.sources.csv import CRLF, read_export, write_csv
 from cleanmart.sources.inputs import INPUT_SCHEMAS, read_input
 from cleanmart.sources.scratch import scratch_folder
 from cleanmart.sources.store import Warehouse
@@ -47,11 +47,11 @@ def exported_projects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Export the project dimension as CSV, and read the files back as text."""
     projects = Star.read(spark, input_dir).dim_projects
     location = write_csv(projects, scratch_folder(spark), "projects")
-    return read_raw_csv(spark, location)
+    return read_export(spark, location)
 
 
 def exported_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the validation report, and read its one file back as text."""
     folder = scratch_folder(spark)
     validation_report(spark, input_dir, output_dir=folder)
-    return read_raw_csv(spark, report_location(folder))
+    return read_export(spark, report_location(folder), CRLF)

@@ -82,6 +82,16 @@ def write_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     return location
 
 
+def read_export(spark: SparkSession, location: str, record_end: str = LF) -> DataFrame:
+    """Read back as text what ``write_csv`` or, with ``CRLF``, ``write_csv_file`` wrote.
+
+    Such files are sound and no larger than one task made them, so Spark's own parser will do.
+    """
+    # Unless it is given another, the parser takes NUL for an escape character and drops it.
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+    return spark.read.csv(location, header=True, lineSep=record_end, mode="FAILFAST", **quoting)
+
+
 def write_csv_file(rows: DataFrame, location: str, max_rows: int) -> None:
     """Replace one headed CSV file with a short summary, refusing more than ``max_rows`` rows."""
     records = rows.take(max_rows + 1)

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from cleanmart.cli import main
 from cleanmart.operators.rows import literal_rows
 from cleanmart.plans.warehouse.landing import land_sources, landing_summary, raw_tables
-from cleanmart.sources.csv import CRLF, LF, read_raw_csv, write_csv, write_csv_file
+from cleanmart.sources.csv import CRLF, LF, read_export, read_raw_csv, write_csv, write_csv_file
 from cleanmart.sources.csv_records import read_lines
 from cleanmart.sources.store import Warehouse
 from tests.brute_force import csv_table
@@ -28,6 +28,17 @@ def test_export_and_reload_keep_every_value(spark, tmp_path):
     assert bag(read_raw_csv(spark, str(tmp_path / "one.csv"))) == bag(ROWS)
 
 
+def test_exports_of_random_awkward_texts_read_back_exactly(spark, tmp_path):
+    draw = random.Random(0)
+    texts = ("".join(draw.choices('\0",\r\n\\ a#', k=size % 7)) or None for size in range(6000))
+    records = list(zip(texts, texts, strict=True))
+    rows = literal_rows(spark, records, "a string, b string")
+    write_csv_file(rows, str(tmp_path / "one.csv"), max_rows=len(records))
+    assert bag(read_export(spark, write_csv(rows, str(tmp_path), "many"))) == bag(records)
+    assert bag(read_export(spark, str(tmp_path / "one.csv"), CRLF)) == bag(records)
+    assert bag(read_raw_csv(spark, str(tmp_path / "one.csv"))) == bag(records)
+
+
 def test_export_replaces_its_own_files_but_nobody_elses(spark, tmp_path):
     write_csv(spark.range(9, numPartitions=3), str(tmp_path), "ids")
     assert read_raw_csv(spark, write_csv(spark.range(2), str(tmp_path), "ids")).count() == 2
