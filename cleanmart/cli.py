@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import os
 import runpy
 import sys
 from argparse import Namespace
@@ -25,7 +24,7 @@ from cleanmart.plans.warehouse.export import export_summary, write_exports
 from cleanmart.plans.warehouse.landing import land_sources, landing_summary
 from cleanmart.plans.warehouse.layers import attach, named_relations
 from cleanmart.plans.warehouse.refresh import refresh_warehouse
-from cleanmart.session import local_session
+from cleanmart.session import command_session
 from cleanmart.sources.csv import write_csv
 from cleanmart.sources.csv_records import MalformedCsv
 from cleanmart.sources.scratch import materialize
@@ -206,12 +205,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    if "PYSPARK_GATEWAY_PORT" in os.environ:  # Started by spark-submit, which has the settings.
-        return SparkSession.builder.getOrCreate()
-    return local_session()
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its exit status."""
     parser = _parser()
@@ -225,7 +218,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name in _job_options(args).keys() - inspect.signature(job).parameters.keys():
             parser.error(f"{args.job} does not take {_JOB_OPTIONS[name][0]}")
     try:
-        return args.action(spark or _session(), args)
+        return args.action(spark or command_session(), args)
     except (TableNotPublished, ContractViolation, MalformedCsv, FileExistsError) as refusal:
         print(f"cleanmart: {refusal}", file=sys.stderr)
         return 1

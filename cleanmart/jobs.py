@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +14,24 @@ Job = Callable[..., DataFrame]
 
 
 def _is_job(function: object) -> bool:
-    if not inspect.isfunction(function):
+    if not inspect.isfunction(function) or function.__name__.startswith("_"):
         return False
     signature = inspect.signature(function)
     required = [name for name, each in signature.parameters.items() if each.default is each.empty]
     return required == ["spark", "input_dir"] and signature.return_annotation is DataFrame
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Give a module's functions that need only ``(spark, input_dir)`` and return a DataFrame."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def all_jobs() -> dict[str, Job]:
-    """Give every function that needs only ``(spark, input_dir)`` and returns a DataFrame."""
+    """Give every job of the warehouse."""
     jobs = {}
     for package in (plans, streaming, examples):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
+            jobs.update(jobs_in(importlib.import_module(module.name)))
     return jobs
 
 

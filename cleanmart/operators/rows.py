@@ -72,19 +72,22 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
-def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK, numbered: bool = False
+) -> DataFrame:
     """Undo a count: give each row as many times as its ``count`` column says.
 
     Large counts are cut into chunks that are spread over the cluster before they are expanded,
-    so a row with billions of copies does not fall to one task.
+    so a row with billions of copies does not fall to one task. With ``numbered``, the ``count``
+    column stays and numbers each row's copies from zero.
     """
     columns = [name for name in rows.columns if name != count]
     offsets = F.sequence(F.lit(0), F.col(count) - 1, F.lit(chunk))
-    copies = F.least(F.col(count) - F.col("_offset"), F.lit(chunk)).cast("int")
+    last_of_chunk = F.least(count, F.col("_offset") + chunk) - 1
     return (
         rows.where(F.col(count) > 0)
         .withColumn("_offset", F.explode(offsets))
         .transform(spread, "_offset", *columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        .select(*columns)
+        .withColumn(count, F.explode(F.sequence("_offset", last_of_chunk)))
+        .select(rows.columns if numbered else columns)
     )

@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on, and a way to run independent Spark jobs together."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -66,6 +67,13 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     return apply_job_defaults(builder.config(map=defaults | (settings or {})).getOrCreate())
 
 
+def command_session() -> SparkSession:
+    """Give a command the session that ``spark-submit`` has set up, or else a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
+
+
 @contextmanager
 def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``submit(job, *args)``, which starts a Spark action without waiting for it.
