@@ -9,6 +9,7 @@ furniture, or outside a declared article does not count as text.
 """
 
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ from cleanmart.llm.html_lines import (
     parse_lines,
 )
 
-# A line with more than this share in links is a menu entry, unless it is a paragraph or heading.
-MAX_LINK_SHARE = 0.5
+# A line with more than this share in links is a menu entry. A paragraph may have more.
+MAX_LINK_SHARE, MAX_PARAGRAPH_LINK_SHARE = 0.5, 0.9
+
+# How many times the text after the page's title counts when the region is chosen.
+TITLE_WEIGHT = 4
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -45,80 +49,117 @@ def cluster_threshold(values: np.ndarray) -> float:
     return values[np.argmax(spread)]
 
 
-def _frames(blocks: list[Block]) -> set[Block]:
-    """Find the blocks that are the page or hold its article. They are never furniture."""
-    frames = set()
-    for block in blocks:
-        titled = block.tag == "h1" and block.parent.tag == "article"
-        if titled or block.tag in ("html", "body", "main"):
-            while block and block not in frames and block.tag != "aside":
-                frames.add(block)
-                block = block.parent
-    return frames
-
-
-def _eligible(lines: list[Line], blocks: list[Block]) -> tuple[list[bool], dict[Block, Block]]:
-    """Mark the lines whose text counts, and map blocks to the article or main part they are in."""
-    frames, furniture, article = _frames(blocks), {None: False}, {None: None}
-    for block in blocks:
-        outer = article[block.parent]
-        furniture[block] = furniture[block.parent] or block.is_furniture and block not in frames
-        if block.tag in HEADINGS and block.parent.tag == "header" and outer:
-            furniture[block] = furniture[block.parent.parent]
-        article[block] = block if block.tag in ("article", "main") else outer
-
-    def rank(line: Line) -> int:
-        linked = line.link_chars > MAX_LINK_SHARE * len(line.text)
-        if furniture[line.block] or linked and line.block.tag not in PARAGRAPHS:
-            return 0
-        declared = article[line.block]
-        return 1 if not declared else 2 if declared.tag == "main" else 3
-
-    ranks = list(map(rank, lines))
-    best = max([1, *ranks])
-    return [each == best for each in ranks], article
-
-
-def _containers(blocks: list[Block], article: dict[Block, Block]) -> dict[Block, Block]:
-    """Map each block to the one in which its lines and their neighbors form a running text."""
-    container = {blocks[0]: blocks[0]}
-    for block in blocks[1:]:
-        declared = article[block]
-        is_part = block.tag in PARAGRAPHS or block.tag in LISTS_AND_TABLES - {"td"}
-        if declared and (declared.tag == "article" or declared is block):
-            container[block] = declared
-        elif is_part or block.tag in ("section", "figure") or block.end - block.first < 2:
-            container[block] = container[block.parent]
-        else:
-            container[block] = block
-    return container
+class _Page:
+    """A page's lines, and what its markup says about them."""
+
+    def __init__(self, html: str):
+        self.lines, self.blocks = parse_lines(html)
+        self.chars = [max(len(line.text) - line.link_chars, 1) for line in self.lines]
+        # The article or main element that each block is in.
+        self.declared: dict[Block | None, Block | None] = {None: None}
+        for block in self.blocks:
+            is_declared = block.tag in ("article", "main")
+            self.declared[block] = block if is_declared else self.declared[block.parent]
+
+    def _frames(self) -> set[Block]:
+        """Find the blocks that are the page or hold its article, whatever they are called."""
+        before = [0, *accumulate(self.chars)]
+        frames, titled = set(), set()
+        for block in reversed(self.blocks):
+            if block.tag == "h1" or block in titled:
+                titled.add(block.parent)
+            holds_most = 2 * (before[block.end] - before[block.first]) > before[-1]
+            is_story = block in titled and (holds_most or block.tag == "article")
+            if block.tag in ("nav", "header", "footer", "aside"):
+                frames.discard(block)
+            elif is_story or block in frames or block.tag in ("html", "body", "main"):
+                frames.update((block, block.parent))
+        return frames
+
+    def _ranks(self) -> list[int]:
+        """Rank each line: 0 in furniture or links, 2 in a main element, 3 in an article, else 1."""
+        frames, furniture = self._frames(), {None: False}
+        for block in self.blocks:
+            furniture[block] = furniture[block.parent] or block.is_furniture and block not in frames
+            if block.tag in HEADINGS and self.declared[block] and block.parent.is_header():
+                furniture[block] = furniture[block.parent.parent]
+
+        def rank(line: Line) -> int:
+            block, declared = line.block, self.declared[line.block]
+            most = MAX_PARAGRAPH_LINK_SHARE if block.tag in PARAGRAPHS else MAX_LINK_SHARE
+            is_linked = line.link_chars > most * len(line.text)
+            if furniture[block] or is_linked and not (declared and block.tag == "h1"):
+                return 0
+            return 1 if not declared else 2 if declared.tag == "main" else 3
+
+        return list(map(rank, self.lines))
+
+    def candidates(self) -> tuple[np.ndarray, int | None]:
+        """Mark the lines whose text counts, and find the first of them after the title.
+
+        The markup around that line is as specific as this page gets about its article.
+        """
+        ranks = self._ranks()
+        titles = [n for n, line in enumerate(self.lines) if ranks[n] and line.block.tag == "h1"]
+        title = max(titles, key=ranks.__getitem__, default=len(ranks))
+        lead = next((n for n in range(title + 1, len(ranks)) if ranks[n] >= ranks[title]), None)
+        return np.array(ranks) >= (max([1, *ranks]) if lead is None else ranks[lead]), lead
+
+    def containers(self) -> list[Block]:
+        """Give each line the block in which it forms a running text with its neighbors."""
+        root, *others = self.blocks
+        container = {root: root}
+        for block in others:
+            declared = self.declared[block]
+            is_part = block.tag in PARAGRAPHS or block.tag in LISTS_AND_TABLES and block.tag != "td"
+            if declared and (declared.tag == "article" or declared is block):
+                container[block] = declared
+            elif is_part or block.tag in ("section", "figure") or block.end - block.first < 2:
+                container[block] = container[block.parent]
+            else:
+                container[block] = block
+        return [container[line.block] for line in self.lines]
+
+
+def _region(containers: list[Block], weights: Counter) -> np.ndarray:
+    """Mark the lines from the first to the last of the heaviest container.
+
+    An article that adverts interrupt goes on in siblings of the same kind, which count as well.
+    """
+    core = max(weights, key=weights.get)
+    extents: dict[Block, list[int]] = {}
+    for number, block in enumerate(containers):
+        alike = (block.parent, block.tag, block.name) == (core.parent, core.tag, core.name)
+        if block is core or alike and block.name and block.tag != "article":
+            extents.setdefault(block, [number, number])[1] = number
+    in_region = np.zeros(len(containers), bool)
+    for first, last in extents.values():
+        in_region[first : last + 1] = True
+    return in_region
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """Give the blocks of one page's content region, joined by blank lines."""
-    lines, blocks = parse_lines(html or "")
-    eligible, article = _eligible(lines, blocks)
-    if not any(eligible):
+    page = _Page(html or "")
+    lines, (counts, lead) = page.lines, page.candidates()
+    if not counts.any():
         return ""
-    chars = np.array([max(len(line.text) - line.link_chars, 1) for line in lines]) * eligible
-    smoothed = smooth(chars / [max(line.tags, 1) for line in lines], sigma) * eligible
-    dense = np.flatnonzero((smoothed >= cluster_threshold(smoothed)) & eligible)
-
-    container, weights = _containers(blocks, article), Counter()
-    for number in dense:
-        weights[container[lines[number].block]] += chars[number]
-    core = max(weights, key=weights.get)
-    # An article that adverts interrupt goes on in siblings of the same kind.
-    in_region = np.zeros(len(lines), bool)
-    for block in blocks:
-        alike = (block.parent, block.tag, block.name) == (core.parent, core.tag, core.name)
-        if alike and (block in weights or block.name and block.tag != "article"):
-            in_region[block.first : block.end] = True
-    # Its title may stand just before it.
-    before = np.flatnonzero(eligible[: np.argmax(in_region)])
+    chars = np.array(page.chars) * counts
+    smoothed = smooth(chars / [max(line.tags, 1) for line in lines], sigma) * counts
+    dense = (smoothed >= cluster_threshold(smoothed)) & counts
+
+    containers, weights = page.containers(), Counter()
+    for number, container in enumerate(containers):
+        if lead is not None and container is containers[lead]:
+            weights[container] += TITLE_WEIGHT * chars[number]
+        elif dense[number]:
+            weights[container] += chars[number]
+    chosen = _region(containers, weights) & counts
+    # The title may stand just before the region.
+    before = np.flatnonzero(counts[: np.argmax(chosen)])
     if len(before) and lines[before[-1]].block.tag == "h1":
-        in_region[before[-1]] = True
-    return "\n\n".join(lines[number].text for number in np.flatnonzero(in_region & eligible))
+        chosen[before[-1]] = lines[np.argmax(chosen)].block.tag != "h1"
+    return "\n\n".join(lines[number].text for number in np.flatnonzero(chosen))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

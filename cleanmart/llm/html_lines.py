@@ -46,6 +46,10 @@ class Block:
     first: int
     end: int = 0
 
+    def is_header(self) -> bool:
+        """Tell whether the block is a header by its tag or by its class."""
+        return self.tag == "header" or "header" in self.name.lower()
+
 
 @dataclass(slots=True)
 class Line:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from cleanmart.llm import queries
+from cleanmart.llm.__main__ import main
 from cleanmart.llm.html_extraction import cluster_threshold, extract_main_text, main_text, smooth
 from tests.llm.support import prose, sample_column
 from tests.support import bag
@@ -35,6 +35,13 @@ LAYOUTS = {
     f'</p><div id="comments"><article>{CHATTER}</article></div></article>',
     "form around all": f"<form><nav>{MENU}</nav><main>{STORY}</main></form>",
     "teasers": f"<article>{STORY}</article>" + "<article><h2>Next</h2><p>Read on.</article>" * 3,
+    "named wrapper": f'<div class="text-sidebar-wrap"><div>{STORY}</div><div id="side">Hi</div>',
+    "site title": f"<div><h1>Site</h1><p>All the news</p></div>{MENU}<div>{STORY}</div>",
+    "bare site title": f"<div><h1>Site</h1></div>{MENU}<div>{STORY}<p><a href=x>Buy now</a></div>",
+    "teasers only": f"<div>{STORY}</div><article><h2>Next</h2><p>{prose(7, 40)}</article>",
+    "comments within": f"<div>{STORY}<div><h3>Replies</h3><p>{prose(8, 30)}</p></div></div>",
+    "longer comments": f"<div>{STORY}</div><div><div>{CHATTER}</div></div>",
+    "named header": f'<article><div class="entry-header">{TITLE}<p>By Kim</div><div>{BODY}</div>',
     "bare": f"<title>Site</title><script>a = '<p>x</p>'</script>{STORY}<style>p {{}}</style>",
 }
 
@@ -76,9 +83,10 @@ def test_null_long_and_repeated_pages(spark):
     assert extract_main_text(rows.limit(0)).collect() == []
 
 
-def test_sample(spark, medium_inputs):
+def test_sample_from_the_command_line(spark, medium_inputs, tmp_path):
     pages = sample_column(medium_inputs, "pages", "page_id", "html")
-    rows = queries.page_texts(spark, medium_inputs).collect()
+    main(["page_texts", medium_inputs, str(tmp_path / "result")], spark)
+    rows = spark.read.parquet(str(tmp_path / "result")).collect()
     assert len(rows) == len(pages)
     for row in rows:
         article = re.search("<article>(.*)</article>", pages[row.page_id], re.DOTALL)[1]
