@@ -18,6 +18,9 @@ from cleanmart.operators.joins import counted_join
 from cleanmart.session import overridden
 from cleanmart.sources.scratch import scratch_folder
 
+# A locator holds a file's path, and so takes some hundreds of bytes.
+MAX_BROADCAST_LOCATORS = 100_000
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -140,4 +143,5 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     copies = stage(verdicts.where(~F.col("kept")).select("locator"))
     landed = spark.read.parquet(corpus)
     located = landed.select(F.struct("*").alias("row"), _locator(landed).alias("locator"))
-    return located.join(broadcast_if_few(copies), "locator", "left_anti").select("row.*")
+    copies = broadcast_if_few(copies, MAX_BROADCAST_LOCATORS)
+    return located.join(copies, "locator", "left_anti").select("row.*")

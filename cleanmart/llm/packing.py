@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.llm.staging import stage
+from cleanmart.operators.rows import repeat_rows
 
 
 def training_costs(
@@ -75,9 +76,10 @@ def pack_sequences(
     pieces = stage(
         documents.select(F.col("doc_id").cast("long"), F.explode(starts).alias("start"), "n_tokens")
         .withColumn("n_tokens", F.least(total - F.col("start"), F.lit(largest)))
-        # Tells repeated rows apart. Which of them gets which number makes no difference.
+        # Repeated rows are numbered, so that they hash to different shards.
         .groupBy("doc_id", "start", "n_tokens")
-        .agg(F.explode(F.sequence(F.lit(1), F.count("*"))).alias("copy"))
+        .count()
+        .transform(repeat_rows, "count", numbered=True)
     )
     shards = max(ceil(pieces.count() / pieces_per_shard), 1)
 

@@ -23,9 +23,9 @@ def stage(rows: DataFrame, within: str | None = None) -> DataFrame:
         return materialize(rows, within)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count narrow rows, and have them broadcast if that spares a shuffle of texts safely."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def bucket_count(documents: DataFrame, text_bytes_each: int) -> int:
