@@ -223,7 +223,7 @@ def _blocks(sets: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("block"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
     )
-    met = counted_join(keyed, broadcast_if_few(shared), "key", "sets", ["doc_id"])
+    met = counted_join(keyed, shared, "key", "sets", ["doc_id"])
     return met.groupBy("block", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
 
 
