@@ -14,16 +14,26 @@ from cleanmart.sources.scratch import materialize
 # A node with more ties than this is a hub, and has them spread over several rows.
 TIES_PER_SHARD = 50_000
 
+# A task connects at most about so many edges at a time.
+EDGES_PER_LOAD = 200_000
 
-def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+
+def _contract_within_tasks(edges: DataFrame, seed: int, load: int, last: bool) -> DataFrame:
     """Have each task connect the edges that it gets, and name a ``root`` for each ``node``."""
 
     # Defined here so that it is shipped by value and executors need only NumPy and PyArrow.
     def contract(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        part = pa.Table.from_batches(parts)
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= load:
+                yield stars_of(pa.Table.from_batches(held))
+                held, size = [], 0
+        if held:
+            yield stars_of(pa.Table.from_batches(held))
+
+    def stars_of(part):
         ends = pa.concat_arrays([*part["a"].chunks, *part["b"].chunks]).dictionary_encode()
         codes = ends.indices.to_numpy()
 
@@ -42,29 +52,32 @@ def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
                 root = jumped
             apart = root[a] != root[b]
             a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+        return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
     node_type = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        .withColumn("_home", F.greatest("a_priority", "b_priority"))
-        .hint("rebalance", "_home")
-        .mapInArrow(contract, f"node {node_type}, root {node_type}")
+    edges = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    edges = edges.withColumn("_home", F.greatest("a_priority", "b_priority"))
+    placed = edges.coalesce(1) if last else edges.hint("rebalance", "_home")
+    return placed.sortWithinPartitions("_home").mapInArrow(
+        contract, f"node {node_type}, root {node_type}"
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_load: int = EDGES_PER_LOAD) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``component``: one of its members.
 
     The graph is contracted level by level. Edges are shuffled to the end with the higher random
     priority, in partitions that Spark splits or merges to a bounded size. Each task replaces
     its edges by stars, and nodes that several tasks saw link those stars into the next, smaller
     graph. A constant share of the nodes is expected to go at each level, so the number of levels
-    is logarithmic even for long chains.
+    is logarithmic even for long chains. A graph of at most ``edges_per_load`` is the last level.
     """
-    levels = []
+    levels, edges = [], materialize(edges.select("a", "b"))
     for level in count():
-        stars = materialize(_contract_within_tasks(edges, level))
+        is_last = edges.count() <= edges_per_load
+        stars = materialize(_contract_within_tasks(edges, level, edges_per_load, is_last))
+        if is_last:
+            break
         labels = stars.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(labels)
         # A node occurs at most once per task in ``stars``, so this join has no hot key.
@@ -74,10 +87,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("root").alias("a"), F.col("component").alias("b"))
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
-    components = levels.pop()
+    components = stars.toDF("node", "component")
     for labels in reversed(levels):
         merged = materialize(components).toDF("component", "_merged")
         components = lookup_join(labels, merged, "component").select(
@@ -133,7 +144,7 @@ def weighted_pagerank(
             scores = materialize(scores)
         sent = scores.withColumn("shard", every_shard) if has_hubs else scores
         scores = (
-            shards.join(sent.hint("shuffle_hash"), ["id", "shard"] if has_hubs else "id")
+            shards.join(sent, ["id", "shard"] if has_hubs else "id")
             .select("score", F.inline("ties"))
             .groupBy(F.col("target").alias("id"))
             .agg(F.max("target_shards").alias("shards"), next_score.alias("score"))

@@ -24,15 +24,16 @@ def groups_of(members):
     return set(map(frozenset, groups.values()))
 
 
+@pytest.mark.parametrize("load", [5, 1000])
 @pytest.mark.parametrize("session", ["spark", "harsh_spark"])
-def test_components_of_a_long_chain_a_hub_and_a_tangle(request, session):
+def test_components_of_a_long_chain_a_hub_and_a_tangle(request, session, load):
     rng = random.Random(1)
     edges = [(node, node + 1) for node in range(400)]
     edges += [(1000, leaf) for leaf in range(1001, 1200)]
     edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(120)]
     edges += [(3000, 3000), (1, 0)]
     spark = request.getfixturevalue(session)
-    found = connected_components(literal_rows(spark, edges, "a int, b int"))
+    found = connected_components(literal_rows(spark, edges, "a int, b int"), load)
     assert groups_of(found) == brute_force.components(edges)
     assert found.count() == len({node for edge in edges for node in edge})
 
