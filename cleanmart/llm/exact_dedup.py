@@ -28,6 +28,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # RocksDB would reserve several megabytes of local disk for each partition, however small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -89,9 +91,10 @@ class DedupStream:
             writer.option("checkpointLocation", self.state).start().awaitTermination()
 
     def remembered(self) -> DataFrame:
-        """Read the state: each ``digest`` with its ``keeper`` and its number of ``copies``."""
-        entries = self.spark.read.format("statestore").load(self.state)
-        return entries.select("key.digest", "value.*").toDF("digest", "keeper", "copies")
+        """Copy out the state: each ``digest`` with its ``keeper`` and its number of ``copies``."""
+        with overridden(self.spark, _STATE_SETTINGS):
+            entries = self.spark.read.format("statestore").load(self.state)
+            return stage(entries.select("key.digest", "value.*").toDF("digest", "keeper", "copies"))
 
     def verdicts(self) -> DataFrame:
         """Catch up, and tell for every row of the corpus which row of its text stays.
@@ -106,7 +109,7 @@ class DedupStream:
         self.catch_up()
         rows = self._described(self.spark.read.parquet(self.corpus))
         hit = F.col("copies") > 1
-        rows = counted_join(rows, stage(self.remembered()), "digest", "copies", ["locator"])
+        rows = counted_join(rows, self.remembered(), "digest", "copies", ["locator"])
         rows = stage(rows.withColumn("content", F.when(hit, F.col("content"))))
         judged = rows.where(~hit).drop("content").unionByName(_verified(rows.where(hit)))
         return judged.select(
