@@ -16,7 +16,7 @@ from cleanmart.llm import arrays
 SCHEMA = "bucket int, parcel binary"
 
 # How many bytes of rows a task gathers before it packs them.
-LOAD_BYTES = 24 << 20
+LOAD_BYTES = 12 << 20
 
 
 def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,7 @@ BUCKET_BYTES = 32 << 20
 SPANS = "array<struct<start: int, end: int>>"
 
 _PASSAGE_BYTES_PER_TEXT_BYTE = 4
+_CUT_BYTES = 256 << 10
 _MAX_WINDOWS_PER_PASSAGE = 128
 _PASSAGES_PER_BLOCK = 4096
 
@@ -67,7 +68,7 @@ class _Dealer:
     def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded = np.zeros(self.buckets, bool)
         crowded[list(self.crowded)] = True
-        return parcels.loads(self._cut(chunk, crowded) for chunk in chunks(batches))
+        return parcels.loads(self._cut(chunk, crowded) for chunk in chunks(batches, _CUT_BYTES))
 
     def _anchored_runs(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give the first window, the number of windows and the anchor of each passage."""
