@@ -106,7 +106,8 @@ def _merged_cuts(edges: Column) -> Column:
     """Fold the edges in order of their merges. One with a cut at both ends removes its middle."""
 
     def merge(cuts: Column, edge: Column) -> Column:
-        is_intact = F.array_contains(cuts, edge["start"]) & F.array_contains(cuts, edge["end"])
+        place = F.array_position(cuts, edge["start"]).cast("int")
+        is_intact = F.get(cuts, place + 1) == edge["end"]
         return F.when(is_intact, F.array_remove(cuts, edge["middle"])).otherwise(cuts)
 
     return F.aggregate(edges, F.sequence(F.lit(0), F.length("word")), merge)

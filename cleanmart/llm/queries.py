@@ -11,7 +11,7 @@ from cleanmart.llm.packing import pack_sequences, training_costs
 from cleanmart.llm.quality_classifier import score_quality, train_classifier
 from cleanmart.llm.quality_rules import fit_log_ratios, judge_quality
 from cleanmart.llm.secret_scan import PATTERNS, samples_from_corpus, scan_secrets, train_chains
-from cleanmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from cleanmart.llm.sentence_pieces import encode_pieces
 from cleanmart.llm.substring_dedup import remove_repeated_words
 from cleanmart.llm.suffix_dedup import remove_repeated_bytes
 from cleanmart.llm.texts import id_and_text
@@ -36,9 +36,8 @@ def sentence_pieces(
 ) -> DataFrame:
     """Encode every document as the model does, and tell whether its ids decode to its text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    round_trip = decode_pieces(F.col("ids"), model) == F.coalesce("text", F.lit(""))
     return encode_pieces(_texts(spark, input_dir), model, viterbi).select(
-        "doc_id", "ids", F.size("ids").alias("n_tokens"), round_trip.alias("round_trip")
+        "doc_id", "ids", F.size("ids").alias("n_tokens"), "round_trip"
     )
 
 

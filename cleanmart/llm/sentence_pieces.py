@@ -5,6 +5,7 @@ here. Each distinct word of the corpus is segmented once, by ``lattice``. Docume
 blocks, and a block asks for each of its words only once, so a frequent word is no hot key.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import groupby, pairwise
 from math import ceil
@@ -81,12 +82,13 @@ def encode_pieces(
     viterbi: bool | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Give each row's ``doc_id``, its ``text`` and the ``ids`` of its pieces.
+    """Give each row's ``doc_id``, the ``ids`` of its pieces, and ``round_trip``.
 
     By default the path through the lattice is the model's own: Viterbi's for a unigram model, and
     that of the merges for a BPE model. The ids then equal SentencePiece's, except next to the cuts
     in a word of over ``MAX_WORD_CHARS``. ``viterbi=True`` takes the likeliest path for any model.
-    Either way the ids decode to the text, in which ``SPACE_MARK`` counts as a space.
+    ``round_trip`` tells whether the ids decode to the text. They do unless it holds a
+    ``SPACE_MARK``, which SentencePiece takes for a space.
 
     A null or empty text has no ids. Every row is encoded, whatever its id and however often it is
     repeated. An empty table gives an empty result.
@@ -94,6 +96,7 @@ def encode_pieces(
     documents = id_and_text(documents)
     blocks = bucket_count(documents, block_bytes)
     split = partial(_split, joinable=_joinable_pairs(model), prefix=" " * model.adds_prefix)
+    decode = _decoder(model)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     packed = parcels.packed(documents.withColumn("bucket", block))
 
@@ -118,22 +121,19 @@ def encode_pieces(
             for chunk in chunks(parcels.loads(parts), size=_LOOKUP_BYTES):
                 words, bounds = split(chunk["text"])
                 ids, by_word = arrays.as_runs(known["ids"].take(pc.index_in(words, known["word"])))
-                yield chunk.append_column("ids", arrays.as_lists(ids, by_word[bounds]))
+                ids = arrays.as_lists(ids, by_word[bounds])
+                same = pc.equal(decode(ids), chunk["text"].fill_null(""))
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "round_trip": same})
 
     both = answers.withColumn("turn", F.lit(0)).union(packed.withColumn("turn", F.lit(1)))
     return (
         parcels.deliver(both, blocks)
         .sortWithinPartitions("turn")
-        .mapInArrow(assemble, "doc_id long, text string, ids array<int>")
+        .mapInArrow(assemble, "doc_id long, ids array<int>, round_trip boolean")
     )
 
 
-def decode_pieces(ids: Column, model: PieceModel) -> Column:
-    """Give the text that an array of ids stands for.
-
-    Null and empty arrays give an empty text, and control ids nothing. An id that is null or not in
-    the model reads as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
-    """
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces = pa.array(model.surfaces, pa.binary())
     unknown_id, prefix = model.unknown_id, b" " * model.adds_prefix
 
@@ -149,4 +149,13 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
             texts += [each.removeprefix(prefix).decode(errors="replace") for each in spelled]
         return pa.array(texts, pa.string())
 
-    return F.arrow_udf(decode, "string")(ids)
+    return decode
+
+
+def decode_pieces(ids: Column, model: PieceModel) -> Column:
+    """Give the text that an array of ids stands for.
+
+    Null and empty arrays give an empty text, and control ids nothing. An id that is null or not in
+    the model reads as the unknown piece, and bytes that are not UTF-8 as U+FFFD.
+    """
+    return F.arrow_udf(_decoder(model), "string")(ids)

@@ -11,6 +11,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from cleanmart.llm import queries
 from cleanmart.llm.lattice import piece_scores, segment_words
 from cleanmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from cleanmart.llm.texts import id_and_text
 from cleanmart.llm.vocabularies import PieceModel, tokenizer_file
 from tests.llm.support import frame, odd_documents, prose, sample_texts
 from tests.support import bag
@@ -37,22 +38,30 @@ def unigram_path(bpe_path, tmp_path_factory):
 
 
 def encoded(spark, rows, path, **options):
-    model = PieceModel.load(path)
-    result = encode_pieces(frame(spark, rows), model, **options)
+    """Give each row's ``text``, its ``ids`` and what they are ``decoded`` to."""
+    model, documents = PieceModel.load(path), frame(spark, rows)
+    result = encode_pieces(documents, model, **options).join(id_and_text(documents), "doc_id")
     return result.withColumn("decoded", decode_pieces(F.col("ids"), model)).collect()
 
 
 def test_bpe_ids_of_odd_texts_equal_the_librarys(harsh_spark, bpe_path):
     library = SentencePieceProcessor(model_file=bpe_path)
-    rows = odd_documents() + [(None, text) for text in UNUSUAL * 2]
+    rows = [*odd_documents(), *enumerate(UNUSUAL, start=100)]
     found = encoded(harsh_spark, rows, bpe_path, block_bytes=200_000)
-    assert bag(row[:2] for row in found) == bag(rows)
+    assert bag((row.doc_id, row.text) for row in found) == bag(rows)
     for row in found:
         assert row.decoded == (row.text or "").replace("▁", " ")
+        assert row.round_trip == (row.text != "x▁y")
         if row.text != "a" * 3000:
             assert row.ids == library.encode(row.text or "")
 
 
+def test_null_ids_and_repeated_rows_are_all_encoded(spark, bpe_path):
+    library, rows = SentencePieceProcessor(model_file=bpe_path), [(None, "a b"), (1, "c")] * 2
+    found = encode_pieces(frame(spark, rows), PieceModel.load(bpe_path)).collect()
+    assert bag((r.doc_id, *r.ids) for r in found) == bag((i, *library.encode(t)) for i, t in rows)
+
+
 def test_merges_are_replayed_in_any_order_of_ranks(spark, bpe_path, tmp_path):
     # With made-up scores, many pieces tie with or outrank the pieces that they are made of.
     stored = model_format.ModelProto.FromString(Path(bpe_path).read_bytes())
