@@ -29,6 +29,9 @@ _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits, which would fail the whole page.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # The open elements that a start tag closes, where HTML lets their end tags be left out.
 _CLOSED_BY = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _CLOSED_BY |= {tag: kin for kin in ({"dt", "dd"}, {"td", "th"}) for tag in kin}
@@ -150,6 +153,6 @@ class _LineParser(HTMLParser):
 def parse_lines(html: str) -> tuple[list[Line], list[Block]]:
     """Give a page's lines and blocks in page order. Unclosed and stray tags are tolerated."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.lines, parser.blocks

@@ -61,8 +61,9 @@ def test_the_article_is_found(layout):
         ("plain text", "plain text"),
         (f"<nav>{MENU}</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("a&#" + "9" * 5000 + ";b", "a\N{REPLACEMENT CHARACTER}b"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_leniently(page, expected):
     assert main_text(page) == expected
