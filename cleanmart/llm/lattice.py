@@ -63,21 +63,24 @@ def _merge_schedule(model: PieceModel) -> dict[str, pa.Array]:
     return {name: pa.array(values, pa.int32()) for name, values in columns.items()}
 
 
-def _edges(words: DataFrame, model: PieceModel, columns: Mapping[str, pa.Array]) -> DataFrame:
-    """List the edges of all words, with the pieces' ``columns``.
+def _piece_table(words: DataFrame, model: PieceModel, columns: Mapping[str, pa.Array]) -> DataFrame:
+    """Give each ``piece`` with some columns, for a broadcast whose size the model file bounds."""
+    pieces = pa.table({"piece": list(model.pieces), **columns})
+    return F.broadcast(words.sparkSession.createDataFrame(pieces))
 
-    A character that is no piece is an edge of nulls. The model file bounds the broadcast's size.
-    """
-    ids = pa.array([number for number, _ in model.pieces.values()], pa.int32())
-    pieces = pa.table({"piece": list(model.pieces), "id": ids, **columns})
+
+def _spanned_text() -> Column:
+    return F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
+
+
+def _substrings(words: DataFrame, model: PieceModel) -> DataFrame:
+    """List every substring that is no longer than the longest piece, as a possible ``piece``."""
     length = F.length("word")
     last_end = F.least(length, F.col("start") + max(map(len, model.pieces)))
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("end", F.explode(F.sequence(F.col("start") + 1, last_end)))
-        .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
-        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece", "left")
-        .where(F.col("id").isNotNull() | (F.col("end") == F.col("start") + 1))
+        .withColumn("piece", _spanned_text())
     )
 
 
@@ -113,8 +116,23 @@ def _merged_cuts(edges: Column) -> Column:
     return F.aggregate(edges, F.sequence(F.lit(0), F.length("word")), merge)
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.shiftleft(start.cast("long"), 32) + end
+def _ids_between_cuts(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Look up the pieces that ``cuts`` leave. A character that is no piece gives its bytes' ids."""
+    numbers = pa.array([number for number, _ in model.pieces.values()], pa.int32())
+    fallback = F.transform(
+        F.regexp_extract_all(F.hex("piece"), F.lit("(..)")),
+        lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")],
+    )
+    ids = F.when(F.isnotnull("id"), F.array("id")).otherwise(fallback).alias("ids")
+    cuts, place = F.col("cuts"), F.col("place")
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(1), F.size(cuts) - 1)))
+        .withColumns({"start": cuts[place - 1], "end": cuts[place]})
+        .withColumn("piece", _spanned_text())
+        .join(_piece_table(words, model, {"id": numbers}), "piece", "left")
+        .groupBy("word")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct(place, ids)))["ids"]).alias("ids"))
+    )
 
 
 def segment_words(words: DataFrame, model: PieceModel, viterbi: bool) -> DataFrame:
@@ -123,37 +141,25 @@ def segment_words(words: DataFrame, model: PieceModel, viterbi: bool) -> DataFra
     With ``viterbi`` the path is the one with the highest sum of scores, and otherwise the one that
     BPE's merges lead to. If ``words`` is partitioned by word, no edge is shuffled.
     """
-    start = F.col("start")
+    start, end = F.col("start"), F.col("end")
     if viterbi:
         scores = list(piece_scores(model).values())
         columns, fold = {"score": pa.array(scores)}, _viterbi_cuts
         score = F.coalesce("score", F.lit(min(scores) - UNKNOWN_PENALTY))
-        edge = F.struct("end", "start", score.alias("score"))
+        edge = F.struct(end, start, score.alias("score"))
+        is_edge = F.isnotnull("score") | (end == start + 1)
     else:
         columns, fold = _merge_schedule(model), _merged_cuts
         middle = (start + F.col("middle")).alias("middle")
-        edge = F.struct("rank", start + F.col("offset"), "turn", "start", "end", middle)
-        edge = F.when(F.col("middle") > 0, edge)
+        edge = F.struct("rank", start + F.col("offset"), "turn", start, end, middle)
+        is_edge = F.col("middle") > 0
 
     lattices = (
-        _edges(words, model, columns)
+        _substrings(words, model)
+        .join(_piece_table(words, model, columns), "piece", "left")
+        # A word's first character stays, so that a word without any edge does too.
+        .where(is_edge | (end == 1))
         .groupBy("word")
-        .agg(
-            F.sort_array(F.collect_list(edge)).alias("edges"),
-            F.collect_list(_span(start, F.col("end"))).alias("spans"),
-            F.collect_list(F.coalesce("id", F.lit(model.unknown_id))).alias("ids"),
-        )
+        .agg(F.sort_array(F.collect_list(F.when(is_edge, edge))).alias("edges"))
     )
-    cuts = F.col("cuts")
-
-    def ids_from(cut: Column, number: Column) -> Column:
-        place = F.array_position("spans", _span(cut, cuts[number + 1])).cast("int")
-        piece = F.element_at("ids", place)
-        fallback = F.transform(
-            F.regexp_extract_all(F.hex(F.substring("word", cut + 1, 1)), F.lit("(..)")),
-            lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")],
-        )
-        return F.when(piece != model.unknown_id, F.array(piece)).otherwise(fallback)
-
-    ids = F.flatten(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), ids_from))
-    return lattices.withColumn("cuts", fold(F.col("edges"))).select("word", ids.alias("ids"))
+    return _ids_between_cuts(lattices.select("word", fold(F.col("edges")).alias("cuts")), model)
