@@ -21,31 +21,35 @@ from cleanmart.sources.metastore import View, as_sql
 from cleanmart.sources.store import Table, Warehouse
 
 
-def _one_row_per_id(warehouse: Warehouse, source: str) -> str:
+def _view(prefix: str, layer: str, name: str) -> View:
+    return View(f"{prefix}_{layer}", name)
+
+
+def _one_row_per_id(prefix: str, source: str) -> str:
     key, *others = SOURCE_COLUMNS[source]
     least = "min(struct(" + ", ".join(f"isnull({name}), {name}" for name in others) + "))"
     return f"""
         SELECT {key}, {", ".join(f"{least}.{name} AS {name}" for name in others)}
-        FROM {warehouse.view(RAW, source)}
+        FROM {_view(prefix, RAW, source)}
         WHERE {key} IS NOT NULL
         GROUP BY {key}
     """
 
 
-def _staging_queries(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, str]:
+def _staging_queries(prefix: str, raw: Mapping[str, DataFrame]) -> dict[str, str]:
     """State the staging models over the raw tables' names, with the models' own expressions."""
     budget = as_sql(raw["projects"], read_budget("budget"))
     entries, typed = raw["timesheets"], typed_values(raw["timesheets"])
     return {
-        "stg_employees": _one_row_per_id(warehouse, "employees"),
+        "stg_employees": _one_row_per_id(prefix, "employees"),
         "stg_projects": f"""
             SELECT project_id, project_name, {budget} AS budget
-            FROM ({_one_row_per_id(warehouse, "projects")})
+            FROM ({_one_row_per_id(prefix, "projects")})
         """,
         "stg_timesheets": f"""
             WITH survivors AS (
                 SELECT employee_id, project_id, date, min(hours) AS hours
-                FROM {warehouse.view(RAW, "timesheets")}
+                FROM {_view(prefix, RAW, "timesheets")}
                 WHERE employee_id IS NOT NULL
                 GROUP BY employee_id, project_id, date
             ), typed AS (
@@ -64,30 +68,32 @@ def _staging_queries(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict
 def _stored_tables(warehouse: Warehouse) -> list[Table]:
     layers = map(warehouse.published, (RAW, INTERMEDIATE, MARTS, AUDIT_LAYER))
     tables = [table for layer in layers for table in layer.values()]
-    return [table for table in tables if table.view and not table.manifest().partition_by]
+    return [table for table in tables if table.views and not table.manifest().partition_by]
 
 
 def named_relations(warehouse: Warehouse) -> list[View]:
     """List the names of an attached warehouse."""
-    staging = [warehouse.view(STAGING, name) for name in VIEWS]
-    return [*staging, *(table.view for table in _stored_tables(warehouse))]
+    staging = [_view(warehouse.prefixes[-1], STAGING, name) for name in VIEWS]
+    return [*staging, *(table.views[-1] for table in _stored_tables(warehouse))]
 
 
 def attach(spark: SparkSession, warehouse_dir: str, prefix: str | None = None) -> Warehouse:
     """Name every published table and the three staging views in the session's catalog.
 
-    Without a ``prefix``, it is the one stored earlier, or else one that follows from the location.
+    Without a ``prefix``, the ones stored earlier hold, or else one that follows from the location.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     raw = raw_tables(warehouse)
     own = "warehouse_" + hashlib.sha256(warehouse.location.encode()).hexdigest()[:8]
-    warehouse.use_catalog(prefix or warehouse.catalog or own)
+    if prefix or not warehouse.prefixes:
+        warehouse.use_catalog(prefix or own)
     for table in _stored_tables(warehouse):
-        table.point_view(table.manifest())
-    for name, query in _staging_queries(warehouse, raw).items():
-        contract = MODELS[name].contract
-        columns = {field.name: field.description for field in contract.fields}
-        warehouse.view(STAGING, name).define(spark, query, contract.description, columns)
+        table.point_views(table.manifest())
+    for each in warehouse.prefixes:
+        for name, query in _staging_queries(each, raw).items():
+            contract = MODELS[name].contract
+            columns = {field.name: field.description for field in contract.fields}
+            _view(each, STAGING, name).define(spark, query, contract.description, columns)
     return warehouse
 
 
@@ -99,14 +105,14 @@ def layer_catalog(
     ``statuses`` are those of the last build. A model that it did not publish is not counted.
     """
     session = spark.newSession()
-    warehouse = attach(session, warehouse_dir)
+    prefix = attach(session, warehouse_dir).prefixes[-1]
     relations = [
         *((RAW, name, name) for name in SOURCE_COLUMNS),
         *((model.layer, name, name) for name, model in MODELS.items()),
         *((AUDIT_LAYER, f"{c.name}:{c.table}.{c.column}", c.id) for c in ALL_CHECKS),
     ]
     listed = [
-        (layer, name, "view" if layer == STAGING else "table", str(warehouse.view(layer, stored)))
+        (layer, name, "view" if layer == STAGING else "table", str(_view(prefix, layer, stored)))
         for layer, name, stored in relations
     ]
     readable = [sql_name for _, name, _, sql_name in listed if statuses.get(name, BUILT) == BUILT]

@@ -31,6 +31,7 @@ Partition = date | int
 _SLOT = "_slot"
 _WHOLE_TABLE = "*"
 _CATALOG = "_catalog"
+_PLAIN_NAME = re.compile(r"\w+", re.ASCII)
 
 
 class TableNotPublished(LookupError):
@@ -64,16 +65,16 @@ class Draft:
         manifest = replace(self.manifest, properties=self.manifest.properties | properties)
         location = self.table.manifest_location(manifest.version)
         write_text(self.table.spark, location, json.dumps(asdict(manifest)))
-        self.table.point_view(manifest)
+        self.table.point_views(manifest)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in the folder ``location``, which may have a ``view`` in Spark's catalog."""
+    """A Parquet table in the folder ``location``, which may have ``views`` in Spark's catalog."""
 
     spark: SparkSession
     location: str
-    view: View | None = None
+    views: tuple[View, ...] = ()
 
     def manifest_location(self, version: int) -> str:
         """Locate a manifest. Versions alternate between two files, so one is always intact."""
@@ -101,11 +102,13 @@ class Table:
         """Locate the files of one version of an unpartitioned table."""
         return f"{self.location}/{manifest.slots[_WHOLE_TABLE]}"
 
-    def point_view(self, manifest: Manifest) -> None:
-        """Have the view of an unpartitioned table show a published version and its descriptions."""
-        if self.view and _WHOLE_TABLE in manifest.slots:
-            fields = StructType.fromJson(manifest.schema)
-            self.view.define(
+    def point_views(self, manifest: Manifest) -> None:
+        """Have the views of an unpartitioned table show a published version, with descriptions."""
+        if _WHOLE_TABLE not in manifest.slots:
+            return
+        fields = StructType.fromJson(manifest.schema)
+        for view in self.views:
+            view.define(
                 self.spark,
                 f"SELECT * FROM parquet.{quoted_name(self.folder(manifest))}",
                 manifest.properties.get("description", ""),
@@ -146,8 +149,8 @@ class Table:
     def stage(self, rows: DataFrame) -> Draft:
         """Write a replacement for the whole table, without publishing it."""
         current = self.manifest()
-        # After a stop in the middle of publishing, the view is still on the slot to be reused.
-        self.point_view(current)
+        # After a stop in the middle of publishing, a view is still on the slot to be reused.
+        self.point_views(current)
         slot = "b" if current.slots.get(_WHOLE_TABLE) == "a" else "a"
         rows.write.mode("overwrite").parquet(f"{self.location}/{slot}")
         return self._draft(current, rows, None, {_WHOLE_TABLE: slot})
@@ -212,30 +215,27 @@ class Table:
 class Warehouse:
     """A folder of tables, arranged in layers. Without a location it lives in scratch space.
 
-    ``catalog`` is the prefix of its databases in Spark's catalog, once it has been given one.
+    ``prefixes`` are those of its databases in Spark's catalog, if it has been given any.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = apply_job_defaults(spark)
         self.location = qualified(spark, location or scratch_folder(spark))
-        self.catalog = read_text(spark, f"{self.location}/{_CATALOG}")
+        self.prefixes = (read_text(spark, f"{self.location}/{_CATALOG}") or "").split()
 
     def use_catalog(self, prefix: str) -> None:
-        """Store the prefix, so that every later publication keeps its table's view current."""
-        if self.catalog and self.catalog != prefix:
-            raise FileExistsError(f"{self.location} is already in the catalog as {self.catalog}")
-        if not self.catalog:
-            write_text(self.spark, f"{self.location}/{_CATALOG}", prefix)
-            self.catalog = prefix
-
-    def view(self, layer: str, name: str) -> View | None:
-        """Give the catalog name of a table or view, if the warehouse is in the catalog."""
-        is_nameable = self.catalog and re.fullmatch(r"\w+", layer + name, re.ASCII)
-        return View(f"{self.catalog}_{layer}", name) if is_nameable else None
+        """Store a prefix, so that every later publication keeps its table's view current."""
+        if not _PLAIN_NAME.fullmatch(prefix):
+            raise ValueError(f"a prefix has only letters, digits and underscores: {prefix!r}")
+        if prefix not in self.prefixes:
+            self.prefixes.append(prefix)
+            write_text(self.spark, f"{self.location}/{_CATALOG}", " ".join(self.prefixes))
 
     def table(self, layer: str, name: str) -> Table:
         """Address a table, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{layer}/{name}", self.view(layer, name))
+        prefixes = self.prefixes if _PLAIN_NAME.fullmatch(layer + name) else []
+        views = tuple(View(f"{prefix}_{layer}", name) for prefix in prefixes)
+        return Table(self.spark, f"{self.location}/{layer}/{name}", views)
 
     def published(self, layer: str) -> dict[str, Table]:
         """List a layer's published tables by name."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cleanmart.cli import main
 from cleanmart.plans.warehouse import build
 from cleanmart.plans.warehouse.catalog import DELIVERED_MARTS
+from cleanmart.plans.warehouse.layers import attach
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.refresh import offer_fact, published_totals, refresh_warehouse
 from cleanmart.sources.store import Table, Warehouse
@@ -192,6 +193,8 @@ def test_staging_views_equal_the_models_and_query_saves_all_rows(spark, odd_inpu
         main(["query", warehouse.location, f"SELECT * FROM {name}", "--save", saved], spark)
         assert spark.read.parquet(saved).dtypes == star[name].dtypes
         assert bag(spark.read.parquet(saved)) == bag(star[name])
+    assert len(attach(spark, warehouse.location, "chosen_later").prefixes) == 2
+    assert bag(spark.table("chosen_later_staging.stg_employees")) == bag(star.stg_employees)
 
 
 @pytest.mark.parametrize(("severity", "status"), [("warn", 0), ("error", 1)])
