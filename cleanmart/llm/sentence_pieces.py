@@ -8,7 +8,6 @@ blocks, and a block asks for each of its words only once, so a frequent word is
 from collections.abc import Callable
 from functools import partial
 from itertools import groupby, pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.llm import arrays, parcels
 from cleanmart.llm.lattice import segment_words
+from cleanmart.llm.long_words import segment_long_words
 from cleanmart.llm.staging import bucket_count, stage
 from cleanmart.llm.texts import CHUNK_BYTES, Texts, chunks, id_and_text
 from cleanmart.llm.vocabularies import SPACE_MARK, PieceModel
@@ -26,8 +26,8 @@ from cleanmart.sources.scratch import interim_folder
 
 BLOCK_BYTES = 32 << 20
 
-# Folding a word takes more than linear time, so a longer one is cut every so many characters.
-MAX_WORD_CHARS = 256
+# Folding a word takes more than linear time, so a longer one is left to ``long_words``.
+MAX_FOLDED_CHARS = 256
 
 # One task groups the edges of about so many characters, in memory.
 _LATTICE_CHARS_PER_TASK = 200_000
@@ -56,10 +56,6 @@ def _split(column: pa.Array, joinable: np.ndarray, prefix: str) -> tuple[pa.Arra
     is_cut[1:-1] = ~joinable[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
     is_cut[texts.bounds] = True
     cuts = np.flatnonzero(is_cut)
-    for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS):
-        long_word = texts.excerpts(cuts[word : word + 1], cuts[word + 1 : word + 2])
-        is_cut[cuts[word] + np.flatnonzero(long_word.starts_character())[::MAX_WORD_CHARS]] = True
-    cuts = np.flatnonzero(is_cut)
     return Texts(texts.data, cuts).to_arrow().view(pa.string()), np.searchsorted(cuts, texts.bounds)
 
 
@@ -67,13 +63,20 @@ def _lexicon(wanted: DataFrame, model: PieceModel, viterbi: bool, interim: str)
     """Segment each distinct word, in tasks small enough to group their edges without a sort."""
     spark = wanted.sparkSession
     words = stage(wanted.select("word").distinct(), interim)
-    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    tasks = max(ceil(characters / _LATTICE_CHARS_PER_TASK), shuffle_partitions(spark))
+    length = F.length("word")
+    is_long = length > MAX_FOLDED_CHARS
+    sizes = words.groupBy(is_long).agg(F.ceil(F.sum(length) / _LATTICE_CHARS_PER_TASK))
+    tasks = dict(sizes.collect())
+    short_tasks = max(tasks.get(False, 0), shuffle_partitions(spark))
+    lexicon = segment_words(words.where(~is_long).repartition(short_tasks, "word"), model, viterbi)
+    if long_tasks := tasks.get(True):
+        long_words = words.where(is_long).repartition(long_tasks, "word")
+        lexicon = lexicon.unionByName(segment_long_words(long_words, model, viterbi))
     in_memory = {
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_LATTICE_CHARS_PER_TASK)
     }
     with overridden(spark, in_memory):
-        return stage(segment_words(words.repartition(tasks, "word"), model, viterbi), interim)
+        return stage(lexicon, interim)
 
 
 def encode_pieces(
@@ -85,10 +88,10 @@ def encode_pieces(
     """Give each row's ``doc_id``, the ``ids`` of its pieces, and ``round_trip``.
 
     By default the path through the lattice is the model's own: Viterbi's for a unigram model, and
-    that of the merges for a BPE model. The ids then equal SentencePiece's, except next to the cuts
-    in a word of over ``MAX_WORD_CHARS``. ``viterbi=True`` takes the likeliest path for any model.
-    ``round_trip`` tells whether the ids decode to the text. They do unless it holds a
-    ``SPACE_MARK``, which SentencePiece takes for a space.
+    that of the merges for a BPE model. The ids then equal SentencePiece's, for words of any length.
+    ``viterbi=True`` takes the likeliest path for any model. ``round_trip`` tells whether the ids
+    decode to the text. They do unless it holds a ``SPACE_MARK``, which SentencePiece takes for a
+    space.
 
     A null or empty text has no ids. Every row is encoded, whatever its id and however often it is
     repeated. An empty table gives an empty result.

@@ -10,6 +10,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from cleanmart.llm import queries
 from cleanmart.llm.lattice import piece_scores, segment_words
+from cleanmart.llm.long_words import segment_long_words
 from cleanmart.llm.sentence_pieces import decode_pieces, encode_pieces
 from cleanmart.llm.texts import id_and_text
 from cleanmart.llm.vocabularies import PieceModel, tokenizer_file
@@ -17,6 +18,7 @@ from tests.llm.support import frame, odd_documents, prose, sample_texts
 from tests.support import bag
 
 UNUSUAL = [" a", "a  b   c ", " " * 40, "=" * 77, "x▁y", "<s></s><unk><0x41>", "});\r\n", "𝔘"]
+WITHOUT_SAFE_CUTS = ["-" * 100_003, " " * 1001 + "x", "theinternational" * 99, "привет" * 77]
 
 
 @pytest.fixture(scope="module")
@@ -46,14 +48,13 @@ def encoded(spark, rows, path, **options):
 
 def test_bpe_ids_of_odd_texts_equal_the_librarys(harsh_spark, bpe_path):
     library = SentencePieceProcessor(model_file=bpe_path)
-    rows = [*odd_documents(), *enumerate(UNUSUAL, start=100)]
+    rows = [*odd_documents(), *enumerate(UNUSUAL + WITHOUT_SAFE_CUTS, start=100)]
     found = encoded(harsh_spark, rows, bpe_path, block_bytes=200_000)
     assert bag((row.doc_id, row.text) for row in found) == bag(rows)
     for row in found:
         assert row.decoded == (row.text or "").replace("▁", " ")
         assert row.round_trip == (row.text != "x▁y")
-        if row.text != "a" * 3000:
-            assert row.ids == library.encode(row.text or "")
+        assert row.ids == library.encode(row.text or "")
 
 
 def test_null_ids_and_repeated_rows_are_all_encoded(spark, bpe_path):
@@ -97,6 +98,15 @@ def test_viterbi_finds_the_best_of_all_segmentations(spark, bpe_path):
         assert sum(map(scores.get, pieces)) == pytest.approx(max(totals(word)))
 
 
+@pytest.mark.parametrize("viterbi", [False, True])
+def test_long_words_take_the_path_of_the_lattice(spark, bpe_path, viterbi):
+    model = PieceModel.load(bpe_path)
+    texts = {*prose(2, 200).split(), *UNUSUAL, *(text[-203:] for text in WITHOUT_SAFE_CUTS)}
+    words = spark.createDataFrame([(text,) for text in texts], ["word"]).repartition(2, "word")
+    folded = dict(segment_words(words, model, viterbi).collect())
+    assert dict(segment_long_words(words, model, viterbi).collect()) == folded
+
+
 def test_ids_that_no_text_encodes_to(spark, bpe_path):
     model, library = PieceModel.load(bpe_path), SentencePieceProcessor(model_file=bpe_path)
     hello = library.encode("hello")
