@@ -12,8 +12,12 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from cleanmart.llm.texts import chunks, id_and_text
 
-# How the byte-level BPE vocabularies split a text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level BPE vocabularies split a text before merging. Taking white space in strides
+# changes no match, but keeps a run of a million blanks from overflowing the regex engine's stack.
+BYTE_BPE_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{1024}(?=\s\s))*+\s+(?!\S)|\s+"
+)
 
 # What stands for a space in the pieces of a SentencePiece model.
 SPACE_MARK = "▁"

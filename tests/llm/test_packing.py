@@ -81,6 +81,14 @@ def test_tokens_of_odd_texts(spark):
     assert bag(counted) == bag(zip(ids, token_counts(texts), strict=True))
 
 
+def test_tokens_of_very_long_white_space(spark):
+    texts = ["a" + "\n" * 1_200_001 + "b", " " * 1_200_000]
+    texts += [f"a{blank * count}b" for blank in " \n" for count in range(1022, 1029)]
+    documents = frame(spark, list(enumerate(texts)))
+    counted = count_tokens(documents, tokenizer_file(queries.PACKING_VOCABULARY))
+    assert bag(counted) == bag(enumerate(token_counts(texts)))
+
+
 def test_sample(spark, medium_inputs):
     texts, totals = sample_texts(medium_inputs), Counter()
     pieces = queries.packed_sequences(spark, medium_inputs).collect()
