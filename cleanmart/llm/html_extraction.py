@@ -5,11 +5,12 @@ divided into two clusters, of which the upper one is the dense lines. The conten
 surrounds the most dense text, so that the headings and short paragraphs between such lines stay.
 
 Markup that says what a part of the page is takes effect in the ratios: text in links, in page
-furniture, or outside a declared article does not count as text.
+furniture, under a heading that announces comments, or outside a declared article does not count.
 """
 
+import re
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,14 @@ MAX_LINK_SHARE, MAX_PARAGRAPH_LINK_SHARE = 0.5, 0.9
 # How many times the text after the page's title counts when the region is chosen.
 TITLE_WEIGHT = 4
 
+# Headings under which sites put readers' comments and pointers to other pages.
+_AFTERWORD_HEADING = re.compile(
+    r"[\d\W]*+(?:(?:readers?'? |user )?comments?|replies|(?<=\d )responses?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|comentarios|commentaires|kommentare)[\d\W]*+",
+    re.IGNORECASE,
+)
+
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
     """Average each ratio with its neighbors, weighted by a Gaussian of ``sigma`` lines."""
@@ -57,16 +66,39 @@ class _Page:
         self.chars = [max(len(line.text) - line.link_chars, 1) for line in self.lines]
         # The article or main element that each block is in.
         self.declared: dict[Block | None, Block | None] = {None: None}
+        teasers = self._teasers()
         for block in self.blocks:
-            is_declared = block.tag in ("article", "main")
+            is_declared = block.tag in ("article", "main") and block not in teasers
             self.declared[block] = block if is_declared else self.declared[block.parent]
 
-    def _frames(self) -> set[Block]:
+    def _teasers(self) -> set[Block]:
+        """Find article elements that only point to other pages: several that open with a link."""
+        linked = set()
+        for block in self.blocks:
+            if block.tag == "article" and block.end > block.first:
+                line = self.lines[block.first]
+                if line.block.tag != "h1" and line.link_chars > MAX_LINK_SHARE * len(line.text):
+                    linked.add(block)
+        return linked if len(linked) > 1 else set()
+
+    def _afterwords(self) -> list[bool]:
+        """Mark the lines from a heading such as "3 comments" to the end of what it heads."""
+        marks, reach = [], 0
+        for number, line in enumerate(self.lines):
+            block = line.block
+            if block.tag in HEADINGS - {"h1"} and _AFTERWORD_HEADING.fullmatch(line.text):
+                while block.parent and block.end - block.first < 2:
+                    block = block.parent
+                reach = max(reach, block.end)
+            marks.append(number < reach)
+        return marks
+
+    def _frames(self, title_tags: set[str]) -> set[Block]:
         """Find the blocks that are the page or hold its article, whatever they are called."""
         before = [0, *accumulate(self.chars)]
         frames, titled = set(), set()
         for block in reversed(self.blocks):
-            if block.tag == "h1" or block in titled:
+            if block.tag in title_tags or block in titled:
                 titled.add(block.parent)
             holds_most = 2 * (before[block.end] - before[block.first]) > before[-1]
             is_story = block in titled and (holds_most or block.tag == "article")
@@ -76,30 +108,34 @@ class _Page:
                 frames.update((block, block.parent))
         return frames
 
-    def _ranks(self) -> list[int]:
+    def _ranks(self, title_tags: set[str]) -> list[int]:
         """Rank each line: 0 in furniture or links, 2 in a main element, 3 in an article, else 1."""
-        frames, furniture = self._frames(), {None: False}
+        frames, furniture = self._frames(title_tags), {None: False}
         for block in self.blocks:
             furniture[block] = furniture[block.parent] or block.is_furniture and block not in frames
             if block.tag in HEADINGS and self.declared[block] and block.parent.is_header():
                 furniture[block] = furniture[block.parent.parent]
 
-        def rank(line: Line) -> int:
+        def rank(line: Line, is_afterword: bool) -> int:
             block, declared = line.block, self.declared[line.block]
             most = MAX_PARAGRAPH_LINK_SHARE if block.tag in PARAGRAPHS else MAX_LINK_SHARE
             is_linked = line.link_chars > most * len(line.text)
-            if furniture[block] or is_linked and not (declared and block.tag == "h1"):
+            is_title = declared and block.tag == "h1"
+            if furniture[block] or is_afterword or is_linked and not is_title:
                 return 0
             return 1 if not declared else 2 if declared.tag == "main" else 3
 
-        return list(map(rank, self.lines))
+        return list(map(rank, self.lines, self._afterwords()))
 
     def candidates(self) -> tuple[np.ndarray, int | None]:
         """Mark the lines whose text counts, and find the first of them after the title.
 
         The markup around that line is as specific as this page gets about its article.
         """
-        ranks = self._ranks()
+        ranks = self._ranks({"h1"})
+        if not any(line.block.tag in PARAGRAPHS for line in compress(self.lines, ranks)):
+            # What looks like furniture holds all the prose, so a lesser heading may be the title.
+            ranks = self._ranks(HEADINGS)
         titles = [n for n, line in enumerate(self.lines) if ranks[n] and line.block.tag == "h1"]
         title = max(titles, key=ranks.__getitem__, default=len(ranks))
         lead = next((n for n in range(title + 1, len(ranks)) if ranks[n] >= ranks[title]), None)
@@ -120,6 +156,23 @@ class _Page:
                 container[block] = block
         return [container[line.block] for line in self.lines]
 
+    def title_before(self, first: int, counts: np.ndarray) -> int | None:
+        """Find the title of a region that starts without one at line ``first``.
+
+        It is the main heading just before, or the heading that opens a story around the region.
+        """
+        block = self.lines[first].block
+        if block.tag == "h1":
+            return None
+        before = np.flatnonzero(counts[:first])
+        if len(before) and self.lines[before[-1]].block.tag == "h1":
+            return before[-1]
+        while block.tag not in ("html", "body"):
+            if block.is_story() and self.lines[block.first].block.tag in ("h1", "h2"):
+                return block.first
+            block = block.parent
+        return None
+
 
 def _region(containers: list[Block], weights: Counter) -> np.ndarray:
     """Mark the lines from the first to the last of the heaviest container.
@@ -155,10 +208,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         elif dense[number]:
             weights[container] += chars[number]
     chosen = _region(containers, weights) & counts
-    # The title may stand just before the region.
-    before = np.flatnonzero(counts[: np.argmax(chosen)])
-    if len(before) and lines[before[-1]].block.tag == "h1":
-        chosen[before[-1]] = lines[np.argmax(chosen)].block.tag != "h1"
+    if (title := page.title_before(np.argmax(chosen), counts)) is not None:
+        chosen[title] = True
     return "\n\n".join(lines[number].text for number in np.flatnonzero(chosen))
 
 

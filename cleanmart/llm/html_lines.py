@@ -16,13 +16,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 UNSEEN = {"title", "script", "style", "noscript", "template", "svg", "iframe", "object"}
 CONTROLS = {"button", "select", "textarea"}
 
-# Words that sites use in the classes, ids and roles of what is not the article.
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing side
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+# Words that sites use in classes, ids and roles: for adverts, for all that is not the article,
+# and for the article itself.
+ADVERT_WORDS = set("ad ads advert advertisement advertising promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup related replies reply share sharing side sidebar social subscribe toolbar
+    widget""".split()
 )
+STORY_WORDS = {"article", "entry", "post", "story"}
 
 # A class that describes the page, as in ``has-sidebar``, does not say what its element is.
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
@@ -53,6 +56,10 @@ class Block:
         """Tell whether the block is a header by its tag or by its class."""
         return self.tag == "header" or "header" in self.name.lower()
 
+    def is_story(self) -> bool:
+        """Tell whether the block's class calls it an article."""
+        return not STORY_WORDS.isdisjoint(_name_words(self.name))
+
 
 @dataclass(slots=True)
 class Line:
@@ -64,9 +71,8 @@ class Line:
     block: Block
 
 
-def _names_furniture(name: str) -> bool:
-    words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", name))
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", name))]
 
 
 def _is_hidden(attributes: dict) -> bool:
@@ -116,9 +122,11 @@ class _LineParser(HTMLParser):
 
         attributes = dict(attrs)
         name = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        furniture = tag in FURNITURE or bool(name) and _names_furniture(name)
+        words = _name_words(name) if name else ()
+        furniture = tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
         silent = self._silent() or tag in UNSEEN or tag in CONTROLS
         silent = silent or tag not in ("html", "body") and _is_hidden(attributes)
+        silent = silent or tag not in BLOCKS and not ADVERT_WORDS.isdisjoint(words)
         if tag in BLOCKS and not silent:
             kind = attributes.get("class") or ""
             self._block = Block(tag, kind, self._block, len(self._open), furniture, len(self.lines))

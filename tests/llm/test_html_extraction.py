@@ -16,8 +16,20 @@ STORY = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*BLO
 TITLE, BODY = STORY[: STORY.index("<p>")], STORY[STORY.index("<p>") :]
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Entry {n}</a>' for n in range(6)) + "</ul>"
 CHATTER = f"<p>{prose(3, 200)}</p><p>{prose(4, 200)}</p>"
+LESSER_TITLE = TITLE.replace("h1", "h2")
 
 LAYOUTS = {
+    "headed comments": f"<article>{STORY}<section><h3>2 comments</h3>{CHATTER}</section></article>",
+    "loose comments": f"<main>{STORY}<div><h2>Kommentare (2)</h2></div>{CHATTER}</main>",
+    "form, lesser title": f"<form><div>{MENU}</div><div>{LESSER_TITLE}{BODY}</div></form>Legal",
+    "wrapper, lesser title": f'<div class="sidebar-left"><div class="sidebar">{prose(9, 30)}</div>'
+    f"<div>{LESSER_TITLE}{BODY}</div></div>",
+    "inline advert": f'<article>{TITLE}<span class="advert">Buy now</span>{BODY}</article>',
+    "header of a post": '<header><h1>Site</h1></header><div class="post">'
+    f"<header>{TITLE}<p>By Kim</header><div>{BODY}</div></div>",
+    "lesser title apart": f'<div class="entry">{LESSER_TITLE}<div class="entry-text">{BODY}</div>',
+    "linked teasers": f"<div>{LESSER_TITLE}{BODY}</div>"
+    + f"<article><h3><a href=x>Next</a></h3><p>{prose(7, 30)}</article>" * 2,
     "elements": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
     f"<section>{CHATTER}</section></main><aside>{CHATTER}</aside><footer>{CHATTER}</footer>",
     "names": f'<body class="sidebar"><div id="cookieNotice">{CHATTER}</div>'
@@ -69,6 +81,12 @@ def test_markup_is_read_leniently(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("heading", ["Comments on the draft", "Responses", "Discussion"])
+def test_a_heading_of_the_article_does_not_end_it(heading):
+    page = f"<article>{STORY.replace('A heading', heading)}</article>"
+    assert main_text(page) == "\n\n".join(BLOCKS).replace("A heading", heading)
+
+
 def test_smoothing_bridges_a_short_line_between_dense_ones():
     smoothed = smooth(np.array([1, 1, 1, 90, 99, 3, 95, 90, 1, 1, 1.0]), sigma=1)
     assert np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist() == [3, 4, 5, 6, 7]
