@@ -2,10 +2,17 @@
 
 A shuffled row costs Spark some tens of bytes, which is more than a word or a passage takes. Rows
 for the same bucket therefore travel together, as one compressed Arrow stream.
+
+The number of buckets grows with the corpus, and a task's load does not, so parcels would shrink to
+single rows. With many buckets, a parcel therefore first holds the rows of a whole range of them,
+and is divided further after each shuffle, as in the passes of a radix sort.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -18,43 +25,69 @@ SCHEMA = "bucket int, parcel binary"
 # How many bytes of rows a task gathers before it packs them.
 LOAD_BYTES = 12 << 20
 
+# The most parcels that one load is divided into. Beyond that, a further shuffle costs less.
+MAX_FAN_OUT = 4096
+
 
 def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join small batches into ones of about ``LOAD_BYTES``, which make fuller parcels."""
-    waiting, size = [], 0
+    """Join small batches of one schema into ones of about ``LOAD_BYTES``, for fuller parcels."""
+    waiting, sizes = defaultdict(list), Counter()
     for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= LOAD_BYTES:
-            load, waiting, size = pa.concat_batches(waiting), [], 0
-            yield load
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def pack(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-    """Make one parcel for each bucket that some row goes to."""
-    order = np.argsort(buckets, kind="stable")
-    bounds = arrays.equal_runs(buckets[order])
+        kind = tuple(batch.schema.names)
+        waiting[kind].append(batch)
+        sizes[kind] += batch.nbytes
+        if sizes[kind] >= LOAD_BYTES:
+            del sizes[kind]
+            yield pa.concat_batches(waiting.pop(kind))
+    yield from map(pa.concat_batches, waiting.values())
+
+
+def route(buckets: int) -> list[int]:
+    """Tell for each shuffle how many neighboring buckets share a parcel: one for the last."""
+    shuffles = max(ceil(log(buckets, MAX_FAN_OUT)), 1)
+    fan_out = ceil(buckets ** (1 / shuffles))
+    return [fan_out**later for later in reversed(range(shuffles))]
+
+
+def pack(rows: pa.RecordBatch, stride: int) -> pa.RecordBatch:
+    """Make one parcel for each range of ``stride`` buckets in which some row's ``bucket`` lies.
+
+    A parcel goes to the bucket of its first row, which spreads a range over all its partitions.
+    """
+    buckets = rows["bucket"].to_numpy()
+    content = rows.drop_columns("bucket") if stride == 1 else rows
+    order = np.argsort(buckets // stride, kind="stable")
+    bounds = arrays.equal_runs(buckets[order] // stride)
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     parcels = []
     for start, end in pairwise(bounds):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows.take(order[start:end]))
+        with pa.ipc.new_stream(sink, content.schema, options=options) as writer:
+            writer.write_batch(content.take(order[start:end]))
         parcels.append(sink.getvalue().to_pybytes())
     addresses = buckets[order[bounds[:-1]]].astype(np.int32)
     return pa.record_batch({"bucket": addresses, "parcel": pa.array(parcels, pa.binary())})
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """Pack the other columns of each row for its ``bucket``."""
+def _pack_loads(batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+    return (pack(load, stride) for load in loads(batches))
+
+
+def _divide(batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+    return _pack_loads(unpack(batches), stride)
+
+
+def relayed(parcels: DataFrame, buckets: int, strides: Sequence[int]) -> DataFrame:
+    """Shuffle parcels and divide them, once for each of the later ``strides`` of their route."""
+    for stride in strides:
+        parcels = deliver(parcels, buckets).mapInArrow(partial(_divide, stride=stride), SCHEMA)
+    return parcels
 
-    def pack_loads(batches):
-        for load in loads(batches):
-            yield pack(load.drop_columns("bucket"), load["bucket"].to_numpy())
 
-    return rows.mapInArrow(pack_loads, SCHEMA)
+def packed(rows: DataFrame, buckets: int) -> DataFrame:
+    """Pack the other columns of each row for its ``bucket``, which is one of so many."""
+    first, *later = route(buckets)
+    return relayed(rows.mapInArrow(partial(_pack_loads, stride=first), SCHEMA), buckets, later)
 
 
 def deliver(parcels: DataFrame, buckets: int) -> DataFrame:

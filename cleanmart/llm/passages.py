@@ -187,13 +187,16 @@ def with_repeats(
     identified = documents.where(F.col("doc_id").isNotNull())
     buckets = bucket_count(identified, ceil(bucket_bytes / _PASSAGE_BYTES_PER_TEXT_BYTE))
     dealer = _relieve_crowding(identified, _Dealer(tokenize, width, buckets), bucket_bytes)
+    all_buckets = buckets + dealer.overflow_buckets
+    stride, *later_strides = parcels.route(all_buckets)
 
     def deal(batches):
         for load in dealer.passages(batches):
             passages, settled = _settle_copies(load)
-            yield parcels.pack(passages.drop_columns("bucket"), passages["bucket"].to_numpy())
+            yield parcels.pack(passages, stride)
             # What is settled needs no particular bucket, and only passes through one.
-            yield parcels.pack(settled, arrays.scramble(settled["doc_id"].to_numpy()) % buckets)
+            passing = arrays.scramble(settled["doc_id"].to_numpy()) % buckets
+            yield parcels.pack(settled.append_column("bucket", pa.array(passing)), stride)
 
     def search(batches):
         held, fresh_bytes = [], 0
@@ -212,9 +215,9 @@ def with_repeats(
             held.clear()
             yield from _match_bucket(passages, match, width)
 
-    dealt = identified.mapInArrow(deal, parcels.SCHEMA)
+    dealt = parcels.relayed(identified.mapInArrow(deal, parcels.SCHEMA), all_buckets, later_strides)
     repeats = (
-        parcels.deliver(dealt, buckets + dealer.overflow_buckets)
+        parcels.deliver(dealt, all_buckets)
         .mapInArrow(search, "doc_id long, start int, end int")
         .transform(stage)
         .groupBy("doc_id")

@@ -101,7 +101,7 @@ def encode_pieces(
     split = partial(_split, joinable=_joinable_pairs(model), prefix=" " * model.adds_prefix)
     decode = _decoder(model)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    packed = parcels.packed(documents.withColumn("bucket", block))
+    packed = parcels.packed(documents.withColumn("bucket", block), blocks)
 
     def list_words(batches):
         found = (pc.unique(split(chunk["text"])[0]) for chunk in chunks(parcels.unpack(batches)))
@@ -111,7 +111,7 @@ def encode_pieces(
     with interim_folder(documents.sparkSession) as interim:
         wanted = stage(wanted.withColumn("bucket", F.spark_partition_id()), interim)
         lexicon = _lexicon(wanted, model, not model.is_bpe if viterbi is None else viterbi, interim)
-        answers = stage(parcels.packed(wanted.join(lexicon, "word")))
+        answers = stage(parcels.packed(wanted.join(lexicon, "word"), blocks))
 
     def assemble(batches):
         entries = [pa.RecordBatch.from_pylist([], _ENTRIES)]

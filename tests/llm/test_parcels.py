@@ -1,0 +1,33 @@
+"""Parcels reach their buckets, and stay full, however many buckets there are."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from cleanmart.llm import parcels
+from cleanmart.llm.substring_dedup import remove_repeated_words
+from tests.llm.support import SYLLABLES, frame, patchwork
+from tests.support import bag
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 4096, 4097, 12_500_000, 2**31 - 1])
+def test_no_shuffle_divides_a_load_too_finely(buckets):
+    strides = parcels.route(buckets)
+    assert strides[-1] == 1 and (len(strides) == 1) == (buckets <= parcels.MAX_FAN_OUT)
+    for span, stride in zip([buckets, *strides], strides, strict=False):
+        assert span <= stride * parcels.MAX_FAN_OUT
+
+
+def test_rows_reach_their_buckets_over_several_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
+    rows = spark.range(500, numPartitions=2).withColumn("bucket", (F.col("id") % 7).cast("int"))
+    arrived = parcels.deliver(parcels.packed(rows, 7), 7).mapInArrow(parcels.unpack, "id long")
+    assert parcels.route(7) == [4, 2, 1]
+    assert bag(arrived.select("id", F.spark_partition_id())) == bag(rows)
+
+
+def test_further_shuffles_change_no_result(spark, monkeypatch):
+    documents = frame(spark, patchwork(3, 60, SYLLABLES, " "))
+    direct = remove_repeated_words(documents, bucket_bytes=16_000).drop("spans").collect()
+    assert sum(row.n_removed for row in direct) > 0
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
+    assert bag(remove_repeated_words(documents, bucket_bytes=16_000).drop("spans")) == bag(direct)
