@@ -156,6 +156,11 @@ class _Page:
                 container[block] = block
         return [container[line.block] for line in self.lines]
 
+    def is_headed(self, block: Block | None) -> bool:
+        """Tell whether a block is a part of the page that opens with a title."""
+        is_part = block is not None and block.tag not in ("html", "body")
+        return is_part and self.lines[block.first].block.tag in ("h1", "h2")
+
     def title_before(self, first: int, counts: np.ndarray) -> int | None:
         """Find the title of a region that starts without one at line ``first``.
 
@@ -167,24 +172,27 @@ class _Page:
         before = np.flatnonzero(counts[:first])
         if len(before) and self.lines[before[-1]].block.tag == "h1":
             return before[-1]
-        while block.tag not in ("html", "body"):
-            if block.is_story() and self.lines[block.first].block.tag in ("h1", "h2"):
+        while block:
+            if block.is_story() and self.is_headed(block):
                 return block.first
             block = block.parent
         return None
 
 
-def _region(containers: list[Block], weights: Counter) -> np.ndarray:
-    """Mark the lines from the first to the last of the heaviest container.
+def _region(page: _Page, containers: list[Block], core: Block, counts: np.ndarray) -> np.ndarray:
+    """Mark the lines from the first to the last of the container ``core``.
 
     An article that adverts interrupt goes on in siblings of the same kind, which count as well.
+    Those without a class must be under the same title, and follow right after the interruption.
     """
-    core = max(weights, key=weights.get)
+    one_title, latest = page.is_headed(core.parent) and not page.is_headed(core), None
     extents: dict[Block, list[int]] = {}
     for number, block in enumerate(containers):
         alike = (block.parent, block.tag, block.name) == (core.parent, core.tag, core.name)
-        if block is core or alike and block.name and block.tag != "article":
+        resumes = one_title and (block in extents or latest in extents and not counts[number - 1])
+        if block is core or alike and block.tag != "article" and (block.name or resumes):
             extents.setdefault(block, [number, number])[1] = number
+        latest = block if counts[number] else latest
     in_region = np.zeros(len(containers), bool)
     for first, last in extents.values():
         in_region[first : last + 1] = True
@@ -207,7 +215,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
             weights[container] += TITLE_WEIGHT * chars[number]
         elif dense[number]:
             weights[container] += chars[number]
-    chosen = _region(containers, weights) & counts
+    chosen = _region(page, containers, max(weights, key=weights.get), counts) & counts
     if (title := page.title_before(np.argmax(chosen), counts)) is not None:
         chosen[title] = True
     return "\n\n".join(lines[number].text for number in np.flatnonzero(chosen))

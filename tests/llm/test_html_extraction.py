@@ -24,6 +24,9 @@ LAYOUTS = {
     "form, lesser title": f"<form><div>{MENU}</div><div>{LESSER_TITLE}{BODY}</div></form>Legal",
     "wrapper, lesser title": f'<div class="sidebar-left"><div class="sidebar">{prose(9, 30)}</div>'
     f"<div>{LESSER_TITLE}{BODY}</div></div>",
+    "unnamed halves": f"<div>{TITLE}<div>"
+    + BODY.replace("<h2>", "</div><div class=ad>Buy</div><div><h2>")
+    + "</div></div><div>Legal</div>",
     "inline advert": f'<article>{TITLE}<span class="advert">Buy now</span>{BODY}</article>',
     "header of a post": '<header><h1>Site</h1></header><div class="post">'
     f"<header>{TITLE}<p>By Kim</header><div>{BODY}</div></div>",
