@@ -18,12 +18,16 @@ from cleanmart.plans.incremental.versions import (
 from cleanmart.plans.warehouse.catalog import MARTS, MODELS, QUARANTINE
 from cleanmart.plans.warehouse.models import Dimensions, Star, entry_totals, one_entry_per_day
 from cleanmart.plans.warehouse.rules import ACCEPTED, ENTRY_KEY, timesheet_id
-from cleanmart.session import run_together
+from cleanmart.session import job_pool, run_together
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
 
 
+def _judged(increment: Increment, dimensions: Dimensions) -> DataFrame:
+    return materialize(judge_updates(increment.rows, dimensions))
+
+
 class MergedFact:
     """The accepted entries, stored once and then kept current from the feed.
 
@@ -53,7 +57,10 @@ class MergedFact:
 
     def apply(self, increment: Increment, dimensions: Dimensions) -> DataFrame:
         """Upsert an increment's valid updates, quarantine the others, and return the valid ones."""
-        judged = materialize(judge_updates(increment.rows, dimensions))
+        return self.apply_judged(increment, _judged(increment, dimensions))
+
+    def apply_judged(self, increment: Increment, judged: DataFrame) -> DataFrame:
+        """Do what ``apply`` does, for an increment whose updates are judged already."""
         refused = judged.where(F.col("status") != ACCEPTED).select(
             *increment.rows.columns, F.col("status").alias("reason")
         )
@@ -79,10 +86,15 @@ def merge_timesheet_updates(
     Each entry comes with the ``action`` that the feed took on it: kept, updated or inserted.
     """
     star, fact = Star.read(spark, input_dir), MergedFact(Warehouse(spark, warehouse_dir))
-    fact.start(star.int_timesheets_validated)
     feed = read_input(spark, input_dir, "timesheet_updates")
-    for increment in pending_increments(fact.entries.recent, feed, "batch_date", increments):
-        fact.apply(increment, star)
+    # Judging publishes nothing, so it need not wait for the starting entries. Upserting does.
+    with job_pool(spark) as submit:
+        started = submit(fact.start, star.int_timesheets_validated)
+        pending = pending_increments(fact.entries.recent, feed, "batch_date", increments)
+        verdicts = [submit(_judged, increment, star) for increment in pending]
+        started.result()
+        for increment, judged in zip(pending, verdicts, strict=True):
+            fact.apply_judged(increment, judged.result())
     action = (
         F.when(F.isnull("update_id"), "kept")
         .when(F.col("in_export"), "updated")
