@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from cleanmart.llm import arrays
 from cleanmart.llm.ngrams import hashed_ngrams
-from cleanmart.llm.staging import broadcast_if_few
+from cleanmart.llm.shingles import band_keys, hashed_sets
+from cleanmart.llm.staging import broadcast_if_few, stage
 from cleanmart.llm.tallies import tally_by_class
 from cleanmart.llm.texts import Texts, Words, id_and_text, with_text_columns
+from cleanmart.sources.scratch import interim_folder
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 SHAPE_ORDER = 2
 
+# Texts that share 80% of their shingles agree in none of these bands once in about 4,600 cases.
+_SHINGLE_WIDTH, _BANDS, _BAND_ROWS = 3, 16, 4
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " log_ratio double"
@@ -30,11 +35,57 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What a document must meet. ``min_log_ratio`` is in nats per n-gram."""
+    """What a document must meet. ``min_log_ratio`` is in nats per n-gram.
+
+    Its default lies between clean text, which scores about zero, and junk, at about -1 or less.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.2
+    min_log_ratio: float = -0.5
+
+
+def _bands(column: pa.Array) -> dict[str, pa.Array]:
+    keys = band_keys(*hashed_sets(column, _SHINGLE_WIDTH), _BANDS, _BAND_ROWS)
+    return {"bands": arrays.as_lists(*keys)}
+
+
+def _copied_texts(texts: DataFrame, interim: str) -> DataFrame:
+    """List the ``hash`` of each text that has copies, without shuffling any text.
+
+    ``exact`` is the number of its rows, and ``near`` that of the texts in its fullest band.
+    """
+    sketches = (
+        with_text_columns(texts, _bands, "bands array<long>")
+        .groupBy("hash")
+        .agg(F.count("*").alias("exact"), F.min("bands").alias("bands"))
+        .transform(stage, interim)
+    )
+    members = sketches.select("hash", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("near")).where("near > 1")
+    return (
+        members.join(broadcast_if_few(stage(shared, interim)), "band")
+        .unionByName(sketches.where("exact > 1").drop("bands"), allowMissingColumns=True)
+        .groupBy("hash")
+        .agg(F.max("exact").alias("exact"), F.max("near").alias("near"))
+        .transform(stage, interim)
+    )
+
+
+def _weighted_texts(documents: DataFrame, trusted: DataFrame, interim: str) -> DataFrame:
+    """Give each distinct ``text`` once, with its ``weight`` and a ``label`` if it is trusted."""
+    texts = id_and_text(documents).withColumn("hash", F.xxhash64("text"))
+    ids = trusted.select("doc_id").distinct().withColumn("label", F.lit(True))
+    # Powers of two add up to the same in any order.
+    weight = F.pow(0.5, F.floor(F.log2("near")))
+    rows = (
+        texts.join(broadcast_if_few(ids), "doc_id", "left")
+        .join(broadcast_if_few(_copied_texts(texts, interim)), "hash", "left")
+        .fillna({"label": False, "exact": 1, "near": 1})
+        .withColumn("weight", weight)
+    )
+    merged = rows.where("exact > 1").groupBy("text", "weight").agg(F.max("label").alias("label"))
+    return rows.where("exact = 1").select(*merged.columns).union(merged)
 
 
 def fit_log_ratios(
@@ -42,17 +93,20 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Give ``log(p_target / p_raw)`` for each of ``2 ** bits`` cells of hashed n-grams.
 
-    The raw multinomial counts all documents, and the target all whose ``doc_id`` is in ``trusted``.
+    The raw multinomial counts all distinct texts, and the target those of which any copy has its
+    ``doc_id`` in ``trusted``. Near copies share the weight of about one text in both, so that being
+    copied often makes no text look unlike the target.
+
     Both get ``prior`` extra counts per cell at the target's scale, so that rare n-grams say little.
     Without trusted text, every ratio is zero. Null and repeated ids in ``trusted`` are harmless.
     """
-    ids = trusted.select("doc_id").distinct().withColumn("label", F.lit(True))
-    flagged = id_and_text(documents).join(broadcast_if_few(ids), "doc_id", "left")
-    others, target = tally_by_class(
-        flagged.fillna({"label": False}),
-        lambda texts: hashed_ngrams(texts, Words.of(texts), SHAPE_ORDER, bits),
-        2**bits,
-    )
+    with interim_folder(documents.sparkSession) as interim:
+        others, target = tally_by_class(
+            _weighted_texts(documents, trusted, interim),
+            lambda texts: hashed_ngrams(texts, Words.of(texts), SHAPE_ORDER, bits),
+            2**bits,
+            weight="weight",
+        )
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
     return np.log((target + prior) / (expected + prior))

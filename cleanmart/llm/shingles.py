@@ -43,6 +43,22 @@ def exact_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return arrays.distinct_per_run(ids, bounds)
 
 
+def band_keys(
+    hashes: np.ndarray, bounds: np.ndarray, bands: int, rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give each set that is not empty so many MinHash keys, with their bounds.
+
+    Two sets agree in a key with the probability of their similarity to the power of ``rows``.
+    """
+    filled = np.diff(bounds) > 0
+    starts = bounds[:-1][filled]
+    keys = np.zeros((bands, len(starts)), np.uint64)
+    for number, factor in enumerate(arrays.scramble(np.arange(bands * rows)) | np.uint64(1)):
+        least = np.minimum.reduceat(hashes * factor, starts)
+        keys[number % bands] += arrays.scramble(least)
+    return keys.T.ravel().view(np.int64), arrays.bounds_of(filled * bands)
+
+
 def cells_of(hashes: np.ndarray) -> np.ndarray:
     """Give the cell under which each shingle is counted as common or not."""
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int32)

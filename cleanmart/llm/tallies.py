@@ -13,29 +13,35 @@ from cleanmart.llm.texts import Texts, chunks
 Features = Callable[[Texts], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
-def tally_by_class(rows: DataFrame, features: Features, cells: int) -> np.ndarray:
+def tally_by_class(
+    rows: DataFrame, features: Features, cells: int, weight: str | None = None
+) -> np.ndarray:
     """Count the features of every ``text``, in one row for a false ``label`` and one for a true.
 
     Each task adds up its own rows first, so it shuffles at most one row per class and cell. The
-    result has that size too, however large the corpus is.
+    result has that size too, however large the corpus is. A row counts once, or as much as the
+    column named by ``weight`` says.
     """
+    dtype, sql_type = (np.float64, "double") if weight else (np.int64, "long")
 
     def tally(batches):
-        counts = np.zeros(2 * cells, np.int64)
+        counts = np.zeros(2 * cells, dtype)
         for chunk in chunks(batches):
             origins = chunk["label"].to_numpy(zero_copy_only=False) * cells
             for found, bounds in features(Texts.of(chunk["text"])):
-                np.add.at(counts, found + np.repeat(origins, np.diff(bounds)), 1)
+                lengths = np.diff(bounds)
+                amounts = np.repeat(chunk[weight].to_numpy(), lengths) if weight else 1
+                np.add.at(counts, found + np.repeat(origins, lengths), amounts)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "count": counts[used]})
 
     totals = (
-        rows.select("text", "label")
-        .mapInArrow(tally, "cell long, count long")
+        rows.select("text", "label", *([weight] if weight else []))
+        .mapInArrow(tally, f"cell long, count {sql_type}")
         .groupBy("cell")
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    counts = np.zeros(2 * cells, np.int64)
+    counts = np.zeros(2 * cells, dtype)
     counts[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return counts.reshape(2, cells)

@@ -9,10 +9,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cleanmart.llm import queries
 from cleanmart.llm.quality_classifier import descend_dual, score_quality, train_classifier
 from cleanmart.llm.quality_rules import fit_log_ratios, judge_quality
-from tests.llm.support import frame, odd_documents, prose, sample_column, sample_texts, words_of
+from tests.llm.support import (
+    edited,
+    frame,
+    odd_documents,
+    prose,
+    sample_column,
+    sample_texts,
+    words_of,
+)
 from tests.support import bag
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -88,6 +97,36 @@ def test_sample_verdicts_keep_clean_documents_and_drop_junk(spark, request, size
     assert verdicts[None, False] <= 0.15 * verdicts[None, True]
 
 
+def test_a_text_counts_once_and_is_trusted_if_any_copy_is(harsh_spark):
+    rows = [(n, prose(n, 60)) for n in range(6)] + [(6, junk(6))]
+    copies = [(doc_id, rows[0][1]) for doc_id in (100, 101, 0, None, None)] + [rows[6]] * 9
+    once = fit_log_ratios(frame(harsh_spark, rows), frame(harsh_spark, rows[:3]))
+    trusted = frame(harsh_spark, rows[1:3] + copies[:1])
+    assert np.array_equal(fit_log_ratios(frame(harsh_spark, rows + copies), trusted), once)
+
+
+@pytest.mark.parametrize("labelled", [False, True], ids=["unlabelled", "labelled"])
+@pytest.mark.parametrize("changes", [0, 2], ids=["exact", "near"])
+def test_a_clean_text_on_a_third_of_the_rows_stays(
+    spark, medium_inputs, tmp_path, changes, labelled
+):
+    texts = sample_texts(medium_inputs)
+    quality = sample_column(medium_inputs, "labels", "doc_id", "quality")
+    good = {doc_id for doc_id, label in quality.items() if label and not counted(texts[doc_id])[-1]}
+    original = next(texts[n] for n in sorted(good) if 100 < len(words_of(texts[n])) < 500)
+    # The copies, and the words replaced in them, are made up for the test.
+    copies = {10**6 + n: edited(original, n, changes) for n in range(len(texts) // 2)}
+    labels = quality | dict.fromkeys(copies if labelled else (), 1)
+    spark.createDataFrame(list(labels.items()), "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    documents = frame(spark, list((texts | copies).items()))
+    result = corpus_pipeline.keep_good_documents(spark, documents, str(tmp_path))
+    kept = {row.doc_id for row in result.select("doc_id").collect()}
+    assert kept >= copies.keys()
+    assert kept & quality.keys() == good
+
+
 def test_descent_reaches_the_known_optimum():
     examples, ratios = [np.array([0]), np.array([1])], np.array([2.0, -3.0])
     weights, intercept = descend_dual(examples, [1, -1], ratios, cost=10, tolerance=1e-9)
