@@ -1,8 +1,9 @@
 """Extracting a page's main text by its text-to-tag ratios (after Weninger et al., 2010).
 
 Each line gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and
-divided into two clusters, of which the upper one is the dense lines. The content region is what
-surrounds the most dense text, so that the headings and short paragraphs between such lines stay.
+divided into two clusters, of which the upper one is the dense lines. Whatever surrounds dense text
+is a content region, so that the headings and short paragraphs between such lines stay. All regions
+are kept, as is the text that follows the title.
 
 Markup that says what a part of the page is takes effect in the ratios: text in links, in page
 furniture, under a heading that announces comments, or outside a declared article does not count.
@@ -11,12 +12,14 @@ furniture, under a heading that announces comments, or outside a declared articl
 import re
 from collections import Counter
 from itertools import accumulate, compress
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.llm import arrays
 from cleanmart.llm.html_lines import (
     HEADINGS,
     LISTS_AND_TABLES,
@@ -26,11 +29,17 @@ from cleanmart.llm.html_lines import (
     parse_lines,
 )
 
+_TEXT_PARTS = PARAGRAPHS | LISTS_AND_TABLES - {"td"}
+
 # A line with more than this share in links is a menu entry. A paragraph may have more.
 MAX_LINK_SHARE, MAX_PARAGRAPH_LINK_SHARE = 0.5, 0.9
 
-# How many times the text after the page's title counts when the region is chosen.
-TITLE_WEIGHT = 4
+# Up to this length, text outside paragraphs, headings and lists is a label, such as "Legal".
+MAX_LABEL_CHARS = 40
+
+# So many sibling blocks that open with a label such as "Kim, 2 days ago" are readers' comments.
+MIN_THREAD = 3
+_BYLINE = re.compile(r".+ (?:today|yesterday|\w+ \w+ ago)\W*", re.IGNORECASE)
 
 # Headings under which sites put readers' comments and pointers to other pages.
 _AFTERWORD_HEADING = re.compile(
@@ -58,6 +67,10 @@ def cluster_threshold(values: np.ndarray) -> float:
     return values[np.argmax(spread)]
 
 
+def _is_label(line: Line) -> bool:
+    return len(line.text) <= MAX_LABEL_CHARS and line.block.tag not in _TEXT_PARTS
+
+
 class _Page:
     """A page's lines, and what its markup says about them."""
 
@@ -70,6 +83,7 @@ class _Page:
         for block in self.blocks:
             is_declared = block.tag in ("article", "main") and block not in teasers
             self.declared[block] = block if is_declared else self.declared[block.parent]
+        self.unnamed_furniture = self._blurbs(teasers) | self._comments()
 
     def _teasers(self) -> set[Block]:
         """Find article elements that only point to other pages: several that open with a link."""
@@ -81,6 +95,24 @@ class _Page:
                     linked.add(block)
         return linked if len(linked) > 1 else set()
 
+    def _blurbs(self, teasers: set[Block]) -> set[Block]:
+        """Give the teasers with one line after their link, unless they are most of the page."""
+        brief = {block for block in teasers if block.end - block.first <= 2}
+        held = sum(sum(self.chars[block.first : block.end]) for block in brief)
+        return brief if 2 * held < sum(self.chars) else set()
+
+    def _comments(self) -> set[Block]:
+        """Find comments outside article elements by their bylines."""
+        signed = []
+        for block in self.blocks:
+            in_article = self.declared[block] and self.declared[block].tag == "article"
+            if block.end - block.first > 1 and not in_article:
+                line = self.lines[block.first]
+                if _is_label(line) and _BYLINE.fullmatch(line.text):
+                    signed.append(block)
+        siblings = Counter(block.parent for block in signed)
+        return {block for block in signed if siblings[block.parent] >= MIN_THREAD}
+
     def _afterwords(self) -> list[bool]:
         """Mark the lines from a heading such as "3 comments" to the end of what it heads."""
         marks, reach = [], 0
@@ -112,7 +144,8 @@ class _Page:
         """Rank each line: 0 in furniture or links, 2 in a main element, 3 in an article, else 1."""
         frames, furniture = self._frames(title_tags), {None: False}
         for block in self.blocks:
-            furniture[block] = furniture[block.parent] or block.is_furniture and block not in frames
+            is_furniture = block.is_furniture or block in self.unnamed_furniture
+            furniture[block] = furniture[block.parent] or is_furniture and block not in frames
             if block.tag in HEADINGS and self.declared[block] and block.parent.is_header():
                 furniture[block] = furniture[block.parent.parent]
 
@@ -147,7 +180,7 @@ class _Page:
         container = {root: root}
         for block in others:
             declared = self.declared[block]
-            is_part = block.tag in PARAGRAPHS or block.tag in LISTS_AND_TABLES and block.tag != "td"
+            is_part = block.tag in _TEXT_PARTS
             if declared and (declared.tag == "article" or declared is block):
                 container[block] = declared
             elif is_part or block.tag in ("section", "figure") or block.end - block.first < 2:
@@ -179,28 +212,30 @@ class _Page:
         return None
 
 
-def _region(page: _Page, containers: list[Block], core: Block, counts: np.ndarray) -> np.ndarray:
-    """Mark the lines from the first to the last of the container ``core``.
+def _regions(
+    page: _Page, containers: list[Block], cores: set[Block], counts: np.ndarray
+) -> np.ndarray:
+    """Mark the lines from the first to the last of each container in ``cores``.
 
     An article that adverts interrupt goes on in siblings of the same kind, which count as well.
     Those without a class must be under the same title, and follow right after the interruption.
     """
-    one_title, latest = page.is_headed(core.parent) and not page.is_headed(core), None
+    kind_of = attrgetter("parent", "tag", "name")
+    kinds = {kind_of(core) for core in cores if core.tag != "article"}
+    one_title = {kind_of(c) for c in cores if page.is_headed(c.parent) and not page.is_headed(c)}
     extents: dict[Block, list[int]] = {}
+    latest = None
     for number, block in enumerate(containers):
-        alike = (block.parent, block.tag, block.name) == (core.parent, core.tag, core.name)
-        resumes = one_title and (block in extents or latest in extents and not counts[number - 1])
-        if block is core or alike and block.tag != "article" and (block.name or resumes):
-            extents.setdefault(block, [number, number])[1] = number
+        follows = block in extents or latest in extents and not counts[number - 1]
+        resumes = follows and kind_of(block) in one_title
+        if block in cores or kind_of(block) in kinds and (block.name or resumes):
+            extents.setdefault(block, [number, number])[1] = number + 1
         latest = block if counts[number] else latest
-    in_region = np.zeros(len(containers), bool)
-    for first, last in extents.values():
-        in_region[first : last + 1] = True
-    return in_region
+    return arrays.covered(*np.transpose(list(extents.values())), len(containers))
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
-    """Give the blocks of one page's content region, joined by blank lines."""
+    """Give the blocks of all content regions of one page, in order and joined by blank lines."""
     page = _Page(html or "")
     lines, (counts, lead) = page.lines, page.candidates()
     if not counts.any():
@@ -209,14 +244,18 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     smoothed = smooth(chars / [max(line.tags, 1) for line in lines], sigma) * counts
     dense = (smoothed >= cluster_threshold(smoothed)) & counts
 
-    containers, weights = page.containers(), Counter()
-    for number, container in enumerate(containers):
-        if lead is not None and container is containers[lead]:
-            weights[container] += TITLE_WEIGHT * chars[number]
-        elif dense[number]:
-            weights[container] += chars[number]
-    chosen = _region(page, containers, max(weights, key=weights.get), counts) & counts
-    if (title := page.title_before(np.argmax(chosen), counts)) is not None:
+    # A label is dense only by its neighbors, so it opens no region and stays only within one.
+    running = counts & ~np.array(list(map(_is_label, lines)))
+    containers = page.containers()
+    cores = set(compress(containers, dense & running)) or set(compress(containers, dense))
+    chosen = _regions(page, containers, cores, counts) & counts
+    # The text after a title stays however short, unless a later title shows it to be the site's.
+    first = np.argmax(chosen)
+    if lead is not None and (first < lead or lines[first].block.tag != "h1"):
+        chosen = _regions(page, containers, cores | {containers[lead]}, counts) & counts
+    first, last = np.flatnonzero(chosen)[[0, -1]]
+    chosen[first:last] |= running[first:last]
+    if (title := page.title_before(first, counts)) is not None:
         chosen[title] = True
     return "\n\n".join(lines[number].text for number in np.flatnonzero(chosen))
 
@@ -226,9 +265,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     trimmed and joined by two line feeds. Every page is parsed alone and in full, without a shuffle,
-    so repeated rows get equal results. Of two regions with equally much dense text, the first is
-    taken. A null page, or one without content, gives an empty text, and an empty table an empty
-    result.
+    so repeated rows get equal results. All content regions are kept, in page order. A null page, or
+    one without content, gives an empty text, and an empty table an empty result.
     """
 
     def extract(html: pa.Array) -> pa.Array:

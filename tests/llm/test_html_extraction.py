@@ -55,7 +55,7 @@ LAYOUTS = {
     "bare site title": f"<div><h1>Site</h1></div>{MENU}<div>{STORY}<p><a href=x>Buy now</a></div>",
     "teasers only": f"<div>{STORY}</div><article><h2>Next</h2><p>{prose(7, 40)}</article>",
     "comments within": f"<div>{STORY}<div><h3>Replies</h3><p>{prose(8, 30)}</p></div></div>",
-    "longer comments": f"<div>{STORY}</div><div><div>{CHATTER}</div></div>",
+    "longer comments": f"<div>{STORY}</div><div id=comments><div>{CHATTER}</div></div>",
     "named header": f'<article><div class="entry-header">{TITLE}<p>By Kim</div><div>{BODY}</div>',
     "bare": f"<title>Site</title><script>a = '<p>x</p>'</script>{STORY}<style>p {{}}</style>",
 }
@@ -66,6 +66,41 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == "\n\n".join(BLOCKS)
 
 
+SPLITS = {
+    "classes": "<div class=intro>{}</div><div class=body>{}</div><div class=end>{}</div>",
+    "depths": "<div>{}</div><div><div>{}</div></div><section><div><div>{}</div></div></section>",
+    "furniture between": "<div class=intro>{}</div><div class=ad>Buy</div><div class=body>{}</div>"
+    f"<aside>{CHATTER}</aside>{MENU}" + "<div><div class=end>{}</div></div>",
+}
+
+
+@pytest.mark.parametrize("split", SPLITS)
+@pytest.mark.parametrize("wrapper", ["body", "main"])
+@pytest.mark.parametrize("intro_words", [3, 16, 50])
+def test_an_article_in_unlike_blocks_stays_whole(split, wrapper, intro_words):
+    blocks = ["A title", prose(0, intro_words), *(prose(n, 85) for n in range(1, 5))]
+    parts = SPLITS[split].format("<h1>{}</h1><p>{}</p>", *["<p>{}</p><p>{}</p>"] * 2)
+    page = f"<{wrapper}>{MENU}{parts.format(*blocks)}<div>Legal</div></{wrapper}>"
+    assert main_text(page) == "\n\n".join(blocks)
+
+
+def test_dense_text_that_nothing_marks_as_furniture_stays():
+    page = f"<div>{STORY}</div><div><div>{CHATTER}</div></div>"
+    assert main_text(page) == "\n\n".join([*BLOCKS, prose(3, 200), prose(4, 200)])
+
+
+def test_whole_posts_under_linked_titles_stay():
+    page = "<p>Welcome</p>" + f"<article><h2><a href=x>Post</a></h2>{CHATTER}</article>" * 2
+    assert main_text(page).endswith("\n\n".join([prose(3, 200), prose(4, 200)] * 2))
+
+
+def test_short_blocks_between_regions_stay():
+    page = f"<div class=a>{CHATTER}</div><div><h2>List</h2><ul>{'<li>x' * 9}</ul></div>"
+    long = [prose(3, 200), prose(4, 200)]
+    expected = [*long, "List", *"x" * 9, *long]
+    assert main_text(f"{page}<div class=b>{CHATTER}</div>") == "\n\n".join(expected)
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
