@@ -89,6 +89,12 @@ def test_dense_text_that_nothing_marks_as_furniture_stays():
     assert main_text(page) == "\n\n".join([*BLOCKS, prose(3, 200), prose(4, 200)])
 
 
+def test_ratios_choose_only_where_no_article_is_declared():
+    page = f"<div>{STORY}</div>{MENU}<div><p>Tags<p>Print</div>"
+    assert main_text(page) == "\n\n".join(BLOCKS)
+    assert main_text(f"<article>{page}</article>") == "\n\n".join([*BLOCKS, "Tags", "Print"])
+
+
 def test_whole_posts_under_linked_titles_stay():
     page = "<p>Welcome</p>" + f"<article><h2><a href=x>Post</a></h2>{CHATTER}</article>" * 2
     assert main_text(page).endswith("\n\n".join([prose(3, 200), prose(4, 200)] * 2))
