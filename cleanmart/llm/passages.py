@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.llm import arrays, parcels
+from cleanmart.llm import arrays
 from cleanmart.llm.staging import bucket_count, stage
 from cleanmart.llm.texts import Texts, chunks
 
@@ -32,6 +32,14 @@ _PASSAGE_BYTES_PER_TEXT_BYTE = 4
 _CUT_BYTES = 256 << 10
 _MAX_WINDOWS_PER_PASSAGE = 128
 _PASSAGES_PER_BLOCK = 4096
+# Copies are settled among so many bytes of passages at a time.
+_LOAD_BYTES = 12 << 20
+
+# Passages for one bucket. One without text is settled as a repeat, and only passes through.
+_DEALT = (
+    "bucket int, anchor array<int>, doc_id array<long>, start array<int>, length array<int>,"
+    " text array<binary>"
+)
 
 
 @dataclass(frozen=True)
@@ -57,6 +65,19 @@ class Block:
 Matcher = Callable[[Block, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+def _loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about ``_LOAD_BYTES``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _LOAD_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 @dataclass(frozen=True)
 class _Dealer:
     tokenize: Callable[[Texts], Tokens]
@@ -68,7 +89,7 @@ class _Dealer:
     def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded = np.zeros(self.buckets, bool)
         crowded[list(self.crowded)] = True
-        return parcels.loads(self._cut(chunk, crowded) for chunk in chunks(batches, _CUT_BYTES))
+        return _loads(self._cut(chunk, crowded) for chunk in chunks(batches, _CUT_BYTES))
 
     def _anchored_runs(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give the first window, the number of windows and the anchor of each passage."""
@@ -131,6 +152,28 @@ def _settle_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordB
     return passages.filter(~later), _spans(passages, later, 0, passages["length"].to_numpy()[later])
 
 
+def _passing(spans: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """Turn settled ranges into passages without text, spread over all buckets."""
+    return pa.record_batch(
+        {
+            "bucket": (arrays.scramble(spans["doc_id"].to_numpy()) % buckets).astype(np.int32),
+            "anchor": pa.nulls(len(spans), pa.int32()),
+            "doc_id": spans["doc_id"],
+            "start": spans["start"],
+            "length": pc.subtract(spans["end"], spans["start"]),
+            "text": pa.nulls(len(spans), pa.binary()),
+        }
+    )
+
+
+def _by_bucket(passages: pa.RecordBatch) -> pa.RecordBatch:
+    """Give one row of arrays per bucket. Passages of one anchor are alike, so they lie together."""
+    passages = passages.take(np.lexsort((passages["anchor"].fill_null(0), passages["bucket"])))
+    bounds = arrays.equal_runs(passages["bucket"].to_numpy())
+    lists = {name: arrays.as_lists(passages[name], bounds) for name in passages.schema.names}
+    return pa.record_batch(lists | {"bucket": passages["bucket"].take(bounds[:-1])})
+
+
 def _relieve_crowding(documents: DataFrame, dealer: _Dealer, bucket_bytes: int) -> _Dealer:
     """Weigh the buckets in a dry run, and provide for those of over twice the intended size."""
 
@@ -188,22 +231,21 @@ def with_repeats(
     buckets = bucket_count(identified, ceil(bucket_bytes / _PASSAGE_BYTES_PER_TEXT_BYTE))
     dealer = _relieve_crowding(identified, _Dealer(tokenize, width, buckets), bucket_bytes)
     all_buckets = buckets + dealer.overflow_buckets
-    stride, *later_strides = parcels.route(all_buckets)
 
     def deal(batches):
         for load in dealer.passages(batches):
             passages, settled = _settle_copies(load)
-            yield parcels.pack(passages, stride)
-            # What is settled needs no particular bucket, and only passes through one.
-            passing = arrays.scramble(settled["doc_id"].to_numpy()) % buckets
-            yield parcels.pack(settled.append_column("bucket", pa.array(passing)), stride)
+            yield _by_bucket(passages)
+            yield _by_bucket(_passing(settled, buckets))
 
     def search(batches):
         held, fresh_bytes = [], 0
-        for rows in parcels.unpack(batches):
-            if "text" not in rows.schema.names:
-                yield rows
-                continue
+        for batch in batches:
+            lists = batch.drop_columns("bucket")
+            rows = pa.record_batch([each.flatten() for each in lists.columns], lists.schema.names)
+            passing = rows["text"].is_null().to_numpy(zero_copy_only=False)
+            yield _spans(rows, passing, 0, rows["length"].to_numpy()[passing])
+            rows = rows.filter(~passing)
             held.append(rows)
             fresh_bytes += rows.nbytes
             if fresh_bytes > 2 * bucket_bytes:
@@ -215,9 +257,9 @@ def with_repeats(
             held.clear()
             yield from _match_bucket(passages, match, width)
 
-    dealt = parcels.relayed(identified.mapInArrow(deal, parcels.SCHEMA), all_buckets, later_strides)
     repeats = (
-        parcels.deliver(dealt, all_buckets)
+        identified.mapInArrow(deal, _DEALT)
+        .repartitionById(all_buckets, "bucket")
         .mapInArrow(search, "doc_id long, start int, end int")
         .transform(stage)
         .groupBy("doc_id")

@@ -7,7 +7,7 @@ blocks, and a block asks for each of its words only once, so a frequent word is
 
 from collections.abc import Callable
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.llm import arrays, parcels
+from cleanmart.llm import arrays
 from cleanmart.llm.lattice import segment_words
 from cleanmart.llm.long_words import segment_long_words
 from cleanmart.llm.staging import bucket_count, stage
@@ -34,8 +34,6 @@ _LATTICE_CHARS_PER_TASK = 200_000
 # A block's words are looked up for so much text at a time.
 _LOOKUP_BYTES = 2 << 20
 
-_ENTRIES = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
-
 
 def _joinable_pairs(model: PieceModel) -> np.ndarray:
     """Mark the pairs of bytes that lie within one character or side by side in some piece."""
@@ -101,37 +99,39 @@ def encode_pieces(
     split = partial(_split, joinable=_joinable_pairs(model), prefix=" " * model.adds_prefix)
     decode = _decoder(model)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    packed = parcels.packed(documents.withColumn("bucket", block), blocks)
+    documents = documents.withColumn("bucket", block)
 
     def list_words(batches):
-        found = (pc.unique(split(chunk["text"])[0]) for chunk in chunks(parcels.unpack(batches)))
+        found = (pc.unique(split(chunk["text"])[0]) for chunk in chunks(batches))
         yield pa.record_batch({"word": pc.unique(pa.chunked_array(found, pa.string()))})
 
-    wanted = parcels.deliver(packed, blocks).mapInArrow(list_words, "word string")
+    texts = documents.repartitionById(blocks, "bucket").select("text")
+    wanted = texts.mapInArrow(list_words, "word string")
     with interim_folder(documents.sparkSession) as interim:
         wanted = stage(wanted.withColumn("bucket", F.spark_partition_id()), interim)
         lexicon = _lexicon(wanted, model, not model.is_bpe if viterbi is None else viterbi, interim)
-        answers = stage(parcels.packed(wanted.join(lexicon, "word"), blocks))
+        answers = stage(wanted.join(lexicon, "word"))
 
     def assemble(batches):
-        entries = [pa.RecordBatch.from_pylist([], _ENTRIES)]
-        arriving = parcels.unpack(batches)
-        for is_entry, parts in groupby(arriving, lambda rows: "ids" in rows.schema.names):
-            if is_entry:
-                entries += [part.cast(_ENTRIES) for part in parts]
-                continue
-            known = pa.concat_batches(entries)
-            for chunk in chunks(parcels.loads(parts), size=_LOOKUP_BYTES):
+        entries = []
+        for batch in batches:
+            if len(arrived := batch.select(["word", "ids"]).filter(batch["word"].is_valid())):
+                entries.append(arrived)
+            for chunk in chunks([batch.slice(len(arrived))], size=_LOOKUP_BYTES):
+                if len(entries) > 1:
+                    entries = [pa.concat_batches(entries)]
+                known = entries[0] if entries else arrived
                 words, bounds = split(chunk["text"])
                 ids, by_word = arrays.as_runs(known["ids"].take(pc.index_in(words, known["word"])))
                 ids = arrays.as_lists(ids, by_word[bounds])
                 same = pc.equal(decode(ids), chunk["text"].fill_null(""))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "round_trip": same})
 
-    both = answers.withColumn("turn", F.lit(0)).union(packed.withColumn("turn", F.lit(1)))
+    # Each block gets the ids of all its words before its first document.
     return (
-        parcels.deliver(both, blocks)
-        .sortWithinPartitions("turn")
+        answers.unionByName(documents, allowMissingColumns=True)
+        .repartitionById(blocks, "bucket")
+        .sortWithinPartitions(F.col("word").isNull())
         .mapInArrow(assemble, "doc_id long, ids array<int>, round_trip boolean")
     )
 

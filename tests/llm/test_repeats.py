@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cleanmart.llm import parcels, queries
+from cleanmart.llm import queries
 from cleanmart.llm.passages import Block
 from cleanmart.llm.substring_dedup import ReferenceIndex, long_factors, remove_repeated_words
 from cleanmart.llm.suffix_dedup import equal_suffixes, remove_repeated_bytes
@@ -68,21 +68,24 @@ def test_overlapping_word_excerpts(spark, width):
 def test_a_line_in_every_text_crowds_no_bucket(spark, monkeypatch, matches, width):
     line = " so" * 9 + " "
     rows = [(n, line.join(prose(n % 290 + 1000 * k, 2) for k in range(9))) for n in range(300)]
-    weights, deliver = [], parcels.deliver
+    frame_type = type(spark.range(0))
+    weights, deliver = [], frame_type.repartitionById
 
-    def weigh_and_deliver(dealt, buckets):
+    def weigh_and_deliver(dealt, buckets, column):
         weights.extend([0] * buckets)
         for row in dealt.collect():
-            passages = pa.ipc.open_stream(row.parcel).read_all()
-            if "text" in passages.schema.names:
-                weights[row.bucket] += sum(map(len, passages["text"].to_pylist()))
-        return deliver(dealt, buckets)
+            weights[row.bucket] += sum(map(len, filter(None, row.text)))
+        return deliver(dealt, buckets, column)
 
-    monkeypatch.setattr(parcels, "deliver", weigh_and_deliver)
+    monkeypatch.setattr(frame_type, "repartitionById", weigh_and_deliver)
     matches(spark, rows, width, bucket_bytes=12_000)
     assert max(weights) <= 24_000
 
 
+def test_the_number_of_buckets_changes_no_result(spark):
+    assert_words_match(spark, patchwork(3, 60, list("abcdefgh"), " "), 13, bucket_bytes=4_000)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
 def test_null_ids_repeated_rows_and_empty_tables(spark, remove):
     text = prose(1, 30)

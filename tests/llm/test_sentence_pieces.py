@@ -63,6 +63,19 @@ def test_null_ids_and_repeated_rows_are_all_encoded(spark, bpe_path):
     assert bag((r.doc_id, *r.ids) for r in found) == bag((i, *library.encode(t)) for i, t in rows)
 
 
+def test_texts_and_word_ids_are_shuffled_as_ordinary_columns(spark, bpe_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    shuffled, deliver = set(), frame_type.repartitionById
+
+    def note_and_deliver(rows, *arguments):
+        shuffled.update(rows.dtypes)
+        return deliver(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "repartitionById", note_and_deliver)
+    encoded(spark, [(1, "two words")], bpe_path)
+    assert {("text", "string"), ("word", "string"), ("ids", "array<int>")} <= shuffled
+
+
 def test_merges_are_replayed_in_any_order_of_ranks(spark, bpe_path, tmp_path):
     # With made-up scores, many pieces tie with or outrank the pieces that they are made of.
     stored = model_format.ModelProto.FromString(Path(bpe_path).read_bytes())
