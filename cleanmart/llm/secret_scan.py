@@ -115,9 +115,9 @@ def samples_from_corpus(documents: DataFrame) -> DataFrame:
     return documents.select(F.inline(F.array(sample(ordinary, False), sample(random, True))))
 
 
-def _known_secrets(text: str) -> list[Span]:
+def _known_secrets(text: str, whole_matches: bool) -> list[Span]:
     return [
-        (kind, *match.span("value"))
+        (kind, *match.span(0 if whole_matches else "value"))
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match["value"]) >= min_length
@@ -167,12 +167,14 @@ def scan_secrets(
     log_ratios: np.ndarray,
     sensitivity: Sensitivity = Sensitivity(),
     mask: str | None = None,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and exclusive ``end``, in code points.
 
     They are ordered by start, and then by kind as in ``PATTERNS``. Matches of one kind are leftmost
     and do not overlap. The chains add a token as ``LEARNED_KIND`` unless a match already covers it.
     With a ``mask``, each stretch of ``text`` that secrets cover is also replaced by it.
+    An assignment's span is its value, or with ``whole_matches`` runs from its keyword on.
 
     Any column named ``secrets`` is replaced. Every row is scanned alone and in full, so repeated
     rows get equal results and ids may be null. A null text stays null and has no secrets. An empty
@@ -181,7 +183,7 @@ def scan_secrets(
 
     def scan(column: pa.Array) -> dict:
         texts = column.to_pylist()
-        found = [_known_secrets(text or "") for text in texts]
+        found = [_known_secrets(text or "", whole_matches) for text in texts]
         for text, start, end in _random_tokens(Texts.of(column), log_ratios, sensitivity):
             found[text].append((LEARNED_KIND, start, end))
         found = list(map(_in_order, found))
