@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.operators.joins import fits_broadcast
+from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Draft, Table
 
 
@@ -97,11 +99,30 @@ def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(any_null(columns))
 
 
+def suspect_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Narrow a large table's keys, keeping all that repeat or have a null part.
+
+    Keys with different hashes differ, so a sound key is proven by shuffling eight bytes a row.
+    """
+    keys, key_hash = rows.select(*key), F.xxhash64(*key).alias("_key_hash")
+    if fits_broadcast(keys):
+        return keys
+    weight = F.sum(1 + any_null(key).cast("int")).alias("weight")
+    suspects = materialize(keys.groupBy(key_hash).agg(weight).where("weight > 1").drop("weight"))
+    if suspects.isEmpty():
+        return keys.limit(0)
+    if not fits_broadcast(suspects):
+        return keys
+    hashed = keys.select("*", key_hash)
+    return hashed.join(F.broadcast(suspects), "_key_hash", "left_semi").select(*key)
+
+
 def count_violations(rows: DataFrame, contract: Contract) -> dict[str, int]:
     """Count ``duplicate_key``, ``null_key`` and ``null_value`` breaches. Empty means sound."""
     found = []
     if contract.key:
-        found.append(key_violations(rows, contract.key).select("violation"))
+        suspects = suspect_keys(rows, contract.key)
+        found.append(key_violations(suspects, contract.key).select("violation"))
     if contract.not_null:
         incomplete = null_violations(rows, contract.not_null)
         found.append(incomplete.select(F.lit("null_value").alias("violation")))

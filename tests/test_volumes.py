@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cleanmart.operators import cleanse
+from cleanmart.operators import cleanse, contracts
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.session import apply_job_defaults, freeing_shuffles
 from cleanmart.sources.scratch import materialize
@@ -67,3 +67,14 @@ def test_a_task_reads_a_bounded_share_of_a_large_table(spark):
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     stored = materialize(session.range(5_000_000).select(F.xxhash64("id").alias("noise")))
     assert stored.rdd.getNumPartitions() >= 3
+
+
+@pytest.mark.parametrize("threshold", ["-1", "16k"])
+def test_hashes_clear_a_sound_key_and_hide_no_breach(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sound = session.range(9000).selectExpr("id AS a", "0L AS b")
+    assert contracts.suspect_keys(sound, ["a", "b"]).isEmpty()
+    broken = sound.union(session.sql("VALUES (1, 0), (1, 0), (2, 0), (3, NULL), (NULL, 4)"))
+    found = contracts.count_violations(broken, contracts.Contract("", (), key=("a", "b")))
+    assert found == {"duplicate_key": 2, "null_key": 2}
