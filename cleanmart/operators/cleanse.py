@@ -35,8 +35,7 @@ def aggregate_in_runs(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
         return aggregate_by_key(rows, keys, *aggregates)
 
     def in_runs(part: DataFrame) -> DataFrame:
-        grouped = part.repartition(keys[0]).groupBy(F.hash(*keys[:-1]).alias("_run"), *keys)
-        return grouped.agg(*aggregates).drop("_run")
+        return aggregate_by_key(part.repartition(keys[0]), keys, *aggregates, runs=keys[:-1])
 
     if (in_crowd := _in_crowd(rows, keys[0])) is None:
         return in_runs(rows)
@@ -44,13 +43,16 @@ def aggregate_in_runs(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return in_runs(rows.where(~in_crowd)).union(crowds)
 
 
-def aggregate_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def aggregate_by_key(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, runs: Sequence[str] = ()
+) -> DataFrame:
     """Like ``groupBy(keys).agg(...)``, but faster when an aggregate holds text or a struct.
 
     Spark sorts to compute those, and ids that share their first characters make every comparison
     a slow one. Leading with a hash of the key lets the sort compare integers instead.
+    Within a task, the groups that share the keys named in ``runs`` come out side by side.
     """
-    grouped = rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys)
+    grouped = rows.groupBy(F.hash(*(runs or keys)).alias("_key_hash"), *keys)
     return grouped.agg(*aggregates).drop("_key_hash")
 
 
@@ -107,16 +109,22 @@ def surplus_rows(
 
 
 def latest_by_key(
-    rows: DataFrame, keys: Sequence[str], version: Sequence[str], **combined: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    together: Sequence[str] = (),
+    **combined: Column,
 ) -> DataFrame:
     """Keep the row with the greatest ``version`` per key. A null version is the oldest.
 
-    Columns named in ``combined`` take that aggregate over all the key's rows instead.
+    Columns named in ``combined`` take that aggregate over all the key's rows instead. Rows that
+    share the keys named in ``together``, which must be few, travel and come out side by side.
     """
     payload = [name for name in rows.columns if name not in {*keys, *version, *combined}]
     latest = F.max(F.struct(*version, *payload)).alias("_latest")
     others = [aggregate.alias(name) for name, aggregate in combined.items()]
-    winners = aggregate_by_key(rows, keys, latest, *others)
+    gathered = rows.repartition(*together) if together else rows
+    winners = aggregate_by_key(gathered, keys, latest, *others, runs=together)
     return winners.select(*keys, "_latest.*", *combined).select(*rows.columns)
 
 

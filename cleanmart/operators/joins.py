@@ -128,10 +128,10 @@ def fk_filter(
     return rows
 
 
-def flag_known(rows: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``, true where ``key`` occurs in the parent."""
+def flag_known(rows: DataFrame, key: str, parent: DataFrame, flag: str, **options) -> DataFrame:
+    """Add the column ``flag``, true where ``key`` occurs in the parent. See ``lookup_join``."""
     known = parent.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, known, key).withColumn(flag, F.isnotnull(flag))
+    return lookup_join(rows, known, key, **options).withColumn(flag, F.isnotnull(flag))
 
 
 def star_enrich(

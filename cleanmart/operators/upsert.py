@@ -3,14 +3,14 @@
 A change comes as a draft. Readers see all of it when that is published, and none of it before.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.operators.cleanse import latest_by_key
-from cleanmart.operators.joins import lookup_join
+from cleanmart.operators.joins import fits_broadcast, lookup_join
 from cleanmart.sources.metastore import quoted_name
 from cleanmart.sources.store import Draft, Partition, Table, Warehouse
 
@@ -84,6 +84,8 @@ class UpsertTable:
         keys: They hold no nulls, and determine the ``partition_by`` column.
         highest: Columns that keep their greatest value over all versions of a key.
         max_recent_rows: The size from which the recent tier is folded in before the next upsert.
+        together: Some of the keys, which only few rows share. Those rows are shuffled side by side.
+        derived: Columns that follow from the keys. They are stored, but never shuffled.
     """
 
     settled: Table
@@ -93,10 +95,13 @@ class UpsertTable:
     partition_by: str
     highest: Sequence[str] = ()
     max_recent_rows: int = 1_000_000
+    together: Sequence[str] = ()
+    derived: Mapping[str, Column] = field(default_factory=dict, compare=False)
 
     def load(self, rows: DataFrame) -> Draft:
         """Write starting rows, one per key."""
-        return replace_partitions(self.settled, rows, self.partition_by)
+        balanced = rows.hint("rebalance", self.partition_by).withColumns(dict(self.derived))
+        return self.settled.stage_partitions(balanced, self.partition_by)
 
     def upsert(self, changes: DataFrame) -> Draft:
         """Merge in versions of rows, at a cost that does not depend on the settled tier's size."""
@@ -109,8 +114,8 @@ class UpsertTable:
     def read(self, scope: Scope | None = None) -> DataFrame:
         """Read the current version of every row, or of those within a scope.
 
-        Partitions without recent changes are only scanned. In the others, only the rows whose keys
-        have changed are weighed against their new versions.
+        Partitions without recent changes are only scanned. So are the unchanged rows of the others,
+        if the changed keys are few enough to broadcast.
         """
         tiers = [tier for tier in (self.settled, self.recent) if tier.exists()] or [self.settled]
         parts = [tier.read() for tier in tiers]
@@ -136,13 +141,18 @@ class UpsertTable:
         self.load(folded).publish()
         self.recent.clear()
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
+    def _winners(self, versions: DataFrame, together: Sequence[str] = ()) -> DataFrame:
         highest = {name: F.max(name) for name in self.highest}
-        return latest_by_key(versions, self.keys, self.version, **highest)
+        bare = versions.drop(*self.derived)
+        winners = latest_by_key(bare, self.keys, self.version, together, **highest)
+        return winners.withColumns(dict(self.derived)).select(*versions.columns)
 
     def _overlay(self, settled: DataFrame, recent: DataFrame, changes: DataFrame) -> DataFrame:
         # The keys come straight from stored files, so Spark knows whether it can broadcast them.
         keys, changed = list(self.keys), changes.select(*self.keys)
+        if not fits_broadcast(changed):
+            # Any join would shuffle all settled rows, so they are weighed in that one shuffle.
+            return self._winners(settled.unionByName(recent), self.together)
         contested = settled.join(changed, keys, "left_semi").unionByName(recent)
         unchanged = settled.join(changed, keys, "left_anti")
         return unchanged.unionByName(self._winners(contested)).select(*settled.columns)

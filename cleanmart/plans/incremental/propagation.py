@@ -14,7 +14,7 @@ from cleanmart.operators.upsert import UpsertTable, tiers_of
 from cleanmart.plans.incremental.extracts import latest_listings
 from cleanmart.plans.warehouse.catalog import MODELS
 from cleanmart.plans.warehouse.models import Dimensions, Star, one_entry_per_day, with_attributes
-from cleanmart.plans.warehouse.rules import ENTRY_KEY, timesheet_id
+from cleanmart.plans.warehouse.rules import ASSIGNMENT, ENTRY_KEY, timesheet_id
 from cleanmart.session import run_together
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
@@ -32,8 +32,9 @@ def _verify(rows: DataFrame, contract: Contract) -> None:
 
 def _flag_members(entries: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add a boolean column named after each dimension, true where it has the entry's id."""
+    options = {"spread_by": ASSIGNMENT, "keys_like": entries}
     for name, key in _DIMENSION_KEYS.items():
-        entries = flag_known(entries, key, dimensions[name], name)
+        entries = flag_known(entries, key, dimensions[name], name, **options)
     return entries
 
 
@@ -55,7 +56,8 @@ class MaintainedStar:
         self.spark = warehouse.spark
         self.dimensions = {name: warehouse.table(_LAYER, name) for name in _DIMENSION_KEYS}
         tiers = tiers_of(warehouse, _LAYER, "fct_timesheets")
-        self.fact = UpsertTable(*tiers, ENTRY_KEY, ["revision"], "month")
+        layout = {"together": ASSIGNMENT, "derived": {"timesheet_id": timesheet_id()}}
+        self.fact = UpsertTable(*tiers, ENTRY_KEY, ["revision"], "month", **layout)
         self.waiting = warehouse.table(_LAYER, "entries_with_unknown_ids")
 
     def _stage_dimensions(self, members: Mapping[str, DataFrame]) -> dict[str, Candidate]:

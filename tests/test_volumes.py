@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.operators import cleanse, contracts
+from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.session import apply_job_defaults, freeing_shuffles
 from cleanmart.sources.scratch import materialize
@@ -78,3 +79,8 @@ def test_hashes_clear_a_sound_key_and_hide_no_breach(spark, threshold):
     broken = sound.union(session.sql("VALUES (1, 0), (1, 0), (2, 0), (3, NULL), (NULL, 4)"))
     found = contracts.count_violations(broken, contracts.Contract("", (), key=("a", "b")))
     assert found == {"duplicate_key": 2, "null_key": 2}
+
+
+def test_many_restated_facts_are_read_in_one_shuffle(harsh_spark, odd_inputs, shuffles_of):
+    [(columns, partitioning)] = shuffles_of(propagate_dimension_changes(harsh_spark, odd_inputs))
+    assert "timesheet_id" not in columns and "date" not in partitioning
