@@ -14,6 +14,9 @@ from cleanmart.operators.joins import fits_broadcast, lookup_join
 from cleanmart.sources.metastore import quoted_name
 from cleanmart.sources.store import Draft, Partition, Table, Warehouse
 
+# Folding rewrites the settled rows, so it waits for one recent row to so many of them.
+SETTLED_PER_RECENT_ROW = 8
+
 
 def distinct_partitions(rows: DataFrame, column: str) -> list[Partition]:
     """List a partition column's values in order. Being days or months, they are few."""
@@ -84,6 +87,7 @@ class UpsertTable:
         keys: They hold no nulls, and determine the ``partition_by`` column.
         highest: Columns that keep their greatest value over all versions of a key.
         max_recent_rows: The size from which the recent tier is folded in before the next upsert.
+            A large table waits longer, so that folding costs in proportion to the changes.
         together: Some of the keys, which only few rows share. Those rows are shuffled side by side.
         derived: Columns that follow from the keys. They are stored, but never shuffled.
     """
@@ -106,7 +110,7 @@ class UpsertTable:
     def upsert(self, changes: DataFrame) -> Draft:
         """Merge in versions of rows, at a cost that does not depend on the settled tier's size."""
         if self.recent.exists():
-            if self.recent.read().count() >= self.max_recent_rows:
+            if self._is_due():
                 self.compact()
             changes = changes.unionByName(self.recent.read())
         return self.recent.stage(self._winners(changes))
@@ -120,7 +124,7 @@ class UpsertTable:
         tiers = [tier for tier in (self.settled, self.recent) if tier.exists()] or [self.settled]
         parts = [tier.read() for tier in tiers]
         if scope is not None:
-            parts = [scope.select(rows, self.keys) for rows in parts]
+            parts = [scope.select(rows, self.together or self.keys) for rows in parts]
         if len(parts) == 1:
             return parts[0]
         settled, recent = parts
@@ -141,6 +145,13 @@ class UpsertTable:
         self.load(folded).publish()
         self.recent.clear()
 
+    def _is_due(self) -> bool:
+        recent = self.recent.read().count()
+        if recent < self.max_recent_rows:
+            return False
+        settled = self.settled.read().count() if self.settled.exists() else 0
+        return recent * SETTLED_PER_RECENT_ROW >= settled
+
     def _winners(self, versions: DataFrame, together: Sequence[str] = ()) -> DataFrame:
         highest = {name: F.max(name) for name in self.highest}
         bare = versions.drop(*self.derived)

@@ -17,7 +17,7 @@ from cleanmart.plans.incremental.versions import (
 )
 from cleanmart.plans.warehouse.catalog import MARTS, MODELS, QUARANTINE
 from cleanmart.plans.warehouse.models import Dimensions, Star, entry_totals, one_entry_per_day
-from cleanmart.plans.warehouse.rules import ACCEPTED, ENTRY_KEY, timesheet_id
+from cleanmart.plans.warehouse.rules import ACCEPTED, ASSIGNMENT, ENTRY_KEY, timesheet_id
 from cleanmart.session import job_pool, run_together
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.scratch import materialize
@@ -53,7 +53,8 @@ class MergedFact:
             "month": month_start("date"),
             "in_export": F.lit(True),
         }
-        self.entries.load(one_entry_per_day(accepted).withColumns(never_updated)).publish()
+        entries = one_entry_per_day(accepted.repartition(*ASSIGNMENT))
+        self.entries.load(entries.withColumns(never_updated)).publish()
 
     def apply(self, increment: Increment, dimensions: Dimensions) -> DataFrame:
         """Upsert an increment's valid updates, quarantine the others, and return the valid ones."""

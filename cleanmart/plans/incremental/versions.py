@@ -13,7 +13,13 @@ from cleanmart.functions.dates import month_start
 from cleanmart.operators.cleanse import latest_by_key, with_parsed
 from cleanmart.operators.upsert import UpsertTable, tiers_of
 from cleanmart.plans.warehouse.models import Dimensions
-from cleanmart.plans.warehouse.rules import ENTRY_KEY, judge_entries, readings, typed_entries
+from cleanmart.plans.warehouse.rules import (
+    ASSIGNMENT,
+    ENTRY_KEY,
+    judge_entries,
+    readings,
+    typed_entries,
+)
 from cleanmart.sources.store import Warehouse
 
 VERSION = ("submitted_at", "update_id")
@@ -39,4 +45,5 @@ def entry_table(
     warehouse: Warehouse, layer: str, name: str, highest: Sequence[str] = ()
 ) -> UpsertTable:
     """Address a stored table of the winning version of each entry."""
-    return UpsertTable(*tiers_of(warehouse, layer, name), ENTRY_KEY, VERSION, "month", highest)
+    tiers = tiers_of(warehouse, layer, name)
+    return UpsertTable(*tiers, ENTRY_KEY, VERSION, "month", highest, together=ASSIGNMENT)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.operators import cleanse, contracts
+from cleanmart.operators.upsert import UpsertTable, tiers_of
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.session import apply_job_defaults, freeing_shuffles
@@ -84,3 +85,16 @@ def test_hashes_clear_a_sound_key_and_hide_no_breach(spark, threshold):
 def test_many_restated_facts_are_read_in_one_shuffle(harsh_spark, odd_inputs, shuffles_of):
     [(columns, partitioning)] = shuffles_of(propagate_dimension_changes(harsh_spark, odd_inputs))
     assert "timesheet_id" not in columns and "date" not in partitioning
+
+
+def test_a_large_table_is_not_rewritten_for_a_small_share_of_changes(spark):
+    tiers = tiers_of(Warehouse(spark), "layer", "name")
+    table = UpsertTable(*tiers, ["id"], ["version"], "part", max_recent_rows=2)
+    table.load(spark.range(80).selectExpr("id", "0 AS version", "0 AS part")).publish()
+    settled_versions = []
+    for version, size in enumerate([9, 10, 1], start=1):
+        changes = spark.range(size).selectExpr("id", f"{version} AS version", "0 AS part")
+        table.upsert(changes).publish()
+        settled_versions.append(table.settled.manifest().version)
+    assert settled_versions == [1, 1, 2]
+    assert bag(table.read().select("version")) == {(0,): 70, (2,): 9, (3,): 1}
