@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import month_start
 from cleanmart.operators.cleanse import latest_by_key
+from cleanmart.operators.joins import fits_broadcast
 from cleanmart.operators.rows import stack
-from cleanmart.operators.upsert import Scope, replace_partitions
+from cleanmart.operators.upsert import Scope, in_partitions, replace_partitions
 from cleanmart.plans.incremental.progress import Increment, applied_deliveries, pending_increments
 from cleanmart.plans.incremental.versions import VERSION, judge_updates, valid_versions
 from cleanmart.plans.warehouse.catalog import INTERMEDIATE, MARTS
 from cleanmart.plans.warehouse.models import Dimensions, Star, one_entry_per_day
-from cleanmart.plans.warehouse.rules import ENTRY_KEY
+from cleanmart.plans.warehouse.rules import ASSIGNMENT, ENTRY_KEY
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.store import Warehouse
 
@@ -39,6 +40,14 @@ def changes(history: DataFrame) -> DataFrame:
     )
 
 
+def history_of(touched: Scope, history: DataFrame) -> DataFrame:
+    """Keep the history of some entries. None has many rows, so no hot keys are looked for."""
+    keys = touched.groups.select(*ENTRY_KEY)
+    history = in_partitions(history, touched.partition_by, touched.partitions)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return history.join(wanted, list(ENTRY_KEY), "left_semi")
+
+
 class ChangeLog:
     """The stored log, with the starting entries and the delivered versions that it follows from."""
 
@@ -50,7 +59,8 @@ class ChangeLog:
     def start(self, accepted: DataFrame) -> None:
         """Store the starting entries, unless that was done before."""
         if not self.starting.exists():
-            entries = one_entry_per_day(accepted).withColumn("month", month_start("date"))
+            entries = one_entry_per_day(accepted.repartition(*ASSIGNMENT))
+            entries = entries.withColumn("month", month_start("date"))
             replace_partitions(self.starting, entries, "month").publish()
 
     def apply(self, increment: Increment, dimensions: Dimensions) -> None:
@@ -64,7 +74,7 @@ class ChangeLog:
         replace_partitions(self.versions, best, "batch_date", increment.days).publish()
 
         touched = Scope.of(self.versions.read(increment.days), ENTRY_KEY, "month")
-        restated = changes(touched.select(stack([self.starting.read(), self.versions.read()])))
+        restated = changes(history_of(touched, stack([self.starting.read(), self.versions.read()])))
         known = applied_deliveries(self.log).union(increment.days)
         days = sorted(day for day in known if day >= min(increment.days))
         restated = restated.where(F.col("batch_date").isin(days))

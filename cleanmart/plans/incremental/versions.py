@@ -28,7 +28,7 @@ VERSION = ("submitted_at", "update_id")
 def judge_updates(updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Judge each update once. Rows that share an ``update_id`` are copies of each other."""
     read = with_parsed(updates.distinct(), readings(updates))
-    return judge_entries(read, dimensions.employees, dimensions.projects)
+    return judge_entries(read, dimensions.employees, dimensions.projects, keys_like=updates)
 
 
 def valid_versions(judged: DataFrame, *others: ColumnOrName) -> DataFrame:

@@ -97,11 +97,13 @@ def usable_entries(raw: DataFrame) -> DataFrame:
     return range_filter(read, "work_hours", 0, MAX_HOURS)
 
 
-def judge_entries(entries: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
+def judge_entries(
+    entries: DataFrame, employees: DataFrame, projects: DataFrame, **options
+) -> DataFrame:
     """Give raw entries with their ``readings`` a ``status``: their first fault, or ``accepted``.
 
     Hours out of range are blanked, and ``known_employee`` and ``known_project`` say whether
-    each id is on file.
+    each id is on file. ``options`` are those of ``lookup_join``.
     """
     status = (
         F.when(F.isnull("employee_id"), "missing_employee")
@@ -114,8 +116,8 @@ def judge_entries(entries: DataFrame, employees: DataFrame, projects: DataFrame)
     )
     return (
         entries.withColumn("work_hours", hours_if_allowed(F.col("work_hours")))
-        .transform(flag_known, "employee_id", employees, "known_employee")
-        .transform(flag_known, "project_id", projects, "known_project")
+        .transform(flag_known, "employee_id", employees, "known_employee", **options)
+        .transform(flag_known, "project_id", projects, "known_project", **options)
         .withColumn("status", status)
     )
 

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.operators import cleanse, contracts
-from cleanmart.operators.upsert import UpsertTable, tiers_of
+from cleanmart.operators.upsert import Scope, UpsertTable, tiers_of
+from cleanmart.plans.incremental import change_log
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.warehouse.models import Star
+from cleanmart.plans.warehouse.rules import ENTRY_KEY
 from cleanmart.session import apply_job_defaults, freeing_shuffles
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
@@ -98,3 +100,12 @@ def test_a_large_table_is_not_rewritten_for_a_small_share_of_changes(spark):
         settled_versions.append(table.settled.manifest().version)
     assert settled_versions == [1, 1, 2]
     assert bag(table.read().select("version")) == {(0,): 70, (2,): 9, (3,): 1}
+
+
+def test_the_history_of_entries_is_shuffled_once(harsh_spark, shuffles_of):
+    names = [*ENTRY_KEY, "month", "hours", "submitted_at", "update_id", "batch_date"]
+    history = materialize(harsh_spark.range(9).select([F.col("id").alias(name) for name in names]))
+    touched = Scope.of(history.where("date < 4"), ENTRY_KEY, "month")
+    changes = change_log.changes(change_log.history_of(touched, history))
+    assert sum("hours" in columns for columns, _ in shuffles_of(changes)) == 1
+    assert bag(changes.select("date", "change")) == bag((n, "inserted") for n in range(4))
