@@ -158,13 +158,13 @@ def dim_preserving_join(dimension: DataFrame, totals: DataFrame, key: str) -> Da
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, value: str
+    rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, value: str, **options
 ) -> DataFrame:
     """Add the ``value`` of each row's latest version with ``since <= at``, or null without one.
 
     ``versions`` has one row per key and date. Versions that change nothing are dropped, and a
     key's remaining ones, at most one per calendar day, travel together as one array. The join
-    is therefore a plain lookup that never multiplies rows.
+    is therefore a plain ``lookup_join``, with its ``options``, that never multiplies rows.
     """
     previous = F.lag(value).over(Window.partitionBy(key).orderBy(since))
     newest_first = F.sort_array(F.collect_list(F.struct(since, value)), asc=False)
@@ -175,4 +175,5 @@ def as_of_join(
         .agg(newest_first.alias("_history"))
     )
     in_force = F.get(F.filter("_history", lambda version: version[since] <= F.col(at)), 0)
-    return lookup_join(rows, histories, key).withColumn(value, in_force[value]).drop("_history")
+    joined = lookup_join(rows, histories, key, **options)
+    return joined.withColumn(value, in_force[value]).drop("_history")

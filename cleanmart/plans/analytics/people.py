@@ -7,7 +7,7 @@ from cleanmart.functions.dates import is_weekend, month_start, weekdays_between
 from cleanmart.operators.history import spells
 from cleanmart.operators.joins import as_of_join
 from cleanmart.plans.warehouse.models import Star, one_row_per_id
-from cleanmart.plans.warehouse.rules import HOURS_SUM, sum_hours
+from cleanmart.plans.warehouse.rules import ASSIGNMENT, HOURS_SUM, sum_hours
 from cleanmart.sources.inputs import read_input
 
 FULL_WEEK_HOURS = 40
@@ -74,6 +74,7 @@ def hours_by_role_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     star = Star.read(spark, input_dir)
     extracts = read_input(spark, input_dir, "employee_extracts")
     roles = one_row_per_id(extracts, "employee_id", "extract_date")
+    options = {"spread_by": ASSIGNMENT, "keys_like": star.logged_ids}
     entries = as_of_join(
         star.int_timesheets_validated.drop("timesheet_id"),
         roles.withColumnRenamed("role", "role_then"),
@@ -81,10 +82,11 @@ def hours_by_role_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
         at="date",
         since="extract_date",
         value="role_then",
+        **options,
     )
     reassigned = ~F.col("role_then").eqNullSafe(F.col("role"))
     return (
-        star.with_employee(entries, "role")
+        star.with_employee(entries, "role", **options)
         .groupBy(month_start("date").alias("month"), "role_then")
         .agg(
             F.count("*").alias("timesheet_count"),

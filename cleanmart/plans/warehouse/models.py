@@ -153,10 +153,10 @@ class Dimensions:
         parents = {"employee_id": self.employees, "project_id": self.projects}
         return fk_filter(rows, parents, **options)
 
-    def with_employee(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add attributes from the employee dimension."""
+    def with_employee(self, rows: DataFrame, *attributes: str, **options) -> DataFrame:
+        """Add attributes from the employee dimension. See ``lookup_join``."""
         employees = self.dim_employees.select("employee_id", *attributes)
-        return lookup_join(rows, employees, "employee_id")
+        return lookup_join(rows, employees, "employee_id", **options)
 
     def with_project(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes from the project dimension."""

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cleanmart.operators import cleanse, contracts
+from cleanmart.operators import cleanse, contracts, joins
 from cleanmart.operators.upsert import Scope, UpsertTable, tiers_of
+from cleanmart.plans.analytics.people import hours_by_role_as_of
 from cleanmart.plans.incremental import change_log
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.warehouse.models import Star
@@ -109,3 +110,10 @@ def test_the_history_of_entries_is_shuffled_once(harsh_spark, shuffles_of):
     changes = change_log.changes(change_log.history_of(touched, history))
     assert sum("hours" in columns for columns, _ in shuffles_of(changes)) == 1
     assert bag(changes.select("date", "change")) == bag((n, "inserted") for n in range(4))
+
+
+def test_hot_keys_are_found_without_staging(harsh_spark, small_inputs, shuffles_of, monkeypatch):
+    counted = []
+    monkeypatch.setattr(joins, "_hot_keys", lambda counts, *_: counted.append(counts))
+    hours_by_role_as_of(harsh_spark, small_inputs)
+    assert {len(shuffles_of(counts)) for counts in counted} == {1}
