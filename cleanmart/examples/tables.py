@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cleanmart.operators import cleanse, joins, rollups
 from cleanmart.operators.rows import project_rename, sort_rows
-from cleanmart.plans.warehouse.models import Star, entry_totals
+from cleanmart.plans.warehouse.models import Star, entry_totals, with_late_id
 from cleanmart.plans.warehouse.rules import (
+    ASSIGNMENT,
     ENTRY_KEY,
     MAX_HOURS,
     read_budget,
@@ -71,7 +72,8 @@ def staged_with_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every staged entry its dimensions' attributes, which are null for an unknown id."""
     star = Star.read(spark, input_dir)
     dimensions = {"employee_id": star.dim_employees, "project_id": star.dim_projects}
-    return joins.star_enrich(star.stg_timesheets, dimensions, spread_by=ENTRY_KEY)
+    options = {"spread_by": ASSIGNMENT, "keys_like": star.logged_ids}
+    return with_late_id(joins.star_enrich(star.stg_timesheets, dimensions, **options))
 
 
 def employees_with_hours(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cleanmart.examples.tables import staged_with_attributes
 from cleanmart.operators import cleanse, contracts, joins
 from cleanmart.operators.upsert import Scope, UpsertTable, tiers_of
 from cleanmart.plans.analytics.people import hours_by_role_as_of
@@ -117,3 +118,8 @@ def test_hot_keys_are_found_without_staging(harsh_spark, small_inputs, shuffles_
     monkeypatch.setattr(joins, "_hot_keys", lambda counts, *_: counted.append(counts))
     hours_by_role_as_of(harsh_spark, small_inputs)
     assert {len(shuffles_of(counts)) for counts in counted} == {1}
+
+
+def test_staged_entries_get_attributes_before_ids(harsh_spark, small_inputs, shuffles_of):
+    shuffles = shuffles_of(staged_with_attributes(harsh_spark, small_inputs))
+    assert shuffles and not any("timesheet_id" in columns for columns, _ in shuffles)
