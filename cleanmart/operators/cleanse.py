@@ -99,11 +99,18 @@ def surplus_rows(
     This is ``rows.exceptAll(survivors)``, except that many copies of one row are not left to
     one task. If few keys repeat, the rows of all others are left out before the shuffle.
     """
-    tally = rows.withColumn("_surplus", F.lit(1)).union(survivors.select(*rows.columns, F.lit(-1)))
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    repeated = materialize(survivors.where(F.col(copies) > 1).select(key_hash))
+    contested = survivors.where(F.col(copies) > 1).select(*rows.columns)
+    repeated = materialize(contested.select(F.xxhash64(*keys).alias("_key_hash")))
     if fits_broadcast(repeated):
-        tally = tally.select("*", key_hash).join(F.broadcast(repeated), "_key_hash", "left_semi")
+        # Another key may share a hash, and then its one row and its survivor cancel out.
+        copied, contested = (
+            each.join(F.broadcast(repeated), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+            for each in (rows, survivors.select(*rows.columns))
+        )
+    else:
+        repeated = contested.select(F.struct(*keys).alias("_key"))
+        copied = rows.join(repeated, F.struct(*keys) == F.col("_key"), "left_semi")
+    tally = copied.withColumn("_surplus", F.lit(1)).union(contested.select("*", F.lit(-1)))
     surplus = tally.groupBy(*rows.columns).agg(F.sum("_surplus").alias("_surplus"))
     return repeat_rows(surplus, "_surplus")
 

@@ -13,6 +13,7 @@ from cleanmart.plans.warehouse.export import hours_column
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import (
     ACCEPTED,
+    ASSIGNMENT,
     ENTRY_KEY,
     MEMBER_IDS,
     judge_entries,
@@ -32,8 +33,10 @@ _FATES = ("invalid", "dangling", "review", "accepted")
 
 def judged_survivors(star: Star) -> DataFrame:
     """Give each raw key's surviving row with its ``status`` and the key's number of ``copies``."""
-    survivors = dedup_by_key(star.timesheets, ENTRY_KEY, copies="copies", parse=readings)
-    return judge_entries(survivors, star.employees, star.projects)
+    raw = star.timesheets
+    survivors = dedup_by_key(raw, ENTRY_KEY, copies="copies", parse=readings, in_runs=True)
+    options = {"spread_by": ASSIGNMENT, "keys_like": raw}
+    return judge_entries(survivors, star.employees, star.projects, **options)
 
 
 def quarantine_rejected_timesheets(

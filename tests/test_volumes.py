@@ -12,6 +12,7 @@ from cleanmart.operators.upsert import Scope, UpsertTable, tiers_of
 from cleanmart.plans.analytics.people import hours_by_role_as_of
 from cleanmart.plans.incremental import change_log
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
+from cleanmart.plans.quality.accounting import judged_survivors
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import ENTRY_KEY
 from cleanmart.session import apply_job_defaults, freeing_shuffles
@@ -123,3 +124,11 @@ def test_hot_keys_are_found_without_staging(harsh_spark, small_inputs, shuffles_
 def test_staged_entries_get_attributes_before_ids(harsh_spark, small_inputs, shuffles_of):
     shuffles = shuffles_of(staged_with_attributes(harsh_spark, small_inputs))
     assert shuffles and not any("timesheet_id" in columns for columns, _ in shuffles)
+
+
+def test_survivors_are_judged_in_one_pass(harsh_spark, small_inputs, shuffles_of, monkeypatch):
+    counted = []
+    monkeypatch.setattr(joins, "_hot_keys", lambda counts, *_: counted.append(counts))
+    judged = judged_survivors(Star.read(harsh_spark, small_inputs))
+    assert {len(shuffles_of(counts)) for counts in counted} == {1}
+    assert sum("date" in columns for columns, _ in shuffles_of(judged)) == 2
