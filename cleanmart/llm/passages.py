@@ -4,7 +4,8 @@ A window's *anchor* is the least hash among its shorter stretches (its minimizer
 have equal anchors, and neighboring windows mostly share theirs. A document is therefore cut into
 overlapping *passages*, one per run of windows with the same anchor, and these are dealt to buckets
 by anchor. Every window is in exactly one passage, and all its occurrences are in one bucket, at the
-price of shuffling the text three to four times rather than once per token of a window.
+price of shuffling the text three to four times rather than once per token of a window. So that
+the disk never holds all of that, the buckets are dealt and searched in two sweeps.
 
 Two things keep the buckets bounded. Copies of a passage are settled before they are shuffled. And
 where one anchor is common to many different passages, the windows of its bucket are dealt singly,
@@ -13,6 +14,7 @@ by their own hashes. Hashes only ever choose a bucket; matches are made on the t
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -29,6 +31,7 @@ BUCKET_BYTES = 32 << 20
 SPANS = "array<struct<start: int, end: int>>"
 
 _PASSAGE_BYTES_PER_TEXT_BYTE = 4
+_SWEEPS = 2
 _CUT_BYTES = 256 << 10
 _MAX_WINDOWS_PER_PASSAGE = 128
 _PASSAGES_PER_BLOCK = 4096
@@ -85,6 +88,7 @@ class _Dealer:
     buckets: int
     crowded: tuple[int, ...] = ()
     overflow_buckets: int = 0
+    sweep: range | None = None
 
     def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded = np.zeros(self.buckets, bool)
@@ -114,6 +118,9 @@ class _Dealer:
             counts = np.concatenate([counts[~spill], np.ones_like(singles)])
             anchors = np.concatenate([anchors[~spill], own])
             buckets = np.concatenate([buckets[~spill], self.buckets + own % self.overflow_buckets])
+        if self.sweep is not None:
+            due = (buckets >= self.sweep.start) & (buckets < self.sweep.stop)
+            firsts, counts, anchors, buckets = firsts[due], counts[due], anchors[due], buckets[due]
 
         lengths = counts + self.width - 1
         text = np.searchsorted(tokens.bounds, firsts, "right") - 1
@@ -152,11 +159,12 @@ def _settle_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordB
     return passages.filter(~later), _spans(passages, later, 0, passages["length"].to_numpy()[later])
 
 
-def _passing(spans: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """Turn settled ranges into passages without text, spread over all buckets."""
+def _passing(spans: pa.RecordBatch, sweep: range) -> pa.RecordBatch:
+    """Turn settled ranges into passages without text, spread over a sweep's buckets."""
+    offsets = arrays.scramble(spans["doc_id"].to_numpy()) % len(sweep)
     return pa.record_batch(
         {
-            "bucket": (arrays.scramble(spans["doc_id"].to_numpy()) % buckets).astype(np.int32),
+            "bucket": (sweep.start + offsets).astype(np.int32),
             "anchor": pa.nulls(len(spans), pa.int32()),
             "doc_id": spans["doc_id"],
             "start": spans["start"],
@@ -230,13 +238,13 @@ def with_repeats(
     identified = documents.where(F.col("doc_id").isNotNull())
     buckets = bucket_count(identified, ceil(bucket_bytes / _PASSAGE_BYTES_PER_TEXT_BYTE))
     dealer = _relieve_crowding(identified, _Dealer(tokenize, width, buckets), bucket_bytes)
-    all_buckets = buckets + dealer.overflow_buckets
+    all_buckets = range(buckets + dealer.overflow_buckets)
 
-    def deal(batches):
-        for load in dealer.passages(batches):
+    def deal(batches, sweep):
+        for load in replace(dealer, sweep=sweep).passages(batches):
             passages, settled = _settle_copies(load)
             yield _by_bucket(passages)
-            yield _by_bucket(_passing(settled, buckets))
+            yield _by_bucket(_passing(settled, sweep))
 
     def search(batches):
         held, fresh_bytes = [], 0
@@ -257,11 +265,17 @@ def with_repeats(
             held.clear()
             yield from _match_bucket(passages, match, width)
 
+    def found_in(sweep: range) -> DataFrame:
+        return stage(
+            identified.mapInArrow(partial(deal, sweep=sweep), _DEALT)
+            .repartitionById(len(sweep), "bucket")
+            .mapInArrow(search, "doc_id long, start int, end int")
+        )
+
+    size = ceil(len(all_buckets) / _SWEEPS)
+    sweeps = [all_buckets[first : first + size] for first in all_buckets[::size]]
     repeats = (
-        identified.mapInArrow(deal, _DEALT)
-        .repartitionById(all_buckets, "bucket")
-        .mapInArrow(search, "doc_id long, start int, end int")
-        .transform(stage)
+        reduce(DataFrame.union, map(found_in, sweeps))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )

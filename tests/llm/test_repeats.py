@@ -82,6 +82,20 @@ def test_a_line_in_every_text_crowds_no_bucket(spark, monkeypatch, matches, widt
     assert max(weights) <= 24_000
 
 
+@pytest.mark.parametrize(("matches", "width"), [(assert_bytes_match, 50), (assert_words_match, 13)])
+def test_no_shuffle_holds_all_passages(spark, monkeypatch, matches, width):
+    frame_type = type(spark.range(0))
+    weights, deliver = [], frame_type.repartitionById
+
+    def weigh_and_deliver(dealt, buckets, column):
+        weights.append(sum(len(text or b"") for row in dealt.collect() for text in row.text))
+        return deliver(dealt, buckets, column)
+
+    monkeypatch.setattr(frame_type, "repartitionById", weigh_and_deliver)
+    matches(spark, [(n, prose(n % 50, 200)) for n in range(60)], width, bucket_bytes=40_000)
+    assert max(weights) < 0.7 * sum(weights)
+
+
 def test_the_number_of_buckets_changes_no_result(spark):
     assert_words_match(spark, patchwork(3, 60, list("abcdefgh"), " "), 13, bucket_bytes=4_000)
 
