@@ -2,11 +2,12 @@
 
 Texts are cut wherever no piece can span the cut, and the stretches between cuts are called words
 here. Each distinct word of the corpus is segmented once, by ``lattice``. Documents are handled in
-blocks, and a block asks for each of its words only once, so a frequent word is no hot key.
+blocks, and a block asks for each of its words only once, so a frequent word is no hot key. The
+blocks are encoded in sweeps, so that the disk never holds all texts beside all their words' ids.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ MAX_FOLDED_CHARS = 256
 _LATTICE_CHARS_PER_TASK = 200_000
 # A block's words are looked up for so much text at a time.
 _LOOKUP_BYTES = 2 << 20
+_SWEEPS = 2
 
 
 def _joinable_pairs(model: PieceModel) -> np.ndarray:
@@ -95,7 +97,8 @@ def encode_pieces(
     repeated. An empty table gives an empty result.
     """
     documents = id_and_text(documents)
-    blocks = bucket_count(documents, block_bytes)
+    blocks_per_sweep = bucket_count(documents, block_bytes * _SWEEPS)
+    blocks = blocks_per_sweep * _SWEEPS
     split = partial(_split, joinable=_joinable_pairs(model), prefix=" " * model.adds_prefix)
     decode = _decoder(model)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
@@ -127,13 +130,19 @@ def encode_pieces(
                 same = pc.equal(decode(ids), chunk["text"].fill_null(""))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "round_trip": same})
 
-    # Each block gets the ids of all its words before its first document.
-    return (
-        answers.unionByName(documents, allowMissingColumns=True)
-        .repartitionById(blocks, "bucket")
-        .sortWithinPartitions(F.col("word").isNull())
-        .mapInArrow(assemble, "doc_id long, ids array<int>, round_trip boolean")
-    )
+    def encode(sweep: int) -> DataFrame:
+        place = F.col("bucket") - sweep * blocks_per_sweep
+        # Each block gets the ids of all its words before its first document.
+        return (
+            answers.unionByName(documents, allowMissingColumns=True)
+            .where(place.between(0, blocks_per_sweep - 1))
+            .repartitionById(blocks_per_sweep, place)
+            .sortWithinPartitions(F.col("word").isNull())
+            .mapInArrow(assemble, "doc_id long, ids array<int>, round_trip boolean")
+        )
+
+    *earlier, last = map(encode, range(_SWEEPS))
+    return reduce(DataFrame.union, map(stage, earlier), last)
 
 
 def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:

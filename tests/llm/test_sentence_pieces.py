@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from cleanmart.llm import queries
+from cleanmart.llm import queries, sentence_pieces
 from cleanmart.llm.lattice import piece_scores, segment_words
 from cleanmart.llm.long_words import segment_long_words
 from cleanmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from cleanmart.llm.staging import stage
 from cleanmart.llm.texts import id_and_text
 from cleanmart.llm.vocabularies import PieceModel, tokenizer_file
 from tests.llm.support import frame, odd_documents, prose, sample_texts
@@ -149,3 +150,19 @@ def test_sample(spark, medium_inputs, bpe_path):
 def test_sample_round_trip_along_the_likeliest_path(spark, small_inputs):
     rows = queries.likeliest_pieces(spark, small_inputs).collect()
     assert len(rows) == len(sample_texts(small_inputs)) and all(row.round_trip for row in rows)
+
+
+def test_texts_meet_their_ids_half_at_a_time(spark, bpe_path, monkeypatch):
+    staged = []
+
+    def recorded(*arguments):
+        staged.append(stage(*arguments))
+        return staged[-1]
+
+    monkeypatch.setattr(sentence_pieces, "stage", recorded)
+    rows = [(number, f"text number {number}") for number in range(200)]
+    found = encode_pieces(frame(spark, rows), PieceModel.load(bpe_path)).collect()
+    [first_sweep] = [each for each in staged if "doc_id" in each.columns]
+    assert 70 < first_sweep.count() < 130
+    library = SentencePieceProcessor(model_file=bpe_path)
+    assert sorted(found) == [(number, library.encode(text), True) for number, text in rows]
