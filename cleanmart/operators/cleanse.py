@@ -1,6 +1,7 @@
 """Deduplicating, typing and filtering one table."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from math import ceil
 from statistics import median
 
 from pyspark.sql import Column, DataFrame
@@ -9,38 +10,51 @@ from pyspark.sql import functions as F
 from cleanmart.functions.numbers import in_range
 from cleanmart.operators.joins import fits_broadcast
 from cleanmart.operators.rows import repeat_rows
+from cleanmart.session import shuffle_partitions
 from cleanmart.sources.scratch import materialize
 
 # Groups are counted in so many buckets, to find those that are too large to keep in one task.
 CROWD_BUCKETS, MAX_ROWS_TOGETHER = 1024, 1_000_000
+# A table with more than so many rows for each shuffle partition is aggregated in more tasks.
+ROWS_PER_TASK = 1_000_000
 
 
-def _in_crowd(rows: DataFrame, column: str) -> Column | None:
-    """Give a test that holds for all very frequent values of a column, if it has any."""
-    bucket = F.pmod(F.xxhash64(column), F.lit(CROWD_BUCKETS))
+def aggregate_in_shares(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, runs: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``aggregate_by_key``, in tasks whose share of the rows does not grow with the table.
+
+    Rows are dealt by their first key, so a join on that needs no shuffle. The rows of a very
+    frequent first key are not kept together: they collapse before the shuffle and are spread by
+    their whole key, as are those of a small table.
+    """
+    if len(keys) < 2 or fits_broadcast(rows):
+        return aggregate_by_key(rows, keys, *aggregates)
+    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(CROWD_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     usual = median(sizes.get(each, 0) for each in range(CROWD_BUCKETS))
     crowded = [each for each, size in sizes.items() if size > usual + MAX_ROWS_TOGETHER]
-    return bucket.isin(crowded) if crowded else None
+    tasks = ceil(sum(sizes[each] for each in sizes.keys() - crowded) / ROWS_PER_TASK)
+    dealing = (tasks, keys[0]) if tasks > shuffle_partitions(rows.sparkSession) else keys[:1]
 
+    def in_shares(part: DataFrame) -> DataFrame:
+        if runs:
+            # Only the shuffle's compression needs this order, so the optimizer would drop the sort.
+            part = _computed_once(part.sortWithinPartitions(F.hash(*runs)), keys[-1:])
+        return aggregate_by_key(part.repartition(*dealing), keys, *aggregates, runs=runs)
 
-def aggregate_in_runs(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Like ``aggregate_by_key``, leaving groups side by side that differ only in their last key.
+    if not crowded:
+        return in_shares(rows)
+    crowds = aggregate_by_key(rows.where(bucket.isin(crowded)), keys, *aggregates)
+    return in_shares(rows.where(~bucket.isin(crowded))).union(crowds)
 
-    Such runs compress several times better in every later shuffle and file, and a join on the
-    first key needs no shuffle. The rows of a very frequent first key are not kept together: they
-    collapse before the shuffle and are spread by their whole key, as are those of a small table.
-    """
-    if len(keys) < 2 or fits_broadcast(rows):
-        return aggregate_by_key(rows, keys, *aggregates)
 
-    def in_runs(part: DataFrame) -> DataFrame:
-        return aggregate_by_key(part.repartition(keys[0]), keys, *aggregates, runs=keys[:-1])
+def aggregate_in_runs(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Like ``aggregate_in_shares``, keeping rows side by side that differ only in their last key.
 
-    if (in_crowd := _in_crowd(rows, keys[0])) is None:
-        return in_runs(rows)
-    crowds = aggregate_by_key(rows.where(in_crowd), keys, *aggregates)
-    return in_runs(rows.where(~in_crowd)).union(crowds)
+    Such runs compress better in this shuffle, and in every later shuffle and file.
+    """
+    return aggregate_in_shares(rows, keys, *aggregates, runs=keys[:-1])
 
 
 def aggregate_by_key(

@@ -15,7 +15,7 @@ from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.quality.accounting import judged_survivors
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import ENTRY_KEY
-from cleanmart.session import apply_job_defaults, freeing_shuffles
+from cleanmart.session import apply_job_defaults, freeing_shuffles, overridden
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
 from tests.support import bag
@@ -132,3 +132,42 @@ def test_survivors_are_judged_in_one_pass(harsh_spark, small_inputs, shuffles_of
     judged = judged_survivors(Star.read(harsh_spark, small_inputs))
     assert {len(shuffles_of(counts)) for counts in counted} == {1}
     assert sum("date" in columns for columns, _ in shuffles_of(judged)) == 2
+
+
+def shuffled_bytes(rows):
+    """Run a plan without adaptive execution, and add up what its shuffles wrote."""
+
+    def written(node):
+        size, below = node.metrics().get("shuffleBytesWritten"), node.children()
+        own = size.get().value() if size.isDefined() else 0
+        return own + sum(written(below.apply(place)) for place in range(below.size()))
+
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def daily_log(session):
+    """Give made-up raw tables in which 200 employees log hours day after day."""
+    log = session.range(40_000, numPartitions=1).selectExpr(
+        "md5(string(id % 200)) AS employee_id",
+        "md5(string(id % 50)) AS project_id",
+        "string(DATE '2024-10-01' + int(id / 200)) AS date",
+        "'8' AS hours",
+    )
+    employees = log.selectExpr("employee_id", "'Ann' AS name", "'Data Analyst' AS role")
+    projects = log.selectExpr("project_id", "'Dam' AS project_name", "'9' AS budget")
+    return {"timesheets": log, "employees": employees.limit(199), "projects": projects.limit(49)}
+
+
+def test_raw_entries_are_shuffled_in_runs(harsh_spark):
+    raw = daily_log(harsh_spark)
+    as_logged = shuffled_bytes(raw["timesheets"].repartition("employee_id"))
+    assert shuffled_bytes(Star(raw).stg_timesheets) < as_logged * 0.7
+
+
+def test_more_rows_are_deduplicated_in_more_tasks(harsh_spark, monkeypatch):
+    monkeypatch.setattr(cleanse, "ROWS_PER_TASK", 4000, raising=False)
+    staged = Star(daily_log(harsh_spark)).stg_timesheets
+    sizes = bag(staged.select(F.spark_partition_id())).values()
+    assert sum(sizes) == 40_000 and max(sizes) < 8000
