@@ -171,3 +171,19 @@ def test_more_rows_are_deduplicated_in_more_tasks(harsh_spark, monkeypatch):
     staged = Star(daily_log(harsh_spark)).stg_timesheets
     sizes = bag(staged.select(F.spark_partition_id())).values()
     assert sum(sizes) == 40_000 and max(sizes) < 8000
+
+
+def test_finding_hot_keys_does_not_shuffle_every_key(harsh_spark, monkeypatch):
+    tallies, hot_keys = [], joins._hot_keys
+
+    def recorded(counts, *others):
+        tallies.append(counts.count())
+        return hot_keys(counts, *others)
+
+    monkeypatch.setattr(joins, "_hot_keys", recorded)
+    rows = harsh_spark.range(30_000).withColumn("key", F.least("id", F.lit(5000)))
+    lookup = harsh_spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup_join(rows, lookup, "key")
+    assert max(tallies) < 500
+    assert bag(joined) == bag(rows.join(lookup, "key", "left").select(joined.columns))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 30_000 * 0.6
