@@ -70,6 +70,23 @@ def aggregate_by_key(
     return grouped.agg(*aggregates).drop("_key_hash")
 
 
+def in_bundles(
+    rows: DataFrame, keys: Sequence[str], within: Column, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a join or filter that reads only ``keys`` once to each bundle of rows that share them.
+
+    The other columns pass through as arrays, which take far less room in a shuffle or a sort.
+    ``within`` divides the rows of one key, and has to keep the bundles small.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    members = F.sort_array(F.collect_list(F.struct(*values)))
+    arrays = [members[name].alias(name) for name in values]
+    divided = rows.withColumn("_bundle", within)
+    bundles = step(aggregate_by_key(divided, [*keys, "_bundle"], *arrays, runs=keys))
+    shared = bundles.drop("_bundle", *values).columns
+    return bundles.select(*shared, F.inline(F.arrays_zip(*values)))
+
+
 def dedup_by_key(
     rows: DataFrame,
     keys: Sequence[str],

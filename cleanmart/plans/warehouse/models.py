@@ -1,7 +1,7 @@
 """How raw employees, projects and timesheets become a star schema with three rollups."""
 
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,8 +10,20 @@ from pyspark.sql import functions as F
 from cleanmart.functions import ColumnOrName
 from cleanmart.functions.dates import month_start
 from cleanmart.functions.numbers import safe_ratio
-from cleanmart.operators.cleanse import dedup_by_key, nullify_invalid, range_filter, require_keys
-from cleanmart.operators.joins import dim_preserving_join, fk_filter, lookup_join, star_enrich
+from cleanmart.operators.cleanse import (
+    dedup_by_key,
+    in_bundles,
+    nullify_invalid,
+    range_filter,
+    require_keys,
+)
+from cleanmart.operators.joins import (
+    dim_preserving_join,
+    fits_broadcast,
+    fk_filter,
+    lookup_join,
+    star_enrich,
+)
 from cleanmart.operators.rollups import exact_count, exact_distinct, exact_sum
 from cleanmart.plans.warehouse.catalog import MODELS
 from cleanmart.plans.warehouse.rules import (
@@ -69,24 +81,35 @@ def one_entry_per_day(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*ENTRY_KEY).agg(F.min("hours").alias("hours"))
 
 
+def per_assignment(entries: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join on the employee and project once for each year of an assignment's entries.
+
+    The entries lose their ``timesheet_id``. See ``with_late_id``.
+    """
+    return in_bundles(entries.drop("timesheet_id"), ASSIGNMENT, F.year("date"), join)
+
+
 def with_attributes(
     entries: DataFrame,
     employees: DataFrame,
     projects: DataFrame,
     keys_like: DataFrame | None = None,
     count: Observation | None = None,
+    bundled: bool = False,
 ) -> DataFrame:
     """Add both dimensions' attributes to entries, dropping those with an unknown id.
 
     ``count`` observes the ``entries`` before any is dropped. It does so after the joins, in the
     tasks that write the result, whose figures Spark takes only once however often they are run.
+    With ``bundled``, the joins are made ``per_assignment``.
     """
     renamed = {"name": "employee_name", "role": "employee_role", "budget": "project_budget"}
     dimensions = {
         key: members.withColumnsRenamed(renamed).withColumn(f"known_{key}", F.lit(True))
         for key, members in (("employee_id", employees), ("project_id", projects))
     }
-    enriched = star_enrich(entries, dimensions, "left", ASSIGNMENT, keys_like)
+    enrich = partial(star_enrich, dimensions=dimensions, spread_by=ASSIGNMENT, keys_like=keys_like)
+    enriched = per_assignment(entries, enrich) if bundled else enrich(entries)
     if count:
         enriched = enriched.observe(count, F.count("*").alias("entries"))
     known = enriched.where("known_employee_id AND known_project_id")
@@ -207,6 +230,10 @@ class Star(Dimensions):
         """Give ids about as frequent as those of the staged entries, and cheaper to count."""
         return require_keys(self.timesheets, "employee_id").select(*ASSIGNMENT)
 
+    def _is_worth_bundling(self, projects: DataFrame) -> bool:
+        """Tell whether entries are staged by employee, and then shuffled to meet ``projects``."""
+        return not fits_broadcast(self.timesheets) and not fits_broadcast(projects)
+
     @cached_property
     def stg_timesheets(self) -> DataFrame:
         return stage_timesheets(self.timesheets)
@@ -226,8 +253,9 @@ class Star(Dimensions):
         # Enriching drops unknown ids too, so validating first only pays if it is done already.
         is_validated = self.is_stored("int_timesheets_validated")
         entries = self.int_timesheets_validated if is_validated else self.stg_timesheets
-        facts = with_late_id(self.enrich(entries, keys_like=self.logged_ids, count=staged))
-        return facts.select(*MODELS["fct_timesheets"].columns)
+        bundled = not is_validated and self._is_worth_bundling(self.dim_projects)
+        facts = self.enrich(entries, keys_like=self.logged_ids, count=staged, bundled=bundled)
+        return with_late_id(facts).select(*MODELS["fct_timesheets"].columns)
 
     @cached_property
     def agg_hours_per_project(self) -> DataFrame:

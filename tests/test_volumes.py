@@ -187,3 +187,18 @@ def test_finding_hot_keys_does_not_shuffle_every_key(harsh_spark, monkeypatch):
     assert max(tallies) < 500
     assert bag(joined) == bag(rows.join(lookup, "key", "left").select(joined.columns))
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 30_000 * 0.6
+
+
+def test_bundles_give_back_every_row(harsh_spark):
+    values = "id % 7 AS key", "nullif(id % 3, 0) AS a", "nullif(id % 2, 0) AS b"
+    rows = harsh_spark.range(500).selectExpr(*values).replace(0, None, "key")
+    names = harsh_spark.range(8).selectExpr("id % 5 AS key", "id AS name")
+    found = cleanse.in_bundles(rows, ["key"], F.col("b"), lambda x: x.join(names, "key", "left"))
+    assert bag(found) == bag(rows.join(names, "key", "left").select(found.columns))
+
+
+def test_facts_meet_large_dimensions_once_per_assignment_and_year(harsh_spark):
+    star = Star(daily_log(harsh_spark))
+    joining = shuffled_bytes(star.fct_timesheets) - shuffled_bytes(star.stg_timesheets)
+    assert joining < 40_000 * 2
+    assert star.fct_timesheets.distinct().count() == 196 * 200
