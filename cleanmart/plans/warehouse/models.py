@@ -240,9 +240,14 @@ class Star(Dimensions):
 
     @cached_property
     def int_timesheets_validated(self) -> DataFrame:
-        return self.with_known_ids(
-            self.stg_timesheets, spread_by=ASSIGNMENT, keys_like=self.logged_ids
-        ).transform(with_late_id)
+        return self.accepted(self.stg_timesheets).select(timesheet_id(), *ENTRY_KEY, "hours")
+
+    def accepted(self, staged: DataFrame) -> DataFrame:
+        """Keep the staged entries whose employee and project are both on file."""
+        known = partial(self.with_known_ids, spread_by=ASSIGNMENT, keys_like=self.logged_ids)
+        bundled = self._is_worth_bundling(self.projects.select("project_id"))
+        entries = staged.drop("timesheet_id")
+        return per_assignment(entries, known) if bundled else known(entries)
 
     @cached_property
     def fct_timesheets(self) -> DataFrame:

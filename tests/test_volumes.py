@@ -202,3 +202,10 @@ def test_facts_meet_large_dimensions_once_per_assignment_and_year(harsh_spark):
     joining = shuffled_bytes(star.fct_timesheets) - shuffled_bytes(star.stg_timesheets)
     assert joining < 40_000 * 2
     assert star.fct_timesheets.distinct().count() == 196 * 200
+
+
+def test_ids_are_validated_once_per_assignment_and_year(harsh_spark):
+    star = Star(daily_log(harsh_spark))
+    joining = shuffled_bytes(star.int_timesheets_validated) - shuffled_bytes(star.stg_timesheets)
+    assert joining < 40_000 * 2
+    assert star.int_timesheets_validated.distinct().count() == 196 * 200
