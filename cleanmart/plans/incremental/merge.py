@@ -44,6 +44,13 @@ class MergedFact:
 
     def start(self, accepted: DataFrame) -> None:
         """Store the starting entries, unless that was done before. Of repeats, the least stays."""
+        self._load(one_entry_per_day(accepted.repartition(*ASSIGNMENT)))
+
+    def start_from(self, star: Star) -> None:
+        """Like ``start`` for a star's accepted entries, settling repeats where they are staged."""
+        self._load(star.accepted(one_entry_per_day(star.stg_timesheets)))
+
+    def _load(self, entries: DataFrame) -> None:
         if self.entries.settled.exists():
             return
         never_updated = {
@@ -53,7 +60,6 @@ class MergedFact:
             "month": month_start("date"),
             "in_export": F.lit(True),
         }
-        entries = one_entry_per_day(accepted.repartition(*ASSIGNMENT))
         self.entries.load(entries.withColumns(never_updated)).publish()
 
     def apply(self, increment: Increment, dimensions: Dimensions) -> DataFrame:
@@ -90,7 +96,7 @@ def merge_timesheet_updates(
     feed = read_input(spark, input_dir, "timesheet_updates")
     # Judging publishes nothing, so it need not wait for the starting entries. Upserting does.
     with job_pool(spark) as submit:
-        started = submit(fact.start, star.int_timesheets_validated)
+        started = submit(fact.start_from, star)
         pending = pending_increments(fact.entries.recent, feed, "batch_date", increments)
         verdicts = [submit(_judged, increment, star) for increment in pending]
         started.result()
@@ -122,7 +128,7 @@ def incremental_monthly_rollup(
     fact = MergedFact(warehouse)
     rollup = warehouse.table(MARTS, "agg_hours_per_project_monthly_merged")
 
-    fact.start(star.int_timesheets_validated)
+    fact.start_from(star)
     if not rollup.exists():
         replace_partitions(rollup, _monthly_rollup(fact.entries.read()), "month").publish()
     feed = read_input(spark, input_dir, "timesheet_updates")

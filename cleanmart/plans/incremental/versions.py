@@ -7,10 +7,11 @@ which updates arrive, and applying one twice changes nothing.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cleanmart.functions import ColumnOrName
 from cleanmart.functions.dates import month_start
-from cleanmart.operators.cleanse import latest_by_key, with_parsed
+from cleanmart.operators.cleanse import aggregate_in_shares, latest_by_key, with_parsed
 from cleanmart.operators.upsert import UpsertTable, tiers_of
 from cleanmart.plans.warehouse.models import Dimensions
 from cleanmart.plans.warehouse.rules import (
@@ -27,7 +28,10 @@ VERSION = ("submitted_at", "update_id")
 
 def judge_updates(updates: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Judge each update once. Rows that share an ``update_id`` are copies of each other."""
-    read = with_parsed(updates.distinct(), readings(updates))
+    # With the employee first, one shuffle serves to drop copies and to look up the employees.
+    whole_row = ["employee_id", *updates.drop("employee_id").columns]
+    distinct = aggregate_in_shares(updates, whole_row, F.count("*")).select(*updates.columns)
+    read = with_parsed(distinct, readings(distinct))
     return judge_entries(read, dimensions.employees, dimensions.projects, keys_like=updates)
 
 

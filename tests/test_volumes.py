@@ -11,11 +11,14 @@ from cleanmart.operators import cleanse, contracts, joins
 from cleanmart.operators.upsert import Scope, UpsertTable, tiers_of
 from cleanmart.plans.analytics.people import hours_by_role_as_of
 from cleanmart.plans.incremental import change_log
+from cleanmart.plans.incremental.merge import merge_timesheet_updates
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
+from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.quality.accounting import judged_survivors
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import ENTRY_KEY
 from cleanmart.session import apply_job_defaults, freeing_shuffles, overridden
+from cleanmart.sources.inputs import read_input
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
 from tests.support import bag
@@ -209,3 +212,16 @@ def test_ids_are_validated_once_per_assignment_and_year(harsh_spark):
     joining = shuffled_bytes(star.int_timesheets_validated) - shuffled_bytes(star.stg_timesheets)
     assert joining < 40_000 * 2
     assert star.int_timesheets_validated.distinct().count() == 196 * 200
+
+
+def test_repeated_days_cost_a_merge_no_shuffle(harsh_spark, small_inputs, shuffles_of, monkeypatch):
+    loaded, load = [], UpsertTable.load
+    monkeypatch.setattr(UpsertTable, "load", lambda to, rows: loaded.append(rows) or load(to, rows))
+    merge_timesheet_updates(harsh_spark, small_inputs)
+    assert sum("date" in columns for columns, _ in shuffles_of(loaded[0])) == 2
+
+
+def test_updates_are_shuffled_once_for_each_large_dimension(harsh_spark, small_inputs, shuffles_of):
+    feed = read_input(harsh_spark, small_inputs, "timesheet_updates")
+    judged = judge_updates(feed, Star.read(harsh_spark, small_inputs))
+    assert sum("update_id" in columns for columns, _ in shuffles_of(judged)) == 2
