@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.functions.text import format_sample
-from cleanmart.operators.checks import RowCheck
+from cleanmart.operators.checks import RowCheck, TextCheck
+from cleanmart.operators.joins import fits_broadcast
 from cleanmart.operators.ranking import first_per_group
 from cleanmart.operators.rows import literal_rows, stack_labelled, table_counts
 from cleanmart.session import job_pool
@@ -24,6 +25,9 @@ logger = logging.getLogger(__name__)
 
 AUDIT_LAYER = "audit"
 
+# So many of a column's most frequent short texts are judged once, and all others row by row.
+COMMON_TEXTS, COMMON_TEXT_BYTES = 20_000, 64
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -84,6 +88,29 @@ class CheckRun:
         return self.audits
 
 
+def _sound_texts(check: Check, rows: DataFrame) -> DataFrame:
+    """List common texts that pass a ``TextCheck``."""
+    column = check.arguments["column"]
+    counted = rows.where(F.octet_length(column) <= COMMON_TEXT_BYTES).groupBy(column)
+    common = counted.agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(COMMON_TEXTS)
+    return common.where(~check.find.fails(**check.arguments)).drop("_rows")
+
+
+def _failing_any(checks: Sequence[Check], rows: DataFrame) -> DataFrame:
+    """Keep the rows that fail a row check. In a large table, common texts are parsed only once."""
+    texts = [] if fits_broadcast(rows) else [name for name, kind in rows.dtypes if kind == "string"]
+    marked, conditions = rows, []
+    for number, check in enumerate(checks):
+        fails, column = check.find.fails(**check.arguments), check.arguments.get("column")
+        if isinstance(check.find, TextCheck) and column in texts:
+            sound = f"_sound_{number}"
+            cleared = F.broadcast(_sound_texts(check, rows).toDF(sound))
+            marked = marked.join(cleared, F.col(column) == F.col(sound), "left")
+            fails = F.when(F.isnull(sound), fails)
+        conditions.append(fails)
+    return marked.where(reduce(operator.or_, conditions)).drop(*marked.columns[len(rows.columns) :])
+
+
 def _shared_scan(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Narrow a table to the rows that fail any of its row checks.
 
@@ -91,8 +118,7 @@ def _shared_scan(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Da
     """
     rows = tables[checks[0].table]
     try:
-        fails_any = reduce(operator.or_, (c.find.fails(**c.arguments) for c in checks))
-        return materialize(rows.where(fails_any))
+        return materialize(_failing_any(checks, rows))
     except Exception:
         logger.warning("The row checks of %s could not share a scan.", checks[0].table)
         return rows

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.examples.tables import staged_with_attributes
-from cleanmart.operators import cleanse, contracts, joins
+from cleanmart.operators import checks, cleanse, contracts, joins, suite
 from cleanmart.operators.upsert import Scope, UpsertTable, tiers_of
 from cleanmart.plans.analytics.people import hours_by_role_as_of
 from cleanmart.plans.incremental import change_log
@@ -15,6 +15,7 @@ from cleanmart.plans.incremental.merge import merge_timesheet_updates
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.quality.accounting import judged_survivors
+from cleanmart.plans.warehouse.checklist import SOURCE_CHECKS
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import ENTRY_KEY
 from cleanmart.session import apply_job_defaults, freeing_shuffles, overridden
@@ -225,3 +226,16 @@ def test_updates_are_shuffled_once_for_each_large_dimension(harsh_spark, small_i
     feed = read_input(harsh_spark, small_inputs, "timesheet_updates")
     judged = judge_updates(feed, Star.read(harsh_spark, small_inputs))
     assert sum("update_id" in columns for columns, _ in shuffles_of(judged)) == 2
+
+
+@pytest.mark.parametrize("common", [1, 100])
+def test_clearing_common_texts_hides_no_offender(harsh_spark, monkeypatch, capsys, common):
+    monkeypatch.setattr(suite, "COMMON_TEXTS", common)
+    days = "get(array('1/2/2024', '1/2/2024', '2024-2-3', '30/2/2024', ''), int(id % 6)) AS date"
+    hours = "get(array('8', '25', '25', '7.5'), int(id % 5)) AS hours"
+    rows = harsh_spark.range(60).selectExpr("id", days, hours)
+    bound = [check for check in SOURCE_CHECKS if isinstance(check.find, checks.TextCheck)]
+    failing = suite._failing_any(bound, rows)
+    assert bag(failing) == bag(rows.where("id % 6 > 2 OR id % 5 IN (1, 2, 4)"))
+    failing.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
