@@ -16,6 +16,7 @@ from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.quality.accounting import judged_survivors
 from cleanmart.plans.warehouse.checklist import SOURCE_CHECKS
+from cleanmart.plans.warehouse.landing import landing_summary
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import ENTRY_KEY
 from cleanmart.session import apply_job_defaults, freeing_shuffles, overridden
@@ -239,3 +240,11 @@ def test_clearing_common_texts_hides_no_offender(harsh_spark, monkeypatch, capsy
     assert bag(failing) == bag(rows.where("id % 6 > 2 OR id % 5 IN (1, 2, 4)"))
     failing.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_more_landed_rows_are_compared_in_more_tasks(harsh_spark, shuffles_of, monkeypatch):
+    monkeypatch.setattr(cleanse, "ROWS_PER_TASK", 4000, raising=False)
+    log = daily_log(harsh_spark)["timesheets"]
+    summary = landing_summary({"timesheets": log.union(log)})
+    assert re.match(r"hashpartitioning\(.*, 20\)", shuffles_of(summary)[0][1])
+    assert bag(summary) == {("timesheets", 80_000, 40_000, 0, 80_000 * 75): 1}
