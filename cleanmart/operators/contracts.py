@@ -8,6 +8,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ from cleanmart.operators.joins import fits_broadcast
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Draft, Table
 
+# Keys are compared in buckets of about this size, in which few 32-bit fingerprints meet by chance.
+KEYS_PER_BUCKET = 65_536
+# At most so many repeated fingerprints are broadcast.
+MAX_REPEATED_FINGERPRINTS = 1_000_000
+
 
 class ContractViolation(ValueError):
     """Raised when a table does not have its declared shape."""
@@ -99,14 +105,47 @@ def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(any_null(columns))
 
 
+def _sharing_fingerprints(keys: DataFrame) -> DataFrame:
+    """Drop complete keys whose fingerprint is unique, unless too many fingerprints repeat.
+
+    Fingerprints travel as one array for each bucket, and a larger table has more buckets.
+    """
+    buckets = ceil(keys.count() / KEYS_PER_BUCKET)
+    if buckets < 2:
+        return keys
+    key_hash = F.xxhash64(*keys.columns)
+    marks = {
+        "_bucket": F.pmod(key_hash, F.lit(buckets)),
+        "_fingerprint": F.shiftright(key_hash, 32).cast("int"),
+    }
+    marked, ordered = keys.withColumns(marks), F.col("_ordered")
+    again = F.filter(ordered, lambda each, place: each == F.get(ordered, place + 1))
+    # Many copies of one key would make an array too long, so nothing in their bucket is dropped.
+    sizes = marked.groupBy("_bucket").count()
+    crowds = sizes.where(F.col("count") > 2 * KEYS_PER_BUCKET).collect()
+    is_crowded = F.col("_bucket").isin([bucket for bucket, _ in crowds])
+    repeated = materialize(
+        marked.where(~is_crowded)
+        .groupBy("_bucket")
+        .agg(F.sort_array(F.collect_list("_fingerprint")).alias("_ordered"))
+        .select("_bucket", F.explode(F.array_distinct(again)).alias("_fingerprint"))
+    )
+    if repeated.count() > MAX_REPEATED_FINGERPRINTS:
+        return keys
+    flagged = marked.join(F.broadcast(repeated.withColumn("_again", F.lit(True))), [*marks], "left")
+    return flagged.where(F.col("_again") | is_crowded | any_null(keys.columns)).select(keys.columns)
+
+
 def suspect_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Narrow a large table's keys, keeping all that repeat or have a null part.
 
-    Keys with different hashes differ, so a sound key is proven by shuffling eight bytes a row.
+    Keys with different hashes differ, so nearly all are cleared by shuffling four bytes a row.
+    The others are then compared by a longer hash.
     """
     keys, key_hash = rows.select(*key), F.xxhash64(*key).alias("_key_hash")
     if fits_broadcast(keys):
         return keys
+    keys = _sharing_fingerprints(keys)
     weight = F.sum(1 + any_null(key).cast("int")).alias("weight")
     suspects = materialize(keys.groupBy(key_hash).agg(weight).where("weight > 1").drop("weight"))
     if suspects.isEmpty():

@@ -1,6 +1,7 @@
 """Large inputs are shuffled seldom and compactly, and leave little on disk."""
 
 import re
+import uuid
 from pathlib import Path
 
 import pytest
@@ -248,3 +249,39 @@ def test_more_landed_rows_are_compared_in_more_tasks(harsh_spark, shuffles_of, m
     summary = landing_summary({"timesheets": log.union(log)})
     assert re.match(r"hashpartitioning\(.*, 20\)", shuffles_of(summary)[0][1])
     assert bag(summary) == {("timesheets", 80_000, 40_000, 0, 80_000 * 75): 1}
+
+
+def shuffled_by(session, action):
+    """Run an action, and add up the bytes and the rows that all its jobs shuffled."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(each) for each in {n for job in jobs for n in job.stageIds}]
+    return {
+        "bytes": sum(stage.shuffleWriteBytes() for stage in stages),
+        "rows": sum(stage.shuffleWriteRecords() for stage in stages),
+    }
+
+
+def test_a_large_key_is_verified_in_under_six_bytes_a_row(harsh_spark):
+    rows = harsh_spark.range(300_000).selectExpr("md5(string(id)) AS id")
+    keyed, found = contracts.Contract("", (), key=("id",)), []
+    cost = shuffled_by(harsh_spark, lambda: found.append(contracts.count_violations(rows, keyed)))
+    assert found == [{}]
+    assert 0 < cost["bytes"] < 300_000 * 6
+
+
+@pytest.mark.parametrize("most_repeated", [0, 1000])
+def test_fingerprints_hide_no_breach(harsh_spark, monkeypatch, most_repeated):
+    monkeypatch.setattr(contracts, "KEYS_PER_BUCKET", 100)
+    monkeypatch.setattr(contracts, "MAX_REPEATED_FINGERPRINTS", most_repeated)
+    key = "CASE WHEN id < 5020 THEN id % 5000 WHEN id > 5020 THEN -1 END AS id"
+    rows = harsh_spark.range(6000).selectExpr(key)
+    found = contracts.count_violations(rows, contracts.Contract("", (), key=("id",)))
+    assert found == {"duplicate_key": 21, "null_key": 1}
