@@ -19,7 +19,6 @@ from cleanmart.plans.warehouse.catalog import MODELS
 from cleanmart.plans.warehouse.landing import raw_tables, raw_versions
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.session import job_pool
-from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,7 +30,6 @@ TABLES = tuple(name for name, model in MODELS.items() if not model.is_view)
 
 _DIMENSIONS = ("dim_projects", "dim_employees")
 _ACCEPTED, _FACT = "int_timesheets_validated", "fct_timesheets"
-_ROLLUPS = ("agg_hours_per_project", "agg_hours_per_project_monthly")
 
 
 def model_table(warehouse: Warehouse, name: str) -> Table:
@@ -73,7 +71,7 @@ def _start_staging(
 
     The entries are deduplicated once and joined to each dimension once, for the fact. That pass
     also counts the staged entries, and the accepted entries are columns of its result. Both rollups
-    then come from one sum by month.
+    then read the stored fact, where an assignment's entries lie together and add up in place.
     """
     jobs: dict[str, Future] = {}
 
@@ -102,9 +100,6 @@ def _start_staging(
     def stage_accepted() -> Candidate:
         return stage(_ACCEPTED, star[_FACT].select(*MODELS[_ACCEPTED].columns))
 
-    def share_effort() -> None:
-        star.use("monthly_effort", materialize(star.monthly_effort))
-
     one_pass = _FACT in names and not star.is_stored(_FACT) and not star.is_stored(_ACCEPTED)
     steps = {
         **{name: ((), partial(stage, name)) for name in _DIMENSIONS},
@@ -114,11 +109,9 @@ def _start_staging(
     for name, (after, work) in steps.items():
         if name in names:
             start(name, after, work)
-    if set(_ROLLUPS) <= set(names):
-        start("monthly_effort", (_FACT,), share_effort)
     for name in TABLES:
         if name in names and name not in steps:
-            start(name, (*MODELS[name].upstream, "monthly_effort"), partial(stage, name))
+            start(name, MODELS[name].upstream, partial(stage, name))
     return {name: jobs[name] for name in TABLES if name in names}
 
 

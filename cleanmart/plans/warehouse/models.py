@@ -181,9 +181,10 @@ class Dimensions:
         employees = self.dim_employees.select("employee_id", *attributes)
         return lookup_join(rows, employees, "employee_id", **options)
 
-    def with_project(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add attributes from the project dimension."""
-        return lookup_join(rows, self.dim_projects.select("project_id", *attributes), "project_id")
+    def with_project(self, rows: DataFrame, *attributes: str, **options) -> DataFrame:
+        """Add attributes from the project dimension. See ``lookup_join``."""
+        projects = self.dim_projects.select("project_id", *attributes)
+        return lookup_join(rows, projects, "project_id", **options)
 
     def enrich(self, entries: DataFrame, **options) -> DataFrame:
         """Make entries into facts. See ``with_attributes``."""
@@ -262,14 +263,18 @@ class Star(Dimensions):
         facts = self.enrich(entries, keys_like=self.logged_ids, count=staged, bundled=bundled)
         return with_late_id(facts).select(*MODELS["fct_timesheets"].columns)
 
+    def _named(self, totals: DataFrame) -> DataFrame:
+        """Name the projects of a rollup, whose keys are about as even as the dimension's."""
+        return self.with_project(totals, "project_name", keys_like=self.dim_projects)
+
     @cached_property
     def agg_hours_per_project(self) -> DataFrame:
-        named = self.with_project(project_totals(self.effort()), "project_name")
+        named = self._named(project_totals(self.effort()))
         return named.select(*MODELS["agg_hours_per_project"].columns)
 
     @cached_property
     def agg_hours_per_project_monthly(self) -> DataFrame:
-        named = self.with_project(project_totals(self.monthly_effort, "month"), "project_name")
+        named = self._named(project_totals(self.monthly_effort, "month"))
         return named.select(*MODELS["agg_hours_per_project_monthly"].columns)
 
     @cached_property
@@ -286,9 +291,6 @@ class Star(Dimensions):
 
     def effort(self, *periods: ColumnOrName) -> DataFrame:
         """Give the facts' ``timesheet_count`` and ``hours`` per employee, project and period."""
-        if not periods and self.is_stored("monthly_effort"):
-            sums = [F.sum(name).alias(name) for name in ("timesheet_count", "hours")]
-            return self.monthly_effort.groupBy("employee_id", "project_id").agg(*sums)
         for name in ("fct_timesheets", "int_timesheets_validated"):
             if self.is_stored(name):
                 return sum_effort(self[name], *periods)

@@ -16,6 +16,7 @@ from cleanmart.plans.incremental.merge import merge_timesheet_updates
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.quality.accounting import judged_survivors
+from cleanmart.plans.warehouse.build import stage_models
 from cleanmart.plans.warehouse.checklist import SOURCE_CHECKS
 from cleanmart.plans.warehouse.landing import landing_summary
 from cleanmart.plans.warehouse.models import Star
@@ -285,3 +286,20 @@ def test_fingerprints_hide_no_breach(harsh_spark, monkeypatch, most_repeated):
     rows = harsh_spark.range(6000).selectExpr(key)
     found = contracts.count_violations(rows, contracts.Contract("", (), key=("id",)))
     assert found == {"duplicate_key": 21, "null_key": 1}
+
+
+def test_rollups_shuffle_each_month_of_an_assignment_once(harsh_spark):
+    star = Star(daily_log(harsh_spark))
+    months = harsh_spark.range(48_000).selectExpr(
+        "string(id DIV 24) AS employee_id",
+        "md5(string(id DIV 24 % 2)) AS project_id",
+        "add_months(DATE '2023-01-01', int(id % 24)) AS date",
+        "CAST(8 AS decimal(5,2)) AS hours",
+    )
+    star.use("fct_timesheets", materialize(months))
+    names = ["dim_projects", "agg_hours_per_project", "agg_hours_per_project_monthly"]
+    cost = shuffled_by(harsh_spark, lambda: stage_models(star, Warehouse(harsh_spark), names))
+    assert 48_000 <= cost["rows"] < 48_000 * 1.1
+    measures = "timesheet_count", "total_hours", "distinct_employees"
+    assert bag(star.agg_hours_per_project.select(*measures)) == {(24_000, 192_000, 1000): 2}
+    assert bag(star.agg_hours_per_project_monthly.select(*measures)) == {(1000, 8000, 1000): 48}
