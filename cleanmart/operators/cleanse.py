@@ -70,6 +70,23 @@ def aggregate_by_key(
     return grouped.agg(*aggregates).drop("_key_hash")
 
 
+def bundle(rows: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
+    """Give one row for each value of ``keys`` and ``within``, with the other columns as arrays.
+
+    The arrays line up, and are sorted by the first of them.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    members = F.sort_array(F.collect_list(F.struct(*values)))
+    arrays = [members[name].alias(name) for name in values]
+    divided = rows.withColumn("_bundle", within)
+    return aggregate_by_key(divided, [*keys, "_bundle"], *arrays, runs=keys).drop("_bundle")
+
+
+def unbundle(bundles: DataFrame, *values: str) -> DataFrame:
+    """Give back the rows of bundles, whose arrays are named in ``values``."""
+    return bundles.select(*bundles.drop(*values).columns, F.inline(F.arrays_zip(*values)))
+
+
 def in_bundles(
     rows: DataFrame, keys: Sequence[str], within: Column, step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -79,12 +96,7 @@ def in_bundles(
     ``within`` divides the rows of one key, and has to keep the bundles small.
     """
     values = [name for name in rows.columns if name not in keys]
-    members = F.sort_array(F.collect_list(F.struct(*values)))
-    arrays = [members[name].alias(name) for name in values]
-    divided = rows.withColumn("_bundle", within)
-    bundles = step(aggregate_by_key(divided, [*keys, "_bundle"], *arrays, runs=keys))
-    shared = bundles.drop("_bundle", *values).columns
-    return bundles.select(*shared, F.inline(F.arrays_zip(*values)))
+    return unbundle(step(bundle(rows, keys, within)), *values)
 
 
 def dedup_by_key(

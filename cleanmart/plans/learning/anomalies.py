@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.functions import ColumnOrName
 from cleanmart.functions.dates import is_weekend
 from cleanmart.functions.numbers import share
+from cleanmart.operators.cleanse import unbundle
 from cleanmart.operators.joins import star_enrich
 from cleanmart.plans.warehouse.models import Star
 from cleanmart.plans.warehouse.rules import ENTRY_KEY, timesheet_id
@@ -20,20 +22,42 @@ MIN_MONTHS_SPREAD = 6
 _ASSIGNMENT = ("employee_id", "project_id")
 
 
-def _month_number() -> Column:
-    return F.year("date") * 12 + F.month("date")
+def _month_number(day: ColumnOrName = "date") -> Column:
+    return F.year(day) * 12 + F.month(day)
 
 
-def learn_habits(entries: DataFrame) -> DataFrame:
-    """Give, per employee and project, the usual hours and the employee's weekends and months."""
-    monthly = materialize(
-        entries.groupBy(*_ASSIGNMENT, _month_number().alias("month")).agg(
-            F.count("*").alias("entries"),
-            F.count_if(is_weekend("date")).alias("weekend_entries"),
-            F.sum("hours").alias("total"),
-            F.sum(F.col("hours") * F.col("hours")).alias("squares"),
+def _array_sum(values: Column, data_type: str) -> Column:
+    zero = F.lit(0).cast(data_type)
+    return F.aggregate(values, zero, lambda total, each: (total + each).cast(data_type))
+
+
+def _monthly_sums(years: DataFrame) -> DataFrame:
+    """Sum each month of an assignment without a shuffle: it is a slice of its year's arrays."""
+    months, month = F.col("months"), F.col("month")
+    start = F.array_position(months, month).cast("int")
+    length = F.size(months) - F.size(F.array_remove(months, month))
+    days, hours = F.slice("date", start, length), F.slice("hours", start, length)
+    squares = F.transform(hours, lambda each: each * each)
+    return (
+        years.withColumn("months", F.transform("date", _month_number))
+        .withColumn("month", F.explode(F.array_distinct(months)))
+        .select(
+            *_ASSIGNMENT,
+            "month",
+            length.cast("bigint").alias("entries"),
+            F.size(F.filter(days, is_weekend)).alias("weekend_entries"),
+            _array_sum(hours, "decimal(15,2)").alias("total"),
+            _array_sum(squares, "decimal(17,4)").alias("squares"),
         )
     )
+
+
+def learn_habits(years: DataFrame) -> DataFrame:
+    """Give, per employee and project, the usual hours and the employee's weekends and months.
+
+    ``years`` are entries as ``Star.accepted_years`` gives them.
+    """
+    monthly = materialize(_monthly_sums(years))
     count = F.sum("entries")
     mean = share(F.sum("total"), count)
     variance = share(F.sum("squares"), count) - mean * mean
@@ -47,11 +71,12 @@ def learn_habits(entries: DataFrame) -> DataFrame:
     assignments = monthly.groupBy(*_ASSIGNMENT).agg(
         count.alias("entries"), F.sum("total").alias("total")
     )
-    return star_enrich(assignments, {"employee_id": employees, "project_id": projects})
+    wider = {"project_id": projects, "employee_id": employees}
+    return star_enrich(assignments, wider, spread_by=_ASSIGNMENT, keys_like=years)
 
 
-def score_entries(entries: DataFrame, habits: DataFrame) -> DataFrame:
-    """Score entries by their distance from habit, roughly in standard deviations.
+def score_entries(years: DataFrame, habits: DataFrame) -> DataFrame:
+    """Score the entries in ``years`` by their distance from habit, roughly in standard deviations.
 
     The ``score`` combines three signals, and ``main_signal`` names the strongest: ``hours`` far
     from the usual, a ``weekend`` for someone who rarely works one, and a ``period`` far from the
@@ -70,8 +95,8 @@ def score_entries(entries: DataFrame, habits: DataFrame) -> DataFrame:
     }
     strongest = F.greatest(*signals.values())
     main_signal = F.coalesce(*(F.when(each == strongest, name) for name, each in signals.items()))
-    # An assignment has about one entry a day at most, so this join has no hot key.
-    return entries.join(habits, list(_ASSIGNMENT)).select(
+    # An assignment has one row a year, so this join has no hot key.
+    return unbundle(years.join(habits, list(_ASSIGNMENT)), "date", "hours").select(
         timesheet_id(),
         *ENTRY_KEY,
         "hours",
@@ -83,7 +108,5 @@ def score_entries(entries: DataFrame, habits: DataFrame) -> DataFrame:
 
 def unusual_timesheet_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every accepted entry against the habits of its employee and project, for review."""
-    star = Star.read(spark, input_dir)
-    star.share("int_timesheets_validated")
-    entries = star.int_timesheets_validated
-    return score_entries(entries, materialize(learn_habits(entries)))
+    years = materialize(Star.read(spark, input_dir).accepted_years())
+    return score_entries(years, materialize(learn_habits(years)))

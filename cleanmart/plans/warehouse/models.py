@@ -11,6 +11,7 @@ from cleanmart.functions import ColumnOrName
 from cleanmart.functions.dates import month_start
 from cleanmart.functions.numbers import safe_ratio
 from cleanmart.operators.cleanse import (
+    bundle,
     dedup_by_key,
     in_bundles,
     nullify_invalid,
@@ -245,10 +246,17 @@ class Star(Dimensions):
 
     def accepted(self, staged: DataFrame) -> DataFrame:
         """Keep the staged entries whose employee and project are both on file."""
-        known = partial(self.with_known_ids, spread_by=ASSIGNMENT, keys_like=self.logged_ids)
         bundled = self._is_worth_bundling(self.projects.select("project_id"))
         entries = staged.drop("timesheet_id")
-        return per_assignment(entries, known) if bundled else known(entries)
+        return per_assignment(entries, self._known) if bundled else self._known(entries)
+
+    def accepted_years(self) -> DataFrame:
+        """Give the accepted entries by assignment and year, as arrays of ``date`` and ``hours``."""
+        entries = self.stg_timesheets.select(*ENTRY_KEY, "hours")
+        return self._known(bundle(entries, ASSIGNMENT, F.year("date")))
+
+    def _known(self, staged: DataFrame) -> DataFrame:
+        return self.with_known_ids(staged, spread_by=ASSIGNMENT, keys_like=self.logged_ids)
 
     @cached_property
     def fct_timesheets(self) -> DataFrame:

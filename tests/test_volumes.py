@@ -15,6 +15,7 @@ from cleanmart.plans.incremental import change_log
 from cleanmart.plans.incremental.merge import merge_timesheet_updates
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.incremental.versions import judge_updates
+from cleanmart.plans.learning.anomalies import unusual_timesheet_scores
 from cleanmart.plans.quality.accounting import judged_survivors
 from cleanmart.plans.warehouse.build import stage_models
 from cleanmart.plans.warehouse.checklist import SOURCE_CHECKS
@@ -303,3 +304,19 @@ def test_rollups_shuffle_each_month_of_an_assignment_once(harsh_spark):
     measures = "timesheet_count", "total_hours", "distinct_employees"
     assert bag(star.agg_hours_per_project.select(*measures)) == {(24_000, 192_000, 1000): 2}
     assert bag(star.agg_hours_per_project_monthly.select(*measures)) == {(1000, 8000, 1000): 48}
+
+
+@pytest.fixture
+def logged_inputs(harsh_spark, tmp_path):
+    """An input folder with the 40,000 entries of ``daily_log``."""
+    for name, rows in daily_log(harsh_spark).items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_entries_meet_their_habits_once_per_assignment_and_year(harsh_spark, logged_inputs):
+    def score():
+        scores = unusual_timesheet_scores(harsh_spark, logged_inputs)
+        assert bag(scores.select("hours", "usual_hours")) == {(8, 8.0): 196 * 200}
+
+    assert 40_000 <= shuffled_by(harsh_spark, score)["rows"] < 40_000 * 1.25
