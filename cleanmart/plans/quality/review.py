@@ -7,12 +7,19 @@ from cleanmart.functions.numbers import zero_fill
 from cleanmart.operators import checks
 from cleanmart.operators.cleanse import require_keys
 from cleanmart.operators.history import snapshot_calendar, unbroken_runs
-from cleanmart.operators.ranking import first_per_group
+from cleanmart.operators.ranking import first_per_group, shortlist
 from cleanmart.operators.rows import stack_labelled
 from cleanmart.operators.suite import AUDIT_LAYER
-from cleanmart.plans.warehouse.models import Star, one_row_per_id
-from cleanmart.plans.warehouse.rules import ACCEPTED_ROLES, HOURS_SUM, MEMBER_IDS, review_issues
+from cleanmart.plans.warehouse.models import Star, one_row_per_id, with_late_id
+from cleanmart.plans.warehouse.rules import (
+    ACCEPTED_ROLES,
+    ASSIGNMENT,
+    HOURS_SUM,
+    MEMBER_IDS,
+    review_issues,
+)
 from cleanmart.sources.inputs import EXTRACTS, read_input
+from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
 
 # An issue that stays open for more days than this turns from a warning into an error.
@@ -145,13 +152,18 @@ def audit_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     """Draw a repeatable sample of accepted entries from every project and quarter.
 
     Entry ids are hashes, so taking the least ones is a random draw that every rerun repeats.
+    Each assignment's entries are counted and ranked where they are staged. They are accepted or
+    refused together, so only its first ones need to travel on.
     """
-    stratum = ["project_id", "quarter"]
-    entries = Star.read(spark, input_dir).int_timesheets_validated
-    entries = entries.withColumn("quarter", F.trunc("date", "quarter"))
-    sizes = entries.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
+    star, quarter = Star.read(spark, input_dir), F.trunc("date", "quarter")
+    stratum, order = ["project_id", "quarter"], ["timesheet_id", "hours"]
+    staged = star.stg_timesheets.withColumn("quarter", quarter)
+    leading = shortlist(staged, [*ASSIGNMENT, "quarter"], order, SAMPLE_SIZE, "weight")
+    accepted = materialize(star.accepted(leading.drop("quarter")))
+    entries = with_late_id(accepted).withColumn("quarter", quarter)
+    sizes = entries.groupBy(*stratum).agg(F.sum("weight").alias("stratum_rows"))
     return (
-        first_per_group(entries, stratum, ["timesheet_id", "hours"], SAMPLE_SIZE, "pick")
+        first_per_group(entries, stratum, order, SAMPLE_SIZE, "pick")
         .join(sizes, stratum)
         .select(*stratum, "pick", "timesheet_id", "employee_id", "date", "hours", "stratum_rows")
     )

@@ -16,6 +16,7 @@ from cleanmart.plans.incremental.merge import merge_timesheet_updates
 from cleanmart.plans.incremental.propagation import propagate_dimension_changes
 from cleanmart.plans.incremental.versions import judge_updates
 from cleanmart.plans.learning.anomalies import unusual_timesheet_scores
+from cleanmart.plans.quality import review
 from cleanmart.plans.quality.accounting import judged_survivors
 from cleanmart.plans.warehouse.build import stage_models
 from cleanmart.plans.warehouse.checklist import SOURCE_CHECKS
@@ -26,7 +27,7 @@ from cleanmart.session import apply_job_defaults, freeing_shuffles, overridden
 from cleanmart.sources.inputs import read_input
 from cleanmart.sources.scratch import materialize
 from cleanmart.sources.store import Warehouse
-from tests.support import bag
+from tests.support import bag, stated, write_inputs
 
 
 @pytest.fixture
@@ -309,9 +310,8 @@ def test_rollups_shuffle_each_month_of_an_assignment_once(harsh_spark):
 @pytest.fixture
 def logged_inputs(harsh_spark, tmp_path):
     """An input folder with the 40,000 entries of ``daily_log``."""
-    for name, rows in daily_log(harsh_spark).items():
-        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
-    return str(tmp_path)
+    tables = {name: rows.collect() for name, rows in daily_log(harsh_spark).items()}
+    return write_inputs(tmp_path, **tables)
 
 
 def test_entries_meet_their_habits_once_per_assignment_and_year(harsh_spark, logged_inputs):
@@ -320,3 +320,18 @@ def test_entries_meet_their_habits_once_per_assignment_and_year(harsh_spark, log
         assert bag(scores.select("hours", "usual_hours")) == {(8, 8.0): 196 * 200}
 
     assert 40_000 <= shuffled_by(harsh_spark, score)["rows"] < 40_000 * 1.25
+
+
+def test_a_stratum_ranks_only_the_first_entries_of_each_assignment(
+    harsh_spark, logged_inputs, monkeypatch
+):
+    ranked, first_per_group = [], review.first_per_group
+
+    def recorded(rows, *others):
+        ranked.append(rows.count())
+        return first_per_group(rows, *others)
+
+    monkeypatch.setattr(review, "first_per_group", recorded)
+    sample = review.audit_sample(harsh_spark, logged_inputs)
+    assert ranked == [196 * 3 * review.SAMPLE_SIZE]
+    assert bag(sample) == bag(stated(logged_inputs, "audit_sample"))
