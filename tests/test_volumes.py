@@ -301,7 +301,7 @@ def test_rollups_shuffle_each_month_of_an_assignment_once(harsh_spark):
     star.use("fct_timesheets", materialize(months))
     names = ["dim_projects", "agg_hours_per_project", "agg_hours_per_project_monthly"]
     cost = shuffled_by(harsh_spark, lambda: stage_models(star, Warehouse(harsh_spark), names))
-    assert 48_000 <= cost["rows"] < 48_000 * 1.1
+    assert 48_000 <= cost["rows"] < 48_000 * 1.06
     measures = "timesheet_count", "total_hours", "distinct_employees"
     assert bag(star.agg_hours_per_project.select(*measures)) == {(24_000, 192_000, 1000): 2}
     assert bag(star.agg_hours_per_project_monthly.select(*measures)) == {(1000, 8000, 1000): 48}
